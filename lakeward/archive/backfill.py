@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import APPENDED, append_in_lake_form, judge, load, load_with_ledger
+from lakeward.archive.loading import APPENDED, ArchiveRun, append_in_lake_form, judge, load, load_with_ledgers
 from lakeward.entities import BIGINT, CHILD, CHILDREN_FIRST, PARENT, TEXT, WALL_TIME, Entity, schema_of
-from lakeward.functions.times import DEFAULT_ZONE, format_micros, now, wall_time
+from lakeward.functions.times import DEFAULT_ZONE, now, wall_time
 from lakeward.operators.families import family_key
 from lakeward.operators.joins import skew_join
 from lakeward.operators.mapping import is_unfit
-from lakeward.operators.ordering import number_rows
 from lakeward.plans.gaps import DONE, inside_gaps, uncovered
 from lakeward.plans.grids import Grid
 from lakeward.plans.ranges import TimeRange
@@ -42,11 +41,8 @@ def backfill(
     Each table takes one write for the whole range. Keys that the lake holds are skipped, and unfit
     rows go to the quarantine.
     """
-    copied = {}
-    for entity in entities:
-        judged = judge(entity, source.rows_in(entity, window), lake[entity], window)
-        copied[entity.name] = load(entity, judged, lake[entity], quarantine[entity], zone)
-    return copied
+    judged = {entity: judge(entity, source.rows_in(entity, window), lake[entity], window) for entity in entities}
+    return load(judged, lake, quarantine, zone)
 
 
 @dataclass(frozen=True)
@@ -78,7 +74,7 @@ def backfill_strictly(
     append_in_lake_form(entity, judge(entity, sound, lake, window).where(F.col("action") == APPENDED), lake, zone)
 
     per_family = lake.read().groupBy(family_key(entity)).count()
-    families = source.parents.read().where(window.holds()).select(PARENT.key, grid.slice_no("create_time"))
+    families = source.rows_in(PARENT, window).select(PARENT.key, grid.slice_no("create_time"))
     written = families.join(per_family, PARENT.key).groupBy("slice_no").agg(F.sum("count").alias("written_rows"))
     is_short = (F.col("unfit") > 0) | (F.col("written_rows") < F.col("expected_rows"))
     status = F.when(F.col("expected_rows") == 0, "empty").when(is_short, "failed").otherwise("copied")
@@ -93,28 +89,27 @@ def backfill_strictly(
 
 def resume_backfill(
     source: Tables, lake: Tables, quarantine: Tables, copy_log: Table, window: TimeRange, zone: str = DEFAULT_ZONE
-) -> dict[Entity, DataFrame]:
-    """Archive what no finished slice of the copy log covers; returns each entity's ledger.
+) -> ArchiveRun:
+    """Archive what no finished slice of the copy log covers.
 
     A failed attempt may have delivered rows anyway, so keys are still checked against the lake. The
     gaps are logged as done only after both tables are written.
     """
     gaps = uncovered(copy_log.read(), window)
-    ledgers = {}
+    judged = {}
     for entity in CHILDREN_FIRST:
         rows = source.rows_in(entity, window).withColumn("entity", F.lit(entity.name))
-        judged = judge(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity], window)
-        ledgers[entity] = load_with_ledger(entity, judged, lake[entity], quarantine[entity], zone)
+        judged[entity] = judge(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity], window)
+    ledgers = load_with_ledgers(judged, lake, quarantine, zone)
     _log_as_done(copy_log, gaps, zone)
     return ledgers
 
 
 def _log_as_done(copy_log: Table, gaps: DataFrame, zone: str) -> None:
     last_id = copy_log.read().agg(F.max("log_id")).first()[0] or 0
-    numbered = number_rows(gaps.withColumn("name", F.concat("entity", format_micros(F.col("gap_start")))), [], "name")
     copy_log.append(
-        numbered.select(
-            (F.col("row_no") + last_id + 1).alias("log_id"),
+        gaps.select(
+            (F.monotonically_increasing_id() + last_id + 1).alias("log_id"),
             "entity",
             F.col("gap_start").alias("slice_start"),
             F.col("gap_end").alias("slice_end"),

@@ -61,7 +61,8 @@ FROM src_result
 """
 
 ROLLING_ARCHIVE = f"""
-SELECT entity, row_key, workflow_id, CASE WHEN held THEN 'present' WHEN fit THEN 'appended' ELSE 'rejected' END AS action,
+SELECT entity, row_key, workflow_id,
+       CASE WHEN held THEN 'present' WHEN fit THEN 'appended' ELSE 'rejected' END AS action,
        if(held, copies, fit::BIGINT) AS lake_copies,
        CASE WHEN held THEN first_created WHEN fit THEN {shanghai("create_time")} END AS lake_create_time
 FROM {FAMILY_ROWS} WHERE {within("parent_time", "2023-11-09", "2023-11-10")}
@@ -82,7 +83,8 @@ WHERE create_time IS NOT NULL AND id NOT IN (SELECT id FROM lake_results)
 """
 
 VALIDATE_REQUIRED_FIELDS = f"""
-SELECT 'parent' AS entity, workflow_id AS row_key, 'null_create_time' AS rule FROM src_workflow WHERE create_time IS NULL
+SELECT 'parent' AS entity, workflow_id AS row_key, 'null_create_time' AS rule
+FROM src_workflow WHERE create_time IS NULL
 UNION ALL SELECT 'parent', workflow_id, 'upload_ttl_out_of_range' FROM src_workflow WHERE {TTL_OVERFLOWS}
 UNION ALL SELECT 'child', id, 'null_create_time' FROM src_result WHERE create_time IS NULL
 """

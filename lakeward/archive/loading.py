@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.entities import Entity
-from lakeward.operators.joins import flag_keys
+from lakeward.entities import BOOKKEEPING, PARENT, Entity
+from lakeward.operators.joins import flag_keys, union_all
 from lakeward.operators.mapping import is_unfit, refused, require_not_null, to_lake
 from lakeward.plans.ranges import TimeRange
-from lakeward.session import materialize
-from lakeward.sources.table import Table
+from lakeward.session import materialize, together
+from lakeward.sources.table import Table, Tables
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,28 @@ class UnfitRowsError(ValueError):
     """Raised in strict mode when the lake would refuse a source row."""
 
 
+@dataclass(frozen=True)
+class ArchiveRun:
+    """What a run did: for each entity a ledger with the keys, ``archive_day`` and ``action`` of every row handled."""
+
+    ledgers: dict[Entity, DataFrame]
+
+    def appended(self, entity: Entity) -> int:
+        """The number of rows that the run added to an entity's lake table."""
+        return self.ledgers[entity].where(F.col("action") == APPENDED).count()
+
+    def daily_summary(self) -> DataFrame:
+        """Per entity and day, the rows selected and how many were present, rejected and appended."""
+        actions = union_all(
+            ledger.select(F.lit(entity.name).alias("entity"), "archive_day", "action")
+            for entity, ledger in self.ledgers.items()
+        )
+        return actions.groupBy("entity", "archive_day").agg(
+            F.count("*").alias("source_rows"),
+            *(F.count_if(F.col("action") == name).alias(f"{name}_rows") for name in (PRESENT, REJECTED, APPENDED)),
+        )
+
+
 def validate(entity: Entity, rows: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
     """Quarantine the unfit rows and return the others, with key and creation time declared non-nullable.
 
@@ -53,24 +78,34 @@ def judge(entity: Entity, rows: DataFrame, lake: Table, window: TimeRange | None
     return flag_keys(rows, stored, entity.key, "_held").withColumn("action", action).drop("_held")
 
 
-def load(entity: Entity, judged: DataFrame, lake: Table, quarantine: Table, zone: str) -> int:
-    """Carry out the actions that :func:`judge` chose, and return the number of rows appended."""
-    count = append_in_lake_form(entity, judged.where(F.col("action") == APPENDED), lake, zone)
-    set_aside(entity, judged.where(F.col("action") == REJECTED), quarantine)
-    return count
+def load(judged: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> dict[str, int]:
+    """Carry out the actions that :func:`judge` chose, and return the rows appended per entity.
+
+    The lake tables are written one after the other, in the order given; the quarantine is written meanwhile.
+    """
+
+    def append_in_order() -> dict[str, int]:
+        return {
+            entity.name: append_in_lake_form(entity, rows.where(F.col("action") == APPENDED), lake[entity], zone)
+            for entity, rows in judged.items()
+        }
 
+    def set_rejected_aside() -> None:
+        for entity, rows in judged.items():
+            set_aside(entity, rows.where(F.col("action") == REJECTED), quarantine[entity])
 
-def load_with_ledger(entity: Entity, judged: DataFrame, lake: Table, quarantine: Table, zone: str) -> DataFrame:
-    """Like :func:`load`, but return the keys, ``archive_day`` and ``action`` of every row handled.
+    return together(lake.spark, append_in_order, set_rejected_aside)[0]
 
-    The decisions are stored before they are carried out, so the ledger describes exactly what was written,
-    even if the source changes meanwhile. Rows that are already present are stored without their payload.
+
+def load_with_ledgers(judged: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> ArchiveRun:
+    """Like :func:`load`, but account for every row.
+
+    The decisions are stored before they are carried out, so a ledger describes exactly what was written,
+    even if the source changes meanwhile.
     """
-    ledger = list(dict.fromkeys([entity.key, entity.family_key, "archive_day", "action"]))
-    payload = F.struct(*(name for name in entity.columns if name not in ledger))
-    staged = materialize(judged.select(*ledger, F.when(F.col("action") != PRESENT, payload).alias("payload")))
-    load(entity, staged.select(*ledger, "payload.*"), lake, quarantine, zone)
-    return staged.select(ledger)
+    stored = together(lake.spark, *(partial(_store_decisions, entity, rows) for entity, rows in judged.items()))
+    load({entity: rows.select("*", "payload.*") for entity, rows in zip(judged, stored)}, lake, quarantine, zone)
+    return ArchiveRun({entity: rows.drop("payload") for entity, rows in zip(judged, stored)})
 
 
 def append_in_lake_form(entity: Entity, rows: DataFrame, lake: Table, zone: str) -> int:
@@ -83,10 +118,18 @@ def append_in_lake_form(entity: Entity, rows: DataFrame, lake: Table, zone: str)
 def for_table(entity: Entity, rows: DataFrame, lake: Table, zone: str) -> DataFrame:
     """Source rows in lake form with exactly the table's columns.
 
-    A table that is also fed by change capture has a ``seq``; copied rows leave it null, so any change wins.
+    Bookkeeping that the rows don't carry is left null. So copied rows have no ``seq`` and yield to any
+    captured change, and captured children have no ``archive_day`` until they are filed.
     """
-    if "seq" in lake.columns and "seq" not in rows.columns:
-        rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
-    if "archive_day" in lake.columns and entity.key == entity.family_key:
+    if entity is PARENT:
         rows = rows.withColumn("archive_day", F.col("create_time").cast("date"))
-    return to_lake(entity, rows, zone).select(lake.columns)
+    absent = set(BOOKKEEPING).intersection(lake.columns).difference(rows.columns)
+    padded = rows.withColumns({name: F.lit(None).cast(BOOKKEEPING[name]) for name in absent})
+    return to_lake(entity, padded, zone).select(lake.columns)
+
+
+def _store_decisions(entity: Entity, judged: DataFrame) -> DataFrame:
+    """Rows that are already present are stored without their payload."""
+    ledger = list(dict.fromkeys([entity.key, entity.family_key, "archive_day", "action"]))
+    payload = F.struct(*(name for name in entity.columns if name not in ledger))
+    return materialize(judged.select(*ledger, F.when(F.col("action") != PRESENT, payload).alias("payload")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly, resume_backfill
-from lakeward.archive.loading import APPENDED, validate
+from lakeward.archive.loading import APPENDED, ArchiveRun, validate
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, snapshot_schema
 from lakeward.entities import CHILD, CHILDREN_FIRST, PARENT, Entity
@@ -17,7 +17,7 @@ from lakeward.operators.families import family_key
 from lakeward.operators.joins import skew_join, union_all
 from lakeward.operators.mapping import labelled
 from lakeward.sources.dataset import AS_OF, HISTORY, Dataset
-from lakeward.sources.table import Table
+from lakeward.sources.table import Tables
 
 CATCH_UP_START, CATCH_UP_END = datetime(2023, 8, 1), datetime(2023, 12, 1)
 
@@ -62,10 +62,10 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that resuming from the copy log adds to the lake, as read back."""
     data = Dataset(spark, data_dir)
-    ledgers = resume_backfill(data.source, data.lake, data.quarantine, data.clone("copy_log"), HISTORY)
+    run = resume_backfill(data.source, data.lake, data.quarantine, data.clone("copy_log"), HISTORY)
     return union_all(
-        labelled(entity, _read_back(entity, ledger, data.lake[entity]), family_key(entity), "archive_day", "create_time")
-        for entity, ledger in ledgers.items()
+        labelled(entity, _read_back(entity, run, data.lake), family_key(entity), "archive_day", "create_time")
+        for entity in CHILDREN_FIRST
     )
 
 
@@ -97,7 +97,7 @@ def range_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_children_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children added to the lake because their parent was archived without them, as read back."""
     data = Dataset(spark, data_dir)
-    return _read_back(CHILD, sweep_late_children(data.source, data.lake, data.quarantine), data.lake.children)
+    return _read_back(CHILD, sweep_late_children(data.source, data.lake, data.quarantine), data.lake)
 
 
 def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,6 @@ def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(labelled(entity, data.quarantine[entity].read(), rule) for entity in CHILDREN_FIRST)
 
 
-def _read_back(entity: Entity, ledger: DataFrame, lake: Table) -> DataFrame:
-    appended = ledger.where(F.col("action") == APPENDED).select(entity.key, "archive_day")
-    return skew_join(lake.read(), appended, entity.key)
+def _read_back(entity: Entity, run: ArchiveRun, lake: Tables) -> DataFrame:
+    appended = run.ledgers[entity].where(F.col("action") == APPENDED).select(entity.key, "archive_day")
+    return skew_join(lake[entity].read(), appended, entity.key)

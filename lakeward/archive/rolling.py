@@ -2,45 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import APPENDED, PRESENT, REJECTED, judge, load_with_ledger
-from lakeward.entities import CHILD, CHILDREN_FIRST, Entity
+from lakeward.archive.loading import PRESENT, ArchiveRun, judge, load_with_ledgers
+from lakeward.entities import CHILD, CHILDREN_FIRST
 from lakeward.functions.times import DEFAULT_ZONE, now
 from lakeward.operators.families import archive_days, children_of
-from lakeward.operators.joins import union_all
 from lakeward.plans.ranges import ARCHIVE_AGE_DAYS, TimeRange
-from lakeward.session import measured
 from lakeward.sources.table import Tables
 
 
-@dataclass(frozen=True)
-class ArchiveRun:
-    """What a run did: its range, and for each entity the key, day and ``action`` of every row in it."""
-
-    window: TimeRange
-    ledgers: dict[Entity, DataFrame]
-
-    def appended(self, entity: Entity) -> int:
-        """The number of rows that the run added to an entity's lake table."""
-        return self.ledgers[entity].where(F.col("action") == APPENDED).count()
-
-    def daily_summary(self) -> DataFrame:
-        """Per entity and day, the rows selected and how many were present, rejected and appended."""
-        actions = union_all(
-            ledger.select(F.lit(entity.name).alias("entity"), "archive_day", "action")
-            for entity, ledger in self.ledgers.items()
-        )
-        return actions.groupBy("entity", "archive_day").agg(
-            F.count("*").alias("source_rows"),
-            *(F.count_if(F.col("action") == name).alias(f"{name}_rows") for name in (PRESENT, REJECTED, APPENDED)),
-        )
-
-
 def archive(
     source: Tables,
     lake: Tables,
@@ -58,22 +31,16 @@ def archive(
     before parents and each table skips the keys that it holds, so a restart completes the families and
     any number of runs leave the same lake as one.
     """
-    if start is None and end is None:
-        window = TimeRange.aged_day(as_of or now(zone).date(), age_days)
-    else:
-        window = TimeRange(start, end)
-    ledgers = {}
-    for entity in CHILDREN_FIRST:
-        judged = judge(entity, source.rows_in(entity, window), lake[entity], window)
-        ledgers[entity] = load_with_ledger(entity, judged, lake[entity], quarantine[entity], zone)
-    return ArchiveRun(window, ledgers)
+    window = TimeRange.given_or_aged(start, end, as_of or now(zone).date(), age_days)
+    judged = {entity: judge(entity, source.rows_in(entity, window), lake[entity], window) for entity in CHILDREN_FIRST}
+    return load_with_ledgers(judged, lake, quarantine, zone)
 
 
-def sweep_late_children(source: Tables, lake: Tables, quarantine: Tables, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Archive the children that the lake lacks although it holds their parent; returns their ledger.
+def sweep_late_children(source: Tables, lake: Tables, quarantine: Tables, zone: str = DEFAULT_ZONE) -> ArchiveRun:
+    """Archive the children that the lake lacks although it holds their parent.
 
     The parent needn't be in the source any more: its day is taken from the lake.
     """
-    unarchived = measured(judge(CHILD, source.children.read(), lake.children).where(F.col("action") != PRESENT))
-    late = children_of(unarchived, archive_days(lake.parents.read(), zone), "archive_day")
-    return load_with_ledger(CHILD, late, lake.children, quarantine.children, zone)
+    with_archived_parent = children_of(source.children.read(), archive_days(lake.parents.read(), zone), "archive_day")
+    late = judge(CHILD, with_archived_parent, lake.children).where(F.col("action") != PRESENT)
+    return load_with_ledgers({CHILD: late}, lake, quarantine, zone)

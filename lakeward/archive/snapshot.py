@@ -36,7 +36,9 @@ def copy_snapshot(entity: Entity, source: Table, target: Table) -> int:
     return count
 
 
-def retype_snapshot(entity: Entity, snapshot: DataFrame, lake: Table, quarantine: Table, zone: str = DEFAULT_ZONE) -> int:
+def retype_snapshot(
+    entity: Entity, snapshot: DataFrame, lake: Table, quarantine: Table, zone: str = DEFAULT_ZONE
+) -> int:
     """Append a snapshot's rows to a lake table, reading its texts as wall times of ``zone``.
 
     A row with an unreadable time, or one that the lake would refuse, is quarantined as it stood in the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeward.entities import BIGINT, CHILD, DOUBLE, PARENT, TEXT, schema_of
@@ -46,11 +46,13 @@ def forecast_volume(
     is_past = F.col("slice_start") < wall_time(start)
     elapsed, volume = F.col("slice_no"), F.log1p("actual_rows")
     entity, weekday = Window.partitionBy("entity"), Window.partitionBy("entity", elapsed % 7)
-    centred = daily.withColumns(
-        {"x": elapsed - F.avg(F.when(is_past, elapsed)).over(weekday), "level": F.avg(F.when(is_past, volume)).over(weekday)}
-    )
+
+    def past_mean(value: Column, window: WindowSpec) -> Column:
+        return F.avg(F.when(is_past, value)).over(window)
+
+    centred = daily.withColumns({"x": elapsed - past_mean(elapsed, weekday), "level": past_mean(volume, weekday)})
     x, level = F.col("x"), F.col("level")
-    slope = F.try_divide(F.sum(F.when(is_past, x * (volume - level))).over(entity), F.sum(F.when(is_past, x * x)).over(entity))
+    slope = F.try_divide(past_mean(x * (volume - level), entity), past_mean(x * x, entity))
     predicted = centred.withColumn("predicted_rows", F.expm1(level + F.ifnull(slope, F.lit(0)) * x))
     return predicted.where(~is_past).select(
         "entity", F.col("slice_start").cast("date").alias("day"), "predicted_rows", "actual_rows"
@@ -69,7 +71,7 @@ def fit_child_counts(families: DataFrame, model: Table) -> None:
         "parents": F.lit(1),
         "children": F.col("children"),
     }
-    levels = families.select(_level("workflow_type").alias("level"), *(value.alias(name) for name, value in measures.items()))
+    levels = families.withColumns({"level": _level("workflow_type"), **measures})
     totals = materialize(levels.rollup("level").agg(*(F.sum(name).alias(name) for name in measures)))
     overall = totals.where("level IS NULL").first()
     if overall is None:
@@ -138,7 +140,8 @@ def predict_late_changes(parents: DataFrame, model: Table, features: Sequence[st
     for name in features:
         shifts = stored.where(F.col("feature") == name).select("level", "log_odds")
         matched = skew_join(scored.withColumn("level", _level(name)), shifts, "level", "left", spread=PARENT.key)
-        scored = matched.withColumn("_score", F.col("_score") + F.ifnull("log_odds", F.lit(0))).drop("level", "log_odds")
+        shifted = F.col("_score") + F.ifnull("log_odds", F.lit(0))
+        scored = matched.withColumn("_score", shifted).drop("level", "log_odds")
     return scored.select(*parents.columns, (1 / (1 + F.exp(-F.col("_score")))).alias("risk"))
 
 

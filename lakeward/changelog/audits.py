@@ -10,7 +10,7 @@ from lakeward.changelog.rows import LOG_ORDER, changelog_rows
 from lakeward.entities import Entity
 from lakeward.functions.values import fingerprint
 from lakeward.operators.ordering import scan_in_order
-from lakeward.session import measured
+from lakeward.session import materialize
 
 
 def continuity_breaks(entity: Entity, changes: DataFrame) -> DataFrame:
@@ -19,10 +19,9 @@ def continuity_breaks(entity: Entity, changes: DataFrame) -> DataFrame:
     A key can't be added while live or retracted while not, and a retraction must carry the image that
     was last added. Images are compared by fingerprint, so no payload is shuffled.
     """
-    image = F.array(*fingerprint([F.col(name) for name in entity.columns])).alias("image")
-    rows = measured(changelog_rows(entity, changes).select(entity.key, "kind", *LOG_ORDER, image))
-    previous = {"was_live": "is_live", "previous_image": "image"}
-    ordered = scan_in_order(rows, [entity.key], LOG_ORDER, previous=previous, drop_repeats=True)
+    image = F.struct(*fingerprint([F.col(name) for name in entity.columns])).alias("image")
+    rows = materialize(changelog_rows(entity, changes).select(entity.key, "kind", *LOG_ORDER, image).distinct())
+    ordered = scan_in_order(rows, [entity.key], LOG_ORDER, previous={"was_live": "is_live", "previous_image": "image"})
 
     adds, was_live = F.col("is_live"), F.col("was_live").eqNullSafe(True)
     problem = (
@@ -35,7 +34,8 @@ def continuity_breaks(entity: Entity, changes: DataFrame) -> DataFrame:
 
 def disagreements_with_source(entity: Entity, changes: DataFrame, source: DataFrame) -> DataFrame:
     """The streamed keys whose final state isn't what the source holds; they need a new snapshot."""
-    paired = last_rows(entity, changes).join(source.select(entity.key, F.struct("*").alias("source")), entity.key, "left")
+    source_rows = source.select(entity.key, F.struct("*").alias("source"))
+    paired = last_rows(entity, changes).join(source_rows, entity.key, "left")
     differing = F.concat_ws(
         ",", *(F.when(~F.col(name).eqNullSafe(F.col(f"source.{name}")), name) for name in entity.columns)
     )

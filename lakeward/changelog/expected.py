@@ -23,7 +23,8 @@ CDC_NET_CHANGES = f"""
 SELECT workflow_id, day, CASE WHEN existed AND is_live THEN 'u' WHEN is_live THEN 'c' ELSE 'd' END AS net_op,
        changes, seq AS last_seq, workflow_status, update_time
 FROM (
-    SELECT *, NOT first_value(is_live) OVER w AS existed, count(DISTINCT seq) OVER (PARTITION BY workflow_id, day) AS changes
+    SELECT *, NOT first_value(is_live) OVER w AS existed,
+           count(DISTINCT seq) OVER (PARTITION BY workflow_id, day) AS changes
     FROM (SELECT *, {shanghai("committed_at")}::DATE AS day FROM {changelog()})
     WINDOW w AS (PARTITION BY workflow_id, day ORDER BY seq, is_live)
     QUALIFY lead(seq) OVER w IS NULL

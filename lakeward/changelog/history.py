@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.changelog.rows import LOG_ORDER, changelog_rows
+from lakeward.changelog.rows import LOG_ORDER, changelog_rows, new_images, old_images
 from lakeward.entities import BIGINT, BOOLEAN, DATE, INSTANT, TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, local_day, to_instant, wall_time
 from lakeward.operators.components import connected_components
@@ -20,8 +20,10 @@ from lakeward.sources.table import Table
 
 
 def last_rows(entity: Entity, changes: DataFrame) -> DataFrame:
-    """The last changelog row of every key, whether or not the key is still live."""
-    return latest(changelog_rows(entity, changes), [entity.key], LOG_ORDER)
+    """Every key with the ``seq`` of its last changelog row, ``is_live``, and its fields if it is live."""
+    retractions = old_images(entity, changes).select(entity.key, *LOG_ORDER)
+    versions = new_images(entity, changes).select(*entity.columns, *LOG_ORDER)
+    return latest(versions.unionByName(retractions, allowMissingColumns=True), [entity.key], LOG_ORDER)
 
 
 def state_as_of(entity: Entity, changes: DataFrame, moment: datetime, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -39,19 +41,23 @@ def history_schema(entity: Entity) -> StructType:
 def write_version_history(entity: Entity, changes: DataFrame, history: Table) -> None:
     """Store every version of every key with the span in which it held, replacing what was stored for the key.
 
-    A version ends with the key's next changelog row, so a deleted key has no current version.
+    A version ends with the key's next changelog row, so a deleted key has no current version. Spans are
+    worked out on keys alone; the images are shuffled once, to drop redeliveries and meet their spans.
     """
-    rows = changelog_rows(entity, changes).withColumn("versions", F.col("is_live").cast("int"))
+    rows = materialize(changelog_rows(entity, changes).select(entity.key, *LOG_ORDER, "committed_at").distinct())
     ordered = scan_in_order(
-        rows,
+        rows.withColumn("versions", F.col("is_live").cast("int")),
         [entity.key],
         LOG_ORDER,
         sums={"version_no": "versions"},
         following={"valid_to": "committed_at"},
-        drop_repeats=True,
     )
-    versions = ordered.where("is_live").withColumns(
-        {"valid_from": F.col("committed_at"), "is_current": F.col("valid_to").isNull()}
+    spans = ordered.where("is_live").select("seq", "version_no", "valid_to")
+    versions = (
+        new_images(entity, changes)
+        .dropDuplicates(["seq"])
+        .join(spans, "seq")
+        .withColumns({"valid_from": F.col("committed_at"), "is_current": F.col("valid_to").isNull()})
     )
     history.replace(versions.select(history.columns), on=[entity.key])
 

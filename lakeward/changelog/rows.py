@@ -27,7 +27,12 @@ def changelog_rows(entity: Entity, changes: DataFrame) -> DataFrame:
 
     ``is_live`` says that the key exists after the row. A change delivered twice gives its rows twice.
     """
-    return _images(entity, changes, "before", KIND_OF_BEFORE).unionByName(new_images(entity, changes))
+    return old_images(entity, changes).unionByName(new_images(entity, changes))
+
+
+def old_images(entity: Entity, changes: DataFrame) -> DataFrame:
+    """The changelog rows that retract a version: deletes and the old half of updates."""
+    return _images(entity, changes, "before", KIND_OF_BEFORE)
 
 
 def new_images(entity: Entity, changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -56,20 +56,19 @@ def fingerprint(columns: Sequence[Column]) -> tuple[Column, Column]:
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
 
 
-def cuts_passed(value: Column, cuts: Sequence, kind: DataType) -> Column:
-    """How many of the sorted ``cuts`` are at or below ``value``, by binary search.
+def constant(value: list, kind: str) -> Column:
+    """A list of JSON values as one literal of type ``kind``, which keeps the plan small however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    ``cuts`` are JSON values of type ``kind``. They enter the plan as one constant, however many there are.
-    """
-    if not cuts:
-        return F.lit(0)
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(kind))
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
+
+def cuts_passed(value: Column, cuts: Column, most: int) -> Column:
+    """How many of ``cuts``, a sorted array of up to ``most`` elements, are at or below ``value``, by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+        return F.when(F.get(cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    strides = [1 << bit for bit in reversed(range(most.bit_length()))]
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
 
 
 def _placeholder(kind: DataType) -> Column:

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.operators.joins import narrow_to
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``."""
@@ -24,9 +26,8 @@ def best_copy(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*ranking)).alias("_row")).select(key, "_row.*").select(rows.columns)
 
 
-def with_lake_copies(rows: DataFrame, lake: DataFrame, key: str, **summaries) -> DataFrame:
+def with_lake_copies(rows: DataFrame, lake: DataFrame, key: str, **summaries: Column) -> DataFrame:
     """Add ``lake_copies``, the number of lake rows with the row's unique key, and named aggregates of them."""
-    stored = lake.groupBy(key).agg(
-        F.count("*").alias("lake_copies"), *(value.alias(name) for name, value in summaries.items())
-    )
+    copies = narrow_to(lake, rows, key).groupBy(key)
+    stored = copies.agg(F.count("*").alias("lake_copies"), *(value.alias(name) for name, value in summaries.items()))
     return rows.join(stored, key, "left").fillna(0, ["lake_copies"])

@@ -31,6 +31,21 @@ def children_of(children: DataFrame, parents: DataFrame, *carried: str | Column)
     return joined.select(*children.columns, *lookup.columns[1:])
 
 
+def dangling_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The distinct parent keys that children name but no parent has."""
+    named = children.select(CHILD.family_key).dropna().distinct()
+    return named.join(as_foreign_key(parents), CHILD.family_key, "left_anti")
+
+
+def orphans_among(children: DataFrame, dangling: DataFrame) -> DataFrame:
+    """The children that name no parent or one of :func:`dangling_keys`, with any other columns of ``dangling``.
+
+    Dangling keys are few where parents are many, so this usually takes no shuffle of the children.
+    """
+    joined = skew_join(children, measured(dangling).withColumn("_dangles", F.lit(True)), CHILD.family_key, "left")
+    return joined.where(F.col("_dangles") | F.col(CHILD.family_key).isNull()).drop("_dangles")
+
+
 def with_child_counts(parents: DataFrame, children: DataFrame, **conditions: Column) -> DataFrame:
     """Add ``children``, and for each named condition the number of the parent's children that meet it.
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,22 +50,27 @@ def flag_keys(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFra
 
     For rows whose key is unique; copies in ``table`` are merged before the shuffle.
     """
-    held = table.select(key).distinct().withColumn(flag, F.lit(True))
+    held = narrow_to(table, rows, key).select(key).distinct().withColumn(flag, F.lit(True))
     return rows.join(held, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table``, less the keys that ``rows`` lacks if a broadcast can drop them before a shuffle."""
+    keys = rows.select(key)
+    return table.join(keys, key, "left_semi") if not is_small(table) and is_small(keys) else table
+
+
 def keep_keys(rows: DataFrame, column: str, keys: DataFrame | Iterable[str], spread: str | None = None) -> DataFrame:
     """The rows whose ``column`` is one of ``keys``: a list, or a table of one column. Null matches nothing.
 
-    A short list becomes a filter that reaches the scan. It is repeated on bytes, because a database
-    that evaluates it may ignore case or trailing blanks.
+    A short list is also given to the scan as a filter. The join still decides, because a database that
+    evaluates the filter may ignore case or trailing blanks.
     """
     if not isinstance(keys, DataFrame):
         listed = sorted({key for key in keys if key is not None})
         if len(listed) <= MAX_INLINE_KEYS:
-            exactly = F.col(column).cast("binary").isin([key.encode() for key in listed])
-            return rows.where(F.col(column).isin(listed) & exactly)
-        keys = rows.sparkSession.createDataFrame([(key,) for key in listed], "key string")
+            rows = rows.where(F.col(column).isin(listed))
+        keys = rows.sparkSession.createDataFrame(pa.table({column: pa.array(listed, pa.string())}))
     return skew_join(rows, keys.toDF(column).distinct(), column, "left_semi", spread).select(rows.columns)
 
 

@@ -1,18 +1,19 @@
 """Running sums, row numbers and neighbours within groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into blocks of about equal
+A plain window sorts a whole group in one task. Here large groups are cut into blocks of about equal
 size, the window runs inside each block, and what one block must know about the others is carried
-across in a table that has at most two rows per block.
+across in a broadcast table with one row per block, of which there are at most about ``2 * MAX_BLOCKS``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import cuts_passed
+from lakeward.functions.values import all_of, constant, cuts_passed
 from lakeward.session import shuffle_partitions
 
 BLOCKS_PER_PARTITION = 4
@@ -28,48 +29,46 @@ def scan_in_order(
     sums: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
-    drop_repeats: bool = False,
 ) -> DataFrame:
     """Walk each group in ``order`` and add columns; every mapping goes from new name to existing column.
 
     ``sums`` run up to and including the row. ``previous`` and ``following`` take a value from the
-    adjacent row, and are null at the group's ends. ``order`` must be unique within a group, unless
-    ``drop_repeats`` is set; its first column must be text or an integer, and never null.
+    adjacent row, and are null at the group's ends. ``order`` must be unique within a group; its first
+    column must be text or an integer, and never null. ``rows`` is read several times, so materialize it
+    if it is costly.
     """
     sums, previous, following = sums or {}, previous or {}, following or {}
     blocks = _cut_into_blocks(rows, group, order[0])
-    if drop_repeats:
-        blocks = blocks.dropDuplicates(["_group", "_block", "_is_cut", *order])
+    block = [*group, "_block"]
 
     position = F.struct(*order)
-    across = Window.partitionBy("_group").orderBy("_block")
+    across = Window.partitionBy("_cut_group", *group).orderBy("_block")
     carried = (
-        blocks.where("_is_cut")
-        .groupBy("_group", "_block")
+        blocks.where("_cut_group IS NOT NULL")
+        .groupBy("_cut_group", *block)
         .agg(
             *(F.sum(column).alias(name) for name, column in sums.items()),
             *(F.max_by(column, position).alias(name) for name, column in previous.items()),
             *(F.min_by(column, position).alias(name) for name, column in following.items()),
         )
         .select(
-            "_group",
-            "_block",
-            F.struct(
-                *((F.sum(name).over(across) - F.col(name)).alias(name) for name in sums),
-                *(F.lag(name).over(across).alias(name) for name in previous),
-                *(F.lead(name).over(across).alias(name) for name in following),
-            ).alias("_carried"),
+            *block,
+            *(F.sum(name).over(across) - F.col(name) for name in sums),
+            *(F.lag(name).over(across) for name in previous),
+            *(F.lead(name).over(across) for name in following),
         )
+        .toDF(*(f"_carried_{name}" for name in (*block, *sums, *previous, *following)))
     )
 
-    inside = Window.partitionBy("_group", "_block").orderBy(*order)
+    inside = Window.partitionBy(*block).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {name: F.sum(column).over(so_far) + F.ifnull(f"_carried.{name}", F.lit(0)) for name, column in sums.items()}
+    added = {name: F.sum(column).over(so_far) + F.ifnull(f"_carried_{name}", F.lit(0)) for name, column in sums.items()}
     for shift, wanted in ((F.lag, previous), (F.lead, following)):
         at_edge = shift(order[0]).over(inside).isNull()
         for name, column in wanted.items():
-            added[name] = F.when(at_edge, F.col(f"_carried.{name}")).otherwise(shift(column).over(inside))
-    joined = blocks.join(F.broadcast(carried), ["_group", "_block"], "left")
+            added[name] = F.when(at_edge, F.col(f"_carried_{name}")).otherwise(shift(column).over(inside))
+    same_block = all_of(F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in block)
+    joined = blocks.join(F.broadcast(carried), same_block, "left")
     return joined.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
@@ -80,25 +79,29 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str) -> DataFrame:
 
 
 def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Add ``_group``, ``_block`` (rising with ``order`` in a group) and ``_is_cut`` (the group spans blocks).
+    """Add ``_block``, which rises with ``order``, and ``_cut_group``, a number if the group has several blocks.
 
     The cut points come from a sample of bounded size and enter the plan as constants, so a rerun
     task puts every row in the same block.
     """
-    grouped = rows.withColumn("_group", F.struct(*group) if group else F.lit(0))
-    group_hash = F.xxhash64("_group")
-    positions = grouped.select(group_hash.alias("group"), F.col(order).alias("order"))
-
+    group_hash = F.xxhash64(F.lit(0), *group)
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
-    sample = sorted(positions.sample(fraction, seed=0).collect())
-    cuts = [cut.asDict() for cut in sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
-
-    position = F.struct(group_hash.alias("group"), F.col(order).alias("order"))
-    cut_groups = ", ".join(f"{value}L" for value in {cut["group"] for cut in cuts})
-    return grouped.withColumns(
-        {
-            "_block": cuts_passed(position, cuts, positions.schema),
-            "_is_cut": F.expr(f"xxhash64(_group) IN ({cut_groups})") if cuts else F.lit(False),
-        }
+    samples = defaultdict(list)
+    for hashed, value in sorted(rows.select(group_hash, order).sample(fraction, seed=0).collect()):
+        samples[hashed].append(value)
+    cuts = {
+        hashed: values[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
+        for hashed, values in samples.items()
+        if len(values) > SAMPLES_PER_BLOCK
+    }
+    if not cuts:
+        return rows.withColumns({"_cut_group": F.lit(None).cast("int"), "_block": F.lit(0)})
+
+    is_cut = group_hash.isin(list(cuts))
+    cut_group = F.when(is_cut, F.array_position(constant(list(cuts), "array<bigint>"), group_hash).cast("int") - 1)
+    own_cuts = F.get(constant(list(cuts.values()), f"array<array<{dict(rows.dtypes)[order]}>>"), F.col("_cut_group"))
+    block = cuts_passed(F.col(order), own_cuts, most=max(map(len, cuts.values())))
+    return rows.withColumn("_cut_group", cut_group).withColumn(
+        "_block", F.when(F.col("_cut_group").isNull(), 0).otherwise(block)
     )

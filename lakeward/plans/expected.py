@@ -70,7 +70,8 @@ PAGINATE = f"""{_HALVED_ROWS}
 SELECT entity, cap, slice_start, slice_end, page_offset, count(*) AS page_rows,
        min(row_key) AS first_key, max(row_key) AS last_key
 FROM (
-    SELECT *, (row_number() OVER (PARTITION BY entity, cap, slice_start ORDER BY row_key) - 1) // cap * cap AS page_offset
+    SELECT *,
+           (row_number() OVER (PARTITION BY entity, cap, slice_start ORDER BY row_key) - 1) // cap * cap AS page_offset
     FROM final WHERE n > cap
 )
 GROUP BY ALL
@@ -101,7 +102,8 @@ starts AS (
     UNION SELECT entity, slice_end FROM done WHERE entity IN ('parent', 'child') AND {within("slice_end")}
 ), gaps AS (
     SELECT *, least(
-        (SELECT min(slice_start) FROM done d WHERE d.entity = s.entity AND slice_start > gap_start), TIMESTAMP '2023-12-11'
+        (SELECT min(slice_start) FROM done d WHERE d.entity = s.entity AND slice_start > gap_start),
+        TIMESTAMP '2023-12-11'
     ) AS gap_end
     FROM starts s
     WHERE NOT EXISTS (FROM done d WHERE d.entity = s.entity AND slice_start <= gap_start AND gap_start < slice_end)

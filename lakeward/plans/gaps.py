@@ -11,7 +11,7 @@ from lakeward.operators.families import entity_loads
 from lakeward.operators.joins import skew_join
 from lakeward.operators.ordering import scan_in_order
 from lakeward.plans.ranges import TimeRange
-from lakeward.session import materialize
+from lakeward.session import materialize, measured
 
 DONE = "done"
 
@@ -32,7 +32,7 @@ def uncovered(copy_log: DataFrame, window: TimeRange) -> DataFrame:
     finished = copy_log.where((F.col("outcome") == DONE) & F.col("entity").isin(entities) & (start < end))
     edges = finished.select("entity", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step"))
     origins = copy_log.sparkSession.range(1).select(F.explode(F.lit(entities)), first, F.lit(0))
-    steps = materialize(edges.union(origins).groupBy("entity", "at").agg(F.sum("step").alias("step")))
+    steps = measured(edges.union(origins).groupBy("entity", "at").agg(F.sum("step").alias("step")))
 
     swept = scan_in_order(steps, ["entity"], ["at"], sums={"cover": "step"}, following={"until": "at"})
     gaps = swept.where((F.col("cover") == 0) & (F.col("at") < last)).select(

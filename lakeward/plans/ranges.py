@@ -55,6 +55,16 @@ class TimeRange:
         end = age_limit(as_of, age_days)
         return cls(end - days * DAY, end)
 
+    @classmethod
+    def given_or_aged(cls, start: datetime | None, end: datetime | None, as_of: date, age_days: int) -> TimeRange:
+        """The given range, or :meth:`aged_day` if there is none. One bound without the other is refused."""
+        return cls.aged_day(as_of, age_days) if start is None and end is None else cls(start, end)
+
+    @classmethod
+    def older_than(cls, as_of: date, age_days: int) -> TimeRange:
+        """All time up to the end of :meth:`aged_day`."""
+        return cls(datetime.min, age_limit(as_of, age_days))
+
     @classmethod
     def closed_days(cls, text: str) -> TimeRange:
         """From the date ``YYYY-MM-DD`` through exactly 23:59:59 of the next day, that moment included."""

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import DEFAULT_ZONE, HOUR, local_day, micros, to_instant
 from lakeward.functions.values import divide
-from lakeward.operators.families import archive_days, as_foreign_key, with_child_counts
+from lakeward.operators.families import archive_days, as_foreign_key, dangling_keys, orphans_among, with_child_counts
 from lakeward.operators.joins import flag_keys, skew_join, union_all
 from lakeward.plans.ranges import RETENTION_DAYS, age_limit
-from lakeward.session import measured
 from lakeward.sources.table import Tables
 
 LONGEST_SHUFFLED_BYTES = 64
@@ -66,7 +65,8 @@ def early_deletes(
     source: Tables, lake: Tables, as_of: date, retention_days: int = RETENTION_DAYS, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Archived families that lost their parent or children in the source while still within retention."""
-    young = archive_days(lake.parents.read(), zone).where(F.col("archive_day") >= age_limit(as_of, retention_days).date())
+    first_retained_day = age_limit(as_of, retention_days).date()
+    young = archive_days(lake.parents.read(), zone).where(F.col("archive_day") >= first_retained_day)
     archived_children = lake.children.read().select(CHILD.key, CHILD.family_key).distinct()
     gone = archived_children.join(source.children.read(), CHILD.key, "left_anti")
     families = with_child_counts(flag_keys(young, source.parents.read(), PARENT.key, "in_source"), gone)
@@ -76,14 +76,12 @@ def early_deletes(
 
 
 def _orphans_of(side: str, own: Tables, other: Tables) -> DataFrame:
-    """The distinct parent keys are judged first; children are joined only to the few that dangle."""
     key = CHILD.family_key
     children = own.children.read().select(CHILD.key, key)
-    dangling = children.select(key).distinct().join(as_foreign_key(own.parents.read()), key, "left_anti")
-    reasons = flag_keys(dangling, as_foreign_key(other.parents.read()), key, "elsewhere").select(
-        key, F.when(F.col("elsewhere"), "parent_on_other_side").otherwise("unknown_parent").alias("reason")
+    elsewhere = as_foreign_key(other.parents.read())
+    dangling = flag_keys(dangling_keys(children, own.parents.read()), elsewhere, key, "moved")
+    reason = (
+        F.when(F.col(key).isNull(), "null_key").when(F.col("moved"), "parent_on_other_side").otherwise("unknown_parent")
     )
-    keyless = children.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    found = skew_join(children, measured(reasons), key).unionByName(keyless)
-    counted = found.groupBy(CHILD.key, key, "reason").agg(F.count("*").alias("copies"))
-    return counted.select(F.lit(side).alias("side"), CHILD.key, key, "copies", "reason")
+    counted = orphans_among(children, dangling).groupBy(CHILD.key, key, "moved").agg(F.count("*").alias("copies"))
+    return counted.select(F.lit(side).alias("side"), CHILD.key, key, "copies", reason.alias("reason"))

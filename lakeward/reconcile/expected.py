@@ -36,7 +36,8 @@ def _compared_values(entity: Entity, source: str, lake: str) -> str:
         for name in entity.lake_columns[1:]
     )
     return f"""(
-        SELECT {entity.key}, day, unnest([{fields}], recursive := true) FROM {source} s JOIN {lake} l USING ({entity.key})
+        SELECT {entity.key}, day, unnest([{fields}], recursive := true)
+        FROM {source} s JOIN {lake} l USING ({entity.key})
     )"""
 
 

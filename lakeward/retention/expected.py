@@ -86,7 +86,8 @@ FROM (
     SELECT *, (SELECT count(*) FROM {_SOURCE_ROWS} s WHERE s.entity = r.entity) AS source_size,
            (SELECT count(*) FROM {LAKE_ROWS} l WHERE l.entity = r.entity) AS lake_size
     FROM (
-        SELECT t::DATE AS as_of, unnest(['parent', 'child']) AS entity FROM {series("2023-12-10", "2023-12-17", "1 day")}
+        SELECT t::DATE AS as_of, unnest(['parent', 'child']) AS entity
+        FROM {series("2023-12-10", "2023-12-17", "1 day")}
     ) r
 )
 LEFT JOIN (SELECT entity, parent_time::DATE AS day, held, fit AND NOT held AS is_new FROM {FAMILY_ROWS}) USING (entity)

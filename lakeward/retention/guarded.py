@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from lakeward.archive.loading import APPENDED, append_in_lake_form
 from lakeward.archive.rolling import archive
 from lakeward.entities import CHILD, CHILDREN_FIRST, PARENT
-from lakeward.functions.times import DEFAULT_ZONE, wall_time
+from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import with_lake_copies
-from lakeward.operators.families import as_foreign_key, children_of, family_key, with_child_counts
-from lakeward.operators.joins import flag_keys, skew_join, union_all
-from lakeward.plans.ranges import RETENTION_DAYS, TimeRange, age_limit
+from lakeward.operators.families import dangling_keys, family_key, orphans_among, with_child_counts
+from lakeward.operators.joins import flag_keys, union_all
+from lakeward.plans.ranges import RETENTION_DAYS, TimeRange
 from lakeward.reconcile.fields import compare_keys
 from lakeward.retention.purge import delete_families
-from lakeward.session import materialize
+from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
 
 
-def archive_coverage(parents: DataFrame, source: Tables, lake: Tables) -> DataFrame:
-    """For each of ``parents``: its ``children``, and which of the family's keys the lake lacks.
+def archive_coverage(source: Tables, lake: Tables, window: TimeRange) -> DataFrame:
+    """For each parent created in the range: its ``children``, and which of the family's keys the lake lacks.
 
     ``is_safe`` says that the lake holds the key of the parent and of every child.
     """
-    parents = parents.select(PARENT.key, "create_time")
-    children = children_of(source.children.read().select(CHILD.key, CHILD.family_key), parents)
+    parents = source.rows_in(PARENT, window).select(PARENT.key, "create_time")
+    children = measured(source.rows_in(CHILD, window).select(CHILD.key, CHILD.family_key))
     families = with_child_counts(
         flag_keys(parents, lake.parents.read(), PARENT.key, "is_archived"),
         flag_keys(children, lake.children.read(), CHILD.key, "is_archived"),
@@ -38,7 +38,7 @@ def archive_coverage(parents: DataFrame, source: Tables, lake: Tables) -> DataFr
 
 def preview_purge(source: Tables, lake: Tables, window: TimeRange) -> DataFrame:
     """Per day, what a purge of the range would delete and how much of that would be lost. Changes nothing."""
-    families = archive_coverage(source.parents.read().where(window.holds()), source, lake)
+    families = archive_coverage(source, lake, window)
     return families.groupBy(F.col("create_time").cast("date").alias("day")).agg(
         F.count("*").alias("parents"),
         F.sum("children").alias("children"),
@@ -56,8 +56,7 @@ def catch_up(
     The other overdue parents stay, with all their children, and are added to ``spared``. A parent whose
     children an interrupted purge already took is judged by itself, which finishes that purge.
     """
-    overdue = source.parents.read().where(F.col("create_time") < wall_time(age_limit(as_of, retention_days)))
-    families = materialize(archive_coverage(overdue, source, lake))
+    families = materialize(archive_coverage(source, lake, TimeRange.older_than(as_of, retention_days)))
     spared.append_new(families.where("NOT is_safe"), spared.columns)
     delete_families(source, families.where("is_safe"))
 
@@ -81,7 +80,8 @@ def archive_and_purge(
     run = archive(source, lake, quarantine, window.start, window.end, zone=zone)
     tallies = []
     for entity in CHILDREN_FIRST:
-        keys = compare_keys(entity, source.rows_in(entity, window), lake[entity].read(), zone, carry=[entity.family_key])
+        rows = source.rows_in(entity, window)
+        keys = compare_keys(entity, rows, lake[entity].read(), zone, carry=[entity.family_key])
         fails = (F.col("lake_copies") == 0) | F.col("differs")
         appended = run.ledgers[entity].where(F.col("action") == APPENDED)
         tallies += [
@@ -106,14 +106,15 @@ def sweep_orphans(
 
     An orphan is deleted only once it has been found in ``lake``, the children's table, after the append.
     """
-    parent_keys = as_foreign_key(source.parents.read().select(PARENT.key))
-    found = skew_join(source.children.read(), parent_keys, CHILD.family_key, "left_anti", spread=CHILD.key)
-    is_expired = F.col("create_time") < wall_time(age_limit(as_of, retention_days))
+    children = source.children.read()
+    found = measured(orphans_among(children, dangling_keys(children, source.parents.read())))
+    is_expired = TimeRange.older_than(as_of, retention_days).holds()
     action = F.when(is_expired & F.col("_held"), "purged").when(is_expired, "archived_and_purged").otherwise("kept")
     orphans = materialize(flag_keys(found, lake.read(), CHILD.key, "_held").withColumn("action", action))
 
     unarchived = orphans.where("action = 'archived_and_purged'").withColumn("archive_day", F.lit(None).cast("date"))
     append_in_lake_form(CHILD, unarchived, lake, zone)
-    report = materialize(with_lake_copies(orphans.select(CHILD.key, CHILD.family_key, "action"), lake.read(), CHILD.key))
+    actions = orphans.select(CHILD.key, CHILD.family_key, "action")
+    report = materialize(with_lake_copies(actions, lake.read(), CHILD.key))
     source.children.delete(report.where("action <> 'kept' AND lake_copies > 0").select(CHILD.key))
     return report

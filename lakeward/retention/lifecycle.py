@@ -40,19 +40,23 @@ def run_lifecycle(
     of_age = TimeRange.aged_day(as_of, age_days, days)
     run = archive(source, lake, quarantine, of_age.start, of_age.end, zone=zone)
 
-    expired = source.parents.read().where(TimeRange.aged_day(as_of, retention_days, days).holds())
-    families = materialize(archive_coverage(expired, source, lake))
+    families = materialize(archive_coverage(source, lake, TimeRange.aged_day(as_of, retention_days, days)))
     journal.append_new(families, journal.columns)
     delete_families(source, families)
 
-    appended = run.daily_summary().select(due_on(F.col("archive_day"), age_days).alias("as_of"), "entity", "appended_rows")
-    runs = _final_sizes(source, lake).withColumn(
-        "as_of", F.explode(F.sequence(F.lit(as_of - (days - 1) * DAY), F.lit(as_of)))
+    run_dates = F.sequence(F.lit(as_of - (days - 1) * DAY), F.lit(as_of))
+    appended = run.daily_summary().select(
+        due_on(F.col("archive_day"), age_days).alias("as_of"), "entity", "appended_rows"
+    )
+    runs = (
+        _table_sizes(source, lake)
+        .withColumn("as_of", F.explode(run_dates))
+        .join(appended, ["as_of", "entity"], "left")
+        .join(_purged_per_run(families, retention_days), ["as_of", "entity"], "left")
+        .fillna(0)
     )
-    for counts in (appended, _purged_per_run(families, retention_days)):
-        runs = runs.join(counts, ["as_of", "entity"], "left")
     later = Window.partitionBy("entity").orderBy("as_of").rowsBetween(1, Window.unboundedFollowing)
-    report = runs.fillna(0).select(
+    return runs.select(
         "as_of",
         "entity",
         "appended_rows",
@@ -61,27 +65,25 @@ def run_lifecycle(
         (F.col("source_rows") + F.ifnull(F.sum("purged_rows").over(later), F.lit(0))).alias("source_rows"),
         (F.col("lake_rows") - F.ifnull(F.sum("appended_rows").over(later), F.lit(0))).alias("lake_rows"),
     )
-    return materialize(report)
 
 
 def _purged_per_run(families: DataFrame, retention_days: int) -> DataFrame:
-    per_entity = F.stack(
-        F.lit(2),
-        *(F.lit(PARENT.name), F.lit(1).cast("bigint"), (~F.col("is_archived")).cast("bigint")),
-        *(F.lit(CHILD.name), "children", "unarchived_children"),
-    )
+    of_parent = (F.lit(PARENT.name), F.lit(1).cast("bigint"), (~F.col("is_archived")).cast("bigint"))
+    of_children = (F.lit(CHILD.name), "children", "unarchived_children")
+    per_entity = F.stack(F.lit(2), *of_parent, *of_children).alias("entity", "purged", "lost")
     return (
-        families.select(due_on(F.col("create_time"), retention_days).alias("as_of"), per_entity.alias("entity", "n", "lost"))
+        families.select(due_on(F.col("create_time"), retention_days).alias("as_of"), per_entity)
         .groupBy("as_of", "entity")
-        .agg(F.sum("n").alias("purged_rows"), F.sum("lost").alias("lost_rows"))
+        .agg(F.sum("purged").alias("purged_rows"), F.sum("lost").alias("lost_rows"))
     )
 
 
-def _final_sizes(source: Tables, lake: Tables) -> DataFrame:
+def _table_sizes(source: Tables, lake: Tables) -> DataFrame:
+    """``entity``, ``source_rows`` and ``lake_rows`` as they are now."""
+    sides = {"source_rows": source, "lake_rows": lake}
     sizes = union_all(
-        tables[entity].read().agg(F.lit(entity.name).alias("entity"), F.lit(side).alias("side"), F.count("*").alias("n"))
-        for side, tables in (("source_rows", source), ("lake_rows", lake))
+        tables[entity].read().groupBy().count().withColumns({"entity": F.lit(entity.name), "side": F.lit(side)})
+        for side, tables in sides.items()
         for entity in CHILDREN_FIRST
     )
-    totals = (F.sum(F.when(F.col("side") == side, F.col("n"))).alias(side) for side in ("source_rows", "lake_rows"))
-    return sizes.groupBy("entity").agg(*totals)
+    return materialize(sizes.groupBy("entity").pivot("side", list(sides)).sum("count"))

@@ -5,7 +5,8 @@ from lakeward.expected import CHILDREN_WITH_PARENT_TIME, PARENT_IN_LAKE_FORM, PA
 JDBC_TABLE_SCAN = "SELECT * FROM src_workflow"
 
 JDBC_QUERY_SCAN = f"""
-SELECT * EXCLUDE (parent_time) FROM {CHILDREN_WITH_PARENT_TIME} WHERE {within("parent_time", "2023-12-05", "2023-12-07")}
+SELECT * EXCLUDE (parent_time)
+FROM {CHILDREN_WITH_PARENT_TIME} WHERE {within("parent_time", "2023-12-05", "2023-12-07")}
 """
 
 JDBC_SLICED_SCAN = f"""

@@ -23,6 +23,7 @@ from lakeward.session import is_small
 from lakeward.sources.table import Table, count_while
 
 ROWS_PER_FILE = 2_000_000
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 class ParquetTable(Table):
@@ -51,11 +52,13 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
-        return self._current().select(self.columns)
+        self._refresh()
+        return self._scanned().select(self.columns) if self.partition_by else self._scanned()
 
     def files(self) -> list[str]:
         """The data files that the table uses now."""
-        return [_plain_path(uri) for uri in self._current().inputFiles()]
+        self._refresh()
+        return self._files_other_than(set())
 
     def append(self, rows: DataFrame) -> int:
         self._refresh()
@@ -78,6 +81,23 @@ class ParquetTable(Table):
             remaining = self._without(self._open(added).select(*on))[0] if self._paths else []
             self._publish(remaining + added)
 
+    def compact(self, smaller_than: int = SMALL_FILE_BYTES) -> int:
+        """Merge the small files that frequent writes leave, and return how many there were."""
+        self._refresh()
+        if not self._paths:
+            return 0
+        files = self._scanned().where(F.col("_metadata.file_size") < smaller_than).select("_metadata.file_path")
+        small = {_plain_path(file.file_path) for file in files.distinct().collect()}
+        if len(small) < 2:
+            return 0
+        rows = self._open(sorted(small)).select(self.columns)
+        merged, _ = self._write(rows if self.partition_by else rows.hint("rebalance"))
+        self._publish(self._files_other_than(small) + merged)
+        return len(small)
+
+    def _files_other_than(self, retired: set[str]) -> list[str]:
+        return [path for path in map(_plain_path, self._scanned().inputFiles()) if path not in retired]
+
     def _without(self, keys: DataFrame) -> tuple[list[str], int]:
         """Paths that hold all rows but those matching ``keys``, and the number left out.
 
@@ -97,8 +117,7 @@ class ParquetTable(Table):
         )
         if not touched:
             return self._paths, 0
-        retired = {_plain_path(file["_file"]) for file in touched}
-        remaining = [path for path in map(_plain_path, self._scanned().inputFiles()) if path not in retired]
+        remaining = self._files_other_than({_plain_path(file["_file"]) for file in touched})
         mixed = [_plain_path(file["_file"]) for file in touched if file.matches < file.rows]
         if mixed:
             remaining += self._write(skew_join(self._open(mixed), keys, on, "left_anti").select(self.columns))[0]
@@ -128,10 +147,6 @@ class ParquetTable(Table):
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*map(escape_glob, paths))
 
-    def _current(self) -> DataFrame:
-        self._refresh()
-        return self._scanned()
-
     def _scanned(self) -> DataFrame:
         if self._scan is None:
             self._scan = self._open(self._paths)

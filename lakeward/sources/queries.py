@@ -16,7 +16,7 @@ from lakeward.operators.mapping import is_unfit, labelled, to_lake
 from lakeward.plans.grids import Grid
 from lakeward.plans.ranges import TimeRange
 from lakeward.retention.purge import delete_families
-from lakeward.session import materialize
+from lakeward.session import materialize, together
 from lakeward.sources.catalog import CatalogTable, create_database, run_sql
 from lakeward.sources.dataset import HISTORY, SCHEMAS, Dataset
 from lakeward.sources.embedded import embedded_database, load_table
@@ -101,7 +101,8 @@ def lake_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit parents per type and status, from SQL over a DataFrame that was given a name."""
-    return run_sql(spark, OUTCOMES_PER_TYPE, views={"archivable_parents": _archivable_parents(Dataset(spark, data_dir))})
+    parents = _archivable_parents(Dataset(spark, data_dir))
+    return run_sql(spark, OUTCOMES_PER_TYPE, views={"archivable_parents": parents})
 
 
 def _archivable_parents(data: Dataset) -> DataFrame:
@@ -109,7 +110,9 @@ def _archivable_parents(data: Dataset) -> DataFrame:
 
 
 def _load_source(database: Database, data: Dataset) -> DatabaseTables:
-    return DatabaseTables(
-        load_table(database, "workflow", PARENT, data.read("src_workflow")),
-        load_table(database, "result", CHILD, data.read("src_result")),
+    parents, children = together(
+        data.spark,
+        lambda: load_table(database, "workflow", PARENT, data.read("src_workflow")),
+        lambda: load_table(database, "result", CHILD, data.read("src_result")),
     )
+    return DatabaseTables(parents, children)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward.entities import PARENT, Entity
+from lakeward.functions.values import all_of
 from lakeward.operators.families import children_of
 from lakeward.operators.mapping import require_not_null
 from lakeward.plans.ranges import TimeRange
@@ -50,9 +51,9 @@ class Table(ABC):
 
     def append_new(self, rows: DataFrame, on: Sequence[str]) -> int:
         """Add the table's columns of those rows whose ``on`` values, nulls included, it doesn't hold yet."""
-        identity = F.struct(*on).alias("_identity")
-        fresh = rows.select(*self.columns, identity).join(self.read().select(identity), "_identity", "left_anti")
-        return self.append(fresh.drop("_identity"))
+        held = self.read().select(*(F.col(name).alias(f"_held_{name}") for name in on))
+        is_held = all_of(F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in on)
+        return self.append(rows.select(self.columns).join(held, is_held, "left_anti"))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order. Refuses other names, other types and nulls in required columns."""
@@ -81,6 +82,10 @@ class Tables:
     parents: Table
     children: Table
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.parents.spark
+
     def __getitem__(self, entity: Entity) -> Table:
         return self.parents if entity is PARENT else self.children
 

@@ -56,7 +56,7 @@ def archive_messages(
     """Like :func:`archive_changes`, from raw messages. Unreadable and unfit ones are quarantined as they came."""
 
     def apply(batch: DataFrame) -> None:
-        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"])
+        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
         upsert(lake, for_table(entity, batch.where("reason IS NULL"), lake, zone), entity.key, MESSAGE_ORDER)
 
     return StreamJob(archivable_messages(entity, messages), apply)

@@ -15,7 +15,7 @@ from lakeward.expected import (
 
 _IMAGE = quoted(PARENT.columns)
 _MESSAGE_FIELDS = ", ".join(
-    f"CASE WHEN json_type(image, '$.{name}') LIKE '%BIGINT' THEN make_timestamp((image ->> '{name}')::BIGINT) END AS {name}"
+    f"if(json_type(image, '$.{name}') LIKE '%BIGINT', make_timestamp((image ->> '{name}')::BIGINT), NULL) AS {name}"
     if name in CHILD.time_columns
     else f"image ->> '{name}' AS {name}"
     for name in CHILD.columns
@@ -55,7 +55,9 @@ SELECT {_IMAGE}, seq, NOT is_live AS is_deleted, CASE WHEN NOT is_live THEN comm
 FROM {last_changelog_rows()}
 """
 
-CDC_ARCHIVE = f"SELECT {PARENT_IN_LAKE_FORM}, seq FROM {changelog()} WHERE is_live AND {PARENT_IS_FIT} {_LAST_PER_PARENT}"
+CDC_ARCHIVE = f"""
+SELECT {PARENT_IN_LAKE_FORM}, seq FROM {changelog()} WHERE is_live AND {PARENT_IS_FIT} {_LAST_PER_PARENT}
+"""
 
 STREAM_UPSERT_SINK = f"""
 WITH changed AS ({CDC_ARCHIVE})
@@ -121,7 +123,8 @@ WITH parent_mark AS (
     FROM (
         SELECT *, (FROM child_mark) AS seq, NULL AS message_id FROM src_result
         UNION ALL
-        SELECT {quoted(CHILD.columns)}, seq, message_id FROM {_VALID_MESSAGES} WHERE op <> 'd' AND seq > (FROM child_mark)
+        SELECT {quoted(CHILD.columns)}, seq, message_id
+        FROM {_VALID_MESSAGES} WHERE op <> 'd' AND seq > (FROM child_mark)
     ) WHERE create_time IS NOT NULL AND workflow_id_id IN (SELECT workflow_id FROM parents) {_LAST_PER_CHILD}
 )
 SELECT 'parent' AS entity, workflow_id AS row_key, workflow_id, {OTHER_KIND_OF_TIME}, seq FROM parents

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.archive.loading import for_table
-from lakeward.changelog.messages import parse_messages
+from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA, parse_messages
 from lakeward.changelog.rows import KIND_OF_AFTER, new_images
 from lakeward.entities import BIGINT, CHILD, DATE, PARENT, TEXT, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
@@ -16,9 +18,15 @@ from lakeward.operators.copies import latest
 from lakeward.operators.families import as_foreign_key
 from lakeward.operators.joins import keep_keys, skew_join
 from lakeward.operators.mapping import is_unfit, refused
-from lakeward.session import materialize
+from lakeward.session import together
 from lakeward.sources.table import Table, Tables
-from lakeward.streaming.capture import MESSAGE_ORDER, archivable_messages
+from lakeward.streaming.capture import (
+    MESSAGE_ORDER,
+    archivable_messages,
+    archive_schema,
+    message_archive_schema,
+    refused_image_schema,
+)
 from lakeward.streaming.job import StreamJob, land_once, newer_than_stored, upsert
 
 PARENT_DAY_SCHEMA = schema_of(workflow_id=TEXT, seq=BIGINT, archive_day=DATE)
@@ -75,19 +83,43 @@ class LiveBackfill:
     refused_messages: Table
     zone: str = DEFAULT_ZONE
 
+    @classmethod
+    def create(cls, open_table: Callable[[str, StructType], Table], zone: str = DEFAULT_ZONE) -> LiveBackfill:
+        """The job with all its tables from ``open_table(name, schema)``."""
+        return cls(
+            lake=Tables(
+                open_table("parents", archive_schema(PARENT)), open_table("children", message_archive_schema(CHILD))
+            ),
+            waiting=open_table("waiting", message_archive_schema(CHILD)),
+            handover=open_table("handover", HANDOVER_SCHEMA),
+            quarantine=Tables(
+                *(open_table(f"refused_{entity.name}", refused_image_schema(entity)) for entity in (PARENT, CHILD))
+            ),
+            refused_messages=open_table("refused_messages", REFUSED_MESSAGE_SCHEMA),
+            zone=zone,
+        )
+
     def copy(self, source: Tables, changes_so_far: DataFrame, messages_so_far: DataFrame) -> None:
         """Note how far both logs have come, unless an earlier attempt did, then copy both tables."""
         if self.handover.read().isEmpty():
             logs = {"parent_seq": changes_so_far, "child_seq": parse_messages(CHILD, messages_so_far)}
             ends = (
-                F.ifnull(log.agg(F.max("seq")).scalar(), F.lit(BEFORE_ANY_CHANGE)).alias(name) for name, log in logs.items()
+                F.ifnull(log.agg(F.max("seq")).scalar(), F.lit(BEFORE_ANY_CHANGE)).alias(name)
+                for name, log in logs.items()
             )
             self.handover.append(self.handover.spark.range(0, 1, 1, 1).select(*ends))
         parent_seq, child_seq = (F.lit(seq).cast("bigint") for seq in self._positions())
         parents = source.parents.read().withColumn("seq", parent_seq)
+        self.lake.parents.append_new(self._admit(PARENT, parents), [PARENT.key])
+
+        # The two writes may see different states of a child; if so it has changed, and the stream will bring it.
         children = source.children.read().withColumns({"seq": child_seq, "message_id": F.lit(None).cast("bigint")})
-        # Each table is read once; a second look at a live source could show other rows.
-        self._publish(materialize(parents), materialize(children))
+        ready, early = self._split_by_parent(self._admit(CHILD, children))
+        together(
+            source.spark,
+            lambda: self.lake.children.append_new(ready, [CHILD.key]),
+            lambda: self.waiting.append_new(early, [CHILD.key]),
+        )
 
     def follow(self, changes: DataFrame, messages: DataFrame) -> StreamJob:
         """The job that applies all changes after the noted positions. Deletes are ignored."""
@@ -99,8 +131,17 @@ class LiveBackfill:
 
         def apply(batch: DataFrame) -> None:
             parents, children = _sides_of(batch)
-            land_once(self.refused_messages, children.where("reason IS NOT NULL"), ["message_id"])
-            self._publish(parents, children.where("reason IS NULL").drop("reason"))
+            land_once(self.refused_messages, children.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
+            parents = self._admit(PARENT, parents)
+            upsert(self.lake.parents, parents, PARENT.key)
+
+            arrived = as_foreign_key(parents.select(PARENT.key))
+            released = keep_keys(self.waiting.read(), CHILD.family_key, arrived, CHILD.key)
+            sound = for_table(CHILD, children.where("reason IS NULL"), self.lake.children, self.zone)
+            ready, early = self._split_by_parent(sound)
+            upsert(self.lake.children, ready.unionByName(released), CHILD.key, MESSAGE_ORDER)
+            self.waiting.delete(arrived)
+            land_once(self.waiting, early, MESSAGE_ORDER, may_repeat=False)
 
         return StreamJob(stream, apply)
 
@@ -110,21 +151,16 @@ class LiveBackfill:
             raise RuntimeError("the source must be copied before its changes are followed")
         return positions.parent_seq, positions.child_seq
 
-    def _publish(self, parents: DataFrame, children: DataFrame) -> None:
-        fit = {}
-        for entity, rows in ((PARENT, parents), (CHILD, children)):
-            land_once(self.quarantine[entity], refused(entity, rows), ["seq", entity.key, "reason"])
-            fit[entity] = for_table(entity, rows.where(~is_unfit(entity)), self.lake[entity], self.zone)
-        upsert(self.lake.parents, fit[PARENT], PARENT.key)
-
-        archived = as_foreign_key(self.lake.parents.read().select(PARENT.key))
-        arrived = as_foreign_key(fit[PARENT].select(PARENT.key))
-        ready = skew_join(fit[CHILD], archived, CHILD.family_key, "left_semi", spread=CHILD.key)
-        early = skew_join(fit[CHILD], archived, CHILD.family_key, "left_anti", spread=CHILD.key)
-        released = keep_keys(self.waiting.read(), CHILD.family_key, arrived, CHILD.key)
-        upsert(self.lake.children, ready.unionByName(released), CHILD.key, MESSAGE_ORDER)
-        self.waiting.delete(arrived)
-        land_once(self.waiting, early, ["seq", CHILD.key])
+    def _admit(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Quarantine the unfit rows and return the others in lake form."""
+        land_once(self.quarantine[entity], refused(entity, rows), ["seq", entity.key, "reason"])
+        return for_table(entity, rows.where(~is_unfit(entity)), self.lake[entity], self.zone)
+
+    def _split_by_parent(self, children: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The children whose parent is in the lake, and the others."""
+        archived = as_foreign_key(self.lake.parents.read().select(PARENT.key)).withColumn("is_ready", F.lit(True))
+        marked = skew_join(children, archived, CHILD.family_key, "left", spread=CHILD.key)
+        return marked.where("is_ready").drop("is_ready"), marked.where("is_ready IS NULL").drop("is_ready")
 
 
 def _side_by_side(parents: DataFrame, children: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def land_messages(entity: Entity, messages: DataFrame, parsed: Table, quarantine
     """Append each valid message as a typed change, and quarantine the others with their raw payload."""
 
     def apply(batch: DataFrame) -> None:
-        land_once(parsed, batch.where("reason IS NULL"), ["message_id"])
-        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"])
+        land_once(parsed, batch.where("reason IS NULL"), ["message_id"], may_repeat=False)
+        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
 
     only_if_refused = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return StreamJob(parse_messages(entity, messages).withColumn("payload", only_if_refused), apply)

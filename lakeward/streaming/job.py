@@ -36,6 +36,8 @@ class StreamJob:
 
     def _writer(self, checkpoint: str) -> DataStreamWriter:
         def apply_once(batch: DataFrame, _: int) -> None:
+            # Compressing a cache that lives for one batch doesn't pay. This session is the stream's own copy.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             batch.persist()
             try:
                 if batch.count():
@@ -61,11 +63,15 @@ def since_least(rows: DataFrame, column: str) -> Column:
     return F.col(column) >= rows.agg(F.min(column)).scalar()
 
 
-def land_once(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Append each row unless its ``identity``, which starts with its position in the stream, has landed before."""
+def land_once(table: Table, rows: DataFrame, identity: Sequence[str], may_repeat: bool = True) -> None:
+    """Append each row unless its ``identity``, which starts with its position in the stream, has landed before.
+
+    Turn ``may_repeat`` off if ``rows`` itself holds each identity only once, which saves a shuffle.
+    """
     identity = list(identity)
     landed = table.read().where(since_least(rows, identity[0])).select(identity)
-    table.append(rows.select(table.columns).dropDuplicates(identity).join(landed, identity, "left_anti"))
+    arrived = rows.select(table.columns)
+    table.append((arrived.dropDuplicates(identity) if may_repeat else arrived).join(landed, identity, "left_anti"))
 
 
 def newer_than_stored(table: Table, rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -81,4 +87,6 @@ def newer_than_stored(table: Table, rows: DataFrame, key: str, version: Sequence
 
 def upsert(table: Table, rows: DataFrame, key: str, version: Sequence[str] = ("seq",)) -> None:
     """Let each key's greatest version replace its stored rows. Replayed and late rows change nothing."""
+    if not set(version) <= set(table.columns):
+        raise ValueError(f"the table needs the columns {list(version)} to tell newer changes from older ones")
     table.replace(newer_than_stored(table, rows.select(table.columns), key, version), on=[key])

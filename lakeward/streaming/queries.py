@@ -16,7 +16,7 @@ from lakeward.operators.joins import union_all
 from lakeward.operators.mapping import labelled
 from lakeward.plans.ranges import RETENTION_DAYS, age_limit
 from lakeward.sources.dataset import AS_OF, Dataset
-from lakeward.sources.table import Table, Tables
+from lakeward.sources.table import Table
 from lakeward.streaming import capture, families, ingest, monitors
 from lakeward.streaming.job import drain_to_files
 
@@ -118,7 +118,8 @@ def stream_delete_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_children_by_parent_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed child with the creation day of its streamed parent."""
     data = Dataset(spark, data_dir)
-    days, filed = data.new_table("days", families.PARENT_DAY_SCHEMA), data.new_table("filed", families.FILED_CHILD_SCHEMA)
+    days = data.new_table("days", families.PARENT_DAY_SCHEMA)
+    filed = data.new_table("filed", families.FILED_CHILD_SCHEMA)
     streams = data.stream("workflow_changes"), data.stream("result_messages")
     families.file_children_by_parent_day(*streams, days, filed).drain(data.checkpoint)
     return filed.read().drop("message_id")
@@ -130,19 +131,7 @@ def live_source_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ``seq`` is the position in the log up to which the row is known to be current.
     """
     data = Dataset(spark, data_dir)
-    job = families.LiveBackfill(
-        lake=Tables(
-            data.new_table("parents", capture.archive_schema(PARENT)),
-            data.new_table("children", capture.message_archive_schema(CHILD)),
-        ),
-        waiting=data.new_table("waiting", capture.message_archive_schema(CHILD)),
-        handover=data.new_table("handover", families.HANDOVER_SCHEMA),
-        quarantine=Tables(
-            data.new_table("refused_parents", capture.refused_image_schema(PARENT)),
-            data.new_table("refused_children", capture.refused_image_schema(CHILD)),
-        ),
-        refused_messages=data.new_table("refused_messages", REFUSED_MESSAGE_SCHEMA),
-    )
+    job = families.LiveBackfill.create(data.new_table)
     began = to_instant(wall_time(COPY_BEGAN), DEFAULT_ZONE)
     job.copy(
         data.source,

@@ -21,7 +21,7 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
-    """The rows as a multiset. Times become microseconds and doubles text, so that equality is exact."""
+    """The rows as a multiset. Times and dates become integers and doubles text, so that equality is exact."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return Counter(zip(*map(_comparable, table.columns)))
 
@@ -39,6 +39,8 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
 def _comparable(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64()).to_pylist()
+    if pa.types.is_date32(column.type):
+        return column.cast(pa.int32()).to_pylist()
     if pa.types.is_floating(column.type) or pa.types.is_nested(column.type):
         return [repr(value) for value in column.to_pylist()]
     return column.to_pylist()
