@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from lakeward.archive.loading import for_table
 from lakeward.entities import TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, format_micros, parse_wall_time
-from lakeward.operators.mapping import broken_rules
+from lakeward.operators.mapping import first_broken_rule
+from lakeward.session import together
 from lakeward.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,12 @@ def retype_snapshot(
         F.when(F.col(name).isNull() & F.col(f"_raw.{name}").isNotNull(), f"unreadable_{name}")
         for name in entity.time_columns
     )
-    judged = parsed.withColumn("reason", F.coalesce(*unreadable, F.get(broken_rules(entity), 0)))
-    count = lake.append_new(for_table(entity, judged.where("reason IS NULL"), lake, zone), [entity.key])
-    quarantine.append_new(judged.where("reason IS NOT NULL").select("_raw.*", "reason"), [entity.key, "reason"])
-    return count
+    judged = parsed.withColumn("reason", F.coalesce(*unreadable, first_broken_rule(entity)))
+    sound = for_table(entity, judged.where("reason IS NULL"), lake, zone)
+    unsound = judged.where("reason IS NOT NULL").select("_raw.*", "reason")
+    appended, _ = together(
+        lake.spark,
+        lambda: lake.append_new(sound, [entity.key]),
+        lambda: quarantine.append_new(unsound, [entity.key, "reason"]),
+    )
+    return appended

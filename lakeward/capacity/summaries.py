@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lakeward.entities import BIGINT, DATE, TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, local_day
-from lakeward.functions.values import all_of
+from lakeward.operators.bloom import WORDS, blocks_for, build_filter, probe_filter
 from lakeward.plans.ranges import TimeRange
 from lakeward.sources.table import Table
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
 SKETCH_BITS = 15
-# Eight 64-bit words for 40 keys are 12.8 bits per key, and let about 0.3% of the missing keys pass.
-WORDS_PER_BLOCK = 8
-KEYS_PER_BLOCK = 40
-
-_WORDS = [f"word_{number}" for number in range(WORDS_PER_BLOCK)]
 
 KEY_SKETCH_SCHEMA = schema_of(entity=TEXT, day=DATE, lake_rows=BIGINT, sketch=BinaryType())
-KEY_FILTER_SCHEMA = schema_of(entity=TEXT, blocks=BIGINT, block=BIGINT, **dict.fromkeys(_WORDS, BIGINT))
+KEY_FILTER_SCHEMA = schema_of(entity=TEXT, blocks=BIGINT, block=BIGINT, **dict.fromkeys(WORDS, BIGINT))
 
 
 def sketch_daily_keys(entity: Entity, lake: DataFrame, sketches: Table, zone: str = DEFAULT_ZONE) -> None:
@@ -46,35 +41,16 @@ def distinct_keys_in(sketches: Table, window: TimeRange) -> DataFrame:
 
 
 def build_key_filter(entity: Entity, lake: DataFrame, key_filter: Table) -> None:
-    """Store a blocked Bloom filter of the lake's keys, at under two bytes per key.
-
-    The filter is a table with one row per block, so it is built and probed by ordinary aggregation and
-    join, and never has to fit on one machine.
-    """
-    keys = lake.agg(F.approx_count_distinct(entity.key)).first()[0]
-    blocks = keys // KEYS_PER_BLOCK + 1
-    words = _with_bits(lake.select(entity.key), entity.key, blocks).groupBy("block")
-    filled = words.agg(*(F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)))
-    described = filled.withColumns({"entity": F.lit(entity.name), "blocks": F.lit(blocks).cast("bigint")})
-    key_filter.replace(described, on=["entity"])
+    """Store a Bloom filter of the lake's keys, at under two bytes per key, in place of the entity's last one."""
+    blocks = blocks_for(lake.agg(F.approx_count_distinct(entity.key)).first()[0])
+    labels = {"entity": F.lit(entity.name), "blocks": F.lit(blocks).cast("bigint")}
+    key_filter.replace(build_filter(lake, entity.key, blocks).withColumns(labels), on=["entity"])
 
 
 def surely_missing(entity: Entity, rows: DataFrame, key_filter: Table) -> DataFrame:
     """The rows whose key the filter has certainly not seen. A few more are missing than are returned."""
-    stored = key_filter.read().where(F.col("entity") == entity.name)
-    any_block = stored.select("blocks").first()
+    words = key_filter.read().where(F.col("entity") == entity.name)
+    any_block = words.select("blocks").first()
     if any_block is None:
         return rows
-    probed = _with_bits(rows, entity.key, any_block.blocks).join(stored.select("block", *_WORDS), "block", "left")
-    maybe_held = all_of(F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS))
-    return probed.where(~maybe_held.eqNullSafe(True)).select(rows.columns)
-
-
-def _with_bits(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    return rows.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(blocks)), "_bits": F.xxhash64(F.lit(1), key)})
-
-
-def _bit(word: int) -> Column:
-    """The one bit that a key sets in a word of its block, chosen by six bits of its hash."""
-    position = F.shiftright("_bits", 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return probe_filter(rows, entity.key, words, any_block.blocks).where("NOT maybe_held").drop("maybe_held")

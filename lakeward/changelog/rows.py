@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeward.entities import Entity
+from lakeward.functions.values import names_that_hold
 
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 
@@ -52,8 +53,8 @@ def filter_changelog(rows: DataFrame, predicate: Predicate) -> DataFrame:
 
 def route_changelog(rows: DataFrame, predicates: Mapping[str, Predicate]) -> DataFrame:
     """Each row once for every named predicate that it passes, as ``filter_name``. The input is read once."""
-    names = (F.when(_as_column(predicate, rows.columns), name) for name, predicate in predicates.items())
-    return rows.select(F.explode(F.array_compact(F.array(*names))).alias("filter_name"), "*")
+    passed = names_that_hold({name: _as_column(predicate, rows.columns) for name, predicate in predicates.items()})
+    return rows.select(F.explode(passed).alias("filter_name"), "*")
 
 
 def _images(entity: Entity, changes: DataFrame, image: str, kinds: Mapping[str, str]) -> DataFrame:

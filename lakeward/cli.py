@@ -15,12 +15,15 @@ from lakeward.archive.snapshot import copy_snapshot, snapshot_schema
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
 from lakeward.config import Site, entity_named, read_settings
 from lakeward.entities import CHILD, CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT
-from lakeward.functions.times import now
-from lakeward.maintenance.mending import deduplicate, repair
+from lakeward.functions.times import DAY, now
+from lakeward.maintenance.layout import refresh_parent_days
+from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
+from lakeward.plans.gaps import gap_report
+from lakeward.plans.grids import Grid
 from lakeward.plans.ranges import ARCHIVE_AGE_DAYS, RETENTION_DAYS, TimeRange
 from lakeward.reconcile.counts import daily_counts
 from lakeward.reconcile.fields import check_fields
-from lakeward.retention.guarded import archive_and_purge, catch_up, preview_purge
+from lakeward.retention.guarded import archive_and_purge, catch_up, preview_purge, sweep_orphans
 from lakeward.retention.lifecycle import run_lifecycle
 from lakeward.retention.purge import purge
 from lakeward.retention.restore import restore
@@ -35,6 +38,8 @@ Arguments = argparse.Namespace
 OPTIONS = {
     "--start": {"type": datetime.fromisoformat, "help": "first wall time of the range"},
     "--end": {"type": datetime.fromisoformat, "help": "first wall time after the range"},
+    "--step-days": {"type": int, "help": "write after every so many days, so that a stop loses less work"},
+    "--since": {"type": datetime.fromisoformat, "help": "first edit time to merge (default: the stored mark)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today in the site's zone)"},
     "--age-days": {"type": int, "default": ARCHIVE_AGE_DAYS, "help": "age at which a day is archived"},
     "--retention-days": {"type": int, "default": RETENTION_DAYS, "help": "age at which a day is purged"},
@@ -54,7 +59,10 @@ OPTIONS = {
 
 def run_backfill(site: Site, args: Arguments) -> None:
     """Archive all families created in a range."""
-    print(backfill(site.source, site.lake, site.quarantine, _range(args), site.zone, args.entities))
+    window = _range(args)
+    for piece in Grid(window, args.step_days * DAY if args.step_days else window.duration):
+        copied = backfill(site.source, site.lake, site.quarantine, piece, site.zone, args.entities)
+        print(f"{piece.start} to {piece.end}: copied", copied)
 
 
 def run_hourly_backfill(site: Site, args: Arguments) -> bool:
@@ -71,6 +79,13 @@ def run_resume(site: Site, args: Arguments) -> None:
     _report(run.daily_summary(), args)
 
 
+def run_gaps(site: Site, args: Arguments) -> bool:
+    """List the stretches of a range that the copy log doesn't show as done, and the rows waiting in them."""
+    copy_log = site.state_table("copy_log", COPY_LOG_SCHEMA).read()
+    gaps = gap_report(site.source.parents.read(), site.source.children.read(), copy_log, _range(args))
+    return _report_problems(gaps, args)
+
+
 def run_archive(site: Site, args: Arguments) -> None:
     """Archive the day that has come of age, or a given range."""
     schedule = {"as_of": args.as_of, "age_days": args.age_days, "zone": site.zone}
@@ -142,6 +157,12 @@ def run_catch_up(site: Site, args: Arguments) -> None:
         _report(preview_purge(site.source, site.lake, TimeRange.older_than(as_of, args.retention_days)), args)
 
 
+def run_orphan_sweep(site: Site, args: Arguments) -> None:
+    """Archive and delete the orphans that have expired by their own time."""
+    schedule = (_as_of(site, args), args.retention_days, site.zone)
+    _report(sweep_orphans(site.source, site.lake.children, *schedule, dry_run=not args.execute), args)
+
+
 def run_daily(site: Site, args: Arguments) -> None:
     """Archive the day that has come of age, then purge the expired day."""
     as_of = _as_of(site, args)
@@ -164,6 +185,17 @@ def run_repair(site: Site, args: Arguments) -> None:
     _report(actions.groupBy("action").count(), args)
 
 
+def run_merge(site: Site, args: Arguments) -> None:
+    """Upsert the parents that were edited since the last merge."""
+    tables = (site.source.parents, site.lake.parents, site.quarantine.parents, site.state_table("marks", MARK_SCHEMA))
+    _report(merge_edited_parents(*tables, args.since, site.zone).groupBy("action").count(), args)
+
+
+def run_refresh(site: Site, args: Arguments) -> None:
+    """Overwrite the days of the parent archive from the source, except where that would lose a key."""
+    _report(refresh_parent_days(site.source.parents, site.lake.parents, site.zone), args)
+
+
 def run_deduplicate(site: Site, args: Arguments) -> None:
     """Keep one copy of each key in a lake table."""
     _report(deduplicate(args.entity, site.lake[args.entity]), args)
@@ -184,9 +216,10 @@ def run_statement(site: Site, args: Arguments) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
-    "backfill": (run_backfill, "--start --end --entities"),
+    "backfill": (run_backfill, "--start --end --step-days --entities"),
     "backfill-hourly": (run_hourly_backfill, "--start --end --entity --output"),
     "backfill-resume": (run_resume, "--start --end --output"),
+    "backfill-gaps": (run_gaps, "--start --end --output"),
     "archive": (run_archive, "--as-of --age-days --start --end --output"),
     "sweep-late": (run_late_sweep, "--output"),
     "snapshot": (run_snapshot, "--entity --target"),
@@ -196,9 +229,12 @@ COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
     "purge": (run_purge, "--as-of --retention-days --start --end --execute"),
     "purge-verified": (run_verified_purge, "--start --end --execute --output"),
     "purge-overdue": (run_catch_up, "--as-of --retention-days --execute --output"),
+    "purge-orphans": (run_orphan_sweep, "--as-of --retention-days --execute --output"),
     "daily": (run_daily, "--as-of --days --age-days --retention-days --execute --output"),
     "restore": (run_restore, "--keys"),
     "repair": (run_repair, "--entity --start --end --output"),
+    "merge-edits": (run_merge, "--since --output"),
+    "refresh-days": (run_refresh, "--output"),
     "deduplicate": (run_deduplicate, "--entity --output"),
     "compact": (run_compact, "--entity"),
     "sql": (run_statement, "statement --output"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that are true for a row, as an array."""
+    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
 def divide(number: Column, divisor: int) -> Column:
     """Integer division towards zero, exact for any ``bigint``."""
     return F.call_function("div", number, F.lit(divisor))

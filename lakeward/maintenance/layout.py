@@ -59,6 +59,9 @@ def refresh_parent_days(source: Table, lake: Table, zone: str = DEFAULT_ZONE) ->
         .withColumn("refreshed", F.col("keys_at_risk") == 0)
     )
 
+    if not days.where("day IS NULL").isEmpty():
+        raise ValueError("the lake has rows without an archive_day, which a refresh would double; file it by day first")
+
     # One row per calendar day, however large the tables are.
     safe_days = F.broadcast(days.where("refreshed").select(F.col("day").alias("archive_day")))
     lake.replace(for_table(PARENT, fit.join(safe_days, "archive_day", "left_semi"), lake, zone), on=["archive_day"])

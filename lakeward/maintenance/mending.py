@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeward.archive.loading import for_table, set_aside
 from lakeward.entities import PARENT, WALL_TIME, Entity, schema_of
-from lakeward.functions.times import DEFAULT_ZONE, now, to_instant, wall_time
+from lakeward.functions.times import DEFAULT_ZONE, HOUR, now, to_instant, wall_time
 from lakeward.operators.copies import best_copy, with_lake_copies
-from lakeward.operators.joins import keep_keys
+from lakeward.operators.joins import keep_keys, prefilter
 from lakeward.operators.mapping import is_unfit
 from lakeward.plans.ranges import TimeRange
 from lakeward.reconcile.fields import compare_keys
@@ -19,6 +19,8 @@ from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
 
 MARK_SCHEMA = schema_of(mark=WALL_TIME)
+# An edit may be stamped before a run begins and committed after it has read. Looking back costs only skipped rows.
+MARK_OVERLAP = HOUR
 
 
 def deduplicate(entity: Entity, lake: Table) -> DataFrame:
@@ -44,7 +46,8 @@ def repair(entity: Entity, source: Tables, lake: Table, window: TimeRange, zone:
     actions = materialize(compare_keys(entity, rows, lake.read(), zone).select(entity.key, action.alias("action")))
 
     wrong = measured(actions.where("action <> 'verified'").select(entity.key))
-    lake.replace(for_table(entity, rows.join(wrong, entity.key, "left_semi"), lake, zone), on=[entity.key])
+    mended = prefilter(rows, entity.key, wrong).join(wrong, entity.key, "left_semi")
+    lake.replace(for_table(entity, mended, lake, zone), on=[entity.key])
     return actions
 
 
@@ -59,10 +62,10 @@ def merge_edited_parents(
     """Upsert the parents edited at or after ``since``, by default the last stored mark.
 
     Returns each such key with its ``action``: rejected, inserted, skipped if the lake is already as new,
-    or updated. The next mark is the time at which this run began. It is stored only after the merge, so a
+    or updated. The next mark lies shortly before this run began. It is stored only after the merge, so a
     stopped run is simply repeated.
     """
-    began = now(zone)
+    next_mark = now(zone) - MARK_OVERLAP
     since = since or marks.read().agg(F.max("mark")).first()[0]
     if since is None:
         raise ValueError("no mark is stored yet; say since when to merge")
@@ -79,5 +82,5 @@ def merge_edited_parents(
 
     lake.replace(for_table(PARENT, judged.where("action IN ('inserted', 'updated')"), lake, zone), on=[PARENT.key])
     set_aside(PARENT, judged, quarantine)
-    marks.append(marks.spark.range(0, 1, 1, 1).select(wall_time(began).alias("mark")))
+    marks.append(marks.spark.range(0, 1, 1, 1).select(wall_time(next_mark).alias("mark")))
     return judged.select(PARENT.key, "action")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.joins import skew_join
-from lakeward.session import materialize
+from lakeward.session import materialize, measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         onward = components.toDF("leader", "final")
         followed = skew_join(leaders, onward, "leader", "left", spread="node")
-        components = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        components = measured(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     return components.toDF("node", "component")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import local_day
-from lakeward.operators.joins import skew_join
+from lakeward.operators.joins import prefilter, skew_join
 from lakeward.session import measured
 
 
@@ -22,12 +22,12 @@ def as_foreign_key(parents: DataFrame) -> DataFrame:
 
 
 def children_of(children: DataFrame, parents: DataFrame, *carried: str | Column) -> DataFrame:
-    """The children of ``parents``, whose keys are unique, with the ``carried`` columns of their parent.
+    """The children of each row of ``parents``, with that row's ``carried`` columns.
 
-    The parents are measured first: when few were selected, the children aren't shuffled at all.
+    The parents are measured first: unless very many were selected, other parents' children aren't shuffled.
     """
     lookup = measured(as_foreign_key(parents.select(PARENT.key, *carried)))
-    joined = skew_join(children, lookup, CHILD.family_key, spread=CHILD.key)
+    joined = skew_join(prefilter(children, CHILD.family_key, lookup), lookup, CHILD.family_key, spread=CHILD.key)
     return joined.select(*children.columns, *lookup.columns[1:])
 
 

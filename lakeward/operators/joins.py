@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.session import is_small, shuffle_partitions
+from lakeward.operators.bloom import blocks_for, build_filter, probe_filter
+from lakeward.session import is_small, materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 8
 MAX_HOT_KEYS = 512
 PIECES_PER_PARTITION = 4
 MAX_INLINE_KEYS = 200
+MAX_FILTERED_KEYS = 50_000_000
 
 
 def skew_join(
@@ -71,7 +73,22 @@ def keep_keys(rows: DataFrame, column: str, keys: DataFrame | Iterable[str], spr
         if len(listed) <= MAX_INLINE_KEYS:
             rows = rows.where(F.col(column).isin(listed))
         keys = rows.sparkSession.createDataFrame(pa.table({column: pa.array(listed, pa.string())}))
-    return skew_join(rows, keys.toDF(column).distinct(), column, "left_semi", spread).select(rows.columns)
+    keys = keys.toDF(column)
+    return skew_join(prefilter(rows, column, keys), keys.distinct(), column, "left_semi", spread).select(rows.columns)
+
+
+def prefilter(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Drop nearly all rows whose ``column`` isn't in that of ``keys``, so that a join needn't shuffle them.
+
+    This serves key sets too large to broadcast whose Bloom filter isn't: it takes some two bytes per key,
+    and is used for up to ``MAX_FILTERED_KEYS`` counted keys. In all other cases the rows are returned as
+    they are. ``keys`` is read several times.
+    """
+    if is_small(keys) or is_small(rows) or (count := keys.count()) > MAX_FILTERED_KEYS:
+        return rows
+    blocks = blocks_for(count)
+    words = F.broadcast(materialize(build_filter(keys, column, blocks)))
+    return probe_filter(rows, column, words, blocks).where("maybe_held").drop("maybe_held")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.entities import Entity
 from lakeward.functions.times import to_instant, to_wall_time
-from lakeward.functions.values import any_of, not_null, overflows_int, round_to_int
+from lakeward.functions.values import any_of, names_that_hold, not_null, overflows_int, round_to_int
 
 
 def to_lake(entity: Entity, rows: DataFrame, zone: str) -> DataFrame:
@@ -35,14 +35,14 @@ def is_unfit(entity: Entity) -> Column:
     return any_of(_rules(entity).values())
 
 
-def broken_rules(entity: Entity) -> Column:
-    """The names of the rules that a source row breaks, as an array."""
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in _rules(entity).items())))
+def first_broken_rule(entity: Entity) -> Column:
+    """The name of the first rule that a source row breaks, or null if it is fit."""
+    return F.coalesce(*(F.when(broken, name) for name, broken in _rules(entity).items()))
 
 
 def refused(entity: Entity, rows: DataFrame) -> DataFrame:
     """The unfit source rows, once for each rule that they break, with the rule as ``reason``."""
-    return rows.where(is_unfit(entity)).withColumn("reason", F.explode(broken_rules(entity)))
+    return rows.where(is_unfit(entity)).withColumn("reason", F.explode(names_that_hold(_rules(entity))))
 
 
 def require_not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

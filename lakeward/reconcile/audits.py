@@ -44,15 +44,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def zone_shifts(entity: Entity, source: DataFrame, lake: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per source day and shift, the lake rows whose creation time is off by a whole number of hours."""
-    copies = lake.groupBy(entity.key, F.col("create_time").alias("archived_time")).count()
-    pairs = skew_join(copies, source.select(entity.key, "create_time"), entity.key, spread="archived_time")
+    copies = lake.select(entity.key, F.col("create_time").alias("archived_time"))
+    pairs = skew_join(copies, source.select(entity.key, "create_time"), entity.key)
     shift = F.unix_micros("archived_time") - F.unix_micros(to_instant(F.col("create_time"), zone))
     day = F.col("create_time").cast("date")
-    on_wrong_day = F.when(local_day(F.col("archived_time"), zone) != day, F.col("count")).otherwise(0)
+    is_on_wrong_day = local_day(F.col("archived_time"), zone) != day
     return (
         pairs.where((shift != 0) & (shift % micros(HOUR) == 0))
         .groupBy(F.lit(entity.name).alias("entity"), day.alias("day"), divide(shift, micros(HOUR)).alias("shift_hours"))
-        .agg(F.sum("count").alias("shifted_rows"), F.sum(on_wrong_day).alias("wrong_day_rows"))
+        .agg(F.count("*").alias("shifted_rows"), F.count_if(is_on_wrong_day).alias("wrong_day_rows"))
     )
 
 

@@ -100,21 +100,28 @@ def archive_and_purge(
 
 
 def sweep_orphans(
-    source: Tables, lake: Table, as_of: date, retention_days: int = RETENTION_DAYS, zone: str = DEFAULT_ZONE
+    source: Tables,
+    lake: Table,
+    as_of: date,
+    retention_days: int = RETENTION_DAYS,
+    zone: str = DEFAULT_ZONE,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Archive and delete the orphans that expired by their own time; returns every orphan with its ``action``.
 
     An orphan is deleted only once it has been found in ``lake``, the children's table, after the append.
+    A dry run only chooses the actions.
     """
     children = source.children.read()
     found = measured(orphans_among(children, dangling_keys(children, source.parents.read())))
     is_expired = TimeRange.older_than(as_of, retention_days).holds()
     action = F.when(is_expired & F.col("_held"), "purged").when(is_expired, "archived_and_purged").otherwise("kept")
     orphans = materialize(flag_keys(found, lake.read(), CHILD.key, "_held").withColumn("action", action))
-
-    unarchived = orphans.where("action = 'archived_and_purged'").withColumn("archive_day", F.lit(None).cast("date"))
-    append_in_lake_form(CHILD, unarchived, lake, zone)
     actions = orphans.select(CHILD.key, CHILD.family_key, "action")
+    if dry_run:
+        return with_lake_copies(actions, lake.read(), CHILD.key)
+
+    append_in_lake_form(CHILD, orphans.where("action = 'archived_and_purged'"), lake, zone)
     report = materialize(with_lake_copies(actions, lake.read(), CHILD.key))
     source.children.delete(report.where("action <> 'kept' AND lake_copies > 0").select(CHILD.key))
     return report

@@ -28,16 +28,30 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="lakeward-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeward-"))
+        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/lakeward-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and full folder, so that it means the same when it is stored and used later."""
+    return file_system(spark, path).makeQualified(spark._jvm.org.apache.hadoop.fs.Path(path)).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space.
 

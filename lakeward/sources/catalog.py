@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeward.functions.values import all_of
 from lakeward.operators.joins import skew_join
-from lakeward.session import materialize
+from lakeward.session import absolute_path, materialize
 from lakeward.sources.table import Table, count_while
 
 
@@ -29,7 +29,7 @@ class CatalogTable(Table):
     @classmethod
     def register(cls, spark: SparkSession, name: str, schema: StructType, path: str | None = None) -> CatalogTable:
         """Give the Parquet data at ``path`` a name in the catalog; without a path, create an empty table."""
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        spark.catalog.createTable(name, path=path and absolute_path(spark, path), source="parquet", schema=schema)
         return cls(spark, name)
 
     def read(self) -> DataFrame:
@@ -67,7 +67,7 @@ class CatalogTable(Table):
 def create_database(spark: SparkSession, location: str) -> str:
     """Create a database with a new name in the session catalog, and return its qualified name."""
     name = f"spark_catalog.lakeward_{uuid.uuid4().hex}"
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = absolute_path(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE {name} LOCATION '{escaped}'")
     return name
 

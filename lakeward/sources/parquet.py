@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward.operators.joins import skew_join
-from lakeward.session import is_small
+from lakeward.session import absolute_path, file_system, is_small
 from lakeward.sources.table import Table, count_while
 
 ROWS_PER_FILE = 2_000_000
@@ -41,13 +41,13 @@ class ParquetTable(Table):
         partition_by: str | None = None,
         clone_of: str | None = None,
     ) -> None:
-        if partition_by and clone_of:
-            raise ValueError("a clone can't be partitioned; append its rows to a partitioned table instead")
         self.spark, self.schema, self.partition_by = spark, schema, partition_by
-        self.path = path.rstrip("/")
+        self.path = absolute_path(spark, path)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._version, self._paths = 0, [clone_of] if clone_of else []
+        self._file_system = file_system(spark, path)
+        if clone_of and (partition_by or self._list(clone_of, "*=*")):
+            raise ValueError("neither a clone nor its original can be partitioned; append the rows to a new table")
+        self._version, self._paths = 0, [absolute_path(spark, clone_of)] if clone_of else []
         self._scan: DataFrame | None = None
 
     def read(self) -> DataFrame:
@@ -96,7 +96,10 @@ class ParquetTable(Table):
         return len(small)
 
     def _files_other_than(self, retired: set[str]) -> list[str]:
-        return [path for path in map(_plain_path, self._scanned().inputFiles()) if path not in retired]
+        current = set(map(_plain_path, self._scanned().inputFiles()))
+        if not retired <= current:
+            raise RuntimeError(f"{min(retired - current)} is not among the files of {self.path}; nothing was changed")
+        return sorted(current - retired)
 
     def _without(self, keys: DataFrame) -> tuple[list[str], int]:
         """Paths that hold all rows but those matching ``keys``, and the number left out.
@@ -154,19 +157,27 @@ class ParquetTable(Table):
 
     def _refresh(self) -> None:
         """Load the newest list of paths, unless it is the one already known."""
-        listed = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/versions/*.json"))
-        newest = listed[len(listed) - 1].getPath() if listed else None
-        version = int(newest.getName().removesuffix(".json")) if newest else 0
-        if version > self._version:
+        if self._version and not self._file_system.exists(self._version_file(self._version + 1)):
+            return
+        if listed := self._list(f"{self.path}/versions", "*.json"):
+            newest = listed[len(listed) - 1].getPath()
             stream = self._file_system.open(newest)
             try:
-                self._version, self._paths, self._scan = version, json.loads(stream.readAllBytes()), None
+                paths = json.loads(stream.readAllBytes())
             finally:
                 stream.close()
+            self._version, self._paths, self._scan = int(newest.getName().removesuffix(".json")), paths, None
+
+    def _list(self, folder: str, pattern: str) -> Sequence:
+        """The entries of a folder that match a pattern, in the order of their names."""
+        return file_system(self.spark, folder).globStatus(self._hadoop_path(f"{escape_glob(folder)}/{pattern}")) or []
+
+    def _version_file(self, version: int):
+        return self._hadoop_path(f"{self.path}/versions/{version:012d}.json")
 
     def _publish(self, paths: list[str]) -> None:
         draft = self._hadoop_path(f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        final = self._hadoop_path(f"{self.path}/versions/{self._version + 1:012d}.json")
+        final = self._version_file(self._version + 1)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(paths, indent=0).encode())

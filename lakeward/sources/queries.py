@@ -31,16 +31,27 @@ FROM IDENTIFIER(:lake_workflows) w
 WHERE create_time >= CAST(:start AS TIMESTAMP_LTZ) AND create_time < CAST(:end AS TIMESTAMP_LTZ)
 """
 
-# Both sides of the join come straight from a shuffle, which lets adaptive execution split a large family.
+# Children are counted per parent before the join, so a huge family is one row. Only the rare child whose
+# copies name different parents keeps its id, so that it counts once for each submitter.
 WORK_PER_SUBMITTER = """
-SELECT work.user, count_if(is_workflow) AS workflows, count_if(NOT is_workflow) AS results
-FROM (
-    SELECT s.user, true AS is_workflow, workflow_id AS id FROM archived_submissions s
+WITH children AS (
+    SELECT id, min(workflow_id_id) AS workflow_id, min(workflow_id_id) <> max(workflow_id_id) AS is_shared
+    FROM IDENTIFIER(:lake_results)
+    GROUP BY id
+), families AS (
+    SELECT workflow_id, count(*) AS own_results, NULL AS shared_id
+    FROM children
+    WHERE NOT is_shared
+    GROUP BY workflow_id
     UNION ALL
-    SELECT DISTINCT s.user, false, r.id
-    FROM IDENTIFIER(:lake_results) r JOIN archived_submissions s ON s.workflow_id = r.workflow_id_id
-) work
-GROUP BY work.user
+    SELECT workflow_id_id, 0, id
+    FROM (SELECT DISTINCT id, workflow_id_id FROM IDENTIFIER(:lake_results))
+    WHERE id IN (SELECT id FROM children WHERE is_shared)
+)
+SELECT s.user, count(DISTINCT workflow_id) AS workflows,
+       ifnull(sum(own_results), 0) + count(DISTINCT shared_id) AS results
+FROM archived_submissions s LEFT JOIN families USING (workflow_id)
+GROUP BY s.user
 """
 
 OUTCOMES_PER_TYPE = """

@@ -11,8 +11,10 @@ from lakeward.changelog.messages import parse_messages
 from lakeward.changelog.rows import KIND_OF_AFTER, LOG_ORDER, changelog_rows, new_images
 from lakeward.entities import BIGINT, BOOLEAN, INSTANT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
-from lakeward.operators.mapping import broken_rules, is_unfit, refused
+from lakeward.operators.mapping import first_broken_rule, is_unfit, refused
+from lakeward.session import together
 from lakeward.sources.table import Table
+from lakeward.streaming.ingest import drop_sound_payloads, quarantine_messages
 from lakeward.streaming.job import StreamJob, land_once, upsert
 
 MESSAGE_ORDER = ("seq", "message_id")
@@ -44,8 +46,12 @@ def archive_changes(
     """
 
     def apply(images: DataFrame) -> None:
-        land_once(quarantine, refused(entity, images), ["seq", "reason"])
-        upsert(lake, for_table(entity, images.where(~is_unfit(entity)), lake, zone), entity.key)
+        fit = for_table(entity, images.where(~is_unfit(entity)), lake, zone)
+        together(
+            lake.spark,
+            lambda: upsert(lake, fit, entity.key),
+            lambda: land_once(quarantine, refused(entity, images), ["seq", "reason"]),
+        )
 
     return StreamJob(new_images(entity, changes), apply)
 
@@ -56,8 +62,12 @@ def archive_messages(
     """Like :func:`archive_changes`, from raw messages. Unreadable and unfit ones are quarantined as they came."""
 
     def apply(batch: DataFrame) -> None:
-        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
-        upsert(lake, for_table(entity, batch.where("reason IS NULL"), lake, zone), entity.key, MESSAGE_ORDER)
+        fit = for_table(entity, batch.where("reason IS NULL"), lake, zone)
+        together(
+            lake.spark,
+            lambda: upsert(lake, fit, entity.key, MESSAGE_ORDER),
+            lambda: quarantine_messages(batch, quarantine),
+        )
 
     return StreamJob(archivable_messages(entity, messages), apply)
 
@@ -65,8 +75,7 @@ def archive_messages(
 def archivable_messages(entity: Entity, messages: DataFrame) -> DataFrame:
     """Parsed messages other than deletes; ``reason`` is also set where the lake would refuse the image."""
     parsed = parse_messages(entity, messages).where(F.col("reason").isNotNull() | F.col("op").isin(*KIND_OF_AFTER))
-    judged = parsed.withColumn("reason", F.coalesce("reason", F.get(broken_rules(entity), 0)))
-    return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return drop_sound_payloads(parsed.withColumn("reason", F.coalesce("reason", first_broken_rule(entity))))
 
 
 def mirror_changes(entity: Entity, changes: DataFrame, mirror: Table) -> StreamJob:

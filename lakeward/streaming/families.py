@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeward.archive.loading import for_table
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA, parse_messages
 from lakeward.changelog.rows import KIND_OF_AFTER, new_images
-from lakeward.entities import BIGINT, CHILD, DATE, PARENT, TEXT, schema_of
+from lakeward.entities import BIGINT, CHILD, DATE, PARENT, TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import latest
 from lakeward.operators.families import as_foreign_key
@@ -27,6 +27,7 @@ from lakeward.streaming.capture import (
     message_archive_schema,
     refused_image_schema,
 )
+from lakeward.streaming.ingest import quarantine_messages
 from lakeward.streaming.job import StreamJob, land_once, newer_than_stored, upsert
 
 PARENT_DAY_SCHEMA = schema_of(workflow_id=TEXT, seq=BIGINT, archive_day=DATE)
@@ -53,13 +54,13 @@ def file_children_by_parent_day(changes: DataFrame, messages: DataFrame, parent_
         parents, children = _sides_of(batch)
         upsert(parent_days, parents, PARENT.key)
 
-        arrived = newer_than_stored(filed, children, CHILD.key, MESSAGE_ORDER).withColumn("is_new", F.lit(True))
-        affected = keep_keys(filed.read(), CHILD.family_key, parents.select(PARENT.key), CHILD.key)
-        stored = affected.withColumnRenamed("archive_day", "filed_day").withColumn("is_new", F.lit(False))
-        candidates = latest(arrived.unionByName(stored, allowMissingColumns=True), [CHILD.key], MESSAGE_ORDER)
         days = as_foreign_key(parent_days.read().drop("seq"))
-        dated = skew_join(candidates, days, CHILD.family_key, "left", spread=CHILD.key)
-        filed.replace(dated.where("is_new OR NOT filed_day <=> archive_day").select(filed.columns), on=[CHILD.key])
+        touched = keep_keys(days, CHILD.family_key, parents.select(PARENT.key)).toDF(CHILD.family_key, "current_day")
+        affected = skew_join(filed.read(), touched, CHILD.family_key, spread=CHILD.key)
+        misfiled = affected.where("NOT archive_day <=> current_day").select(child_columns)
+        arrived = newer_than_stored(filed, children, CHILD.key, MESSAGE_ORDER)
+        pending = latest(arrived.unionByName(misfiled), [CHILD.key], MESSAGE_ORDER)
+        filed.replace(skew_join(pending, days, CHILD.family_key, "left", spread=CHILD.key), on=[CHILD.key])
 
     return StreamJob(stream, apply)
 
@@ -131,7 +132,7 @@ class LiveBackfill:
 
         def apply(batch: DataFrame) -> None:
             parents, children = _sides_of(batch)
-            land_once(self.refused_messages, children.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
+            quarantine_messages(children, self.refused_messages)
             parents = self._admit(PARENT, parents)
             upsert(self.lake.parents, parents, PARENT.key)
 

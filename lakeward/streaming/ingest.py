@@ -29,10 +29,19 @@ def land_messages(entity: Entity, messages: DataFrame, parsed: Table, quarantine
 
     def apply(batch: DataFrame) -> None:
         land_once(parsed, batch.where("reason IS NULL"), ["message_id"], may_repeat=False)
-        land_once(quarantine, batch.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
+        quarantine_messages(batch, quarantine)
 
-    only_if_refused = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return StreamJob(parse_messages(entity, messages).withColumn("payload", only_if_refused), apply)
+    return StreamJob(drop_sound_payloads(parse_messages(entity, messages)), apply)
+
+
+def quarantine_messages(parsed: DataFrame, quarantine: Table) -> None:
+    """Store each parsed message that has a ``reason`` once, with its raw payload."""
+    land_once(quarantine, parsed.where("reason IS NOT NULL"), ["message_id"], may_repeat=False)
+
+
+def drop_sound_payloads(parsed: DataFrame) -> DataFrame:
+    """Keep the raw payload only where the quarantine needs it, so that a cached batch stays small."""
+    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def land_filtered(entity: Entity, changes: DataFrame, predicates: Mapping[str, Predicate], target: Table) -> StreamJob:

@@ -83,7 +83,7 @@ def test_key_filter_is_small_and_rarely_fooled(spark, make_dataset):
     reopened = data.new_table("filter", summaries.KEY_FILTER_SCHEMA)
     found, lowest = summaries.surely_missing(CHILD, rows, reopened).selectExpr("count(*)", "min(number)").first()
     assert lowest >= 100_000 and found > 99_000
-    assert reopened.read().count() * summaries.WORDS_PER_BLOCK * 8 < 2 * 100_000
+    assert reopened.read().count() * len(summaries.WORDS) * 8 < 2 * 100_000
 
 
 def test_heavy_parents(spark, folder):

@@ -55,7 +55,7 @@ def test_archive_check_purge_and_restore(run, site, tmp_path, capsys):
     assert values(site.spark.read.parquet(f"{tmp_path}/days"), "entity", "lake_rows") == [("child", 0), ("parent", 0)]
     assert run("check-fields --entity child --lake-rows-only") == 0
 
-    run(f"backfill {AUTUMN}")
+    run(f"backfill {AUTUMN} --step-days 60")
     assert run(f"check-counts {AUTUMN}") == run("check-fields --entity parent") == 0
 
     run("purge --as-of 2023-12-10 --execute")
@@ -84,6 +84,8 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert values(site.lake.parents, "workflow_id", "log", "seq") == [("aged", "edited", 1), ("expired", None, None)]
     assert run("check-fields --entity parent") == 1
 
+    assert run("merge-edits --since 2023-01-01") == run("refresh-days") == run("check-fields --entity parent") == 0
+    site.lake.parents.delete(data.read("src_workflow").where("workflow_id = 'aged'").select("workflow_id"))
     commands = (f"repair {AUTUMN}", "deduplicate", "compact", f"snapshot --target {tmp_path}/copy", "check-fields")
     for command in commands:
         assert run(f"{command} --entity parent") == 0
@@ -92,6 +94,19 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert values(site.spark.read.parquet(f"{tmp_path}/answer"), "id") == ["a1", "e1"]
 
 
+def test_gaps_are_closed_by_resuming(run):
+    gaps = f"backfill-gaps {AUTUMN}"
+    assert [run(gaps), run(f"backfill-resume {AUTUMN}"), run(gaps)] == [1, 0, 0]
+
+
+def test_orphans_are_deleted_only_with_execute(run, site):
+    site.source.parents.delete(site.source.parents.read().select("workflow_id"))
+    run("purge-orphans --as-of 2024-12-10")
+    assert keys(site.source) == ([], ["a1", "e1"]) and keys(site.lake) == ([], [])
+    run("purge-orphans --as-of 2024-12-10 --execute")
+    assert keys(site.source) == ([], []) and keys(site.lake) == ([], ["a1", "e1"])
+
+
 def test_database_source_and_catalog_lake(spark, run, config, data, tmp_path):
     catalog = create_database(spark, str(tmp_path / "catalog"))
     lake = [CatalogTable.register(spark, f"{catalog}.{entity.name}", entity.lake_schema) for entity in (PARENT, CHILD)]

@@ -83,6 +83,14 @@ def test_only_days_that_lose_nothing_are_refreshed(make_dataset):
     assert risky_file in lake.files()
 
 
+def test_a_lake_with_unfiled_rows_is_not_refreshed(make_dataset):
+    data = make_dataset(src_workflow=[parent("a")], lake_workflows=[archived(parent("a"))])
+    lake = data.clone("lake_workflows", data.empty_lake.parents.schema)
+    with pytest.raises(ValueError, match="file it by day first"):
+        refresh_parent_days(data.source.parents, lake)
+    assert values(lake, "workflow_id") == ["a"]
+
+
 def test_filing_keeps_every_row_in_few_files_of_bounded_size(spark, awkward_folder, no_broadcast, monkeypatch):
     monkeypatch.setattr(parquet, "ROWS_PER_FILE", 1000)
     data = Dataset(spark, awkward_folder)

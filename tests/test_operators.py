@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeward.operators import joins
 from lakeward.operators.components import connected_components
 from lakeward.operators.copies import best_copy
-from lakeward.operators.joins import MAX_INLINE_KEYS, keep_keys, skew_join
+from lakeward.operators.joins import MAX_INLINE_KEYS, keep_keys, prefilter, skew_join
 from lakeward.operators.ordering import number_rows, scan_in_order
 from tests.comparison import bag
 from tests.helpers import plan_of, settings, values
@@ -61,6 +62,18 @@ def test_keys_may_be_a_list_of_any_length_or_a_table(spark, padding):
     assert keep_keys(rows, "key", []).isEmpty()
 
 
+def test_prefilter_keeps_all_wanted_rows_and_few_others_without_a_shuffle(spark, no_broadcast, monkeypatch):
+    rows = spark.range(100_000).select("id", F.col("id").cast("string").alias("key"))
+    wanted = rows.where("id < 10000").select("key")
+    kept = prefilter(rows, "key", wanted)
+    assert kept.where("id < 10000").count() == 10_000 and kept.count() < 10_900
+    assert "hashpartitioning" not in plan_of(kept)
+
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 9_999)
+    assert prefilter(rows, "key", wanted) is rows
+    assert keep_keys(rows, "key", wanted).count() == 10_000
+
+
 def test_scan_in_order_equals_a_plain_window(skewed):
     rows = skewed.withColumn("n", F.col("id") % 5)
     scanned = scan_in_order(rows, ["key"], ["id"], sums={"total": "n"}, previous={"last": "v"}, following={"next": "v"})

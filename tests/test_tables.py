@@ -123,6 +123,13 @@ def test_a_clone_never_changes_its_original(spark, tmp_path, rows):
     assert values(before, "id") == values(spark.read.parquet(original), "id") == ["a", "b"]
 
 
+def test_partitioned_data_is_not_cloned(spark, tmp_path, rows):
+    original = str(tmp_path / "original")
+    rows(("a", 1, MONDAY)).write.partitionBy("day").parquet(original)
+    with pytest.raises(ValueError, match="partitioned"):
+        ParquetTable(spark, str(tmp_path / "clone"), SCHEMA, clone_of=original)
+
+
 def test_catalog_table_takes_appends_and_parameterized_sql(spark, tmp_path, rows):
     table = CatalogTable.register(spark, f"{create_database(spark, str(tmp_path))}.things", SCHEMA)
     assert table.append(rows(("o'1", 1, MONDAY), ("b", 2, MONDAY)).select("day", "n", "id")) == 2
@@ -152,7 +159,8 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert spark.conf.get(CHECKPOINT_SETTING).removeprefix("file:").strip("/") in file
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:").strip("/") in file
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
