@@ -14,7 +14,7 @@ from lakeward.entities import BOOKKEEPING, PARENT, Entity
 from lakeward.operators.joins import flag_keys, union_all
 from lakeward.operators.mapping import is_unfit, refused, require_not_null, to_lake
 from lakeward.plans.ranges import TimeRange
-from lakeward.session import materialize, together
+from lakeward.session import gathered, materialize, together
 from lakeward.sources.table import Table, Tables
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def validate(entity: Entity, rows: DataFrame, quarantine: Table, strict: bool =
 
 def set_aside(entity: Entity, rows: DataFrame, quarantine: Table) -> None:
     """Store the unfit rows whole, once for each reason, however often they are offered."""
-    count = quarantine.append_new(refused(entity, rows), [entity.key, "reason"])
+    count = quarantine.append_new(gathered(refused(entity, rows)), [entity.key, "reason"])
     if count:
         log.warning("quarantined %d %s rows", count, entity.name)
 

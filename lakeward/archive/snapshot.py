@@ -12,7 +12,7 @@ from lakeward.archive.loading import for_table
 from lakeward.entities import TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, format_micros, parse_wall_time
 from lakeward.operators.mapping import first_broken_rule
-from lakeward.session import together
+from lakeward.session import gathered, together
 from lakeward.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def retype_snapshot(
     )
     judged = parsed.withColumn("reason", F.coalesce(*unreadable, first_broken_rule(entity)))
     sound = for_table(entity, judged.where("reason IS NULL"), lake, zone)
-    unsound = judged.where("reason IS NOT NULL").select("_raw.*", "reason")
+    unsound = gathered(judged.where("reason IS NOT NULL").select("_raw.*", "reason"))
     appended, _ = together(
         lake.spark,
         lambda: lake.append_new(sound, [entity.key]),

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from lakeward.entities import BOOKKEEPING, CHILD, PARENT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.sources.catalog import CatalogTable
-from lakeward.sources.jdbc import Database, DatabaseTables
+from lakeward.sources.database import Database
+from lakeward.sources.jdbc import DatabaseTables
 from lakeward.sources.parquet import ParquetTable
 from lakeward.sources.table import Tables
 

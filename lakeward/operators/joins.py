@@ -26,7 +26,7 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold any share of ``facts``.
 
-    If a side is under the broadcast threshold, Spark broadcasts it and no key is hot. Otherwise the
+    If a side is under the broadcast threshold, no key can overload a task. Otherwise the
     hot keys are found in a sample; their facts are salted over many tasks, and only their lookup rows
     are repeated. The sample decides where rows meet, never which, so the result is that of a plain join.
 

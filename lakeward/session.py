@@ -79,6 +79,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring a thin selection from a large table together, so that writing it leaves few files."""
+    return rows if is_small(rows) else rows.hint("rebalance")
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results. All end before any error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -18,9 +18,10 @@ from lakeward.plans.ranges import TimeRange
 from lakeward.retention.purge import delete_families
 from lakeward.session import materialize, together
 from lakeward.sources.catalog import CatalogTable, create_database, run_sql
+from lakeward.sources.database import Database
 from lakeward.sources.dataset import HISTORY, SCHEMAS, Dataset
 from lakeward.sources.embedded import embedded_database, load_table
-from lakeward.sources.jdbc import Database, DatabaseTables
+from lakeward.sources.jdbc import DatabaseTables
 
 JOINED_DATES = TimeRange.of_dates(date(2023, 12, 5), date(2023, 12, 6))
 SLICED_DATES = TimeRange.of_dates(date(2023, 12, 5), date(2023, 12, 9))
