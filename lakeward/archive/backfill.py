@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import APPENDED, ArchiveRun, append_in_lake_form, judge, load, load_with_ledgers
+from lakeward.archive.loading import APPENDED, ArchiveRun, append_in_lake_form, decide, load, load_with_ledgers
 from lakeward.entities import BIGINT, CHILD, CHILDREN_FIRST, PARENT, TEXT, WALL_TIME, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, now, wall_time
 from lakeward.operators.families import family_key
@@ -41,8 +41,8 @@ def backfill(
     Each table takes one write for the whole range. Keys that the lake holds are skipped, and unfit
     rows go to the quarantine.
     """
-    judged = {entity: judge(entity, source.rows_in(entity, window), lake[entity], window) for entity in entities}
-    return load(judged, lake, quarantine, zone)
+    decided = {entity: decide(entity, source.rows_in(entity, window), lake[entity], window) for entity in entities}
+    return load(decided, lake, quarantine, zone)
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def backfill_strictly(
         rows.groupBy("slice_no").agg(F.count("*").alias("expected_rows"), F.count_if(is_unfit(entity)).alias("unfit"))
     )
     sound = skew_join(rows, expected.where("unfit > 0").select("slice_no"), "slice_no", "left_anti", entity.key)
-    append_in_lake_form(entity, judge(entity, sound, lake, window).where(F.col("action") == APPENDED), lake, zone)
+    append_in_lake_form(entity, decide(entity, sound, lake, window).where(F.col("action") == APPENDED), lake, zone)
 
     per_family = lake.read().groupBy(family_key(entity)).count()
     families = source.rows_in(PARENT, window).select(PARENT.key, grid.slice_no("create_time"))
@@ -96,11 +96,11 @@ def resume_backfill(
     gaps are logged as done only after both tables are written.
     """
     gaps = uncovered(copy_log.read(), window)
-    judged = {}
+    decided = {}
     for entity in CHILDREN_FIRST:
         rows = source.rows_in(entity, window).withColumn("entity", F.lit(entity.name))
-        judged[entity] = judge(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity], window)
-    ledgers = load_with_ledgers(judged, lake, quarantine, zone)
+        decided[entity] = decide(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity], window)
+    ledgers = load_with_ledgers(decided, lake, quarantine, zone)
     _log_as_done(copy_log, gaps, zone)
     return ledgers
 

@@ -66,7 +66,7 @@ def set_aside(entity: Entity, rows: DataFrame, quarantine: Table) -> None:
         log.warning("quarantined %d %s rows", count, entity.name)
 
 
-def judge(entity: Entity, rows: DataFrame, lake: Table, window: TimeRange | None = None) -> DataFrame:
+def decide(entity: Entity, rows: DataFrame, lake: Table, window: TimeRange | None = None) -> DataFrame:
     """Add ``action``: present if the lake holds the key, else rejected if unfit, else appended.
 
     If the rows come from ``window`` and the lake is filed by ``archive_day``, only those days are searched.
@@ -78,8 +78,8 @@ def judge(entity: Entity, rows: DataFrame, lake: Table, window: TimeRange | None
     return flag_keys(rows, stored, entity.key, "_held").withColumn("action", action).drop("_held")
 
 
-def load(judged: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> dict[str, int]:
-    """Carry out the actions that :func:`judge` chose, and return the rows appended per entity.
+def load(decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> dict[str, int]:
+    """Carry out the actions that :func:`decide` chose, and return the rows appended per entity.
 
     The lake tables are written one after the other, in the order given; the quarantine is written meanwhile.
     """
@@ -87,25 +87,25 @@ def load(judged: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, z
     def append_in_order() -> dict[str, int]:
         return {
             entity.name: append_in_lake_form(entity, rows.where(F.col("action") == APPENDED), lake[entity], zone)
-            for entity, rows in judged.items()
+            for entity, rows in decided.items()
         }
 
     def set_rejected_aside() -> None:
-        for entity, rows in judged.items():
+        for entity, rows in decided.items():
             set_aside(entity, rows.where(F.col("action") == REJECTED), quarantine[entity])
 
     return together(lake.spark, append_in_order, set_rejected_aside)[0]
 
 
-def load_with_ledgers(judged: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> ArchiveRun:
+def load_with_ledgers(decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> ArchiveRun:
     """Like :func:`load`, but account for every row.
 
     The decisions are stored before they are carried out, so a ledger describes exactly what was written,
     even if the source changes meanwhile.
     """
-    stored = together(lake.spark, *(partial(_store_decisions, entity, rows) for entity, rows in judged.items()))
-    load({entity: rows.select("*", "payload.*") for entity, rows in zip(judged, stored)}, lake, quarantine, zone)
-    return ArchiveRun({entity: rows.drop("payload") for entity, rows in zip(judged, stored)})
+    stored = together(lake.spark, *(partial(_store_decisions, entity, rows) for entity, rows in decided.items()))
+    load({entity: rows.select("*", "payload.*") for entity, rows in zip(decided, stored)}, lake, quarantine, zone)
+    return ArchiveRun({entity: rows.drop("payload") for entity, rows in zip(decided, stored)})
 
 
 def append_in_lake_form(entity: Entity, rows: DataFrame, lake: Table, zone: str) -> int:
@@ -128,8 +128,8 @@ def for_table(entity: Entity, rows: DataFrame, lake: Table, zone: str) -> DataFr
     return to_lake(entity, padded, zone).select(lake.columns)
 
 
-def _store_decisions(entity: Entity, judged: DataFrame) -> DataFrame:
+def _store_decisions(entity: Entity, decided: DataFrame) -> DataFrame:
     """Rows that are already present are stored without their payload."""
     ledger = list(dict.fromkeys([entity.key, entity.family_key, "archive_day", "action"]))
     payload = F.struct(*(name for name in entity.columns if name not in ledger))
-    return materialize(judged.select(*ledger, F.when(F.col("action") != PRESENT, payload).alias("payload")))
+    return materialize(decided.select(*ledger, F.when(F.col("action") != PRESENT, payload).alias("payload")))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import PRESENT, ArchiveRun, judge, load_with_ledgers
+from lakeward.archive.loading import PRESENT, ArchiveRun, decide, load_with_ledgers
 from lakeward.entities import CHILD, CHILDREN_FIRST
 from lakeward.functions.times import DEFAULT_ZONE, now
 from lakeward.operators.families import archive_days, children_of
@@ -32,8 +32,10 @@ def archive(
     any number of runs leave the same lake as one.
     """
     window = TimeRange.given_or_aged(start, end, as_of or now(zone).date(), age_days)
-    judged = {entity: judge(entity, source.rows_in(entity, window), lake[entity], window) for entity in CHILDREN_FIRST}
-    return load_with_ledgers(judged, lake, quarantine, zone)
+    decided = {
+        entity: decide(entity, source.rows_in(entity, window), lake[entity], window) for entity in CHILDREN_FIRST
+    }
+    return load_with_ledgers(decided, lake, quarantine, zone)
 
 
 def sweep_late_children(source: Tables, lake: Tables, quarantine: Tables, zone: str = DEFAULT_ZONE) -> ArchiveRun:
@@ -42,5 +44,5 @@ def sweep_late_children(source: Tables, lake: Tables, quarantine: Tables, zone:
     The parent needn't be in the source any more: its day is taken from the lake.
     """
     with_archived_parent = children_of(source.children.read(), archive_days(lake.parents.read(), zone), "archive_day")
-    late = judge(CHILD, with_archived_parent, lake.children).where(F.col("action") != PRESENT)
+    late = decide(CHILD, with_archived_parent, lake.children).where(F.col("action") != PRESENT)
     return load_with_ledgers({CHILD: late}, lake, quarantine, zone)

@@ -52,9 +52,9 @@ def retype_snapshot(
         F.when(F.col(name).isNull() & F.col(f"_raw.{name}").isNotNull(), f"unreadable_{name}")
         for name in entity.time_columns
     )
-    judged = parsed.withColumn("reason", F.coalesce(*unreadable, first_broken_rule(entity)))
-    sound = for_table(entity, judged.where("reason IS NULL"), lake, zone)
-    unsound = gathered(judged.where("reason IS NOT NULL").select("_raw.*", "reason"))
+    decided = parsed.withColumn("reason", F.coalesce(*unreadable, first_broken_rule(entity)))
+    sound = for_table(entity, decided.where("reason IS NULL"), lake, zone)
+    unsound = gathered(decided.where("reason IS NOT NULL").select("_raw.*", "reason"))
     appended, _ = together(
         lake.spark,
         lambda: lake.append_new(sound, [entity.key]),

@@ -52,7 +52,7 @@ def approx_balanced_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after a parent's creation its rows still change, to judge the archive age by."""
+    """How long after a parent's creation its rows still change, which shows whether the archive age is enough."""
     data = Dataset(spark, data_dir)
     return distributions.settle_times(data.read("src_workflow"), data.read("src_result"), (500, 900, 990, 999))
 

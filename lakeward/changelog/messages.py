@@ -40,9 +40,9 @@ def parse_messages(entity: Entity, messages: DataFrame) -> DataFrame:
         .when(~F.schema_of_variant(image[entity.key]).eqNullSafe("STRING"), f"missing_{entity.key}")
     )
     change = F.struct(message["seq"].alias("seq"), message["op"].alias("op"), image.alias("image"))
-    judged = opened.withColumn("reason", reason).withColumn("_change", F.when(F.col("reason").isNull(), change))
+    decided = opened.withColumn("reason", reason).withColumn("_change", F.when(F.col("reason").isNull(), change))
     fields = (_typed(entity, name, F.col(f"_change.image.{name}")).alias(name) for name in entity.columns)
-    return judged.select(*messages.columns, "reason", "_change.seq", "_change.op", *fields)
+    return decided.select(*messages.columns, "reason", "_change.seq", "_change.op", *fields)
 
 
 def _parse_with_seal(entity: Entity) -> Column:

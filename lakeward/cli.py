@@ -1,4 +1,8 @@
-"""Run the jobs from a shell or a scheduler. The exit status is 1 if a check finds a difference or a slice fails."""
+"""Run the jobs from a shell or a scheduler.
+
+The exit status is 1 if the job fails, 2 if it was called wrongly, and 3 if it ran and found differences,
+gaps or failed slices.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +17,8 @@ from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, snapshot_schema
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
-from lakeward.config import Site, entity_named, read_settings
-from lakeward.entities import CHILD, CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT
+from lakeward.config import Site, read_settings
+from lakeward.entities import CHILD, CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT, Entity
 from lakeward.functions.times import DAY, now
 from lakeward.maintenance.layout import refresh_parent_days
 from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
@@ -27,7 +31,7 @@ from lakeward.retention.guarded import archive_and_purge, catch_up, preview_purg
 from lakeward.retention.lifecycle import run_lifecycle
 from lakeward.retention.purge import purge
 from lakeward.retention.restore import restore
-from lakeward.session import build_session, materialize
+from lakeward.session import build_session, materialize, path_exists
 from lakeward.sources.catalog import run_sql
 from lakeward.sources.parquet import ParquetTable
 from lakeward.sources.streams import file_stream
@@ -35,23 +39,39 @@ from lakeward.streaming.capture import archive_changes, archive_messages, refuse
 
 Arguments = argparse.Namespace
 
+FOUND_PROBLEMS = 3
+
+
+def entity_name(text: str) -> Entity:
+    for entity in CHILDREN_FIRST:
+        if entity.name == text:
+            return entity
+    raise argparse.ArgumentTypeError(f"{text!r} is neither parent nor child")
+
+
+def day_count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number of days")
+    return int(text)
+
+
 OPTIONS = {
     "--start": {"type": datetime.fromisoformat, "help": "first wall time of the range"},
     "--end": {"type": datetime.fromisoformat, "help": "first wall time after the range"},
-    "--step-days": {"type": int, "help": "write after every so many days, so that a stop loses less work"},
+    "--step-days": {"type": day_count, "help": "write after every so many days, so that a stop loses less work"},
     "--since": {"type": datetime.fromisoformat, "help": "first edit time to merge (default: the stored mark)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today in the site's zone)"},
-    "--age-days": {"type": int, "default": ARCHIVE_AGE_DAYS, "help": "age at which a day is archived"},
-    "--retention-days": {"type": int, "default": RETENTION_DAYS, "help": "age at which a day is purged"},
-    "--days": {"type": int, "default": 1, "help": "number of daily runs to do, ending with --as-of"},
-    "--entity": {"type": entity_named, "required": True, "metavar": "{parent,child}"},
-    "--entities": {"type": entity_named, "nargs": "+", "default": CHILDREN_FIRST, "metavar": "{parent,child}"},
+    "--age-days": {"type": day_count, "default": ARCHIVE_AGE_DAYS, "help": "age at which a day is archived"},
+    "--retention-days": {"type": day_count, "default": RETENTION_DAYS, "help": "age at which a day is purged"},
+    "--days": {"type": day_count, "default": 1, "help": "number of daily runs to do, ending with --as-of"},
+    "--entity": {"type": entity_name, "metavar": "{parent,child}"},
+    "--entities": {"type": entity_name, "nargs": "+", "default": CHILDREN_FIRST, "metavar": "{parent,child}"},
     "--execute": {"action": "store_true", "help": "really delete; without it, only show what would go"},
     "--lake-rows-only": {"action": "store_true", "help": "don't report rows that aren't archived yet"},
-    "--target": {"required": True, "help": "folder of the snapshot table"},
-    "--inbox": {"required": True, "help": "folder in which captured changes arrive as Parquet files"},
+    "--target": {"help": "folder of the snapshot table"},
+    "--inbox": {"help": "folder in which captured changes arrive as Parquet files"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
-    "--keys": {"required": True, "help": "text file with one parent key per line"},
+    "--keys": {"help": "text file with one parent key per line"},
     "--output": {"help": "new folder to write the whole report to (default: show its first rows)"},
     "statement": {"help": "SQL over the views lake_workflows and lake_results"},
 }
@@ -215,51 +235,64 @@ def run_statement(site: Site, args: Arguments) -> None:
     _report(run_sql(site.spark, args.statement, views=views), args)
 
 
+# Each command with its function and its options; those in brackets may be left out.
 COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
-    "backfill": (run_backfill, "--start --end --step-days --entities"),
-    "backfill-hourly": (run_hourly_backfill, "--start --end --entity --output"),
-    "backfill-resume": (run_resume, "--start --end --output"),
-    "backfill-gaps": (run_gaps, "--start --end --output"),
-    "archive": (run_archive, "--as-of --age-days --start --end --output"),
-    "sweep-late": (run_late_sweep, "--output"),
+    "backfill": (run_backfill, "--start --end [--step-days] [--entities]"),
+    "backfill-hourly": (run_hourly_backfill, "--start --end --entity [--output]"),
+    "backfill-resume": (run_resume, "--start --end [--output]"),
+    "backfill-gaps": (run_gaps, "--start --end [--output]"),
+    "archive": (run_archive, "[--as-of] [--age-days] [--start] [--end] [--output]"),
+    "sweep-late": (run_late_sweep, "[--output]"),
     "snapshot": (run_snapshot, "--entity --target"),
-    "capture": (run_capture, "--entity --inbox --once"),
-    "check-counts": (run_count_check, "--start --end --entities --output"),
-    "check-fields": (run_field_check, "--entity --lake-rows-only --output"),
-    "purge": (run_purge, "--as-of --retention-days --start --end --execute"),
-    "purge-verified": (run_verified_purge, "--start --end --execute --output"),
-    "purge-overdue": (run_catch_up, "--as-of --retention-days --execute --output"),
-    "purge-orphans": (run_orphan_sweep, "--as-of --retention-days --execute --output"),
-    "daily": (run_daily, "--as-of --days --age-days --retention-days --execute --output"),
+    "capture": (run_capture, "--entity --inbox [--once]"),
+    "check-counts": (run_count_check, "--start --end [--entities] [--output]"),
+    "check-fields": (run_field_check, "--entity [--lake-rows-only] [--output]"),
+    "purge": (run_purge, "[--as-of] [--retention-days] [--start] [--end] [--execute]"),
+    "purge-verified": (run_verified_purge, "--start --end [--execute] [--output]"),
+    "purge-overdue": (run_catch_up, "[--as-of] [--retention-days] [--execute] [--output]"),
+    "purge-orphans": (run_orphan_sweep, "[--as-of] [--retention-days] [--execute] [--output]"),
+    "daily": (run_daily, "[--as-of] [--days] [--age-days] [--retention-days] [--execute] [--output]"),
     "restore": (run_restore, "--keys"),
-    "repair": (run_repair, "--entity --start --end --output"),
-    "merge-edits": (run_merge, "--since --output"),
-    "refresh-days": (run_refresh, "--output"),
-    "deduplicate": (run_deduplicate, "--entity --output"),
+    "repair": (run_repair, "--entity --start --end [--output]"),
+    "merge-edits": (run_merge, "[--since] [--output]"),
+    "refresh-days": (run_refresh, "[--output]"),
+    "deduplicate": (run_deduplicate, "--entity [--output]"),
     "compact": (run_compact, "--entity"),
-    "sql": (run_statement, "statement --output"),
+    "sql": (run_statement, "statement [--output]"),
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        if args.start or args.end:
+            _range(args)
+        settings = read_settings(args.config)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakeward").setLevel(logging.INFO)
-    settings = read_settings(args.config)
-    found_problems = args.run(Site(spark or build_session(settings.get("spark")), settings), args)
-    return 1 if found_problems else 0
+    site = Site(spark or build_session(settings.get("spark")), settings)
+    # Checked first, because the report of a purge can't be made again afterwards.
+    if args.output and path_exists(site.spark, args.output):
+        parser.error(f"{args.output} already exists")
+    return FOUND_PROBLEMS if args.run(site, args) else 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeward", description=__doc__)
     parser.add_argument("--config", required=True, help="the site's TOML file")
+    parser.set_defaults(start=None, end=None, output=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+            required = {"required": True} if option.startswith("--") else {}
+            command.add_argument(option.strip("[]"), **OPTIONS[option.strip("[]")], **required)
     return parser
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from lakeward.entities import BOOKKEEPING, CHILD, PARENT, Entity, schema_of
+from lakeward.entities import BOOKKEEPING, CHILD, PARENT, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.sources.catalog import CatalogTable
 from lakeward.sources.database import Database
@@ -73,10 +73,3 @@ class Site:
         if role in section:
             return ParquetTable(self.spark, path, schema, clone_of=section[role])
         return ParquetTable(self.spark, path, schema, partition_by)
-
-
-def entity_named(name: str) -> Entity:
-    for entity in _ROLES.values():
-        if entity.name == name:
-            return entity
-    raise ValueError(f"no entity is named {name!r}")

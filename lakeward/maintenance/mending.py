@@ -78,9 +78,9 @@ def merge_edited_parents(
         .otherwise("updated")
     )
     compared = with_lake_copies(edited, lake.read(), PARENT.key, archived_edit=F.max("update_time"))
-    judged = materialize(compared.withColumn("action", action))
+    decided = materialize(compared.withColumn("action", action))
 
-    lake.replace(for_table(PARENT, judged.where("action IN ('inserted', 'updated')"), lake, zone), on=[PARENT.key])
-    set_aside(PARENT, judged, quarantine)
+    lake.replace(for_table(PARENT, decided.where("action IN ('inserted', 'updated')"), lake, zone), on=[PARENT.key])
+    set_aside(PARENT, decided, quarantine)
     marks.append(marks.spark.range(0, 1, 1, 1).select(wall_time(next_mark).alias("mark")))
-    return judged.select(PARENT.key, "action")
+    return decided.select(PARENT.key, "action")

@@ -21,6 +21,8 @@ def midnight(day: date) -> datetime:
 
 def age_limit(as_of: date, age_days: int) -> datetime:
     """The midnight before which a row is more than ``age_days`` old on ``as_of``."""
+    if age_days < 0:
+        raise ValueError("an age can't be negative; it would reach rows that are still being written")
     return midnight(as_of) - age_days * DAY
 
 

@@ -54,7 +54,7 @@ def catch_up(
     """Purge every overdue family whose keys are all in the lake; returns per day what was purged and spared.
 
     The other overdue parents stay, with all their children, and are added to ``spared``. A parent whose
-    children an interrupted purge already took is judged by itself, which finishes that purge.
+    children an interrupted purge already took is considered by itself, which finishes that purge.
     """
     families = materialize(archive_coverage(source, lake, TimeRange.older_than(as_of, retention_days)))
     spared.append_new(families.where("NOT is_safe"), spared.columns)

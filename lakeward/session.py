@@ -47,6 +47,10 @@ def file_system(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path with its file system and full folder, so that it means the same when it is stored and used later."""
     return file_system(spark, path).makeQualified(spark._jvm.org.apache.hadoop.fs.Path(path)).toString()

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly, resume_backfill
-from lakeward.archive.loading import UnfitRowsError, judge, validate
+from lakeward.archive.loading import UnfitRowsError, decide, validate
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, retype_snapshot, snapshot_schema
 from lakeward.entities import CHILD, PARENT, TEXT, schema_of
@@ -60,7 +60,7 @@ def test_backfill_reads_wall_times_in_the_given_zone(data):
 
 def test_only_the_days_of_the_range_are_searched_for_keys(data):
     backfill(data.source, data.empty_lake, data.quarantine, NOVEMBER, entities=[PARENT])
-    plan = plan_of(judge(PARENT, data.read("src_workflow"), data.empty_lake.parents, NOVEMBER))
+    plan = plan_of(decide(PARENT, data.read("src_workflow"), data.empty_lake.parents, NOVEMBER))
     assert "archive_day" in next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lakeward.cli import main
+from lakeward.cli import FOUND_PROBLEMS, main
 from lakeward.config import Site, read_settings
 from lakeward.entities import CHILD, PARENT
 from lakeward.sources.catalog import CatalogTable, create_database
@@ -51,7 +51,7 @@ def site(spark, config):
 
 def test_archive_check_purge_and_restore(run, site, tmp_path, capsys):
     assert run("archive --as-of 2023-12-10") == 0
-    assert run(f"check-counts {AUTUMN} --output {tmp_path}/days") == 1
+    assert run(f"check-counts {AUTUMN} --output {tmp_path}/days") == FOUND_PROBLEMS
     assert values(site.spark.read.parquet(f"{tmp_path}/days"), "entity", "lake_rows") == [("child", 0), ("parent", 0)]
     assert run("check-fields --entity child --lake-rows-only") == 0
 
@@ -77,12 +77,28 @@ def test_nothing_is_deleted_without_execute(run, site, command):
     assert keys(site.source) == (["aged"], ["a1"])
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "purge --start 2023-09-01 --execute",
+        "purge --as-of 2023-09-10 --retention-days -1 --execute",
+        "purge-verified --execute",
+        f"purge-verified {AUTUMN} --execute --output .",
+        "check-fields --entity chlid",
+    ],
+)
+def test_a_wrong_call_is_refused_before_anything_changes(run, site, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(command)
+    assert keys(site.source) == (["aged", "expired"], ["a1", "e1"])
+
+
 def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert run(f"backfill-hourly --entity parent {AUTUMN}") == run("sweep-late") == 0
     data.read("workflow_changes").write.parquet(f"{tmp_path}/inbox")
     run(f"capture --entity parent --inbox {tmp_path}/inbox --once")
     assert values(site.lake.parents, "workflow_id", "log", "seq") == [("aged", "edited", 1), ("expired", None, None)]
-    assert run("check-fields --entity parent") == 1
+    assert run("check-fields --entity parent") == FOUND_PROBLEMS
 
     assert run("merge-edits --since 2023-01-01") == run("refresh-days") == run("check-fields --entity parent") == 0
     site.lake.parents.delete(data.read("src_workflow").where("workflow_id = 'aged'").select("workflow_id"))
@@ -96,7 +112,7 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
 
 def test_gaps_are_closed_by_resuming(run):
     gaps = f"backfill-gaps {AUTUMN}"
-    assert [run(gaps), run(f"backfill-resume {AUTUMN}"), run(gaps)] == [1, 0, 0]
+    assert [run(gaps), run(f"backfill-resume {AUTUMN}"), run(gaps)] == [FOUND_PROBLEMS, 0, 0]
 
 
 def test_orphans_are_deleted_only_with_execute(run, site):
