@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from lakeward.archive.loading import APPENDED, ArchiveRun, append_in_lake_form, decide, load, load_with_ledgers
 from lakeward.entities import BIGINT, CHILD, CHILDREN_FIRST, PARENT, TEXT, WALL_TIME, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, now, wall_time
-from lakeward.operators.families import family_key
-from lakeward.operators.joins import skew_join
+from lakeward.operators.joins import skew_join, union_all
 from lakeward.operators.mapping import is_unfit
-from lakeward.plans.gaps import DONE, inside_gaps, uncovered
+from lakeward.plans.gaps import DONE, WRITE_ERROR, inside_gaps, uncovered
 from lakeward.plans.grids import Grid
 from lakeward.plans.ranges import TimeRange
-from lakeward.session import materialize
+from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
 
 log = logging.getLogger(__name__)
@@ -35,14 +34,19 @@ def backfill(
     window: TimeRange,
     zone: str = DEFAULT_ZONE,
     entities: Sequence[Entity] = CHILDREN_FIRST,
+    copy_log: Table | None = None,
 ) -> dict[str, int]:
     """Archive the rows whose parent was created in the range; returns the rows copied per entity.
 
     Each table takes one write for the whole range. Keys that the lake holds are skipped, and unfit
-    rows go to the quarantine.
+    rows go to the quarantine. Afterwards the range is recorded as done in ``copy_log``.
     """
-    decided = {entity: decide(entity, source.rows_in(entity, window), lake[entity], window) for entity in entities}
-    return load(decided, lake, quarantine, zone)
+    decided = {entity: decide(entity, source.extract(entity, window), lake[entity]) for entity in entities}
+    copied = load(decided, lake, quarantine, zone)
+    if copy_log:
+        whole = Grid(window, window.duration).slices(lake.spark).withColumn("outcome", F.lit(DONE))
+        log_slices(copy_log, union_all(whole.withColumn("entity", F.lit(entity.name)) for entity in entities), zone)
+    return copied
 
 
 @dataclass(frozen=True)
@@ -58,23 +62,30 @@ class SliceReport:
 
 
 def backfill_strictly(
-    source: Tables, lake: Table, reports: Table, window: TimeRange, zone: str = DEFAULT_ZONE, entity: Entity = CHILD
+    source: Tables,
+    lake: Table,
+    reports: Table,
+    window: TimeRange,
+    zone: str = DEFAULT_ZONE,
+    entity: Entity = CHILD,
+    copy_log: Table | None = None,
 ) -> SliceReport:
     """Archive each hour whole or not at all, and store for each whether it was empty, copied or failed.
 
     An hour with an unfit row fails and the other hours go on. ``written_rows`` is counted in the lake
-    afterwards. Running the range again fills in the mended hours and leaves the rest alone.
+    afterwards. Running the range again fills in the mended hours and leaves the rest alone. Every hour is
+    also recorded in ``copy_log``, where the failed ones then show as gaps.
     """
     grid = Grid(window)
-    rows = source.rows_in(entity, window).withColumn("slice_no", grid.slice_no("parent_time"))
+    rows = source.extract(entity, window).withColumn("slice_no", grid.slice_no("parent_time"))
     expected = materialize(
         rows.groupBy("slice_no").agg(F.count("*").alias("expected_rows"), F.count_if(is_unfit(entity)).alias("unfit"))
     )
     sound = skew_join(rows, expected.where("unfit > 0").select("slice_no"), "slice_no", "left_anti", entity.key)
-    append_in_lake_form(entity, decide(entity, sound, lake, window).where(F.col("action") == APPENDED), lake, zone)
+    append_in_lake_form(entity, decide(entity, sound, lake).where(F.col("action") == APPENDED), lake, zone)
 
-    per_family = lake.read().groupBy(family_key(entity)).count()
-    families = source.rows_in(PARENT, window).select(PARENT.key, grid.slice_no("create_time"))
+    families = measured(source.rows_in(PARENT, window, [PARENT.key]).select(PARENT.key, grid.slice_no("parent_time")))
+    per_family = lake.count_by(entity.family_key, families.select(PARENT.key)).toDF(PARENT.key, "count")
     written = families.join(per_family, PARENT.key).groupBy("slice_no").agg(F.sum("count").alias("written_rows"))
     is_short = (F.col("unfit") > 0) | (F.col("written_rows") < F.col("expected_rows"))
     status = F.when(F.col("expected_rows") == 0, "empty").when(is_short, "failed").otherwise("copied")
@@ -82,6 +93,9 @@ def backfill_strictly(
     reports.replace(report.withColumn("status", status).select(reports.columns), on=["slice_start"])
 
     outcome = SliceReport(reports.read().where(window.holds("slice_start")))
+    if copy_log:
+        ended = F.when(F.col("status") == "failed", WRITE_ERROR).otherwise(DONE)
+        log_slices(copy_log, outcome.slices.withColumns({"entity": F.lit(entity.name), "outcome": ended}), zone)
     if failures := outcome.failed.count():
         log.warning("%d of %d slices failed and need a rerun", failures, len(grid))
     return outcome
@@ -98,23 +112,16 @@ def resume_backfill(
     gaps = uncovered(copy_log.read(), window)
     decided = {}
     for entity in CHILDREN_FIRST:
-        rows = source.rows_in(entity, window).withColumn("entity", F.lit(entity.name))
-        decided[entity] = decide(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity], window)
+        rows = source.extract(entity, window).withColumn("entity", F.lit(entity.name))
+        decided[entity] = decide(entity, inside_gaps(rows, "parent_time", gaps, entity.key), lake[entity])
     ledgers = load_with_ledgers(decided, lake, quarantine, zone)
-    _log_as_done(copy_log, gaps, zone)
+    log_slices(copy_log, gaps.toDF("entity", "slice_start", "slice_end").withColumn("outcome", F.lit(DONE)), zone)
     return ledgers
 
 
-def _log_as_done(copy_log: Table, gaps: DataFrame, zone: str) -> None:
+def log_slices(copy_log: Table, slices: DataFrame, zone: str) -> None:
+    """Add an entry to the copy log for each row of ``entity``, ``slice_start``, ``slice_end`` and ``outcome``."""
     last_id = copy_log.read().agg(F.max("log_id")).first()[0] or 0
-    copy_log.append(
-        gaps.select(
-            (F.monotonically_increasing_id() + last_id + 1).alias("log_id"),
-            "entity",
-            F.col("gap_start").alias("slice_start"),
-            F.col("gap_end").alias("slice_end"),
-            F.lit(1).alias("attempt"),
-            F.lit(DONE).alias("outcome"),
-            wall_time(now(zone)).alias("logged_at"),
-        )
-    )
+    log_id = F.monotonically_increasing_id() + last_id + 1
+    entries = slices.withColumns({"log_id": log_id, "attempt": F.lit(1), "logged_at": wall_time(now(zone))})
+    copy_log.append(entries.select(copy_log.columns))

@@ -5,6 +5,7 @@ from lakeward.expected import (
     CHILDREN_WITH_PARENT_TIME,
     ENTITIES,
     FAMILY_ROWS,
+    HALVED_ROWS,
     LAKE_ROWS,
     PARENT_IN_LAKE_FORM,
     PARENT_IS_FIT,
@@ -88,3 +89,39 @@ FROM src_workflow WHERE create_time IS NULL
 UNION ALL SELECT 'parent', workflow_id, 'upload_ttl_out_of_range' FROM src_workflow WHERE {TTL_OVERFLOWS}
 UNION ALL SELECT 'child', id, 'null_create_time' FROM src_result WHERE create_time IS NULL
 """
+
+PAGED_BACKFILL = f"""{HALVED_ROWS},
+split AS (SELECT DISTINCT entity, cap, low, width FROM placed WHERE n > cap AND width > 2),
+slices AS (
+    SELECT entity, cap, low AS slice_start, low + to_seconds(width) AS slice_end
+    FROM (
+        SELECT entity, unnest([5000, 50]) AS cap, t AS low, 3600 AS width
+        FROM {ENTITIES}, {series("2022-04-05", "2023-12-11", "1 hour")}
+        UNION ALL SELECT entity, cap, low, width // 2 FROM split
+        UNION ALL SELECT entity, cap, low + to_seconds(width // 2), width - width // 2 FROM split
+    ) ANTI JOIN split USING (entity, cap, low, width)
+), paged AS (
+    SELECT entity, cap, slice_start, fit,
+           (row_number() OVER (PARTITION BY entity, cap, slice_start ORDER BY row_key) - 1) // cap * cap AS first_row
+    FROM final JOIN {FAMILY_ROWS} USING (entity, row_key)
+)
+SELECT entity, cap AS page_size, slice_start, slice_end, coalesce(first_row, 0) AS page_offset,
+       count(*) FILTER (NOT fit) AS rejected_rows, count(*) FILTER (fit) AS lake_rows
+FROM slices LEFT JOIN paged USING (entity, cap, slice_start)
+GROUP BY ALL
+"""
+
+QUARANTINE_RELEASE = f"""
+WITH logged AS (SELECT entity, row_key, count(*) AS entries FROM quarantine_log GROUP BY ALL),
+live AS (
+    SELECT 'parent' AS entity, workflow_id AS row_key, create_time, {TTL_OVERFLOWS} AS overflows FROM src_workflow
+    UNION ALL SELECT 'child', id, create_time, false FROM src_result
+), held AS (SELECT entity, row_key, count(*) AS copies, min(create_time) AS earliest FROM {LAKE_ROWS} GROUP BY ALL)
+SELECT entity, row_key, entries,
+       CASE WHEN overflows IS NULL THEN 'gone' WHEN create_time IS NULL OR overflows THEN 'unfit'
+            WHEN copies > 0 THEN 'present' ELSE 'released' END AS action,
+       if(action = 'unfit', if(create_time IS NULL, 'null_create_time', 'upload_ttl_out_of_range'), NULL) AS reason,
+       if(action = 'released', 1, coalesce(copies, 0)) AS lake_copies,
+       if(action = 'released', {shanghai("create_time")}, earliest) AS lake_create_time
+FROM logged LEFT JOIN live USING (entity, row_key) LEFT JOIN held USING (entity, row_key)
+"""

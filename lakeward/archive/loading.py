@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.entities import BOOKKEEPING, PARENT, Entity
-from lakeward.operators.joins import flag_keys, union_all
+from lakeward.entities import BOOKKEEPING, MESSAGE_ORDER, PARENT, Entity
+from lakeward.operators.joins import flag_keys, narrow_to, union_all
 from lakeward.operators.mapping import is_unfit, refused, require_not_null, to_lake
-from lakeward.plans.ranges import TimeRange
 from lakeward.session import gathered, materialize, together
 from lakeward.sources.table import Table, Tables
 
@@ -66,16 +65,13 @@ def set_aside(entity: Entity, rows: DataFrame, quarantine: Table) -> None:
         log.warning("quarantined %d %s rows", count, entity.name)
 
 
-def decide(entity: Entity, rows: DataFrame, lake: Table, window: TimeRange | None = None) -> DataFrame:
+def decide(entity: Entity, rows: DataFrame, lake: Table) -> DataFrame:
     """Add ``action``: present if the lake holds the key, else rejected if unfit, else appended.
 
-    If the rows come from ``window`` and the lake is filed by ``archive_day``, only those days are searched.
+    The key column of all days is searched, since a copy with a shifted or edited time lies under another day.
     """
-    stored = lake.read()
-    if window and "archive_day" in lake.columns:
-        stored = stored.where(window.touches_day("archive_day") | F.col("archive_day").isNull())
     action = F.when(F.col("_held"), PRESENT).when(is_unfit(entity), REJECTED).otherwise(APPENDED)
-    return flag_keys(rows, stored, entity.key, "_held").withColumn("action", action).drop("_held")
+    return flag_keys(rows, lake.read(), entity.key, "_held").withColumn("action", action).drop("_held")
 
 
 def load(decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> dict[str, int]:
@@ -115,17 +111,35 @@ def append_in_lake_form(entity: Entity, rows: DataFrame, lake: Table, zone: str)
     return count
 
 
-def for_table(entity: Entity, rows: DataFrame, lake: Table, zone: str) -> DataFrame:
-    """Source rows in lake form with exactly the table's columns.
+def for_table(entity: Entity, rows: DataFrame, lake: Table, zone: str, also: Sequence[str] = ()) -> DataFrame:
+    """Source rows in lake form with exactly the table's columns, and those named in ``also``.
 
     Bookkeeping that the rows don't carry is left null. So copied rows have no ``seq`` and yield to any
-    captured change, and captured children have no ``archive_day`` until they are filed.
+    captured change. A table without parents to take the day from can be filed by each row's ``own_day``.
     """
-    if entity is PARENT:
-        rows = rows.withColumn("archive_day", F.col("create_time").cast("date"))
-    absent = set(BOOKKEEPING).intersection(lake.columns).difference(rows.columns)
-    padded = rows.withColumns({name: F.lit(None).cast(BOOKKEEPING[name]) for name in absent})
-    return to_lake(entity, padded, zone).select(lake.columns)
+    day = F.col("create_time").cast("date")
+    rows = rows.withColumns({"own_day": day, "archive_day": day} if entity is PARENT else {"own_day": day})
+    columns = list(dict.fromkeys([*lake.columns, *also]))
+    return to_lake(entity, with_bookkeeping(rows, columns), zone).select(columns)
+
+
+def with_bookkeeping(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add, as nulls, the bookkeeping among ``columns`` that the rows lack."""
+    absent = set(BOOKKEEPING).intersection(columns).difference(rows.columns)
+    return rows.withColumns({name: F.lit(None).cast(BOOKKEEPING[name]) for name in absent})
+
+
+def with_stored_versions(entity: Entity, rows: DataFrame, lake: Table) -> DataFrame:
+    """Give lake rows the ``seq`` and ``message_id`` of the last change that was captured for their key.
+
+    Whatever replaces captured rows must keep these, or an older change that arrives late would win.
+    """
+    version = [name for name in MESSAGE_ORDER if name in lake.columns]
+    if not version:
+        return rows
+    captured = narrow_to(lake.read().where("seq IS NOT NULL"), rows, entity.key)
+    last = captured.groupBy(entity.key).agg(F.max(F.struct(*version)).alias("_version"))
+    return rows.drop(*version).join(last.select(entity.key, "_version.*"), entity.key, "left")
 
 
 def _store_decisions(entity: Entity, decided: DataFrame) -> DataFrame:

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly, resume_backfill
 from lakeward.archive.loading import APPENDED, ArchiveRun, validate
+from lakeward.archive.paged import PAGE_LOG_SCHEMA, PagedBackfill
+from lakeward.archive.release import release_logged
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, snapshot_schema
-from lakeward.entities import CHILD, CHILDREN_FIRST, PARENT, Entity
+from lakeward.entities import CHILD, CHILDREN_FIRST, COPY_LOG_SCHEMA, PARENT, Entity
 from lakeward.operators.copies import with_lake_copies
 from lakeward.operators.families import family_key
 from lakeward.operators.joins import skew_join, union_all
 from lakeward.operators.mapping import labelled
+from lakeward.plans.halving import ROWS_PER_SLICE
+from lakeward.session import together
 from lakeward.sources.dataset import AS_OF, HISTORY, Dataset
 from lakeward.sources.table import Tables
 
 CATCH_UP_START, CATCH_UP_END = datetime(2023, 8, 1), datetime(2023, 12, 1)
+PAGE_SIZES = (ROWS_PER_SLICE, 50)
 
 
 def backfill_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +75,22 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paged_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page logs of backfills that were stopped inside their first burst and restarted, at two page sizes."""
+
+    def stop_and_restart(entity: Entity, page_size: int) -> DataFrame:
+        data = Dataset(spark, data_dir)
+        lake = Tables(*(data.new_table(each.name, each.lake_schema) for each in (PARENT, CHILD)))
+        logs = data.new_table("pages", PAGE_LOG_SCHEMA), data.new_table("slices", COPY_LOG_SCHEMA)
+        job = PagedBackfill(entity, data.source, lake, data.quarantine, *logs, HISTORY, page_size)
+        job.run(stop_at=F.col("page_offset") > 0)
+        job.run()
+        return job.page_log.read().drop("keys_digest")
+
+    runs = (partial(stop_and_restart, entity, page_size) for entity in CHILDREN_FIRST for page_size in PAGE_SIZES)
+    return union_all(together(spark, *runs))
+
+
 def snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot of the whole child table with its times as text."""
     data = Dataset(spark, data_dir)
@@ -101,14 +123,31 @@ def late_children_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source row that the lake would refuse, with the rule that it breaks, as read from the quarantine."""
+    """Every source row that the lake would refuse, with the rule that it breaks, as read from the quarantine.
+
+    The sound rows are delivered to tables that declare key and creation time non-nullable.
+    """
     data = Dataset(spark, data_dir)
     for entity in CHILDREN_FIRST:
-        validate(entity, data.source[entity].read(), data.quarantine[entity])
+        sound = validate(entity, data.source[entity].read(), data.quarantine[entity])
+        data.new_table(f"sound_{entity.name}", sound.schema).append(sound)
     rule = F.col("reason").alias("rule")
     return union_all(labelled(entity, data.quarantine[entity].read(), rule) for entity in CHILDREN_FIRST)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key that earlier runs refused, what became of it, and what the lake now holds of it."""
+    data = Dataset(spark, data_dir)
+    report = release_logged(data.clone("quarantine_log"), data.source, data.lake)
+    copies = union_all(
+        labelled(entity, data.lake[entity].lookup(entity.key, report.select("row_key")), "create_time")
+        for entity in CHILDREN_FIRST
+    )
+    summaries = F.count("*").alias("lake_copies"), F.min("create_time").alias("lake_create_time")
+    stored = copies.groupBy("entity", "row_key").agg(*summaries)
+    return report.join(stored, ["entity", "row_key"], "left").fillna(0, ["lake_copies"])
+
+
 def _read_back(entity: Entity, run: ArchiveRun, lake: Tables) -> DataFrame:
     appended = run.ledgers[entity].where(F.col("action") == APPENDED).select(entity.key, "archive_day")
     return skew_join(lake[entity].read(), appended, entity.key)

@@ -32,9 +32,7 @@ def archive(
     any number of runs leave the same lake as one.
     """
     window = TimeRange.given_or_aged(start, end, as_of or now(zone).date(), age_days)
-    decided = {
-        entity: decide(entity, source.rows_in(entity, window), lake[entity], window) for entity in CHILDREN_FIRST
-    }
+    decided = {entity: decide(entity, source.extract(entity, window), lake[entity]) for entity in CHILDREN_FIRST}
     return load_with_ledgers(decided, lake, quarantine, zone)
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from lakeward.changelog.rows import KIND_OF_AFTER, KIND_OF_BEFORE
-from lakeward.entities import BIGINT, MESSAGE_SCHEMA, TEXT, Entity, schema_of
-from lakeward.functions.times import from_wall_micros, micros
+from lakeward.entities import BIGINT, DOUBLE, MESSAGE_SCHEMA, TEXT, Entity, schema_of
+from lakeward.functions.times import from_wall_micros
 
 REFUSED_MESSAGE_SCHEMA = schema_of(MESSAGE_SCHEMA, reason=TEXT)
 
@@ -21,8 +19,8 @@ def parse_messages(entity: Entity, messages: DataFrame) -> DataFrame:
     """Each message with ``seq``, ``op`` and the fields of its image, or else the ``reason`` it is invalid.
 
     A valid payload is one JSON object with an integer ``seq``, a known ``op`` and an image (``before`` for
-    a delete, else ``after``) whose key is text. Times are microseconds of wall time since 1970. An invalid
-    message has null in all parsed columns.
+    a delete, else ``after``) whose key is text. Times are microseconds of wall time since 1970, and any
+    64-bit integer is one. An invalid message has null in all parsed columns.
     """
     # A generator keeps the optimizer from repeating the parse in every filter that uses its result.
     parsed = messages.select("*", F.explode(F.array(_parse_with_seal(entity))).alias("_values"))
@@ -56,13 +54,16 @@ def _parse_with_seal(entity: Entity) -> Column:
 
 
 def _envelope_schema(entity: Entity) -> StructType:
-    """The key is a variant because a text field would silently accept a number."""
-    types = {column.name: column.dataType for column in entity.schema}
+    """The key is a variant because a text field would silently accept a number.
+
+    Doubles are read as text, since JSON has no number for infinity and not-a-number and so gets them in quotes.
+    """
+    types = {column.name: TEXT if column.dataType == DOUBLE else column.dataType for column in entity.schema}
     image = schema_of(**types | dict.fromkeys(entity.time_columns, BIGINT) | {entity.key: VariantType()})
     return schema_of(seq=BIGINT, op=TEXT, before=image, after=image)
 
 
 def _typed(entity: Entity, name: str, value: Column) -> Column:
     if name in entity.time_columns:
-        return F.when(value.between(micros(datetime.min), micros(datetime.max)), from_wall_micros(value))
-    return value.cast("string") if name == entity.key else value
+        return from_wall_micros(value)
+    return value.try_cast(entity.schema[name].dataType)

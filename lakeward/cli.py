@@ -8,34 +8,40 @@ from __future__ import annotations
 
 import argparse
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly, resume_backfill
+from lakeward.archive.paged import PAGE_LOG_SCHEMA, PAGES_PER_WRITE, PagedBackfill
+from lakeward.archive.release import release_quarantined
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, snapshot_schema
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
 from lakeward.config import Site, read_settings
-from lakeward.entities import CHILD, CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT, Entity
+from lakeward.entities import CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT, Entity
 from lakeward.functions.times import DAY, now
 from lakeward.maintenance.layout import refresh_parent_days
 from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
 from lakeward.plans.gaps import gap_report
 from lakeward.plans.grids import Grid
+from lakeward.plans.halving import ROWS_PER_SLICE
 from lakeward.plans.ranges import ARCHIVE_AGE_DAYS, RETENTION_DAYS, TimeRange
 from lakeward.reconcile.counts import daily_counts
 from lakeward.reconcile.fields import check_fields
+from lakeward.reconcile.remote import verify_archive
 from lakeward.retention.guarded import archive_and_purge, catch_up, preview_purge, sweep_orphans
 from lakeward.retention.lifecycle import run_lifecycle
 from lakeward.retention.purge import purge
 from lakeward.retention.restore import restore
-from lakeward.session import build_session, materialize, path_exists
+from lakeward.session import build_session, path_exists
 from lakeward.sources.catalog import run_sql
-from lakeward.sources.parquet import ParquetTable
+from lakeward.sources.parquet import ParquetTable, escape_glob
 from lakeward.sources.streams import file_stream
-from lakeward.streaming.capture import archive_changes, archive_messages, refused_image_schema
+from lakeward.streaming.capture import archive_changes, archive_messages, refused_image_schema, versions_schema
 
 Arguments = argparse.Namespace
 
@@ -49,60 +55,71 @@ def entity_name(text: str) -> Entity:
     raise argparse.ArgumentTypeError(f"{text!r} is neither parent nor child")
 
 
-def day_count(text: str) -> int:
+def positive_number(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number of days")
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
     return int(text)
 
 
 OPTIONS = {
     "--start": {"type": datetime.fromisoformat, "help": "first wall time of the range"},
     "--end": {"type": datetime.fromisoformat, "help": "first wall time after the range"},
-    "--step-days": {"type": day_count, "help": "write after every so many days, so that a stop loses less work"},
+    "--step-days": {"type": positive_number, "help": "write after every so many days, so that a stop loses less work"},
+    "--page-size": {"type": positive_number, "default": ROWS_PER_SLICE, "help": "most rows in a page"},
+    "--pages-per-write": {"type": positive_number, "default": PAGES_PER_WRITE, "help": "pages to store at once"},
+    "--max-pages": {"type": positive_number, "help": "stop after so many pages; the next run goes on from there"},
     "--since": {"type": datetime.fromisoformat, "help": "first edit time to merge (default: the stored mark)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today in the site's zone)"},
-    "--age-days": {"type": day_count, "default": ARCHIVE_AGE_DAYS, "help": "age at which a day is archived"},
-    "--retention-days": {"type": day_count, "default": RETENTION_DAYS, "help": "age at which a day is purged"},
-    "--days": {"type": day_count, "default": 1, "help": "number of daily runs to do, ending with --as-of"},
+    "--age-days": {"type": positive_number, "default": ARCHIVE_AGE_DAYS, "help": "age at which a day is archived"},
+    "--retention-days": {"type": positive_number, "default": RETENTION_DAYS, "help": "age at which a day is purged"},
+    "--days": {"type": positive_number, "default": 1, "help": "number of daily runs to do, ending with --as-of"},
     "--entity": {"type": entity_name, "metavar": "{parent,child}"},
     "--entities": {"type": entity_name, "nargs": "+", "default": CHILDREN_FIRST, "metavar": "{parent,child}"},
     "--execute": {"action": "store_true", "help": "really delete; without it, only show what would go"},
     "--lake-rows-only": {"action": "store_true", "help": "don't report rows that aren't archived yet"},
     "--target": {"help": "folder of the snapshot table"},
     "--inbox": {"help": "folder in which captured changes arrive as Parquet files"},
+    "--raw": {"action": "store_true", "help": "parent changes arrive as raw messages, as those of children always do"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "--keys": {"help": "text file with one parent key per line"},
-    "--output": {"help": "new folder to write the whole report to (default: show its first rows)"},
+    "--output": {"help": "new folder to write the whole report to (default: one under the site's state folder)"},
     "statement": {"help": "SQL over the views lake_workflows and lake_results"},
 }
 
 
 def run_backfill(site: Site, args: Arguments) -> None:
-    """Archive all families created in a range."""
-    window = _range(args)
+    """Archive all families created in a range, and record it in the copy log."""
+    window, copy_log = _range(args), _copy_log(site)
     for piece in Grid(window, args.step_days * DAY if args.step_days else window.duration):
-        copied = backfill(site.source, site.lake, site.quarantine, piece, site.zone, args.entities)
+        copied = backfill(site.source, site.lake, site.quarantine, piece, site.zone, args.entities, copy_log)
         print(f"{piece.start} to {piece.end}: copied", copied)
 
 
 def run_hourly_backfill(site: Site, args: Arguments) -> bool:
     """Archive each hour of a range whole or not at all, and list the hours that failed."""
     reports = site.state_table(f"{args.entity.name}_slices", REPORT_SCHEMA)
-    report = backfill_strictly(site.source, site.lake[args.entity], reports, _range(args), site.zone, args.entity)
+    lake = site.lake[args.entity]
+    report = backfill_strictly(site.source, lake, reports, _range(args), site.zone, args.entity, _copy_log(site))
     return _report_problems(report.failed, args)
 
 
+def run_paged_backfill(site: Site, args: Arguments) -> None:
+    """Archive a range in logged pages, going on after the last page that an earlier run finished."""
+    tables = (site.source, site.lake, site.quarantine, site.state_table("page_log", PAGE_LOG_SCHEMA), _copy_log(site))
+    job = PagedBackfill(args.entity, *tables, _range(args), args.page_size, site.zone)
+    stop_at = F.col("page_no") >= args.max_pages if args.max_pages else None
+    print(job.run(args.pages_per_write, stop_at), "pages remain")
+
+
 def run_resume(site: Site, args: Arguments) -> None:
     """Archive the parts of a range that the copy log doesn't show as done, and log them."""
-    copy_log = site.state_table("copy_log", COPY_LOG_SCHEMA)
-    run = resume_backfill(site.source, site.lake, site.quarantine, copy_log, _range(args), site.zone)
+    run = resume_backfill(site.source, site.lake, site.quarantine, _copy_log(site), _range(args), site.zone)
     _report(run.daily_summary(), args)
 
 
 def run_gaps(site: Site, args: Arguments) -> bool:
     """List the stretches of a range that the copy log doesn't show as done, and the rows waiting in them."""
-    copy_log = site.state_table("copy_log", COPY_LOG_SCHEMA).read()
-    gaps = gap_report(site.source.parents.read(), site.source.children.read(), copy_log, _range(args))
+    gaps = gap_report(site.source.parents.read(), site.source.children.read(), _copy_log(site).read(), _range(args))
     return _report_problems(gaps, args)
 
 
@@ -117,6 +134,11 @@ def run_late_sweep(site: Site, args: Arguments) -> None:
     _report(sweep_late_children(site.source, site.lake, site.quarantine, site.zone).daily_summary(), args)
 
 
+def run_release(site: Site, args: Arguments) -> None:
+    """Archive the quarantined rows that have been mended in the source, and take them out of the quarantine."""
+    _report(release_quarantined(site.quarantine, site.source, site.lake, site.zone), args)
+
+
 def run_snapshot(site: Site, args: Arguments) -> None:
     """Copy a whole source table, with its times as text."""
     target = ParquetTable(site.spark, args.target, snapshot_schema(args.entity))
@@ -124,15 +146,17 @@ def run_snapshot(site: Site, args: Arguments) -> None:
 
 
 def run_capture(site: Site, args: Arguments) -> None:
-    """Keep a lake table current from typed parent changes or raw child messages, ignoring deletes."""
-    if args.entity is PARENT:
+    """Keep a lake table current from captured changes, ignoring deletes. The table's columns stay as they are."""
+    entity, lake = args.entity, site.lake
+    versions = site.state_table(f"{entity.name}_versions", versions_schema(entity))
+    if entity is PARENT and not args.raw:
         changes = file_stream(site.spark, args.inbox, PARENT.change_schema)
         quarantine = site.state_table("refused_images", refused_image_schema(PARENT))
-        job = archive_changes(PARENT, changes, site.lake.parents, quarantine, site.zone)
+        job = archive_changes(PARENT, changes, lake.parents, quarantine, site.zone, versions)
     else:
         messages = file_stream(site.spark, args.inbox, MESSAGE_SCHEMA)
-        quarantine = site.state_table("refused_messages", REFUSED_MESSAGE_SCHEMA)
-        job = archive_messages(CHILD, messages, site.lake.children, quarantine, site.zone)
+        quarantine = site.state_table(f"refused_{entity.name}_messages", REFUSED_MESSAGE_SCHEMA)
+        job = archive_messages(entity, messages, lake[entity], quarantine, site.zone, versions, lake.parents)
     checkpoint = site.state_path(f"checkpoints/{args.entity.name}")
     if args.once:
         job.drain(checkpoint)
@@ -148,8 +172,16 @@ def run_count_check(site: Site, args: Arguments) -> bool:
 
 def run_field_check(site: Site, args: Arguments) -> bool:
     """List every key and field in which source and lake differ."""
-    source, lake = site.source[args.entity].read(), site.lake[args.entity].read()
-    return _report_problems(check_fields(args.entity, source, lake, site.zone, args.lake_rows_only).findings, args)
+    entity, lake = args.entity, site.lake[args.entity].read()
+    table = site.source[entity]
+    source = table.lookup(entity.key, lake.select(entity.key)) if args.lake_rows_only else table.read()
+    return _report_problems(check_fields(entity, source, lake, site.zone, args.lake_rows_only).findings, args)
+
+
+def run_range_check(site: Site, args: Arguments) -> bool:
+    """List the days of a range with a wrong count or wrong rows, asking the source only for counts and by key."""
+    days = verify_archive(site.source, site.lake, _range(args), site.zone, args.entities)
+    return _report_problems(days.where("NOT is_match OR missing_rows + differing_rows > 0"), args)
 
 
 def run_purge(site: Site, args: Arguments) -> None:
@@ -221,14 +253,6 @@ def run_deduplicate(site: Site, args: Arguments) -> None:
     _report(deduplicate(args.entity, site.lake[args.entity]), args)
 
 
-def run_compact(site: Site, args: Arguments) -> None:
-    """Merge the small files of a lake table that is kept in Parquet folders."""
-    table = site.lake[args.entity]
-    if not isinstance(table, ParquetTable):
-        raise ValueError("a catalog table is compacted with the tools of its own format")
-    print(table.compact(), "files merged")
-
-
 def run_statement(site: Site, args: Arguments) -> None:
     """Query the lake in SQL."""
     views = {"lake_workflows": site.lake.parents.read(), "lake_results": site.lake.children.read()}
@@ -239,14 +263,17 @@ def run_statement(site: Site, args: Arguments) -> None:
 COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
     "backfill": (run_backfill, "--start --end [--step-days] [--entities]"),
     "backfill-hourly": (run_hourly_backfill, "--start --end --entity [--output]"),
+    "backfill-pages": (run_paged_backfill, "--start --end --entity [--page-size] [--pages-per-write] [--max-pages]"),
     "backfill-resume": (run_resume, "--start --end [--output]"),
     "backfill-gaps": (run_gaps, "--start --end [--output]"),
     "archive": (run_archive, "[--as-of] [--age-days] [--start] [--end] [--output]"),
     "sweep-late": (run_late_sweep, "[--output]"),
+    "release": (run_release, "[--output]"),
     "snapshot": (run_snapshot, "--entity --target"),
-    "capture": (run_capture, "--entity --inbox [--once]"),
+    "capture": (run_capture, "--entity --inbox [--raw] [--once]"),
     "check-counts": (run_count_check, "--start --end [--entities] [--output]"),
     "check-fields": (run_field_check, "--entity [--lake-rows-only] [--output]"),
+    "check-range": (run_range_check, "--start --end [--entities] [--output]"),
     "purge": (run_purge, "[--as-of] [--retention-days] [--start] [--end] [--execute]"),
     "purge-verified": (run_verified_purge, "--start --end [--execute] [--output]"),
     "purge-overdue": (run_catch_up, "[--as-of] [--retention-days] [--execute] [--output]"),
@@ -257,7 +284,6 @@ COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
     "merge-edits": (run_merge, "[--since] [--output]"),
     "refresh-days": (run_refresh, "[--output]"),
     "deduplicate": (run_deduplicate, "--entity [--output]"),
-    "compact": (run_compact, "--entity"),
     "sql": (run_statement, "statement [--output]"),
 }
 
@@ -279,6 +305,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     # Checked first, because the report of a purge can't be made again afterwards.
     if args.output and path_exists(site.spark, args.output):
         parser.error(f"{args.output} already exists")
+    report_name = f"{now(site.zone):%Y%m%d-%H%M%S}-{args.command}-{uuid.uuid4().hex[:8]}"
+    args.output = args.output or site.state_path(f"reports/{report_name}")
     return FOUND_PROBLEMS if args.run(site, args) else 0
 
 
@@ -286,7 +314,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeward", description=__doc__)
     parser.add_argument("--config", required=True, help="the site's TOML file")
     parser.set_defaults(start=None, end=None, output=None)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -304,16 +332,21 @@ def _as_of(site: Site, args: Arguments) -> date:
     return args.as_of or now(site.zone).date()
 
 
-def _report(rows: DataFrame, args: Arguments) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=60)
+def _copy_log(site: Site) -> ParquetTable:
+    return site.state_table("copy_log", COPY_LOG_SCHEMA)
+
+
+def _report(rows: DataFrame, args: Arguments) -> int:
+    """Store the whole report, show how it begins, and return its number of rows."""
+    rows.write.parquet(args.output)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(args.output))
+    stored.show(truncate=60)
+    count = stored.count()
+    print(f"all {count} rows are in {args.output}")
+    return count
 
 
 def _report_problems(problems: DataFrame, args: Arguments) -> bool:
-    problems = materialize(problems)
-    _report(problems, args)
-    count = problems.count()
+    count = _report(problems, args)
     print(count, "problems found")
     return count > 0

@@ -155,9 +155,11 @@ CHILDREN_FIRST = (CHILD, PARENT)
 
 # Columns that a lake table may have beside an entity's own: the parent's day, and the change that wrote the row.
 BOOKKEEPING = {"seq": BIGINT, "message_id": BIGINT, "archive_day": DATE}
+MESSAGE_ORDER = ("seq", "message_id")
 
 MESSAGE_SCHEMA = schema_of(message_id=BIGINT, received_at=INSTANT, payload=TEXT)
 REQUEST_SCHEMA = schema_of(request_id=BIGINT, workflow_id=TEXT)
+QUARANTINE_LOG_SCHEMA = schema_of(entry_id=BIGINT, entity=TEXT, row_key=TEXT, rule=TEXT, quarantined_at=INSTANT)
 JOURNAL_SCHEMA = schema_of(workflow_id=TEXT, create_time=WALL_TIME)
 COPY_LOG_SCHEMA = schema_of(
     log_id=BIGINT,

@@ -21,6 +21,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
+# Dates at which a zone has the offset that it has where 64 bits of microseconds begin and end.
+_ENDS_OF_TIME = (datetime(1, 12, 21), datetime(9999, 1, 10))
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{0,6})?\z"
 
@@ -55,6 +57,12 @@ def to_instant(time: Column, zone: str) -> Column:
     return F.to_utc_timestamp(F.timestamp_micros(wall_micros(time)), zone)
 
 
+def overflows_instant(time: Column, zone: str) -> Column:
+    """Whether a wall time lies so near an end of its type that the instant in ``zone`` is beyond that end."""
+    first, last = (micros(ZoneInfo(zone).utcoffset(moment)) for moment in _ENDS_OF_TIME)
+    return ~wall_micros(time).between(-(2**63) + max(first, 0), 2**63 - 1 + min(last, 0))
+
+
 def to_wall_time(instant: Column, zone: str) -> Column:
     """What clocks in ``zone`` show at the instant."""
     return from_wall_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import for_table
+from lakeward.archive.loading import for_table, with_bookkeeping, with_stored_versions
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import DEFAULT_ZONE, local_day
 from lakeward.operators.families import archive_days, as_foreign_key
@@ -18,7 +18,8 @@ from lakeward.sources.table import Table, Tables
 def file_by_day(entity: Entity, lake: Tables, target: Table, zone: str = DEFAULT_ZONE) -> int:
     """Write all of an entity's lake rows, copies included, to the empty ``target`` with their ``archive_day``.
 
-    A child whose parent isn't archived gets a null day. Returns the number of rows written.
+    A child whose parent isn't archived gets a null day, and other bookkeeping that only ``target`` has starts out
+    null. Returns the number of rows written.
     """
     if not target.read().isEmpty():
         raise ValueError("the target already holds rows")
@@ -27,7 +28,7 @@ def file_by_day(entity: Entity, lake: Tables, target: Table, zone: str = DEFAULT
     else:
         days = as_foreign_key(archive_days(lake.parents.read(), zone))
         rows = skew_join(lake.children.read().drop("archive_day"), days, CHILD.family_key, "left")
-    return target.append(rows)
+    return target.append(with_bookkeeping(rows, target.columns))
 
 
 def day_sizes(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def refresh_parent_days(source: Table, lake: Table, zone: str = DEFAULT_ZONE) ->
 
     # One row per calendar day, however large the tables are.
     safe_days = F.broadcast(days.where("refreshed").select(F.col("day").alias("archive_day")))
-    lake.replace(for_table(PARENT, fit.join(safe_days, "archive_day", "left_semi"), lake, zone), on=["archive_day"])
+    fresh = for_table(PARENT, fit.join(safe_days, "archive_day", "left_semi"), lake, zone)
+    lake.replace(with_stored_versions(PARENT, fresh, lake), on=["archive_day"])
 
     after = lake.read().groupBy(day).agg(F.count("*").alias("rows_after"))
     report = days.join(after, "day", "left").fillna(0)

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.archive.loading import for_table, set_aside
+from lakeward.archive.loading import for_table, set_aside, with_stored_versions
 from lakeward.entities import PARENT, WALL_TIME, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, HOUR, now, to_instant, wall_time
 from lakeward.operators.copies import best_copy, with_lake_copies
-from lakeward.operators.joins import keep_keys, prefilter
+from lakeward.operators.joins import keep_keys, narrow_to, prefilter
 from lakeward.operators.mapping import is_unfit
 from lakeward.plans.ranges import TimeRange
 from lakeward.reconcile.fields import compare_keys
@@ -19,7 +19,7 @@ from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
 
 MARK_SCHEMA = schema_of(mark=WALL_TIME)
-# An edit may be stamped before a run begins and committed after it has read. Looking back costs only skipped rows.
+# An edit may be committed after one that was stamped later. Looking back costs only skipped rows.
 MARK_OVERLAP = HOUR
 
 
@@ -30,7 +30,7 @@ def deduplicate(entity: Entity, lake: Table) -> DataFrame:
     """
     repeated = materialize(lake.read().groupBy(entity.key).agg(F.count("*").alias("copies")).where("copies > 1"))
     copies = keep_keys(lake.read(), entity.key, repeated.select(entity.key))
-    lake.replace(best_copy(copies, entity.key), on=[entity.key])
+    lake.replace(with_stored_versions(entity, best_copy(copies, entity.key), lake), on=[entity.key])
     return repeated
 
 
@@ -40,14 +40,15 @@ def repair(entity: Entity, source: Tables, lake: Table, window: TimeRange, zone:
     Returns each such key with its ``action``: inserted, replaced or verified. Other lake rows, such as
     those since purged from the source, are left alone.
     """
-    rows = source.rows_in(entity, window).where(~is_unfit(entity))
+    rows = source.extract(entity, window).where(~is_unfit(entity))
+    copies = narrow_to(lake.read(), rows, entity.key)
     is_right = (F.col("lake_copies") == 1) & ~F.col("differs")
     action = F.when(F.col("lake_copies") == 0, "inserted").when(is_right, "verified").otherwise("replaced")
-    actions = materialize(compare_keys(entity, rows, lake.read(), zone).select(entity.key, action.alias("action")))
+    actions = materialize(compare_keys(entity, rows, copies, zone).select(entity.key, action.alias("action")))
 
     wrong = measured(actions.where("action <> 'verified'").select(entity.key))
     mended = prefilter(rows, entity.key, wrong).join(wrong, entity.key, "left_semi")
-    lake.replace(for_table(entity, mended, lake, zone), on=[entity.key])
+    lake.replace(with_stored_versions(entity, for_table(entity, mended, lake, zone), lake), on=[entity.key])
     return actions
 
 
@@ -62,10 +63,11 @@ def merge_edited_parents(
     """Upsert the parents edited at or after ``since``, by default the last stored mark.
 
     Returns each such key with its ``action``: rejected, inserted, skipped if the lake is already as new,
-    or updated. The next mark lies shortly before this run began. It is stored only after the merge, so a
-    stopped run is simply repeated.
+    or updated. The next mark lies shortly before the last edit that this run read, leaving aside edits dated
+    after the run began. So a replica or export loses nothing, however far it lags behind the clock. The mark
+    is stored only after the merge, so a stopped run is simply repeated.
     """
-    next_mark = now(zone) - MARK_OVERLAP
+    began = now(zone)
     since = since or marks.read().agg(F.max("mark")).first()[0]
     if since is None:
         raise ValueError("no mark is stored yet; say since when to merge")
@@ -80,7 +82,9 @@ def merge_edited_parents(
     compared = with_lake_copies(edited, lake.read(), PARENT.key, archived_edit=F.max("update_time"))
     decided = materialize(compared.withColumn("action", action))
 
-    lake.replace(for_table(PARENT, decided.where("action IN ('inserted', 'updated')"), lake, zone), on=[PARENT.key])
+    merged = for_table(PARENT, decided.where("action IN ('inserted', 'updated')"), lake, zone)
+    lake.replace(with_stored_versions(PARENT, merged, lake), on=[PARENT.key])
     set_aside(PARENT, decided, quarantine)
-    marks.append(marks.spark.range(0, 1, 1, 1).select(wall_time(next_mark).alias("mark")))
+    next_mark = F.greatest(F.max("update_time") - F.lit(MARK_OVERLAP), wall_time(since))
+    marks.append(decided.where(F.col("update_time") <= wall_time(began)).agg(next_mark.alias("mark")))
     return decided.select(PARENT.key, "action")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import local_day
-from lakeward.operators.joins import prefilter, skew_join
+from lakeward.operators.joins import narrow_to, prefilter, skew_join
 from lakeward.session import measured
 
 
@@ -31,6 +31,11 @@ def children_of(children: DataFrame, parents: DataFrame, *carried: str | Column)
     return joined.select(*children.columns, *lookup.columns[1:])
 
 
+def narrow_to_families(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """``children``, less nearly all whose parent isn't among ``parents``, without a shuffle."""
+    return narrow_to(children, as_foreign_key(parents), CHILD.family_key)
+
+
 def dangling_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
     """The distinct parent keys that children name but no parent has."""
     named = children.select(CHILD.family_key).dropna().distinct()
@@ -62,8 +67,16 @@ def archive_days(lake_parents: DataFrame, zone: str) -> DataFrame:
     return lake_parents.groupBy(PARENT.key).agg(local_day(F.min("create_time"), zone).alias("archive_day"))
 
 
+def with_parent_days(children: DataFrame, days: DataFrame) -> DataFrame:
+    """Give each child that has no ``archive_day`` yet the one of its parent in ``days``, where there is one."""
+    known = F.col("archive_day") if "archive_day" in children.columns else F.lit(None)
+    lookup = as_foreign_key(days.select(PARENT.key, F.col("archive_day").alias("_parent_day")))
+    joined = skew_join(children, lookup, CHILD.family_key, "left", spread=CHILD.key)
+    return joined.withColumn("archive_day", F.coalesce(known, "_parent_day")).drop("_parent_day")
+
+
 def entity_loads(parents: DataFrame, children: DataFrame) -> DataFrame:
     """``entity``, ``time`` and ``rows``: each parent and its children as weights at the parent's creation time."""
-    families = with_child_counts(parents.select(PARENT.key, "create_time"), children)
+    families = with_child_counts(parents.select(PARENT.key, "create_time"), narrow_to_families(children, parents))
     per_entity = F.stack(F.lit(2), F.lit(PARENT.name), F.lit(1).cast("bigint"), F.lit(CHILD.name), "children")
     return families.select(per_entity.alias("entity", "rows"), F.col("create_time").alias("time")).where("rows > 0")

@@ -7,17 +7,16 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.bloom import blocks_for, build_filter, probe_filter
-from lakeward.session import is_small, materialize, shuffle_partitions
+from lakeward.session import is_small, materialize, measured, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 8
 MAX_HOT_KEYS = 512
 PIECES_PER_PARTITION = 4
-MAX_INLINE_KEYS = 200
 MAX_FILTERED_KEYS = 50_000_000
 
 
@@ -57,26 +56,36 @@ def flag_keys(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFra
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table``, less the keys that ``rows`` lacks if a broadcast can drop them before a shuffle."""
-    keys = rows.select(key)
-    return table.join(keys, key, "left_semi") if not is_small(table) and is_small(keys) else table
+    """``table``, less nearly all keys that ``rows`` lacks. They are dropped in the scan, before any shuffle.
+
+    So a job on one day's rows shuffles one day of a table, however much history the table holds.
+    """
+    if is_small(table):
+        return table
+    keys = measured(rows.select(key))
+    return table.join(keys, key, "left_semi").select(table.columns) if is_small(keys) else prefilter(table, key, keys)
 
 
 def keep_keys(rows: DataFrame, column: str, keys: DataFrame | Iterable[str], spread: str | None = None) -> DataFrame:
     """The rows whose ``column`` is one of ``keys``: a list, or a table of one column. Null matches nothing.
 
-    A short list is also given to the scan as a filter. The join still decides, because a database that
-    evaluates the filter may ignore case or trailing blanks.
+    A list, whatever its length, is also given to the scan as a filter. The join still decides, because a
+    database that evaluates the filter may ignore case or trailing blanks.
     """
     if not isinstance(keys, DataFrame):
-        listed = sorted({key for key in keys if key is not None})
-        if len(listed) <= MAX_INLINE_KEYS:
-            rows = rows.where(F.col(column).isin(listed))
-        keys = rows.sparkSession.createDataFrame(pa.table({column: pa.array(listed, pa.string())}))
-    keys = keys.toDF(column)
+        keys = sorted({key for key in keys if key is not None})
+        rows = rows.where(F.col(column).isin(keys))
+    keys = key_table(rows.sparkSession, column, keys)
     return skew_join(prefilter(rows, column, keys), keys.distinct(), column, "left_semi", spread).select(rows.columns)
 
 
+def key_table(spark: SparkSession, column: str, keys: DataFrame | Iterable[str]) -> DataFrame:
+    """A list of keys, or a table of one column, as a table with that ``column``."""
+    if isinstance(keys, DataFrame):
+        return keys.toDF(column)
+    return spark.createDataFrame(pa.table({column: pa.array(list(keys), pa.string())}))
+
+
 def prefilter(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Drop nearly all rows whose ``column`` isn't in that of ``keys``, so that a join needn't shuffle them.
 
@@ -84,17 +93,30 @@ def prefilter(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     and is used for up to ``MAX_FILTERED_KEYS`` counted keys. In all other cases the rows are returned as
     they are. ``keys`` is read several times.
     """
-    if is_small(keys) or is_small(rows) or (count := keys.count()) > MAX_FILTERED_KEYS:
-        return rows
-    blocks = blocks_for(count)
-    words = F.broadcast(materialize(build_filter(keys, column, blocks)))
-    return probe_filter(rows, column, words, blocks).where("maybe_held").drop("maybe_held")
+    probed = _probed(rows, column, keys)
+    return rows if probed is None else probed.where("maybe_held").drop("maybe_held")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in its columns. Those that :func:`prefilter` rules out aren't shuffled."""
+    probed = _probed(rows, keys.columns[0], keys)
+    doubtful = rows if probed is None else probed.where("maybe_held")
+    kept = skew_join(doubtful, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+    return kept if probed is None else kept.union(probed.where("NOT maybe_held").select(rows.columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _probed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame | None:
+    """``rows`` with ``maybe_held``, or None where a broadcast Bloom filter of ``keys`` is needless or too large."""
+    if is_small(keys) or is_small(rows) or (count := keys.count()) > MAX_FILTERED_KEYS:
+        return None
+    blocks = blocks_for(count)
+    return probe_filter(rows, column, F.broadcast(materialize(build_filter(keys, column, blocks))), blocks)
+
+
 def _hot_key_fanouts(facts: DataFrame, keys: list[str]) -> dict[int, int]:
     """The number of pieces to cut each hot key into, by the key's hash.
 

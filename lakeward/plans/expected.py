@@ -1,6 +1,6 @@
 """What the queries of this package return, in DuckDB SQL."""
 
-from lakeward.expected import CHILDREN_WITH_PARENT_TIME, ENTITIES, FAMILY_ROWS, series, within
+from lakeward.expected import CHILDREN_WITH_PARENT_TIME, ENTITIES, FAMILY_ROWS, HALVED_ROWS, series, within
 
 _FAMILY_SIZES = """(
     SELECT create_time, (SELECT count(*) FROM src_result WHERE workflow_id_id = workflow_id) AS n FROM src_workflow
@@ -22,27 +22,6 @@ def _slice_loads(start: str, end: str, step: str) -> str:
 
 _HOURS = _slice_loads("2022-04-05", "2023-12-11", "1 hour")
 
-# Every row follows the halves that hold it for as long as its window is too full.
-_HALVED_ROWS = f"""
-WITH RECURSIVE placed AS (
-    SELECT *, count(*) OVER (PARTITION BY entity, cap, low) AS n
-    FROM (
-        SELECT entity, unnest([5000, 50]) AS cap, row_key, parent_time,
-               date_trunc('hour', parent_time)::TIMESTAMP AS low, 3600 AS width
-        FROM {FAMILY_ROWS} WHERE {within("parent_time")}
-    )
-    UNION ALL
-    SELECT *, count(*) OVER (PARTITION BY entity, cap, half_low)
-    FROM (
-        SELECT entity, cap, row_key, parent_time, if(parent_time < middle, low, middle) AS half_low,
-               if(parent_time < middle, width // 2, width - width // 2)
-        FROM (SELECT *, low + to_seconds(width // 2) AS middle FROM placed WHERE n > cap AND width > 2)
-    )
-), final AS (
-    SELECT entity, cap, low AS slice_start, low + to_seconds(width) AS slice_end, n, row_key
-    FROM placed WHERE n <= cap OR width <= 2
-)"""
-
 COUNT_IN_WINDOW = f"SELECT count(*) AS parents FROM src_workflow WHERE {within('create_time')}"
 
 COUNT_CHILDREN_IN_WINDOW = f"SELECT count(*) AS children FROM {CHILDREN_WITH_PARENT_TIME} WHERE {within('parent_time')}"
@@ -62,11 +41,11 @@ FROM {_slice_loads("2023-11-20 17:08:00", "2023-12-01", "1 hour")}
 
 EQUAL_SLICES = f"SELECT * FROM {_slice_loads('2023-11-20 17:08:00', '2023-12-01', '35 hours 16 minutes')}"
 
-ROW_BOUNDED_SLICES = f"""{_HALVED_ROWS}
+ROW_BOUNDED_SLICES = f"""{HALVED_ROWS}
 SELECT DISTINCT entity, cap, slice_start, slice_end, n AS slice_rows, n > cap AS needs_paging FROM final
 """
 
-PAGINATE = f"""{_HALVED_ROWS}
+PAGINATE = f"""{HALVED_ROWS}
 SELECT entity, cap, slice_start, slice_end, page_offset, count(*) AS page_rows,
        min(row_key) AS first_key, max(row_key) AS last_key
 FROM (

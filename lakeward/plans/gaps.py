@@ -13,7 +13,7 @@ from lakeward.operators.ordering import scan_in_order
 from lakeward.plans.ranges import TimeRange
 from lakeward.session import materialize, measured
 
-DONE = "done"
+DONE, WRITE_ERROR = "done", "write_error"
 
 _GAP = ["entity", "gap_start", "gap_end"]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeward.entities import PARENT
 from lakeward.functions.times import HOUR, MICROSECOND, from_wall_micros, micros, wall_micros
 from lakeward.functions.values import divide
-from lakeward.operators.families import with_child_counts
+from lakeward.operators.families import narrow_to_families, with_child_counts
 from lakeward.plans.ranges import TimeRange
 
 
@@ -58,7 +58,7 @@ def slice_loads(parents: DataFrame, children: DataFrame, grid: Grid) -> DataFram
     """Every slice with its ``parents``, their ``children``, and ``max_children`` of any one of them."""
     selected = parents.where(grid.window.holds()).select(PARENT.key, grid.slice_no("create_time"))
     loads = (
-        with_child_counts(selected, children)
+        with_child_counts(selected, narrow_to_families(children, selected))
         .groupBy("slice_no")
         .agg(
             F.count("*").alias("parents"),

@@ -13,10 +13,9 @@ from lakeward.entities import CHILD, CHILDREN_FIRST, PARENT
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import with_lake_copies
 from lakeward.operators.families import dangling_keys, family_key, orphans_among, with_child_counts
-from lakeward.operators.joins import flag_keys, union_all
+from lakeward.operators.joins import flag_keys, keep_keys, narrow_to, union_all
 from lakeward.plans.ranges import RETENTION_DAYS, TimeRange
 from lakeward.reconcile.fields import compare_keys
-from lakeward.retention.purge import delete_families
 from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
 
@@ -26,14 +25,7 @@ def archive_coverage(source: Tables, lake: Tables, window: TimeRange) -> DataFra
 
     ``is_safe`` says that the lake holds the key of the parent and of every child.
     """
-    parents = source.rows_in(PARENT, window).select(PARENT.key, "create_time")
-    children = measured(source.rows_in(CHILD, window).select(CHILD.key, CHILD.family_key))
-    families = with_child_counts(
-        flag_keys(parents, lake.parents.read(), PARENT.key, "is_archived"),
-        flag_keys(children, lake.children.read(), CHILD.key, "is_archived"),
-        unarchived_children=~F.col("is_archived"),
-    )
-    return families.withColumn("is_safe", F.col("is_archived") & (F.col("unarchived_children") == 0))
+    return _coverage(source, lake, window, measured(_child_keys(source, window)))
 
 
 def preview_purge(source: Tables, lake: Tables, window: TimeRange) -> DataFrame:
@@ -54,19 +46,24 @@ def catch_up(
     """Purge every overdue family whose keys are all in the lake; returns per day what was purged and spared.
 
     The other overdue parents stay, with all their children, and are added to ``spared``. A parent whose
-    children an interrupted purge already took is considered by itself, which finishes that purge.
+    children an interrupted purge already took is considered by itself, which finishes that purge. A child that
+    arrives after the check is spared, and so is its parent.
     """
-    families = materialize(archive_coverage(source, lake, TimeRange.older_than(as_of, retention_days)))
+    window = TimeRange.older_than(as_of, retention_days)
+    children = materialize(_child_keys(source, window))
+    families = materialize(_coverage(source, lake, window, children))
     spared.append_new(families.where("NOT is_safe"), spared.columns)
-    delete_families(source, families.where("is_safe"))
+    families = _delete_checked(source, families, children, F.col("is_safe"))
+    spared.append_new(families.where("late_children > 0"), spared.columns)
 
-    outcomes = {"purged": F.col("is_safe"), "spared": ~F.col("is_safe")}
-    totals = [
-        F.sum(F.when(applies, rows).otherwise(0)).alias(f"{outcome}_{name}")
-        for outcome, applies in outcomes.items()
-        for name, rows in (("parents", F.lit(1)), ("children", F.col("children")))
-    ]
-    return families.groupBy(F.col("create_time").cast("date").alias("day")).agg(*totals)
+    is_purged = F.col("is_safe") & (F.col("late_children") == 0)
+    purged_children = F.when(F.col("is_safe"), F.col("children")).otherwise(0)
+    return families.groupBy(F.col("create_time").cast("date").alias("day")).agg(
+        F.count_if(is_purged).alias("purged_parents"),
+        F.sum(purged_children).alias("purged_children"),
+        F.count_if(~is_purged).alias("spared_parents"),
+        F.sum(F.col("children") + F.col("late_children") - purged_children).alias("spared_children"),
+    )
 
 
 def archive_and_purge(
@@ -75,17 +72,19 @@ def archive_and_purge(
     """Archive a range, verify it against the lake as written, and delete only the families that pass.
 
     A row passes if the lake holds it and every copy equals it in all columns; one row that doesn't keeps
-    its whole family in the source. Returns one row per parent.
+    its whole family in the source. Only rows that passed are ever deleted: a child that arrives after the check
+    counts as unverified, and stays with its parent for the next run. Returns one row per parent.
     """
     run = archive(source, lake, quarantine, window.start, window.end, zone=zone)
-    tallies = []
+    checked, tallies = {}, []
     for entity in CHILDREN_FIRST:
-        rows = source.rows_in(entity, window)
-        keys = compare_keys(entity, rows, lake[entity].read(), zone, carry=[entity.family_key])
+        rows = source.extract(entity, window)
+        copies = narrow_to(lake[entity].read(), rows, entity.key)
+        checked[entity] = materialize(compare_keys(entity, rows, copies, zone, carry=[entity.family_key]))
         fails = (F.col("lake_copies") == 0) | F.col("differs")
         appended = run.ledgers[entity].where(F.col("action") == APPENDED)
         tallies += [
-            keys.select(family_key(entity), F.lit(entity is CHILD), F.lit(False), fails),
+            checked[entity].select(family_key(entity), F.lit(entity is CHILD), F.lit(False), fails),
             appended.select(family_key(entity), F.lit(False), F.lit(True), F.lit(False)),
         ]
     counts = ("children", "appended_rows", "unverified_rows")
@@ -93,10 +92,12 @@ def archive_and_purge(
         union_all(tally.toDF(PARENT.key, *counts) for tally in tallies)
         .groupBy(PARENT.key)
         .agg(*(F.count_if(name).alias(name) for name in counts))
-        .withColumn("purged", F.col("unverified_rows") == 0)
+        .join(checked[PARENT], PARENT.key, "left_semi")
     )
-    delete_families(source, families.where("purged"))
-    return families
+    passes = F.col("unverified_rows") == 0
+    families = _delete_checked(source, families, checked[CHILD], passes)
+    with_late = {name: F.col(name) + F.col("late_children") for name in ("children", "unverified_rows")}
+    return families.withColumns(with_late).drop("late_children").withColumn("purged", passes)
 
 
 def sweep_orphans(
@@ -125,3 +126,31 @@ def sweep_orphans(
     report = materialize(with_lake_copies(actions, lake.read(), CHILD.key))
     source.children.delete(report.where("action <> 'kept' AND lake_copies > 0").select(CHILD.key))
     return report
+
+
+def _child_keys(source: Tables, window: TimeRange) -> DataFrame:
+    columns = [CHILD.key, CHILD.family_key]
+    return source.rows_in(CHILD, window, columns).select(columns)
+
+
+def _coverage(source: Tables, lake: Tables, window: TimeRange, children: DataFrame) -> DataFrame:
+    columns = [PARENT.key, "create_time"]
+    parents = source.extract(PARENT, window, columns).select(columns)
+    families = with_child_counts(
+        flag_keys(parents, lake.parents.read(), PARENT.key, "is_archived"),
+        flag_keys(children, lake.children.read(), CHILD.key, "is_archived"),
+        unarchived_children=~F.col("is_archived"),
+    )
+    return families.withColumn("is_safe", F.col("is_archived") & (F.col("unarchived_children") == 0))
+
+
+def _delete_checked(source: Tables, families: DataFrame, children: DataFrame, passes: Column) -> DataFrame:
+    """Delete the checked ``children`` of the families that pass, by their own keys, and then the childless parents.
+
+    Returns ``families`` with ``late_children``: those that came after the check, and kept their parent alive.
+    """
+    passed = families.where(passes).select(PARENT.key)
+    source.children.delete(keep_keys(children, CHILD.family_key, passed, CHILD.key).select(CHILD.key))
+    late = materialize(source.children.count_by(CHILD.family_key, passed).toDF(PARENT.key, "late_children"))
+    source.parents.delete(passed.join(late, PARENT.key, "left_anti"))
+    return families.join(late, PARENT.key, "left").fillna(0, ["late_children"])

@@ -27,11 +27,10 @@ def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the source held before the scheduled purge and no longer holds."""
-    data = Dataset(spark, data_dir)
-    before = _listing(data.source, "create_time")
+    """The rows of the journalled families that the source held before the scheduled purge and no longer holds."""
+    data, original = Dataset(spark, data_dir), Dataset(spark, data_dir).source
     purge_expired_day(data.source, AS_OF, _journal(data))
-    return before.join(_listing(data.source), ["entity", "row_key"], "left_anti")
+    return _only_in(original, data.source, _journal(data).read(), "create_time")
 
 
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +78,10 @@ def source_and_lake_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the source gains when the requested families are restored from the lake."""
-    data = Dataset(spark, data_dir)
-    before = _listing(data.source)
-    restore(data.read("requested_keys"), data.source, data.lake, _journal(data))
-    after = _listing(data.source, "create_time", "update_time", "log", "metric")
-    return after.join(before, ["entity", "row_key"], "left_anti")
+    data, original = Dataset(spark, data_dir), Dataset(spark, data_dir).source
+    requests = data.read("requested_keys")
+    restore(requests, data.source, data.lake, _journal(data))
+    return _only_in(data.source, original, requests, "create_time", "update_time", "log", "metric")
 
 
 def _journal(data: Dataset) -> Table:
@@ -92,3 +90,12 @@ def _journal(data: Dataset) -> Table:
 
 def _listing(tables: Tables, *columns: str) -> DataFrame:
     return union_all(labelled(entity, tables[entity].read(), family_key(entity), *columns) for entity in CHILDREN_FIRST)
+
+
+def _only_in(these: Tables, those: Tables, parents: DataFrame, *columns: str) -> DataFrame:
+    """The rows of some families that one state of the source has and another lacks. No other row is shuffled."""
+    listings = []
+    for entity in CHILDREN_FIRST:
+        here, there = (side[entity].lookup(entity.family_key, parents.select(PARENT.key)) for side in (these, those))
+        listings.append(labelled(entity, here.join(there, entity.key, "left_anti"), family_key(entity), *columns))
+    return union_all(listings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import best_copy, with_lake_copies
-from lakeward.operators.joins import flag_keys, keep_keys, skew_join
+from lakeward.operators.joins import keep_keys, skew_join
 from lakeward.operators.mapping import to_source
 from lakeward.session import materialize, measured
 from lakeward.sources.table import Table, Tables
@@ -46,10 +46,11 @@ def restore(
 
     Parents go first, so no orphan is ever visible. They are added to ``journal`` before that: after a stop
     between the two inserts, the journal is what tells a restored parent from one that was never purged.
-    Returns the rows inserted per entity.
+    They leave it once their children are in, so asking again doesn't revive a child that was deleted since.
+    The source is only asked by key. Returns the rows inserted per entity.
     """
-    keys = requests.select(PARENT.key)
-    absent = measured(keys.distinct().join(source.parents.read(), PARENT.key, "left_anti"))
+    keys = materialize(requests.select(PARENT.key).distinct())
+    absent = materialize(keys.join(source.parents.lookup(PARENT.key, keys, [PARENT.key]), PARENT.key, "left_anti"))
     purged = materialize(_in_source_form(PARENT, keep_keys(lake.parents.read(), PARENT.key, absent), zone))
     journal.append_new(purged, journal.columns)
     parents = source.parents.append(purged)
@@ -59,8 +60,9 @@ def restore(
     # Copies of one child may name different parents, so the best copy is chosen among all of them.
     candidates = measured(keep_keys(archived, CHILD.family_key, restored).select(CHILD.key).distinct())
     chosen = materialize(_in_source_form(CHILD, keep_keys(archived, CHILD.key, candidates), zone))
-    missing = flag_keys(chosen, source.children.read(), CHILD.key, "is_live").where("NOT is_live").drop("is_live")
+    missing = chosen.join(source.children.lookup(CHILD.key, candidates, [CHILD.key]), CHILD.key, "left_anti")
     children = source.children.append(keep_keys(missing, CHILD.family_key, restored, CHILD.key))
+    journal.delete(keys)
     log.info("restored %d parents and %d children", parents, children)
     return {PARENT.name: parents, CHILD.name: children}
 

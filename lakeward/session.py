@@ -56,15 +56,15 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system(spark, path).makeQualified(spark._jvm.org.apache.hadoop.fs.Path(path)).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared scratch space.
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once, into shared scratch space, with a folder for each value of ``partition_by``.
 
     The result outlives lost executors, stays the same while the tables it came from are changed,
     and has a known size, which lets Spark choose the right kind of join for it.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

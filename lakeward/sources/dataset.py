@@ -8,7 +8,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeward.entities import CHILD, COPY_LOG_SCHEMA, DATE, MESSAGE_SCHEMA, PARENT, REQUEST_SCHEMA, schema_of
+from lakeward.entities import (
+    BIGINT,
+    CHILD,
+    COPY_LOG_SCHEMA,
+    DATE,
+    MESSAGE_SCHEMA,
+    PARENT,
+    QUARANTINE_LOG_SCHEMA,
+    REQUEST_SCHEMA,
+    schema_of,
+)
 from lakeward.plans.ranges import TimeRange
 from lakeward.session import scratch_path
 from lakeward.sources.parquet import ParquetTable, escape_glob
@@ -24,6 +34,9 @@ SCHEMAS = {
     "result_messages": MESSAGE_SCHEMA,
     "requested_keys": REQUEST_SCHEMA,
     "copy_log": COPY_LOG_SCHEMA,
+    "quarantine_log": QUARANTINE_LOG_SCHEMA,
+    "scanned_workflow": schema_of(PARENT.schema, read_seq=BIGINT),
+    "scanned_result": schema_of(CHILD.schema, read_seq=BIGINT),
 }
 
 # The day, the ranges and the number of workers with which the ready-made queries run the jobs.
@@ -56,6 +69,10 @@ class Dataset:
     def new_table(self, name: str, schema: StructType, partition_by: str | None = None) -> ParquetTable:
         return ParquetTable(self.spark, self.scratch(name), schema, partition_by)
 
+    def daily_table(self, name: str, schema: StructType, day: str = "archive_day") -> ParquetTable:
+        """A new table with a folder for each ``day``, a column that it gets if ``schema`` lacks it."""
+        return self.new_table(name, schema if day in schema.names else schema_of(schema, **{day: DATE}), day)
+
     def clone(self, name: str, schema: StructType | None = None) -> ParquetTable:
         """A writable clone of an exported table. Columns that a wider ``schema`` adds start out null."""
         return ParquetTable(self.spark, self.scratch(name), schema or SCHEMAS[name], clone_of=self.location(name))
@@ -75,11 +92,7 @@ class Dataset:
     @cached_property
     def empty_lake(self) -> Tables:
         """A new lake, partitioned by the parent's day."""
-        parents, children = (
-            self.new_table(f"archived_{entity.name}", schema_of(entity.lake_schema, archive_day=DATE), "archive_day")
-            for entity in (PARENT, CHILD)
-        )
-        return Tables(parents, children)
+        return Tables(*(self.daily_table(f"archived_{entity.name}", entity.lake_schema) for entity in (PARENT, CHILD)))
 
     @cached_property
     def quarantine(self) -> Tables:

@@ -1,6 +1,19 @@
 """What the queries of this package return, in DuckDB SQL."""
 
-from lakeward.expected import CHILDREN_WITH_PARENT_TIME, PARENT_IN_LAKE_FORM, PARENT_IS_FIT, shanghai, within
+from lakeward.entities import CHILD, PARENT
+from lakeward.expected import (
+    CHILD_IN_LAKE_FORM,
+    CHILDREN_WITH_PARENT_TIME,
+    ENTITIES,
+    FAMILY_ROWS,
+    PARENT_IN_LAKE_FORM,
+    PARENT_IS_FIT,
+    TTL_OVERFLOWS,
+    same_values,
+    series,
+    shanghai,
+    within,
+)
 
 JDBC_TABLE_SCAN = "SELECT * FROM src_workflow"
 
@@ -22,6 +35,25 @@ FROM (
 ) ANTI JOIN requested_keys USING (workflow_id)
 """
 
+JDBC_VERIFY_ARCHIVE = f"""
+WITH counted AS (SELECT entity, parent_time::DATE AS day, count(*) AS n FROM {FAMILY_ROWS} GROUP BY ALL),
+checked AS (
+    SELECT 'parent' AS entity, {shanghai("l.create_time")}::DATE AS day, s.workflow_id IS NULL AS missing,
+           overflows OR NOT {same_values(PARENT.lake_columns, "s", "l")} AS differs
+    FROM lake_workflows l LEFT JOIN (SELECT {PARENT_IN_LAKE_FORM}, {TTL_OVERFLOWS} AS overflows FROM src_workflow) s
+      ON s.workflow_id = l.workflow_id
+    UNION ALL
+    SELECT 'child', {shanghai("l.create_time")}::DATE, s.id IS NULL, NOT {same_values(CHILD.columns, "s", "l")}
+    FROM lake_results l LEFT JOIN (SELECT {CHILD_IN_LAKE_FORM} FROM src_result) s ON s.id = l.id
+)
+SELECT entity, day, coalesce(any_value(n), 0) AS source_rows, count(missing) AS lake_rows,
+       source_rows = lake_rows AS is_match,
+       count(*) FILTER (missing) AS missing_rows, count(*) FILTER (differs AND NOT missing) AS differing_rows
+FROM (SELECT entity, t::DATE AS day FROM {ENTITIES}, {series("2022-04-05", "2023-12-11", "1 day")})
+LEFT JOIN counted USING (entity, day) LEFT JOIN checked USING (entity, day)
+GROUP BY entity, day
+"""
+
 LAKE_SQL_SCAN = f"""
 SELECT w."user", count(DISTINCT workflow_id) AS workflows, count(DISTINCT id) AS results
 FROM (SELECT DISTINCT workflow_id, "user" FROM lake_workflows WHERE {within(shanghai("create_time"))}) w

@@ -1,9 +1,8 @@
-"""A table kept as Parquet files, for sites without a catalog that supports ``MERGE``.
+"""A table kept as a plain Parquet folder, which any engine can read, for sites without a catalog that has ``MERGE``.
 
-Overwriting Parquet in place loses rows if the job stops halfway. So every write goes to a new folder,
-and only afterwards a small numbered file lists the paths that now make up the table. A stopped job
-leaves the previous list in force. No file is ever removed here; :meth:`ParquetTable.files` tells an
-operator which are still in use.
+Overwriting Parquet in place loses rows if the job stops halfway. So a write is first staged beside the data, and
+then switched in by renaming. Whoever finds a switch unfinished completes it. Replaced partitions are kept under
+``_retired``; nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -12,25 +11,27 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.operators.joins import skew_join
-from lakeward.session import absolute_path, file_system, is_small
+from lakeward.operators.joins import drop_keys, narrow_to, skew_join
+from lakeward.session import absolute_path, is_small, measured
+from lakeward.sources.folders import Folder
 from lakeward.sources.table import Table, count_while
 
 ROWS_PER_FILE = 2_000_000
-SMALL_FILE_BYTES = 16 * 2**20
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = "*"
 
 
 class ParquetTable(Table):
-    """The table under ``path``, optionally with one folder per value of ``partition_by``.
+    """The table under ``path``, optionally with one folder per value of the date column ``partition_by``.
 
-    ``clone_of`` names existing Parquet data that the table starts out with. That data is read where it
-    is and never changed, so a writable clone costs nothing, whatever its size.
+    Deleting or replacing rows rewrites the partitions that hold them, so a table that changes often should have
+    partitions. ``clone_of`` names existing Parquet data that the table starts out with; it is never changed.
     """
 
     def __init__(
@@ -41,94 +42,53 @@ class ParquetTable(Table):
         partition_by: str | None = None,
         clone_of: str | None = None,
     ) -> None:
+        if clone_of and (partition_by or any("=" in name for name in Folder(spark, clone_of).entries())):
+            raise ValueError("neither a clone nor its original can be partitioned; append the rows to a new table")
         self.spark, self.schema, self.partition_by = spark, schema, partition_by
         self.path = absolute_path(spark, path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = file_system(spark, path)
-        if clone_of and (partition_by or self._list(clone_of, "*=*")):
-            raise ValueError("neither a clone nor its original can be partitioned; append the rows to a new table")
-        self._version, self._paths = 0, [absolute_path(spark, clone_of)] if clone_of else []
-        self._scan: DataFrame | None = None
+        self._folder, self._original = Folder(spark, self.path), clone_of and absolute_path(spark, clone_of)
+        self._last_write: str | None = None
+        self._rows: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the returned DataFrame."""
+        """The rows as they are now. The DataFrame ignores later appends, and is void once rows of it are rewritten."""
         self._refresh()
-        return self._scanned().select(self.columns) if self.partition_by else self._scanned()
-
-    def files(self) -> list[str]:
-        """The data files that the table uses now."""
-        self._refresh()
-        return self._files_other_than(set())
+        if self._rows is None:
+            self._rows = self._open(self._locations())
+        return self._rows
 
     def append(self, rows: DataFrame) -> int:
-        self._refresh()
-        added, count = self._write(self.conform(rows))
-        if added:
-            self._publish(self._paths + added)
+        stage = self._new_stage()
+        if count := self._write(self.conform(rows), stage):
+            self._publish(stage, replaced=[])
         return count
 
     def delete(self, keys: DataFrame) -> int:
-        self._refresh()
-        remaining, count = self._without(keys)
-        if count:
-            self._publish(remaining)
-        return count
+        stage = self._new_stage()
+        if matches := self._stage_without(measured(keys), stage):
+            self._publish(stage, replaced=list(matches))
+        return sum(matches.values())
 
     def replace(self, rows: DataFrame, on: Sequence[str]) -> None:
-        self._refresh()
-        added, _ = self._write(self.conform(rows))
-        if added:
-            remaining = self._without(self._open(added).select(*on))[0] if self._paths else []
-            self._publish(remaining + added)
-
-    def compact(self, smaller_than: int = SMALL_FILE_BYTES) -> int:
-        """Merge the small files that frequent writes leave, and return how many there were."""
-        self._refresh()
-        if not self._paths:
-            return 0
-        files = self._scanned().where(F.col("_metadata.file_size") < smaller_than).select("_metadata.file_path")
-        small = {_plain_path(file.file_path) for file in files.distinct().collect()}
-        if len(small) < 2:
-            return 0
-        rows = self._open(sorted(small)).select(self.columns)
-        merged, _ = self._write(rows if self.partition_by else rows.hint("rebalance"))
-        self._publish(self._files_other_than(small) + merged)
-        return len(small)
-
-    def _files_other_than(self, retired: set[str]) -> list[str]:
-        current = set(map(_plain_path, self._scanned().inputFiles()))
-        if not retired <= current:
-            raise RuntimeError(f"{min(retired - current)} is not among the files of {self.path}; nothing was changed")
-        return sorted(current - retired)
-
-    def _without(self, keys: DataFrame) -> tuple[list[str], int]:
-        """Paths that hold all rows but those matching ``keys``, and the number left out.
-
-        A file without a match is kept and a file of nothing but matches is dropped; only the others are
-        rewritten. One row per file comes back from the cluster.
-        """
-        if not self._paths:
-            return [], 0
-        on, keys = keys.columns, keys.distinct()
-        located = self._scanned().select(*on, F.col("_metadata.file_path").alias("_file"))
-        touched = (
-            skew_join(located, keys.withColumn("_match", F.lit(True)), on, "left")
-            .groupBy("_file")
-            .agg(F.count("*").alias("rows"), F.count("_match").alias("matches"))
-            .where("matches > 0")
-            .collect()
-        )
-        if not touched:
-            return self._paths, 0
-        remaining = self._files_other_than({_plain_path(file["_file"]) for file in touched})
-        mixed = [_plain_path(file["_file"]) for file in touched if file.matches < file.rows]
-        if mixed:
-            remaining += self._write(skew_join(self._open(mixed), keys, on, "left_anti").select(self.columns))[0]
-        return remaining, sum(file.matches for file in touched)
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns that folder, unless there were none, and their number."""
-        folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
+        stage = self._new_stage()
+        if self._write(self.conform(rows), stage):
+            matches = self._locations() and self._stage_without(self._staged(stage).select(*on), stage)
+            self._publish(stage, replaced=list(matches))
+
+    def _stage_without(self, keys: DataFrame, stage: str) -> dict[str, int]:
+        """Stage the other rows of each partition that holds one of ``keys``; returns the matches per partition."""
+        on, stored, partition = keys.columns, self.read(), F.lit(_WHOLE_TABLE)
+        if self.partition_by:
+            value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            partition = F.concat(F.lit(f"{self.partition_by}="), value)
+        located = narrow_to(stored.select(*on, partition.alias("_partition")), keys, on[0])
+        matches = dict(skew_join(located, keys.distinct(), on, "left_semi").groupBy("_partition").count().collect())
+        if matches:
+            kept = drop_keys(stored.where(partition.isin(list(matches))), keys)
+            self._write(kept.coalesce(1) if is_small(stored) and not self.partition_by else kept, stage)
+        return matches
+
+    def _write(self, rows: DataFrame, stage: str) -> int:
         partitions = [self.partition_by] if self.partition_by else []
         if partitions and is_small(rows):
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partitions)
@@ -137,62 +97,53 @@ class ParquetTable(Table):
             rows = rows.hint("rebalance", *partitions)
 
         def write(observed: DataFrame) -> None:
-            observed.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partitions).parquet(folder)
+            writer = observed.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.partitionBy(*partitions).parquet(f"{self.path}/{stage}/rows")
 
-        count = count_while(rows, write)
-        return [folder] if count else [], count
+        return count_while(rows, write)
+
+    def _publish(self, stage: str, replaced: list[str]) -> None:
+        """The rename to ``_pending`` decides: before it the write hasn't happened, and after it it has."""
+        if self._folder.read("_last_write") != self._last_write or self._folder.exists("_pending"):
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was changed")
+        if replaced:
+            self._folder.write(f"{stage}/to_retire", json.dumps(replaced))
+        self._folder.move(stage, "_pending")
+        self._refresh()
+
+    def _refresh(self) -> None:
+        """Finish a pending switch. Each step can be repeated, wherever an earlier attempt stopped."""
+        folder = self._folder
+        if folder.exists("_pending"):
+            if listed := folder.read("_pending/to_retire"):
+                for name in json.loads(listed) if self.partition_by else folder.entries():
+                    if folder.exists(name):
+                        folder.move(name, f"_pending/old/{name}")
+                folder.write("_rewritten", "")
+                folder.move("_pending/to_retire", "_pending/retired")
+            folder.merge("_pending/rows", ".")
+            folder.write("_last_write", write_id := uuid.uuid4().hex)
+            folder.move("_pending", f"_retired/{write_id}")
+        if (last_write := folder.read("_last_write")) != self._last_write:
+            self._last_write, self._rows = last_write, None
+
+    def _new_stage(self) -> str:
+        self._refresh()
+        return f"_staged/{uuid.uuid4().hex}"
+
+    def _staged(self, stage: str) -> DataFrame:
+        return self._open([f"{self.path}/{stage}/rows"])
+
+    def _locations(self) -> list[str]:
+        original = [self._original] if self._original and not self._folder.exists("_rewritten") else []
+        return original + ([self.path] if self._last_write or self._folder.entries() else [])
 
     def _open(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(escape_glob, paths))
-
-    def _scanned(self) -> DataFrame:
-        if self._scan is None:
-            self._scan = self._open(self._paths)
-        return self._scan
-
-    def _refresh(self) -> None:
-        """Load the newest list of paths, unless it is the one already known."""
-        if self._version and not self._file_system.exists(self._version_file(self._version + 1)):
-            return
-        if listed := self._list(f"{self.path}/versions", "*.json"):
-            newest = listed[len(listed) - 1].getPath()
-            stream = self._file_system.open(newest)
-            try:
-                paths = json.loads(stream.readAllBytes())
-            finally:
-                stream.close()
-            self._version, self._paths, self._scan = int(newest.getName().removesuffix(".json")), paths, None
-
-    def _list(self, folder: str, pattern: str) -> Sequence:
-        """The entries of a folder that match a pattern, in the order of their names."""
-        return file_system(self.spark, folder).globStatus(self._hadoop_path(f"{escape_glob(folder)}/{pattern}")) or []
-
-    def _version_file(self, version: int):
-        return self._hadoop_path(f"{self.path}/versions/{version:012d}.json")
-
-    def _publish(self, paths: list[str]) -> None:
-        draft = self._hadoop_path(f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        final = self._version_file(self._version + 1)
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(paths, indent=0).encode())
-        finally:
-            stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was changed")
-        self._version, self._paths, self._scan = self._version + 1, paths, None
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, paths)).select(self.columns)
 
 
 def escape_glob(path: str) -> str:
     """Make Spark read a path literally rather than as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for a file that Spark reports as ``file:/a%20b`` in one place and ``file:///a%20b`` in another."""
-    return unquote(uri).replace(":///", ":/", 1)

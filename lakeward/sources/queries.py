@@ -15,6 +15,7 @@ from lakeward.operators.joins import union_all
 from lakeward.operators.mapping import is_unfit, labelled, to_lake
 from lakeward.plans.grids import Grid
 from lakeward.plans.ranges import TimeRange
+from lakeward.reconcile.remote import verify_archive
 from lakeward.retention.purge import delete_families
 from lakeward.session import materialize, together
 from lakeward.sources.catalog import CatalogTable, create_database, run_sql
@@ -32,27 +33,21 @@ FROM IDENTIFIER(:lake_workflows) w
 WHERE create_time >= CAST(:start AS TIMESTAMP_LTZ) AND create_time < CAST(:end AS TIMESTAMP_LTZ)
 """
 
-# Children are counted per parent before the join, so a huge family is one row. Only the rare child whose
-# copies name different parents keeps its id, so that it counts once for each submitter.
+# The children are scanned once and counted by the set of parents that their copies name, so a huge family joins as
+# one row. A submitter counts each such set once, however many of its parents are theirs.
 WORK_PER_SUBMITTER = """
-WITH children AS (
-    SELECT id, min(workflow_id_id) AS workflow_id, min(workflow_id_id) <> max(workflow_id_id) AS is_shared
-    FROM IDENTIFIER(:lake_results)
-    GROUP BY id
-), families AS (
-    SELECT workflow_id, count(*) AS own_results, NULL AS shared_id
-    FROM children
-    WHERE NOT is_shared
-    GROUP BY workflow_id
-    UNION ALL
-    SELECT workflow_id_id, 0, id
-    FROM (SELECT DISTINCT id, workflow_id_id FROM IDENTIFIER(:lake_results))
-    WHERE id IN (SELECT id FROM children WHERE is_shared)
+WITH families AS (
+    SELECT parents, count(*) AS results
+    FROM (SELECT sort_array(collect_set(workflow_id_id)) AS parents FROM IDENTIFIER(:lake_results) GROUP BY id)
+    GROUP BY parents
+), members AS (
+    SELECT explode(parents) AS workflow_id, sha2(to_json(parents), 256) AS family, results FROM families
+), counted AS (
+    SELECT s.user, workflow_id, if(family IS NULL, 0, max(results)) AS results
+    FROM archived_submissions s LEFT JOIN members USING (workflow_id)
+    GROUP BY GROUPING SETS ((s.user, workflow_id), (s.user, family))
 )
-SELECT s.user, count(DISTINCT workflow_id) AS workflows,
-       ifnull(sum(own_results), 0) + count(DISTINCT shared_id) AS results
-FROM archived_submissions s LEFT JOIN families USING (workflow_id)
-GROUP BY s.user
+SELECT c.user, count(workflow_id) AS workflows, sum(results) AS results FROM counted c GROUP BY c.user
 """
 
 OUTCOMES_PER_TYPE = """
@@ -92,6 +87,13 @@ def jdbc_delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(union_all(labelled(entity, source[entity].read()) for entity in CHILDREN_FIRST))
 
 
+def jdbc_verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and day, the lake against counts made inside a database and rows fetched from it by key."""
+    data = Dataset(spark, data_dir)
+    with embedded_database(spark) as database:
+        return materialize(verify_archive(_load_source(database, data), data.lake, HISTORY))
+
+
 def lake_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived workflows and results per submitter, from parameterized SQL over catalog tables and a view."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward.entities import PARENT, Entity
+from lakeward.functions.times import HOUR, floor_micros, from_wall_micros, wall_micros
 from lakeward.functions.values import all_of
 from lakeward.operators.families import children_of
+from lakeward.operators.joins import keep_keys, narrow_to
 from lakeward.operators.mapping import require_not_null
 from lakeward.plans.ranges import TimeRange
 
@@ -43,6 +45,16 @@ class Table(ABC):
         """In one atomic step, put ``rows`` in place of all stored rows that share their ``on`` values."""
         raise NotImplementedError(f"{type(self).__name__} can't replace rows atomically")
 
+    def lookup(self, column: str, keys: DataFrame | Iterable[str], columns: Sequence[str] = ()) -> DataFrame:
+        """The rows whose ``column`` is one of ``keys``, with ``columns`` or else all. ``keys`` may be read again."""
+        return keep_keys(self.read(), column, keys).select(*columns or self.columns)
+
+    def count_by(self, column: str, keys: DataFrame) -> DataFrame:
+        """Each of ``keys`` that some row has in ``column``, with the ``count`` of such rows."""
+        keys = keys.toDF(column)
+        counts = narrow_to(self.read().select(column), keys, column).groupBy(column).count()
+        return counts.join(keys, column, "left_semi")
+
     def insert(self, rows: DataFrame) -> int:
         """Add rows, matching columns by position, and return their number."""
         if len(rows.columns) != len(self.columns):
@@ -89,10 +101,24 @@ class Tables:
     def __getitem__(self, entity: Entity) -> Table:
         return self.parents if entity is PARENT else self.children
 
-    def rows_in(self, entity: Entity, window: TimeRange) -> DataFrame:
-        """Source rows whose parent was created in the range, with ``parent_time`` and ``archive_day``."""
-        return self._select(entity, window).withColumn("archive_day", F.col("parent_time").cast("date"))
+    def rows_in(self, entity: Entity, window: TimeRange, columns: Sequence[str] = ()) -> DataFrame:
+        """Source rows whose parent was created in the range, with ``parent_time`` and ``archive_day``.
+
+        Name the ``columns`` if only some are needed, so that no others leave a database.
+        """
+        rows = self._select(entity, window, list(columns) or self[entity].columns)
+        return rows.withColumn("archive_day", F.col("parent_time").cast("date"))
+
+    def extract(self, entity: Entity, window: TimeRange, columns: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`rows_in`, for a job that uses the rows several times: a database is still read only once."""
+        return self.rows_in(entity, window, columns)
+
+    def hourly_counts(self, entity: Entity, window: TimeRange) -> DataFrame:
+        """``hour`` and ``count`` of the rows of :meth:`rows_in`, for each clock hour that has any."""
+        hour = from_wall_micros(floor_micros(wall_micros(F.col("parent_time")), HOUR))
+        return self.rows_in(entity, window, [entity.key]).groupBy(hour.alias("hour")).count()
 
-    def _select(self, entity: Entity, window: TimeRange) -> DataFrame:
+    def _select(self, entity: Entity, window: TimeRange, columns: list[str]) -> DataFrame:
         parents = self.parents.read().where(window.holds()).withColumn("parent_time", F.col("create_time"))
-        return parents if entity is PARENT else children_of(self.children.read(), parents, "parent_time")
+        rows = parents if entity is PARENT else children_of(self.children.read(), parents, "parent_time")
+        return rows.select(*columns, "parent_time")

@@ -1,4 +1,7 @@
-"""Apply change streams to tables: an archive that ignores deletes, and a mirror that follows them."""
+"""Apply change streams to tables: an archive that ignores deletes, and a mirror that follows them.
+
+A batch rewrites the partitions that hold its keys. Changes mostly concern young rows, so file these tables by day.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +12,16 @@ from pyspark.sql.types import StructType
 from lakeward.archive.loading import for_table
 from lakeward.changelog.messages import parse_messages
 from lakeward.changelog.rows import KIND_OF_AFTER, LOG_ORDER, changelog_rows, new_images
-from lakeward.entities import BIGINT, BOOLEAN, INSTANT, Entity, schema_of
-from lakeward.functions.times import DEFAULT_ZONE
+from lakeward.entities import BIGINT, BOOLEAN, CHILD, DATE, INSTANT, MESSAGE_ORDER, PARENT, TEXT, Entity, schema_of
+from lakeward.functions.times import DEFAULT_ZONE, overflows_instant
+from lakeward.operators.copies import latest
+from lakeward.operators.families import archive_days, with_parent_days
 from lakeward.operators.mapping import first_broken_rule, is_unfit, refused
-from lakeward.session import together
+from lakeward.session import measured, together
 from lakeward.sources.table import Table
 from lakeward.streaming.ingest import drop_sound_payloads, quarantine_messages
 from lakeward.streaming.job import StreamJob, land_once, upsert
 
-MESSAGE_ORDER = ("seq", "message_id")
-
 
 def archive_schema(entity: Entity) -> StructType:
     """A lake table whose rows remember the change that wrote them."""
@@ -33,23 +36,34 @@ def refused_image_schema(entity: Entity) -> StructType:
     return schema_of(entity.quarantine_schema, seq=BIGINT)
 
 
+def versions_schema(entity: Entity) -> StructType:
+    """The changes that were applied to a lake table which has no room for them itself."""
+    return schema_of(**{entity.key: TEXT}, seq=BIGINT, message_id=BIGINT)
+
+
 def mirror_schema(entity: Entity) -> StructType:
-    return schema_of(entity.schema, seq=BIGINT, is_live=BOOLEAN, committed_at=INSTANT)
+    return schema_of(entity.schema, seq=BIGINT, is_live=BOOLEAN, committed_at=INSTANT, own_day=DATE)
 
 
 def archive_changes(
-    entity: Entity, changes: DataFrame, lake: Table, quarantine: Table, zone: str = DEFAULT_ZONE
+    entity: Entity,
+    changes: DataFrame,
+    lake: Table,
+    quarantine: Table,
+    zone: str = DEFAULT_ZONE,
+    versions: Table | None = None,
 ) -> StreamJob:
     """Keep the latest fit version of every key in a lake table. Deletes are ignored, so it outlives purges.
 
-    The table may hold rows from batch runs, with a null ``seq``; a change replaces all copies of its key.
+    The table may hold rows from batch runs, with a null ``seq``; a change replaces all copies of its key. A table
+    without that column keeps exactly the columns that it has, and needs ``versions`` instead.
     """
 
     def apply(images: DataFrame) -> None:
-        fit = for_table(entity, images.where(~is_unfit(entity)), lake, zone)
+        fit = for_table(entity, images.where(~is_unfit(entity)), lake, zone, also=MESSAGE_ORDER)
         together(
             lake.spark,
-            lambda: upsert(lake, fit, entity.key),
+            lambda: upsert(lake, fit, entity.key, ["seq"], versions),
             lambda: land_once(quarantine, refused(entity, images), ["seq", "reason"]),
         )
 
@@ -57,25 +71,40 @@ def archive_changes(
 
 
 def archive_messages(
-    entity: Entity, messages: DataFrame, lake: Table, quarantine: Table, zone: str = DEFAULT_ZONE
+    entity: Entity,
+    messages: DataFrame,
+    lake: Table,
+    quarantine: Table,
+    zone: str = DEFAULT_ZONE,
+    versions: Table | None = None,
+    parents: Table | None = None,
 ) -> StreamJob:
-    """Like :func:`archive_changes`, from raw messages. Unreadable and unfit ones are quarantined as they came."""
+    """Like :func:`archive_changes`, from raw messages. Unreadable and unfit ones are quarantined as they came.
+
+    If ``lake`` files children by ``archive_day``, the lake's ``parents`` must be given. A child whose parent isn't
+    among them stays under the day that it had, if any.
+    """
+    files_children = entity is CHILD and "archive_day" in lake.columns
+    if files_children and not parents:
+        raise ValueError("children are filed under their parent's day, so the lake's parents are needed")
+
+    def archive(sound: DataFrame) -> None:
+        if files_children:
+            sound = _filed(measured(latest(sound, [CHILD.key], MESSAGE_ORDER)), parents, lake, zone)
+        upsert(lake, for_table(entity, sound, lake, zone, also=MESSAGE_ORDER), entity.key, MESSAGE_ORDER, versions)
 
     def apply(batch: DataFrame) -> None:
-        fit = for_table(entity, batch.where("reason IS NULL"), lake, zone)
-        together(
-            lake.spark,
-            lambda: upsert(lake, fit, entity.key, MESSAGE_ORDER),
-            lambda: quarantine_messages(batch, quarantine),
-        )
+        sound = batch.where("reason IS NULL")
+        together(lake.spark, lambda: archive(sound), lambda: quarantine_messages(batch, quarantine))
 
-    return StreamJob(archivable_messages(entity, messages), apply)
+    return StreamJob(archivable_messages(entity, messages, zone), apply)
 
 
-def archivable_messages(entity: Entity, messages: DataFrame) -> DataFrame:
+def archivable_messages(entity: Entity, messages: DataFrame, zone: str) -> DataFrame:
     """Parsed messages other than deletes; ``reason`` is also set where the lake would refuse the image."""
     parsed = parse_messages(entity, messages).where(F.col("reason").isNotNull() | F.col("op").isin(*KIND_OF_AFTER))
-    return drop_sound_payloads(parsed.withColumn("reason", F.coalesce("reason", first_broken_rule(entity))))
+    overflows = (F.when(overflows_instant(F.col(name), zone), f"{name}_out_of_range") for name in entity.time_columns)
+    return drop_sound_payloads(parsed.withColumn("reason", F.coalesce("reason", first_broken_rule(entity), *overflows)))
 
 
 def mirror_changes(entity: Entity, changes: DataFrame, mirror: Table) -> StreamJob:
@@ -84,16 +113,25 @@ def mirror_changes(entity: Entity, changes: DataFrame, mirror: Table) -> StreamJ
     A deleted key stays as a tombstone, which is what stops a late older change from reviving it. Read the
     table through :func:`live_rows` or :func:`with_deletion_marks`.
     """
-    return StreamJob(changelog_rows(entity, changes), lambda rows: upsert(mirror, rows, entity.key, LOG_ORDER))
+    dated = changelog_rows(entity, changes).withColumn("own_day", F.col("create_time").cast("date"))
+    return StreamJob(dated, lambda rows: upsert(mirror, rows, entity.key, LOG_ORDER))
 
 
 def live_rows(mirror: Table) -> DataFrame:
     """The mirrored table as it stands in the source, with each row's ``seq``."""
-    return mirror.read().where("is_live").drop("is_live", "committed_at")
+    return mirror.read().where("is_live").drop("is_live", "committed_at", "own_day")
 
 
 def with_deletion_marks(mirror: Table) -> DataFrame:
     """Every key ever seen, with whether and when it left the source."""
     is_deleted = ~F.col("is_live")
     marks = {"is_deleted": is_deleted, "deleted_at": F.when(is_deleted, F.col("committed_at"))}
-    return mirror.read().withColumns(marks).drop("is_live", "committed_at")
+    return mirror.read().withColumns(marks).drop("is_live", "committed_at", "own_day")
+
+
+def _filed(children: DataFrame, parents: Table, stored: Table, zone: str) -> DataFrame:
+    days = archive_days(parents.lookup(PARENT.key, children.select(CHILD.family_key)), zone)
+    earlier = stored.lookup(CHILD.key, children.select(CHILD.key))
+    earlier = earlier.groupBy(CHILD.key).agg(F.min("archive_day").alias("earlier_day"))
+    dated = with_parent_days(children, days).join(earlier, CHILD.key, "left")
+    return dated.withColumn("archive_day", F.coalesce("archive_day", "earlier_day"))

@@ -4,7 +4,6 @@ from lakeward.entities import CHILD, PARENT
 from lakeward.expected import (
     CHILD_IN_LAKE_FORM,
     DISTINCT_CHANGES,
-    OTHER_KIND_OF_TIME,
     PARENT_IN_LAKE_FORM,
     PARENT_IS_FIT,
     changelog,
@@ -21,7 +20,7 @@ _MESSAGE_FIELDS = ", ".join(
     for name in CHILD.columns
 )
 _VALID_MESSAGES = f"""(
-    SELECT message_id, TRY_CAST(body ->> 'seq' AS BIGINT) AS seq, body ->> 'op' AS op, {_MESSAGE_FIELDS}, received_at
+    SELECT message_id, TRY_CAST(body ->> 'seq' AS BIGINT) AS seq, body ->> 'op' AS op, {_MESSAGE_FIELDS}
     FROM (
         SELECT *, CASE WHEN (body ->> 'op') = 'd' THEN body -> 'before' ELSE body -> 'after' END AS image
         FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM result_messages)
@@ -106,27 +105,3 @@ SELECT id, workflow_id_id, c.seq, p.create_time::DATE AS archive_day
 FROM (FROM {_VALID_MESSAGES} WHERE op <> 'd' {_LAST_PER_CHILD}) c
 LEFT JOIN (FROM {changelog()} WHERE is_live {_LAST_PER_PARENT}) p ON workflow_id = workflow_id_id
 """
-
-LIVE_SOURCE_BACKFILL = f"""
-WITH parent_mark AS (
-    SELECT coalesce(max(seq), -9223372036854775808) AS seq
-    FROM workflow_changes WHERE {shanghai("captured_at")} < TIMESTAMP '2023-12-05'
-), child_mark AS (
-    SELECT coalesce(max(seq), -9223372036854775808) AS seq
-    FROM {_VALID_MESSAGES} WHERE {shanghai("received_at")} < TIMESTAMP '2023-12-05'
-), parents AS (
-    FROM (
-        SELECT *, (FROM parent_mark) AS seq FROM src_workflow
-        UNION ALL SELECT {_IMAGE}, seq FROM {changelog()} WHERE is_live AND seq > (FROM parent_mark)
-    ) WHERE {PARENT_IS_FIT} {_LAST_PER_PARENT}
-), children AS (
-    FROM (
-        SELECT *, (FROM child_mark) AS seq, NULL AS message_id FROM src_result
-        UNION ALL
-        SELECT {quoted(CHILD.columns)}, seq, message_id
-        FROM {_VALID_MESSAGES} WHERE op <> 'd' AND seq > (FROM child_mark)
-    ) WHERE create_time IS NOT NULL AND workflow_id_id IN (SELECT workflow_id FROM parents) {_LAST_PER_CHILD}
-)
-SELECT 'parent' AS entity, workflow_id AS row_key, workflow_id, {OTHER_KIND_OF_TIME}, seq FROM parents
-UNION ALL SELECT 'child', id, workflow_id_id, {OTHER_KIND_OF_TIME}, seq FROM children
-"""

@@ -12,21 +12,15 @@ from pyspark.sql.types import StructType
 from lakeward.archive.loading import for_table
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA, parse_messages
 from lakeward.changelog.rows import KIND_OF_AFTER, new_images
-from lakeward.entities import BIGINT, CHILD, DATE, PARENT, TEXT, Entity, schema_of
+from lakeward.entities import BIGINT, CHILD, DATE, MESSAGE_ORDER, PARENT, TEXT, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import latest
-from lakeward.operators.families import as_foreign_key
+from lakeward.operators.families import as_foreign_key, with_parent_days
 from lakeward.operators.joins import keep_keys, skew_join
 from lakeward.operators.mapping import is_unfit, refused
-from lakeward.session import together
+from lakeward.session import materialize
 from lakeward.sources.table import Table, Tables
-from lakeward.streaming.capture import (
-    MESSAGE_ORDER,
-    archivable_messages,
-    archive_schema,
-    message_archive_schema,
-    refused_image_schema,
-)
+from lakeward.streaming.capture import archivable_messages, archive_schema, message_archive_schema, refused_image_schema
 from lakeward.streaming.ingest import quarantine_messages
 from lakeward.streaming.job import StreamJob, land_once, newer_than_stored, upsert
 
@@ -34,7 +28,7 @@ PARENT_DAY_SCHEMA = schema_of(workflow_id=TEXT, seq=BIGINT, archive_day=DATE)
 FILED_CHILD_SCHEMA = schema_of(id=TEXT, workflow_id_id=TEXT, seq=BIGINT, message_id=BIGINT, archive_day=DATE)
 HANDOVER_SCHEMA = schema_of(parent_seq=BIGINT, child_seq=BIGINT)
 
-BEFORE_ANY_CHANGE = -(2**63)
+BEFORE_ANY_CHANGE, AFTER_ANY_MESSAGE = -(2**63), 2**63 - 1
 
 
 def file_children_by_parent_day(changes: DataFrame, messages: DataFrame, parent_days: Table, filed: Table) -> StreamJob:
@@ -69,12 +63,13 @@ def file_children_by_parent_day(changes: DataFrame, messages: DataFrame, parent_
 class LiveBackfill:
     """Copy a source that keeps changing, then follow its change streams from where the copy began.
 
-    *No gap:* the logs' positions are stored in ``handover`` before the first row is read. Copied rows carry
-    those positions as their ``seq``, and every later change is applied over them, so it doesn't matter
-    whether the copy happened to see it.
+    *No gap:* the logs' positions are stored in ``handover`` before the first row is read, and every later change
+    is applied over the copy. A copied row carries that position as its ``seq``, or its own ``read_seq`` if the
+    source tells the position at which the row was read. Then no change that the row already reflects sets it back.
 
-    *No torn family:* a child reaches the lake only after its parent. Until then each of its versions
-    stays in ``waiting``. Unfit rows go to ``quarantine``, unreadable messages to ``refused_messages``.
+    *No torn family:* a parent appears in the lake only after all its children that are known by then, wherever the
+    job is stopped. Children whose parent hasn't come yet stay in ``waiting``, with each of their versions. Unfit rows
+    go to ``quarantine``, unreadable messages to ``refused_messages``.
     """
 
     lake: Tables
@@ -85,11 +80,15 @@ class LiveBackfill:
     zone: str = DEFAULT_ZONE
 
     @classmethod
-    def create(cls, open_table: Callable[[str, StructType], Table], zone: str = DEFAULT_ZONE) -> LiveBackfill:
-        """The job with all its tables from ``open_table(name, schema)``."""
+    def create(cls, open_table: Callable[..., Table], zone: str = DEFAULT_ZONE) -> LiveBackfill:
+        """The job with all its tables from ``open_table(name, schema, partition_by=None)``."""
+
+        def filed_by_day(name: str, schema: StructType) -> Table:
+            return open_table(name, schema_of(schema, archive_day=DATE), "archive_day")
+
         return cls(
             lake=Tables(
-                open_table("parents", archive_schema(PARENT)), open_table("children", message_archive_schema(CHILD))
+                filed_by_day("parents", archive_schema(PARENT)), filed_by_day("children", message_archive_schema(CHILD))
             ),
             waiting=open_table("waiting", message_archive_schema(CHILD)),
             handover=open_table("handover", HANDOVER_SCHEMA),
@@ -109,59 +108,68 @@ class LiveBackfill:
                 for name, log in logs.items()
             )
             self.handover.append(self.handover.spark.range(0, 1, 1, 1).select(*ends))
-        parent_seq, child_seq = (F.lit(seq).cast("bigint") for seq in self._positions())
-        parents = source.parents.read().withColumn("seq", parent_seq)
-        self.lake.parents.append_new(self._admit(PARENT, parents), [PARENT.key])
-
-        # The two writes may see different states of a child; if so it has changed, and the stream will bring it.
-        children = source.children.read().withColumns({"seq": child_seq, "message_id": F.lit(None).cast("bigint")})
-        ready, early = self._split_by_parent(self._admit(CHILD, children))
-        together(
-            source.spark,
-            lambda: self.lake.children.append_new(ready, [CHILD.key]),
-            lambda: self.waiting.append_new(early, [CHILD.key]),
-        )
+        parent_seq, child_seq = self._positions()
+        # Parents are read first, so the later read of the children has all that these parents had.
+        parents = materialize(_as_read(source.parents.read(), parent_seq))
+        children = materialize(_as_read(source.children.read(), child_seq))
+        self._publish(self._admit(PARENT, parents, self.lake.parents), self._admit(CHILD, children, self.waiting))
 
     def follow(self, changes: DataFrame, messages: DataFrame) -> StreamJob:
         """The job that applies all changes after the noted positions. Deletes are ignored."""
         parent_seq, child_seq = self._positions()
         stream = _side_by_side(
             new_images(PARENT, changes).where(F.col("seq") > parent_seq),
-            archivable_messages(CHILD, messages).where(F.col("seq").isNull() | (F.col("seq") > child_seq)),
+            archivable_messages(CHILD, messages, self.zone).where(F.col("seq").isNull() | (F.col("seq") > child_seq)),
         )
 
         def apply(batch: DataFrame) -> None:
             parents, children = _sides_of(batch)
             quarantine_messages(children, self.refused_messages)
-            parents = self._admit(PARENT, parents)
-            upsert(self.lake.parents, parents, PARENT.key)
-
-            arrived = as_foreign_key(parents.select(PARENT.key))
-            released = keep_keys(self.waiting.read(), CHILD.family_key, arrived, CHILD.key)
-            sound = for_table(CHILD, children.where("reason IS NULL"), self.lake.children, self.zone)
-            ready, early = self._split_by_parent(sound)
-            upsert(self.lake.children, ready.unionByName(released), CHILD.key, MESSAGE_ORDER)
-            self.waiting.delete(arrived)
-            land_once(self.waiting, early, MESSAGE_ORDER, may_repeat=False)
+            sound = for_table(CHILD, children.where("reason IS NULL"), self.waiting, self.zone)
+            self._publish(self._admit(PARENT, parents, self.lake.parents), sound)
 
         return StreamJob(stream, apply)
 
+    def rows(self, entity: Entity) -> DataFrame:
+        """Each key's latest version in lake form, with its ``seq``, and whether it still ``is_waiting``."""
+        rows = self.lake[entity].read().drop("archive_day").withColumn("is_waiting", F.lit(False))
+        if entity is CHILD:
+            waiting = self.waiting.read().withColumn("is_waiting", F.lit(True))
+            rows = latest(rows.unionByName(waiting), [CHILD.key], MESSAGE_ORDER).drop("message_id")
+        return rows
+
+    def _publish(self, parents: DataFrame, children: DataFrame) -> None:
+        """Store the children, and only then their parents. Each write can be repeated."""
+        parents = materialize(newer_than_stored(self.lake.parents, parents, PARENT.key, ["seq"]))
+        arriving = as_foreign_key(parents.select(PARENT.key))
+        children = children.unionByName(self.waiting.lookup(CHILD.family_key, arriving))
+        day = [PARENT.key, "seq", "archive_day"]
+        known = self.lake.parents.lookup(PARENT.key, children.select(CHILD.family_key), day)
+        days = latest(known.union(parents.select(day)), [PARENT.key], ["seq"])
+        placed = materialize(with_parent_days(children, days))
+
+        upsert(self.lake.children, placed.where("archive_day IS NOT NULL"), CHILD.key, MESSAGE_ORDER)
+        land_once(self.waiting, placed.where("archive_day IS NULL"), [*MESSAGE_ORDER, CHILD.key], may_repeat=False)
+        self.waiting.delete(arriving)
+        self.lake.parents.replace(parents, on=[PARENT.key])
+
     def _positions(self) -> tuple[int, int]:
         positions = self.handover.read().first()
         if positions is None:
             raise RuntimeError("the source must be copied before its changes are followed")
         return positions.parent_seq, positions.child_seq
 
-    def _admit(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Quarantine the unfit rows and return the others in lake form."""
+    def _admit(self, entity: Entity, rows: DataFrame, table: Table) -> DataFrame:
+        """Quarantine the unfit rows and return the others in the form of ``table``."""
         land_once(self.quarantine[entity], refused(entity, rows), ["seq", entity.key, "reason"])
-        return for_table(entity, rows.where(~is_unfit(entity)), self.lake[entity], self.zone)
+        return for_table(entity, rows.where(~is_unfit(entity)), table, self.zone)
+
 
-    def _split_by_parent(self, children: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The children whose parent is in the lake, and the others."""
-        archived = as_foreign_key(self.lake.parents.read().select(PARENT.key)).withColumn("is_ready", F.lit(True))
-        marked = skew_join(children, archived, CHILD.family_key, "left", spread=CHILD.key)
-        return marked.where("is_ready").drop("is_ready"), marked.where("is_ready IS NULL").drop("is_ready")
+def _as_read(rows: DataFrame, position: int) -> DataFrame:
+    """Copied rows with a version that comes after every change which they are known to reflect."""
+    seq = F.lit(position).cast("bigint")
+    seq = F.greatest("read_seq", seq) if "read_seq" in rows.columns else seq
+    return rows.withColumns({"seq": seq, "message_id": F.lit(AFTER_ANY_MESSAGE)})
 
 
 def _side_by_side(parents: DataFrame, children: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeward.operators.copies import latest
+from lakeward.session import materialize
 from lakeward.sources.table import Table
 
 CHECKPOINT_INTERVAL = "3 seconds"
@@ -36,8 +37,6 @@ class StreamJob:
 
     def _writer(self, checkpoint: str) -> DataStreamWriter:
         def apply_once(batch: DataFrame, _: int) -> None:
-            # Compressing a cache that lives for one batch doesn't pay. This session is the stream's own copy.
-            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             batch.persist()
             try:
                 if batch.count():
@@ -85,8 +84,19 @@ def newer_than_stored(table: Table, rows: DataFrame, key: str, version: Sequence
     return latest(rows, [key], version).join(stored, is_outdated, "left_anti")
 
 
-def upsert(table: Table, rows: DataFrame, key: str, version: Sequence[str] = ("seq",)) -> None:
-    """Let each key's greatest version replace its stored rows. Replayed and late rows change nothing."""
-    if not set(version) <= set(table.columns):
-        raise ValueError(f"the table needs the columns {list(version)} to tell newer changes from older ones")
-    table.replace(newer_than_stored(table, rows.select(table.columns), key, version), on=[key])
+def upsert(
+    table: Table, rows: DataFrame, key: str, version: Sequence[str] = ("seq",), versions: Table | None = None
+) -> None:
+    """Let each key's greatest version replace its stored rows. Replayed and late rows change nothing.
+
+    A table that has no ``version`` columns needs ``versions``, to which the key and version of each applied row
+    are appended. That comes second: after a stop in between, the batch is delivered and applied again.
+    """
+    if set(version) <= set(table.columns):
+        table.replace(newer_than_stored(table, rows.select(table.columns), key, version), on=[key])
+    elif versions:
+        newer = materialize(newer_than_stored(versions, rows, key, version))
+        table.replace(newer.select(table.columns), on=[key])
+        versions.append(newer.select(versions.columns))
+    else:
+        raise ValueError(f"to tell newer changes from older ones, a table needs {list(version)} or a table of versions")

@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.entities import BIGINT, BOOLEAN, INSTANT, PARENT, TEXT, schema_of
-from lakeward.functions.times import DEFAULT_ZONE, HOUR, floor_instant, micros, to_instant
+from lakeward.entities import BIGINT, BOOLEAN, DATE, INSTANT, PARENT, TEXT, schema_of
+from lakeward.functions.times import DEFAULT_ZONE, HOUR, floor_instant, local_day, micros, to_instant
 from lakeward.operators.joins import keep_keys, skew_join
 from lakeward.sources.table import Table
 from lakeward.streaming.job import StreamJob, land_once, since_least
@@ -25,7 +25,13 @@ HOURLY_COUNT_SCHEMA = schema_of(
 )
 EDIT_SCHEMA = schema_of(seq=BIGINT, period=INSTANT, workflow_id=TEXT, committed_at=INSTANT)
 ACTIVITY_SCHEMA = schema_of(
-    period=INSTANT, workflow_id=TEXT, first_change_at=INSTANT, last_change_at=INSTANT, changes=BIGINT, last_seq=BIGINT
+    period=INSTANT,
+    workflow_id=TEXT,
+    first_change_at=INSTANT,
+    last_change_at=INSTANT,
+    changes=BIGINT,
+    last_seq=BIGINT,
+    utc_day=DATE,
 )
 DELETE_FINDING_SCHEMA = schema_of(seq=BIGINT, workflow_id=TEXT, deleted_at=INSTANT, lake_copies=BIGINT, status=TEXT)
 
@@ -57,6 +63,7 @@ def track_activity(changes: DataFrame, seen: Table, activity: Table, gap: timede
         "last_change_at": F.max("committed_at"),
         "changes": F.count("*"),
         "last_seq": F.max("seq"),
+        "utc_day": local_day(F.col("period"), "UTC"),
     }
     return _keep_totals(stream, seen, activity, ["period", PARENT.key], totals)
 

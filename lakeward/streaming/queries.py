@@ -11,12 +11,15 @@ from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
 from lakeward.changelog.rows import changelog_rows, filter_changelog, is_not_delete
 from lakeward.entities import BIGINT, CHILD, CHILDREN_FIRST, PARENT, TEXT, WALL_TIME, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, to_instant, wall_time
+from lakeward.maintenance.layout import file_by_day
 from lakeward.operators.families import family_key
 from lakeward.operators.joins import union_all
-from lakeward.operators.mapping import labelled
+from lakeward.operators.mapping import is_unfit, labelled
 from lakeward.plans.ranges import RETENTION_DAYS, age_limit
+from lakeward.reconcile.fields import compare_keys
+from lakeward.session import materialize
 from lakeward.sources.dataset import AS_OF, Dataset
-from lakeward.sources.table import Table
+from lakeward.sources.table import Table, Tables
 from lakeward.streaming import capture, families, ingest, monitors
 from lakeward.streaming.job import drain_to_files
 
@@ -72,22 +75,24 @@ def cdc_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake table holding the latest version of every parent ever seen in the changes."""
     data = Dataset(spark, data_dir)
-    return _archive_parents(data, data.new_table("parents", capture.archive_schema(PARENT)))
+    return _archive_parents(data, data.daily_table("parents", capture.archive_schema(PARENT)))
 
 
 def stream_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing parent archive after the changes were merged into it."""
+    """A copy of the existing parent archive, filed by day, after the changes were merged into it."""
     data = Dataset(spark, data_dir)
-    return _archive_parents(data, data.clone("lake_workflows", capture.archive_schema(PARENT)))
+    lake = data.daily_table("parents", capture.archive_schema(PARENT))
+    file_by_day(PARENT, data.lake, lake)
+    return _archive_parents(data, lake)
 
 
 def cdc_archive_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake table holding the latest version of every child ever seen in the raw messages."""
     data = Dataset(spark, data_dir)
-    lake = data.new_table("children", capture.message_archive_schema(CHILD))
+    lake = data.daily_table("children", capture.message_archive_schema(CHILD), "own_day")
     quarantine = data.new_table("refused", REFUSED_MESSAGE_SCHEMA)
     capture.archive_messages(CHILD, data.stream("result_messages"), lake, quarantine).drain(data.checkpoint)
-    return lake.read().drop("message_id")
+    return lake.read().drop("message_id", "own_day")
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,8 @@ def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parent's bursts of inserts and updates."""
     data = Dataset(spark, data_dir)
-    seen, activity = data.new_table("seen", monitors.EDIT_SCHEMA), data.new_table("activity", monitors.ACTIVITY_SCHEMA)
+    seen = data.new_table("seen", monitors.EDIT_SCHEMA)
+    activity = data.daily_table("activity", monitors.ACTIVITY_SCHEMA, "utc_day")
     monitors.track_activity(data.stream("workflow_changes"), seen, activity).drain(data.checkpoint)
     return monitors.sessions(activity.read())
 
@@ -118,31 +124,43 @@ def stream_delete_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_children_by_parent_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed child with the creation day of its streamed parent."""
     data = Dataset(spark, data_dir)
-    days = data.new_table("days", families.PARENT_DAY_SCHEMA)
-    filed = data.new_table("filed", families.FILED_CHILD_SCHEMA)
+    days = data.daily_table("days", families.PARENT_DAY_SCHEMA)
+    filed = data.daily_table("filed", families.FILED_CHILD_SCHEMA)
     streams = data.stream("workflow_changes"), data.stream("result_messages")
     families.file_children_by_parent_day(*streams, days, filed).drain(data.checkpoint)
     return filed.read().drop("message_id")
 
 
 def live_source_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of a lake that was copied from the source and then followed the changes captured since.
+    """A lake that was filled by a slow read of the changing source and then by its changes, against the final source.
 
-    ``seq`` is the position in the log up to which the row is known to be current.
+    One row for each key of either. ``seq`` is the position in the log up to which the row is known to be current,
+    and ``is_waiting`` marks a child that is held back for its parent. ``status`` is current; or left_source, for a
+    row that outlived its delete; or outdated or missing, which only a lost or unfit change can cause.
     """
     data = Dataset(spark, data_dir)
     job = families.LiveBackfill.create(data.new_table)
     began = to_instant(wall_time(COPY_BEGAN), DEFAULT_ZONE)
     job.copy(
-        data.source,
+        Tables(data.clone("scanned_workflow"), data.clone("scanned_result")),
         changes_so_far=data.read("workflow_changes").where(F.col("captured_at") < began),
         messages_so_far=data.read("result_messages").where(F.col("received_at") < began),
     )
     job.follow(data.stream("workflow_changes"), data.stream("result_messages")).drain(data.checkpoint)
-    return union_all(
-        labelled(entity, job.lake[entity].read(), family_key(entity), *entity.time_columns, "seq")
-        for entity in CHILDREN_FIRST
+
+    status = (
+        F.when(F.col("lake_copies") == 0, "missing")
+        .when(~F.col("in_source"), "left_source")
+        .when(F.col("differs"), "outdated")
+        .otherwise("current")
     )
+    reports = []
+    for entity in CHILDREN_FIRST:
+        held, final = materialize(job.rows(entity)), data.source[entity].read().withColumn("unfit", is_unfit(entity))
+        keys = compare_keys(entity, final, held, DEFAULT_ZONE, "full", carry=["unfit"])
+        rows = keys.where("lake_copies > 0 OR NOT unfit").join(held, entity.key, "left").withColumn("status", status)
+        reports.append(labelled(entity, rows, family_key(entity), *entity.time_columns, "seq", "is_waiting", "status"))
+    return union_all(reports)
 
 
 def _tagged_rows(data: Dataset) -> DataFrame:
@@ -150,7 +168,7 @@ def _tagged_rows(data: Dataset) -> DataFrame:
 
 
 def _mirror(data: Dataset) -> Table:
-    mirror = data.new_table("mirror", capture.mirror_schema(PARENT))
+    mirror = data.daily_table("mirror", capture.mirror_schema(PARENT), "own_day")
     capture.mirror_changes(PARENT, data.stream("workflow_changes"), mirror).drain(data.checkpoint)
     return mirror
 
@@ -158,4 +176,4 @@ def _mirror(data: Dataset) -> Table:
 def _archive_parents(data: Dataset, lake: Table) -> DataFrame:
     quarantine = data.new_table("refused", capture.refused_image_schema(PARENT))
     capture.archive_changes(PARENT, data.stream("workflow_changes"), lake, quarantine).drain(data.checkpoint)
-    return lake.read()
+    return lake.read().drop("archive_day")

@@ -68,6 +68,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "result_messages": _messages(rng, children[:150], owners),
         "requested_keys": [{"request_id": number, "workflow_id": rng.choice(owners)} for number in range(600)],
         "copy_log": [_log_entry(rng, number) for number in range(150)],
+        "quarantine_log": [_refusal(rng, number, owners + child_keys[:600]) for number in range(1500)],
+        "scanned_workflow": [row | {"read_seq": rng.randrange(6000)} for row in rng.sample(parents, 340)],
+        "scanned_result": [row | {"read_seq": rng.randrange(300)} for row in rng.sample(children, 4000)],
     }
 
 
@@ -164,3 +167,13 @@ def _log_entry(rng: random.Random, number: int) -> dict:
         "outcome": rng.choice(["done", "done", "done", "Done", "write_error", None]),
         "logged_at": start,
     }
+
+
+def _refusal(rng: random.Random, number: int, keys: list[str | None]) -> dict:
+    return {
+        "entry_id": number,
+        "entity": rng.choice(["parent", "parent", "child", "child", "Child"]),
+        "row_key": rng.choice(keys),
+        "rule": rng.choice(["null_create_time", None]),
+        "quarantined_at": _instant(CAPTURE),
+    }

@@ -44,7 +44,9 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def given_tables() -> Path:
     """The folder that holds the exported tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

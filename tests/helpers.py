@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 from zoneinfo import ZoneInfo
 
@@ -64,10 +66,31 @@ def keys(tables: Tables) -> tuple[list[str], list[str]]:
     return values(tables.parents, PARENT.key), values(tables.children, CHILD.key)
 
 
+def files_of(table: Table) -> list[str]:
+    return sorted(table.read().inputFiles())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """How many rows the tasks of a job write to shuffles, from an event log that is kept in the empty ``folder``."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("job", jvm.scala.Option.empty(), location, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "job").read_text())))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

@@ -5,18 +5,22 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.archive.backfill import REPORT_SCHEMA, backfill, backfill_strictly, resume_backfill
-from lakeward.archive.loading import UnfitRowsError, decide, validate
+from lakeward.archive.loading import UnfitRowsError, validate
+from lakeward.archive.paged import PAGE_LOG_SCHEMA, PagedBackfill
+from lakeward.archive.release import release_logged, release_quarantined
 from lakeward.archive.rolling import archive, sweep_late_children
 from lakeward.archive.snapshot import copy_snapshot, retype_snapshot, snapshot_schema
 from lakeward.entities import CHILD, PARENT, TEXT, schema_of
 from lakeward.functions.times import DEFAULT_ZONE
+from lakeward.maintenance.layout import file_by_day
 from lakeward.operators.mapping import to_lake
 from lakeward.plans.gaps import uncovered
 from lakeward.sources.dataset import AS_OF, Dataset
 from tests.comparison import bag
-from tests.helpers import archived, at, between, child, keys, parent, plan_of, stopped_at, values
+from tests.helpers import archived, at, between, child, files_of, keys, parent, stopped_at, values
 
 NOVEMBER = between("2023-11-01", "2023-12-01")
 PARENTS = [
@@ -58,10 +62,14 @@ def test_backfill_reads_wall_times_in_the_given_zone(data):
     assert earliest == at("2023-11-09 07:00+00:00").timestamp()
 
 
-def test_only_the_days_of_the_range_are_searched_for_keys(data):
-    backfill(data.source, data.empty_lake, data.quarantine, NOVEMBER, entities=[PARENT])
-    plan = plan_of(decide(PARENT, data.read("src_workflow"), data.empty_lake.parents, NOVEMBER))
-    assert "archive_day" in next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+def test_a_key_filed_under_another_day_is_not_archived_again(spark, given_tables):
+    data = Dataset(spark, given_tables / "sf0.01")
+    for entity in (PARENT, CHILD):
+        file_by_day(entity, data.lake, data.empty_lake[entity])
+    day = at("2023-09-10"), at("2023-09-11")
+    flat, filed = (archive(data.source, lake, data.quarantine, *day) for lake in (data.lake, data.empty_lake))
+    assert bag(filed.daily_summary()) == bag(flat.daily_summary())
+    assert (filed.appended(PARENT), filed.appended(CHILD)) == (4, 14)
 
 
 def test_restart_between_the_two_writes_completes_the_families(data):
@@ -77,10 +85,10 @@ def test_restart_between_the_two_writes_completes_the_families(data):
 
 def test_rerun_after_a_partial_purge_leaves_the_lake_alone(data):
     archive(data.source, data.lake, data.quarantine, NOVEMBER.start, NOVEMBER.end)
-    files = data.lake.parents.files(), data.lake.children.files()
+    files = files_of(data.lake.parents), files_of(data.lake.children)
     data.source.parents.delete(data.read("src_workflow").where("tag = 't'").select("workflow_id"))
     archive(data.source, data.lake, data.quarantine, NOVEMBER.start, NOVEMBER.end)
-    assert (data.lake.parents.files(), data.lake.children.files()) == files
+    assert (files_of(data.lake.parents), files_of(data.lake.children)) == files
 
 
 @pytest.mark.parametrize("bound", ["start", "end"])
@@ -91,7 +99,10 @@ def test_a_lone_bound_is_refused(data, bound):
 
 def test_a_failed_hour_leaves_no_rows_and_a_rerun_fills_it(data):
     lake, reports = data.empty_lake.children, data.new_table("reports", REPORT_SCHEMA)
-    report = backfill_strictly(data.source, lake, reports, NOVEMBER)
+    copy_log = data.clone("copy_log")
+    report = backfill_strictly(data.source, lake, reports, NOVEMBER, copy_log=copy_log)
+    gaps = uncovered(copy_log.read(), NOVEMBER).where("entity = 'child'")
+    assert values(gaps, "gap_start", "gap_end") == [(at("2023-11-09 08:00"), at("2023-11-09 09:00"))]
     assert values(report.failed, "slice_start", "expected_rows", "written_rows") == [(at("2023-11-09 08:00"), 2, 0)]
     assert values(lake, "id") == ["past_midnight"]
 
@@ -118,6 +129,60 @@ def test_resume_skips_logged_slices_and_rows_that_arrived_anyway(make_dataset):
     assert len(set(values(copy_log, "log_id"))) == copy_log.read().count() == 5
 
 
+def test_a_stopped_burst_resumes_at_its_page(make_dataset):
+    burst = [child(f"c{number}", "morning") for number in range(1, 5)]
+    data = make_dataset(src_workflow=PARENTS, src_result=[*burst, child("c5", "morning", None)])
+    hour, lake = between("2023-11-09 08:00", "2023-11-09 09:00"), data.empty_lake
+    page_log, copy_log = data.new_table("pages", PAGE_LOG_SCHEMA), data.clone("copy_log")
+    job = PagedBackfill(CHILD, data.source, lake, data.quarantine, page_log, copy_log, hour, page_size=2)
+
+    assert job.run(stop_at=F.col("page_offset") > 0) == 13
+    assert values(lake.children, "id") == ["c1", "c2"] and copy_log.read().isEmpty()
+    # Were the first page copied again, this row would come back.
+    lake.children.delete(lake.children.read().where("id = 'c1'").select("id"))
+    with stopped_at(page_log, "append"):
+        job.run(pages_per_write=1)
+    assert values(lake.children, "id") == ["c2", "c3", "c4"] and values(page_log, "page_offset") == [0]
+
+    assert job.run() == 0
+    assert values(lake.children, "id") == ["c2", "c3", "c4"] and values(data.quarantine.children, "id") == ["c5"]
+    filled = page_log.read().where("lake_rows + rejected_rows > 0")
+    assert values(filled, "page_offset", "rejected_rows", "lake_rows") == [(0, 0, 2), (2, 0, 2), (4, 1, 0)]
+    assert uncovered(copy_log.read(), hour).where("entity = 'child'").isEmpty()
+
+    data.source.children.append(data.read("src_result").where("id = 'c1'").withColumn("id", F.lit("c2b")))
+    job.run()
+    assert "c2b" in values(lake.children, "id")
+
+
+def test_mended_rows_leave_the_quarantine_for_the_lake(data):
+    lake = data.empty_lake
+    backfill(data.source, lake, data.quarantine, NOVEMBER)
+    mended = data.read("src_result").where("id = 'early'").withColumn("id", F.lit("undated"))
+    data.source.children.replace(mended, ["id"])
+    report = release_quarantined(data.quarantine, data.source, lake)
+    assert values(report, "row_key", "action") == [("overflowing", "unfit"), ("undated", "released")]
+    assert keys(data.quarantine) == (["overflowing"], [])
+    assert values(lake.children, "archive_day") == [date(2023, 11, 9)] * 3
+
+
+def test_logged_refusals_are_closed_only_after_their_rows_are_archived(make_dataset):
+    refused = [("child", "early"), ("parent", "morning"), ("parent", "undated"), ("parent", "purged")]
+    entries = [
+        archived({"entry_id": number, "entity": entity, "row_key": key, "quarantined_at": NOVEMBER.end})
+        for number, (entity, key) in enumerate(refused)
+    ]
+    data = make_dataset(src_workflow=PARENTS, src_result=CHILDREN, quarantine_log=entries)
+    log = data.clone("quarantine_log")
+    with stopped_at(data.lake.parents, "append"):
+        release_logged(log, data.source, data.lake)
+    assert keys(data.lake) == ([], ["early"]) and log.read().count() == 4
+
+    runs = [values(release_logged(log, data.source, data.lake), "action") for _ in range(2)]
+    assert runs == [["gone", "present", "released", "unfit"], ["gone", "unfit"]]
+    assert keys(data.lake) == (["morning"], ["early"])
+
+
 def test_late_children_are_swept_once(make_dataset):
     data = make_dataset(src_result=CHILDREN, lake_workflows=[archived(PARENTS[0])] * 2)
     assert [sweep_late_children(data.source, data.lake, data.quarantine).appended(CHILD) for _ in range(2)] == [1, 0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -102,7 +103,7 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
 
     assert run("merge-edits --since 2023-01-01") == run("refresh-days") == run("check-fields --entity parent") == 0
     site.lake.parents.delete(data.read("src_workflow").where("workflow_id = 'aged'").select("workflow_id"))
-    commands = (f"repair {AUTUMN}", "deduplicate", "compact", f"snapshot --target {tmp_path}/copy", "check-fields")
+    commands = (f"repair {AUTUMN}", "deduplicate", f"snapshot --target {tmp_path}/copy", "check-fields")
     for command in commands:
         assert run(f"{command} --entity parent") == 0
     statement = "SELECT id FROM lake_results JOIN lake_workflows ON workflow_id = workflow_id_id"
@@ -110,9 +111,24 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert values(site.spark.read.parquet(f"{tmp_path}/answer"), "id") == ["a1", "e1"]
 
 
-def test_gaps_are_closed_by_resuming(run):
+@pytest.mark.parametrize("command", ["backfill", "backfill-resume"])
+def test_a_backfill_closes_the_gaps(run, command):
     gaps = f"backfill-gaps {AUTUMN}"
-    assert [run(gaps), run(f"backfill-resume {AUTUMN}"), run(gaps)] == [FOUND_PROBLEMS, 0, 0]
+    assert [run(gaps), run(f"{command} {AUTUMN}"), run(gaps)] == [FOUND_PROBLEMS, 0, 0]
+
+
+def test_a_paged_backfill_goes_on_where_it_ended(run, site, capsys):
+    check = f"check-range {AUTUMN} --entities parent"
+    run(f"backfill-pages {AUTUMN} --entity parent --max-pages 1000")
+    assert "1184 pages remain" in capsys.readouterr().out and keys(site.lake) == (["expired"], [])
+    assert [run(check), run(f"backfill-pages {AUTUMN} --entity parent"), run(check)] == [FOUND_PROBLEMS, 0, 0]
+    assert run("release") == 0
+
+
+def test_a_report_is_always_stored_whole(spark, run, capsys):
+    run("sql", "SELECT repeat('x', 100) AS text FROM range(21)")
+    count, path = re.search(r"all (\d+) rows are in (.+)", capsys.readouterr().out).groups()
+    assert count == "21" and values(spark.read.parquet(path), "text") == ["x" * 100] * 21
 
 
 def test_orphans_are_deleted_only_with_execute(run, site):

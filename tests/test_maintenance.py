@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeward.archive.loading import for_table
 from lakeward.entities import CHILD, PARENT
+from lakeward.functions.times import DEFAULT_ZONE, HOUR, now
 from lakeward.maintenance.layout import file_by_day, refresh_parent_days
 from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
 from lakeward.sources import parquet
 from lakeward.sources.dataset import HISTORY, Dataset
+from lakeward.streaming.capture import message_archive_schema
+from lakeward.streaming.job import upsert
 from tests.comparison import bag
-from tests.helpers import archived, at, child, parent, stopped_at, values
+from tests.helpers import archived, at, child, files_of, parent, stopped_at, values
 
 MARK = at("2023-11-10")
 
@@ -24,8 +29,8 @@ def test_stopped_deduplication_loses_no_key_and_a_second_run_removes_nothing(mak
 
     assert values(deduplicate(CHILD, lake), "id", "copies") == [("a", 2)]
     assert values(lake, "id", "log") == [("a", None), ("b", None)]
-    files = lake.files()
-    assert deduplicate(CHILD, lake).isEmpty() and lake.files() == files
+    files = files_of(lake)
+    assert deduplicate(CHILD, lake).isEmpty() and files_of(lake) == files
 
 
 def test_repair_keeps_purged_rows_and_a_second_run_changes_nothing(make_dataset):
@@ -41,8 +46,8 @@ def test_repair_keeps_purged_rows_and_a_second_run_changes_nothing(make_dataset)
 
     repair(CHILD, data.source, lake, HISTORY)
     assert values(lake, "id", "log") == [("lost", None), ("purged", None), ("purged", None), ("wrong", "right")]
-    files = lake.files()
-    assert values(repair(CHILD, data.source, lake, HISTORY), "action") == ["verified"] * 2 and lake.files() == files
+    files = files_of(lake)
+    assert values(repair(CHILD, data.source, lake, HISTORY), "action") == ["verified"] * 2 and files_of(lake) == files
 
 
 def test_mark_is_stored_only_after_the_merge(make_dataset):
@@ -64,11 +69,42 @@ def test_mark_is_stored_only_after_the_merge(make_dataset):
 
     assert values(merge_edited_parents(*tables, since=MARK), "action") == ["rejected", "updated"]
     assert values(merge_edited_parents(*tables, since=MARK), "action") == ["rejected", "skipped"]
-    assert merge_edited_parents(*tables).isEmpty()
+    assert values(merge_edited_parents(*tables), "action") == ["rejected", "skipped"]
     assert values(lake, "workflow_id", "log") == [("edited", "new")]
     assert values(data.quarantine.parents, "workflow_id", "reason") == [("unfit", "null_create_time")]
 
 
+def test_a_source_that_lags_loses_no_edit(make_dataset):
+    ages = {"seen": 3, "still_replicating": 2, "misdated": -500}
+    edits = [parent(key, update_time=now(DEFAULT_ZONE) - age * HOUR) for key, age in ages.items()]
+    lagging, caught_up = make_dataset(src_workflow=edits[::2]), make_dataset(src_workflow=edits)
+    tables = (lagging.lake.parents, lagging.quarantine.parents, lagging.new_table("marks", MARK_SCHEMA))
+    merge_edited_parents(lagging.source.parents, *tables, since=MARK)
+    assert values(tables[-1], "mark") == [edits[0]["update_time"] - HOUR]
+    merge_edited_parents(caught_up.source.parents, *tables)
+    assert values(lagging.lake.parents, "workflow_id") == sorted(ages)
+
+
+@pytest.mark.parametrize("job", ["refresh", "repair", "merge"])
+def test_a_stale_change_does_not_win_after_maintenance(make_dataset, job):
+    data = make_dataset(src_workflow=[parent("a", update_time=MARK, log="source")])
+    lake, marks = data.daily_table("lake", message_archive_schema(PARENT)), data.new_table("marks", MARK_SCHEMA)
+
+    def capture(seq: int) -> None:
+        change = {"seq": F.lit(seq).cast("long"), "log": F.lit(f"change {seq}"), "update_time": F.col("create_time")}
+        upsert(lake, for_table(PARENT, data.read("src_workflow").withColumns(change), lake, DEFAULT_ZONE), PARENT.key)
+
+    jobs = {
+        "refresh": lambda: refresh_parent_days(data.source.parents, lake),
+        "repair": lambda: repair(PARENT, data.source, lake, HISTORY),
+        "merge": lambda: merge_edited_parents(data.source.parents, lake, data.quarantine.parents, marks, MARK),
+    }
+    capture(10)
+    jobs[job]()
+    capture(5)
+    assert values(lake, "log", "seq") == [("source", 10)]
+
+
 def test_only_days_that_lose_nothing_are_refreshed(make_dataset):
     safe, risky = parent("safe", "2023-11-01"), parent("risky", "2023-11-02")
     data = make_dataset(
@@ -77,10 +113,10 @@ def test_only_days_that_lose_nothing_are_refreshed(make_dataset):
     )
     lake = data.empty_lake.parents
     file_by_day(PARENT, data.lake, lake)
-    (risky_file,) = (file for file in lake.files() if "2023-11-02" in file)
+    (risky_file,) = (file for file in files_of(lake) if "2023-11-02" in file)
     refresh_parent_days(data.source.parents, lake)
     assert values(lake, "workflow_id", "log") == [("purged", None), ("risky", None), ("safe", "new")]
-    assert risky_file in lake.files()
+    assert risky_file in files_of(lake)
 
 
 def test_a_lake_with_unfiled_rows_is_not_refreshed(make_dataset):
@@ -98,6 +134,6 @@ def test_filing_keeps_every_row_in_few_files_of_bounded_size(spark, awkward_fold
     file_by_day(CHILD, data.lake, filed)
     assert bag(filed.read().drop("archive_day")) == bag(data.read("lake_results"))
     day_sizes = values(filed.read().groupBy("archive_day").count(), "count")
-    assert len(filed.files()) == sum(-(-rows // 1000) for rows in day_sizes)
+    assert len(files_of(filed)) == sum(-(-rows // 1000) for rows in day_sizes)
     with pytest.raises(ValueError, match="already"):
         file_by_day(CHILD, data.lake, filed)

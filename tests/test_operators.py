@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lakeward.operators import joins
 from lakeward.operators.components import connected_components
 from lakeward.operators.copies import best_copy
-from lakeward.operators.joins import MAX_INLINE_KEYS, keep_keys, prefilter, skew_join
+from lakeward.operators.joins import keep_keys, prefilter, skew_join
 from lakeward.operators.ordering import number_rows, scan_in_order
+from lakeward.session import materialize
 from tests.comparison import bag
 from tests.helpers import plan_of, settings, values
 
@@ -53,13 +54,14 @@ def test_small_lookup_is_broadcast_without_salt(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
-@pytest.mark.parametrize("padding", [0, MAX_INLINE_KEYS])
+@pytest.mark.parametrize("padding", [0, 500])
 def test_keys_may_be_a_list_of_any_length_or_a_table(spark, padding):
     rows = spark.createDataFrame(list(enumerate(["o'1", "a", "a ", "A", None, "回放"])), "id int, key string")
     wanted = ["o'1", "a", "a", None, "回放", *map(str, range(padding))]
     table = spark.createDataFrame([(key,) for key in wanted], "anything string")
     assert values(keep_keys(rows, "key", wanted), "id") == values(keep_keys(rows, "key", table), "id") == [0, 1, 5]
     assert keep_keys(rows, "key", []).isEmpty()
+    assert "PushedFilters: [In(key" in plan_of(keep_keys(materialize(rows), "key", wanted))
 
 
 def test_prefilter_keeps_all_wanted_rows_and_few_others_without_a_shuffle(spark, no_broadcast, monkeypatch):

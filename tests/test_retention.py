@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeward.entities import JOURNAL_SCHEMA
+from lakeward.archive.backfill import backfill
+from lakeward.entities import CHILD, JOURNAL_SCHEMA, PARENT
 from lakeward.functions.times import DAY
 from lakeward.operators.joins import union_all
 from lakeward.retention.guarded import archive_and_purge, catch_up, sweep_orphans
@@ -14,6 +16,8 @@ from lakeward.retention.lifecycle import run_lifecycle
 from lakeward.retention.purge import Deleted, purge, purge_expired_day
 from lakeward.retention.restore import restore
 from lakeward.sources.dataset import AS_OF
+from lakeward.sources.embedded import embedded_database, load_table
+from lakeward.sources.jdbc import DatabaseTables
 from tests.comparison import bag
 from tests.helpers import archived, at, between, child, keys, parent, stopped_at, values
 
@@ -82,6 +86,38 @@ def test_verified_purge_survives_a_stop_at_every_stage(data):
     assert keys(data.lake) == (["a", "b"], ["a1", "a2", "b1"])
 
 
+@pytest.fixture(params=["files", "database"])
+def busy_source(request, spark, data, monkeypatch):
+    """A source in which the parent "a" gains a child after the check, just before the first delete."""
+    with embedded_database(spark) as database:
+        source = data.source
+        if request.param == "database":
+            tables = (load_table(database, each.name, each, source[each].read()) for each in (PARENT, CHILD))
+            source = DatabaseTables(*tables)
+        delete = source.children.delete
+
+        def delete_after_an_insert(doomed):
+            source.children.append(data.read("src_result").where("id = 'a1'").withColumn("id", F.lit("late")))
+            return delete(doomed)
+
+        monkeypatch.setattr(source.children, "delete", delete_after_an_insert)
+        yield source
+
+
+def test_verified_purge_spares_a_child_that_it_never_checked(data, busy_source):
+    families = archive_and_purge(busy_source, data.lake, data.quarantine, EXPIRED_DAY)
+    assert values(families, *families.columns) == [("a", 3, 3, 1, False), ("b", 1, 2, 0, True)]
+    assert keys(busy_source) == (["a", *SURVIVORS[0]], ["late", *SURVIVORS[1]])
+
+
+def test_catch_up_spares_a_child_that_it_never_checked(data, busy_source):
+    backfill(data.source, data.lake, data.quarantine, EXPIRED_DAY)
+    report = catch_up(busy_source, data.lake, AS_OF, journal_of(data))
+    assert values(report, *report.columns) == [(date(2023, 9, 10), 1, 3, 1, 1)]
+    assert keys(busy_source) == (["a", *SURVIVORS[0]], ["late", *SURVIVORS[1]])
+    assert values(journal_of(data), "workflow_id") == ["a"]
+
+
 def test_catch_up_finishes_half_deleted_families_and_records_the_spared(make_dataset):
     half_deleted = parent("half", "2021-01-01")
     data = make_dataset(
@@ -149,3 +185,6 @@ def test_restart_between_the_two_inserts_completes_the_restore(make_dataset):
     assert [restore(*arguments) for _ in range(2)] == [{"parent": 0, "child": 1}, {"parent": 0, "child": 0}]
     assert values(data.source.children, "id") == ["g1"]
     assert values(data.source.parents, "workflow_id", "tag", "upload_ttl") == [("gone", "t", 3.0), ("live", None, None)]
+
+    data.source.children.delete(data.read("lake_results").select("id"))
+    assert restore(*arguments) == {"parent": 0, "child": 0}

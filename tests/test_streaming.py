@@ -5,27 +5,31 @@ from __future__ import annotations
 import json
 import random
 from dataclasses import replace
+from datetime import date
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakeward.archive.backfill import backfill
 from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
 from lakeward.entities import CHILD, PARENT
-from lakeward.sources.dataset import SCHEMAS, Dataset
+from lakeward.sources.dataset import HISTORY, SCHEMAS, Dataset
+from lakeward.sources.parquet import ParquetTable
 from lakeward.sources.streams import file_stream
 from lakeward.streaming import capture, expected, families, ingest, monitors, queries
 from lakeward.streaming.job import StreamJob
-from tests.comparison import assert_matches_sql
-from tests.helpers import DAY_OF_AGE, archived, at, change, child, keys, parent, stopped_at, values
+from tests.comparison import assert_matches_sql, bag, run_duckdb
+from tests.helpers import DAY_OF_AGE, archived, at, change, child, files_of, keys, parent, stopped_at, values
 
 STATEFUL_QUERIES = """
     changelog_source custom_change_filter materialize_changelog cdc_soft_delete cdc_archive stream_upsert_sink
     cdc_archive_children stream_change_counts stream_change_sessions stream_delete_guard
-    stream_children_by_parent_day live_source_backfill
+    stream_children_by_parent_day
 """.split()
 
 
@@ -58,10 +62,8 @@ def message(number: int, key: str, owner: str, **fields) -> dict:
     return archived({"message_id": number, "received_at": at(DAY_OF_AGE), "payload": payload})
 
 
-@pytest.mark.parametrize("name", STATEFUL_QUERIES)
-def test_shuffled_restarted_and_replayed_stream_gives_the_same_table(
-    spark, awkward_folder, changes, messages, monkeypatch, name
-):
+@pytest.fixture
+def erratic_streams(awkward_folder, changes, messages, monkeypatch):
     """The rows come in three random deliveries with a restart after each, and the second is applied twice."""
     inboxes = {"workflow_changes": changes, "result_messages": messages}
     rows = {table: pq.read_table(f"{awkward_folder}/{table}.parquet").to_pylist() for table in inboxes}
@@ -78,9 +80,67 @@ def test_shuffled_restarted_and_replayed_stream_gives_the_same_table(
 
     monkeypatch.setattr(Dataset, "stream", lambda _, table: inboxes[table].stream)
     monkeypatch.setattr(StreamJob, "drain", drain_in_deliveries)
+
+
+@pytest.mark.parametrize("name", STATEFUL_QUERIES)
+def test_shuffled_restarted_and_replayed_stream_gives_the_same_table(spark, awkward_folder, erratic_streams, name):
     assert_matches_sql(getattr(queries, name)(spark, awkward_folder), awkward_folder, getattr(expected, name.upper()))
 
 
+def test_a_live_backfill_does_not_depend_on_how_its_streams_arrive(request, spark, awkward_folder):
+    in_one_batch = bag(queries.live_source_backfill(spark, awkward_folder))
+    request.getfixturevalue("erratic_streams")
+    assert bag(queries.live_source_backfill(spark, awkward_folder)) == in_one_batch
+
+
+def test_a_batch_leaves_other_days_alone_and_a_child_under_its_parents_day(make_dataset, messages):
+    families = {"src_workflow": [parent("p"), parent("q", "2023-10-01")], "src_result": [child(k, k) for k in "pq"]}
+    data = make_dataset(**families)
+    lake, quarantine = data.empty_lake, data.new_table("refused", REFUSED_MESSAGE_SCHEMA)
+    backfill(data.source, lake, data.quarantine, HISTORY)
+    october, _ = files_of(lake.children)
+
+    messages.deliver(message(1, "p", "p", log="edited"), message(2, "new", "p"), message(3, "orphan", "unknown"))
+    tables = {"versions": data.new_table("versions", capture.versions_schema(CHILD)), "parents": lake.parents}
+    capture.archive_messages(CHILD, messages.stream, lake.children, quarantine, **tables).drain(data.checkpoint)
+    assert october in files_of(lake.children)
+    assert values(lake.children, "id", "log", "archive_day") == [
+        ("new", None, date(2023, 11, 9)),
+        ("orphan", None, None),
+        ("p", "edited", date(2023, 11, 9)),
+        ("q", None, date(2023, 10, 1)),
+    ]
+
+
+def test_raw_parent_messages_go_into_a_table_without_versions(make_dataset, messages):
+    data = make_dataset(lake_workflows=[archived(parent("a", log="copied"))] * 2)
+    lake, quarantine = data.lake.parents, data.new_table("refused", REFUSED_MESSAGE_SCHEMA)
+    versions = data.new_table("versions", capture.versions_schema(PARENT))
+    job = capture.archive_messages(PARENT, messages.stream, lake, quarantine, versions=versions)
+
+    messages.deliver(message(10, "", "", workflow_id="a", log="new", upload_ttl=2.5))
+    with stopped_at(versions, "append"):
+        job.drain(data.checkpoint)
+    messages.deliver(message(5, "", "", workflow_id="a"), message(11, "", "", workflow_id="a", upload_ttl="Infinity"))
+    job.drain(data.checkpoint)
+    assert values(lake, "log", "upload_ttl") == [("new", 3)]
+    assert data.spark.read.parquet(lake.path).columns == PARENT.lake_columns
+    assert values(quarantine, "message_id", "reason") == [(11, "upload_ttl_out_of_range")]
+
+
+def test_any_integer_is_a_time_unless_its_instant_overflows(spark, make_dataset):
+    year_10000, offset = 253_402_300_800_000_000, 8 * 3600 * 10**6
+    times = {"far": year_10000, "last": 2**63 - 1, "too_early": -(2**63)}
+    sent = [message(n, key, "p", create_time=time, update_time=time) for n, (key, time) in enumerate(times.items())]
+    data = make_dataset(result_messages=sent)
+    parsed = queries.changelog_source(spark, data.folder).select("id", "create_time")
+    assert bag(parsed) == dict.fromkeys(times.items(), 1)
+    stored = queries.cdc_archive_children(spark, data.folder).select("id", "update_time")
+    assert bag(stored) == {("far", year_10000 - offset): 1, ("last", 2**63 - 1 - offset): 1}
+    refused = capture.archivable_messages(CHILD, data.read("result_messages"), "Asia/Shanghai")
+    assert values(refused, "reason") == [None, None, "create_time_out_of_range"]
+
+
 def test_a_stop_in_the_middle_of_a_batch_loses_no_row(make_dataset, changes):
     data = make_dataset(lake_workflows=[archived(parent("a", log="copied"))] * 2 + [archived(parent("b"))])
     lake = data.clone("lake_workflows", capture.archive_schema(PARENT))
@@ -167,11 +227,12 @@ def test_live_backfill_leaves_no_gap_and_no_torn_family(make_dataset, changes, m
     with pytest.raises(RuntimeError, match="copied before"):
         job.follow(changes.stream, messages.stream)
 
-    with stopped_at(job.lake.children, "append"):
+    with stopped_at(job.lake.children, "replace"):
         job.copy(data.source, data.read("workflow_changes"), data.read("result_messages"))
     longer_log = data.read("workflow_changes").selectExpr("seq + 100 AS seq")
     job.copy(data.source, longer_log, data.read("result_messages"))
     assert keys(job.lake) == (["old"], ["o1"])
+    assert values(job.rows(CHILD), "id", "is_waiting") == [("n1", True), ("o1", False)]
 
     following = job.follow(changes.stream, messages.stream)
     changes.deliver(before_copy)
@@ -182,3 +243,48 @@ def test_live_backfill_leaves_no_gap_and_no_torn_family(make_dataset, changes, m
     changes.deliver(change(2, "c", after=parent("new")))
     following.drain(data.checkpoint)
     assert keys(job.lake) == (["new", "old"], ["n1", "n2", "o1", "o2"]) and job.waiting.read().isEmpty()
+
+
+def test_no_write_of_a_live_backfill_shows_a_parent_without_its_children(make_dataset, changes, messages, monkeypatch):
+    """The job is stopped after every write, and the family "new" is made between its two reads of the source."""
+    data = make_dataset(src_workflow=[parent("old")], src_result=[child("o1", "old")])
+    job, publish = families.LiveBackfill.create(data.new_table), ParquetTable._publish
+    later_children = make_dataset(src_result=[child("o1", "old"), child("n1", "new")]).read("src_result")
+    monkeypatch.setattr(data.source.children, "read", lambda: later_children)
+    changes.deliver(change(1, "c", after=parent("new")))
+    messages.deliver(message(1, "n2", "new"))
+
+    def publish_and_stop(*arguments, **named):
+        publish(*arguments, **named)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(ParquetTable, "_publish", publish_and_stop)
+    states = []
+    for step in (
+        lambda: job.copy(data.source, data.read("workflow_changes"), data.read("result_messages")),
+        lambda: job.follow(changes.stream, messages.stream).drain(data.checkpoint),
+    ):
+        for _ in range(8):
+            try:
+                step()
+                break
+            except Exception as error:
+                assert "stopped" in str(error)
+                states.append(keys(job.lake))
+    members = {"old": {"o1"}, "new": {"n1", "n2"}}
+    assert all(members[key] <= set(children) for parents, children in states for key in parents)
+    assert len(states) == 7 and states[-1] == (["new", "old"], ["n1", "n2", "o1"])
+
+
+def test_a_live_backfill_of_the_given_tables_misses_only_what_no_input_holds(spark, folders):
+    """A row is current if the slow read, or a change after it, shows it as the source finally has it."""
+    report = queries.live_source_backfill(spark, folders["typical"]).where("entity = 'parent'")
+    last_seen = """
+        SELECT * EXCLUDE (seq) FROM (
+            SELECT * EXCLUDE (read_seq), read_seq + 0.5 AS seq FROM scanned_workflow
+            UNION ALL SELECT unnest(after), seq FROM workflow_changes WHERE op IN ('r', 'c', 'u')
+        ) QUALIFY row_number() OVER (PARTITION BY workflow_id ORDER BY seq DESC) = 1
+    """
+    seen = run_duckdb(folders["typical"], f"({last_seen}) INTERSECT FROM src_workflow")["workflow_id"].to_pylist()
+    behind = values(report.where(F.col("status").isin("missing", "outdated")), "row_key")
+    assert not set(behind) & set(seen) and len(behind) < 0.02 * len(seen)

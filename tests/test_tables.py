@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructField, StructType
 from lakeward.entities import DATE, INT, TEXT
 from lakeward.session import CHECKPOINT_SETTING, materialize, scratch_path
 from lakeward.sources.catalog import CatalogTable, create_database, run_sql
-from lakeward.sources.parquet import ParquetTable
+from lakeward.sources.folders import Folder
+from lakeward.sources.parquet import ParquetTable, escape_glob
 from lakeward.sources.streams import kafka_messages
-from tests.helpers import plan_of, stopped_at, values
+from tests.helpers import files_of, plan_of, stopped_at, values
 
 SCHEMA = StructType([StructField("id", TEXT, False), StructField("n", INT), StructField("day", DATE)])
 MONDAY, TUESDAY = date(2023, 12, 4), date(2023, 12, 5)
@@ -54,9 +56,9 @@ def test_append_new_treats_nulls_as_equal(table, rows):
     assert [table.append_new(batch, ["id", "n"]) for _ in range(2)] == [2, 0]
 
 
-def test_only_files_with_a_match_are_rewritten(table, rows):
+def test_only_partitions_with_a_match_are_rewritten_and_any_reader_sees_the_result(spark, table, rows):
     table.append(rows(("kept", 0, MONDAY)))
-    untouched = table.files()
+    untouched = files_of(table)
     table.append(rows(("a", 1, TUESDAY), ("a", 2, TUESDAY), ("a ", 3, TUESDAY), ("b", 4, None), ("c", 5, None)))
 
     table.replace(rows(("a", 9, MONDAY), ("new", 9, MONDAY)), on=["id"])
@@ -68,13 +70,14 @@ def test_only_files_with_a_match_are_rewritten(table, rows):
         ("kept", 0, MONDAY),
         ("new", 9, MONDAY),
     ]
-    assert set(untouched) < set(table.files())
+    assert (set(untouched) < set(files_of(table))) == bool(table.partition_by)
+    assert values(spark.read.parquet(escape_glob(table.path)), *table.columns) == values(table, *table.columns)
 
 
-def test_a_table_can_be_emptied_and_filled_again(table, rows):
+def test_a_table_can_be_emptied_and_filled_again(spark, table, rows):
     table.append(rows(("a", 1, MONDAY)))
     assert table.delete(table.read().select("id")) == 1
-    assert table.read().isEmpty() and table.files() == []
+    assert table.read().isEmpty() and spark.read.schema(SCHEMA).parquet(escape_glob(table.path)).isEmpty()
     table.append(rows(("b", 1, MONDAY)))
     assert values(table, "id") == ["b"]
 
@@ -99,17 +102,38 @@ def test_an_overtaken_writer_fails_instead_of_dropping_rows(spark, table, rows):
     assert values(table, "id") == ["rival"]
 
 
-def test_compaction_keeps_the_rows(table, rows):
-    for number in range(3):
-        table.append(rows(("a", number, MONDAY)))
-    assert [table.compact(), table.compact()] == [3, 0]
-    assert len(table.files()) == 1 and values(table, "n") == [0, 1, 2]
+def test_a_write_stopped_at_any_rename_is_whole_or_absent(spark, table, rows):
+    table.append(rows(("a", 0, MONDAY), ("b", 0, TUESDAY), ("kept", 0, TUESDAY)))
+    move = Folder.move
+    for allowed in count(1):
+        left = iter(range(allowed - 1))
+
+        def move_until_stopped(*arguments):
+            next(left)
+            move(*arguments)
+
+        try:
+            with mock.patch.object(Folder, "move", move_until_stopped):
+                table.replace(rows(("a", allowed, TUESDAY), ("b", allowed, MONDAY)), on=["id"])
+            break
+        except StopIteration:
+            reopened, n = ParquetTable(spark, table.path, SCHEMA, table.partition_by), allowed if allowed > 1 else 0
+            assert values(reopened, "id", "n") == [("a", n), ("b", n), ("kept", 0)]
+    assert allowed > 6
+
+
+def test_frequent_upserts_leave_no_more_files_than_one(table, rows):
+    sizes = []
+    for number in range(4):
+        table.replace(rows(("hot", number, MONDAY), (f"new{number}", number, MONDAY)), on=["id"])
+        sizes.append(len(files_of(table)))
+    assert sizes == [1, 2, 2, 2]
 
 
 def test_partitions_are_pruned(spark, tmp_path, rows):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, partition_by="day")
     table.append(rows(("a", 1, MONDAY), ("b", 1, TUESDAY)))
-    assert sorted(Path(file).parent.name for file in table.files()) == ["day=2023-12-04", "day=2023-12-05"]
+    assert sorted(Path(file).parent.name for file in files_of(table)) == ["day=2023-12-04", "day=2023-12-05"]
     assert "PartitionFilters: [isnotnull(day" in plan_of(table.read().where(F.col("day") == MONDAY))
 
 
