@@ -28,6 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,9 +102,12 @@ class SuffixIndex:
         text = F.col("document.text").cast("string").alias("text")
         rows = whole.select(F.col("document").withField("text", F.lit(None).cast("string")).alias("document"), text)
         chunks = materialize(self._store(rows, batches))
+        indexable = chunks.where(F.col("longest") >= self.match_bytes)
         if self._state.cuts is None:
-            self._state = replace(self._state, cuts=self._choose_cuts(chunks))
-        matches = [self._insert(chunks.where(F.col("batch") == batch)) for batch in range(batches)]
+            self._state = replace(self._state, cuts=self._choose_cuts(indexable))
+        matches = [self._spark.createDataFrame([], f"group long, {PLACE}").limit(0)]
+        if self._state.cuts is not None:
+            matches += [self._insert(indexable.where(F.col("batch") == batch)) for batch in range(batches)]
         return Batch(chunks.select("chunk"), rows.schema["document"].dataType, union_all(matches))
 
     def _store(self, rows: DataFrame, batches: int) -> DataFrame:
@@ -116,14 +120,17 @@ class SuffixIndex:
                         documents = part.take(np.arange(some.start + batch, some.stop, batches))
                         chunk = uuid.uuid4().int >> 65
                         _write_table(_chunk_path(folder, chunk), pa.table(documents))
-                        yield {"chunk": [chunk], "batch": [batch], "n_bytes": [documents["text"].nbytes]}
+                        sizes = pc.binary_length(documents["text"]).fill_null(0).to_numpy()
+                        yield {"chunk": [chunk], "batch": [batch], "n_bytes": [sizes.sum()], "longest": [sizes.max()]}
 
-        return map_batches(rows, store, "chunk long, batch int, n_bytes long")
+        return map_batches(rows, store, "chunk long, batch int, n_bytes long, longest long")
 
     def _choose_cuts(self, chunks: DataFrame) -> list[str] | None:
-        """Cuts that balance the shards, or None if the sample has no suffix. No result depends on them."""
+        """Cuts that balance the shards, or None if there is no suffix yet. No result depends on them."""
         n_chunks, n_bytes = chunks.agg(F.count("*"), F.sum("n_bytes")).first()
-        shards = math.ceil(max(n_bytes or 0, self._expected_bytes) / TEXT_BYTES_PER_SHARD)
+        if not n_chunks:
+            return None
+        shards = math.ceil(max(n_bytes, self._expected_bytes) / TEXT_BYTES_PER_SHARD)
         shards = min(max(shards, shuffle_partitions(self._spark)), MAX_SHARDS)
         opened = max(min(n_chunks, shards // 4), 1)
         per_chunk = shards * SAMPLES_PER_SHARD // opened
@@ -136,12 +143,12 @@ class SuffixIndex:
 
         some_chunks = chunks.orderBy("chunk").limit(opened).repartition(opened)
         keys = sorted(map_batches(some_chunks, sample, "key binary").toArrow()["key"].to_pylist())
-        return sorted({keys[len(keys) * shard // shards].hex() for shard in range(1, shards)}) if keys else None
+        return sorted({keys[len(keys) * shard // shards].hex() for shard in range(1, shards)})
 
     def _insert(self, chunks: DataFrame) -> DataFrame:
         """Sort, scan and merge one batch in a single job, and return its matches."""
         folder, width, depth = self.folder, self.match_bytes, self._depth
-        cuts = np.array([bytes.fromhex(cut) for cut in self._state.cuts or ()], f"S{depth + _SALT_BYTES}")
+        cuts = np.array([bytes.fromhex(cut) for cut in self._state.cuts], f"S{depth + _SALT_BYTES}")
         shared_cuts = self._spark.sparkContext.broadcast(cuts)
         levels, staying, size = self._state.levels, list(self._state.levels), 1
         while staying and staying[-1][1] == size:
@@ -174,7 +181,7 @@ class SuffixIndex:
         suffixes = map_batches(chunks.repartition(tasks, "chunk"), deal, f"shard int, key binary, {PLACE}")
         matches = map_shards(suffixes, len(cuts) + 1, scan_and_merge, f"key binary, {PLACE}")
         matches = materialize(matches.select(F.xxhash64(F.substring("key", 1, depth)).alias("group"), *_PLACE_COLUMNS))
-        self._commit(replace(self._state, cuts=self._state.cuts or [], levels=[*staying, (new_level, size)]))
+        self._commit(replace(self._state, levels=[*staying, (new_level, size)]))
         return matches
 
     def _commit(self, state: _State) -> None:

@@ -76,10 +76,10 @@ def test_a_unigram_model_gets_the_best_path(texts, seed):
     rng = random.Random(seed)
     pieces = [MARK, "a", "b", "c", "ab", "bc", "ca", "abc", "bca", "aab", MARK + "a", MARK + "ab", MARK + "c"]
     model = unigram_model({piece: -rng.randrange(16, 160) / 16 for piece in pieces})
-    reference, own = SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    theirs, own = SentencePieceProcessor(model_proto=model), PieceCodec(model)
     encoded = own.encode(texts)
-    assert encoded.to_pylist() == [reference.encode(text) for text in texts]
-    assert list(own.decode(encoded)) == [reference.decode(ids) if ids else "" for ids in encoded.to_pylist()]
+    assert encoded.to_pylist() == [theirs.encode(text) for text in texts]
+    assert list(own.decode(encoded)) == [theirs.decode(ids) if ids else "" for ids in encoded.to_pylist()]
 
 
 def test_a_shared_prefix_is_scored_once():

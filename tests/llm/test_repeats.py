@@ -124,3 +124,10 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).collect() == []
+
+
+def test_short_first_texts_do_not_leave_the_index_with_one_shard(spark, tmp_path):
+    index = SuffixIndex(spark, str(tmp_path))
+    assert outcome(cut_repeats(index, index.add(documents(spark, ["short"] * 2)))) == [([], b"short")] * 2
+    index.add(documents(spark, [prose(0, 3000)]))
+    assert len(list(tmp_path.glob("levels/*/*.arrow"))) == 8
