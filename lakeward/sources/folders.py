@@ -22,6 +22,10 @@ class Folder:
         listed = self._system.listStatus(self._at(name)) if self.exists(name) else []
         return [entry for status in listed if not (entry := status.getPath().getName()).startswith(("_", "."))]
 
+    def files(self) -> list[str]:
+        """The :meth:`entries` that aren't folders."""
+        return [name for name in self.entries() if not self._system.isDirectory(self._at(name))]
+
     def read(self, name: str) -> str | None:
         """A file's text, or None if there is no such file."""
         if not self.exists(name):

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from lakeward.operators.joins import drop_keys, narrow_to, skew_join
 from lakeward.session import absolute_path, is_small, measured
@@ -44,6 +44,8 @@ class ParquetTable(Table):
     ) -> None:
         if clone_of and (partition_by or any("=" in name for name in Folder(spark, clone_of).entries())):
             raise ValueError("neither a clone nor its original can be partitioned; append the rows to a new table")
+        if partition_by and schema[partition_by].dataType != DateType():
+            raise ValueError("a table is partitioned by a date, whose text is safe as the name of a folder")
         self.spark, self.schema, self.partition_by = spark, schema, partition_by
         self.path = absolute_path(spark, path)
         self._folder, self._original = Folder(spark, self.path), clone_of and absolute_path(spark, clone_of)
@@ -116,7 +118,7 @@ class ParquetTable(Table):
         folder = self._folder
         if folder.exists("_pending"):
             if listed := folder.read("_pending/to_retire"):
-                for name in json.loads(listed) if self.partition_by else folder.entries():
+                for name in json.loads(listed) if self.partition_by else folder.files():
                     if folder.exists(name):
                         folder.move(name, f"_pending/old/{name}")
                 folder.write("_rewritten", "")
