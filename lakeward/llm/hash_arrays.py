@@ -1,8 +1,8 @@
-"""Tables from 64-bit hashes to a few counts, stored as sorted arrays that workers map into memory.
+"""Tables from rows of integers to a few counts, stored as sorted hash arrays that workers map into memory.
 
-A table is cut into shards by the high bits of the hash, and each shard is one file of four NumPy arrays:
+A table is cut into shards, and each shard is one file of four NumPy arrays:
 
-- ``starts``: where each bucket begins. The next bits of a hash choose its bucket, of about 16 entries;
+- ``starts``: where each bucket begins. The high bits of a row's 64-bit hash choose its bucket, of about 16 entries;
 - ``keys``: the hashes, sorted within their bucket. A table may store just their low 32 bits, since the bucket
   implies the high ones; an absent hash is then taken for a present one about once in 250 million look-ups;
 - ``ranks``: for each key, its row in
@@ -26,23 +26,29 @@ _BUCKET_ENTRIES = 16
 _ALIGNMENT = 64
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Rises with the hash, so sorted hashes are also sorted by shard."""
-    return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+def shard_of(columns: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """The last column, shifted by a hash of the others, modulo ``shards``.
+
+    Rows that agree in all columns but one spread over all shards. And the shard tells the last column's
+    remainder, so that needn't travel with a row.
+    """
+    total = columns[-1].astype(np.uint64)
+    if len(columns) > 1:
+        total += row_hashes(columns[:-1]) >> 1
+    return (total - total // shards * shards).astype(np.min_scalar_type(shards))
 
 
-def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some hash falls in, with the positions of those hashes in ascending order."""
-    numbers = shard_of(hashes, shards)
+def by_shard(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs in ``numbers``, with its positions there in ascending order."""
     order = np.argsort(numbers, kind="stable")
     runs = run_bounds(numbers[order]).tolist()
     return ((int(numbers[order[start]]), order[start:end]) for start, end in zip(runs, runs[1:]))
 
 
-def write_shard(path: str, shards: int, hashes: np.ndarray, columns: Sequence[np.ndarray], key_type: type) -> None:
-    """Write one of a table's ``shards``: distinct hashes that fall in it, and a row of ``columns`` for each."""
+def write_shard(path: str, hashes: np.ndarray, columns: Sequence[np.ndarray], key_type: type) -> None:
+    """Write a shard: the ``row_hashes`` of the distinct rows that fall in it, and the counts of each."""
     buckets = len(hashes) // _BUCKET_ENTRIES + 1
-    bucket, keys = _bucket_of(hashes, shards, buckets), hashes.astype(key_type)
+    bucket, keys = _bucket_of(hashes, buckets), hashes.astype(key_type)
     order = np.argsort(hashes if key_type is np.uint64 else bucket.view(np.uint64) << 32 | keys)
     rows = row_hashes(columns)
     distinct = np.unique(rows)
@@ -52,7 +58,7 @@ def write_shard(path: str, shards: int, hashes: np.ndarray, columns: Sequence[np
         stored[ranks] = column
     starts = narrowed(bounds_of(np.bincount(bucket, minlength=buckets)))
     with new_file(path) as file:
-        for array in (starts, keys[order], narrowed(ranks)[order], values):
+        for array in (starts, keys[order], narrowed(ranks)[order], narrowed(values)):
             npy.write_array_header_1_0(file, npy.header_data_from_array_1_0(array))
             file.write(array.tobytes() + bytes(-array.nbytes % _ALIGNMENT))
 
@@ -60,8 +66,7 @@ def write_shard(path: str, shards: int, hashes: np.ndarray, columns: Sequence[np
 class Shard:
     """The arrays of one shard, as views of ``content``; nothing is copied."""
 
-    def __init__(self, content: pa.Buffer | bytes, shards: int):
-        self._shards = shards
+    def __init__(self, content: pa.Buffer | bytes):
         self._starts, self._keys, self._ranks, self.values = _arrays(content)
 
     def frequencies(self) -> np.ndarray:
@@ -70,7 +75,7 @@ class Shard:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes the shard holds, and their rows in ``values``: all binary searches run side by side."""
-        bucket, wanted = _bucket_of(hashes, self._shards, len(self._starts) - 1), hashes.astype(self._keys.dtype)
+        bucket, wanted = _bucket_of(hashes, len(self._starts) - 1), hashes.astype(self._keys.dtype)
         position = self._starts[bucket].astype(np.intp)
         remaining = self._starts[bucket + 1] - position
         rows = np.flatnonzero(remaining)
@@ -93,10 +98,16 @@ class MappedTable:
         self._folder, self._shards, self._columns = folder, shards, columns
         self._mapped: dict[int, Shard] = {}
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of each hash, as one array per column; zeros for a hash that the table lacks."""
-        values, places, offset = [np.zeros((self._columns, 1), np.int64)], np.zeros(len(hashes), np.intp), 1
-        for number, rows in by_shard(hashes, self._shards):
+    def lookup_frequent(self, column: np.ndarray) -> np.ndarray:
+        """``lookup`` for a single column whose values repeat a lot, as words do. Each is searched once."""
+        coded = pa.array(column).dictionary_encode()
+        return self.lookup([coded.dictionary.to_numpy()]).take(coded.indices.to_numpy(), axis=1)
+
+    def lookup(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The counts of each row, as one array per count; zeros for a row that the table lacks."""
+        hashes = row_hashes(columns)
+        values, places, offset = [np.zeros((self._columns, 1), np.uint8)], np.zeros(len(hashes), np.intp), 1
+        for number, rows in by_shard(shard_of(columns, self._shards)):
             shard = self._shard(number)
             held, ranks = shard.find(hashes[rows])
             places[rows[held]] = offset + np.arange(len(held))
@@ -107,12 +118,12 @@ class MappedTable:
     def _shard(self, number: int) -> Shard:
         if number not in self._mapped:
             with pa.memory_map(f"{self._folder}/{number}") as file:
-                self._mapped[number] = Shard(file.read_buffer(), self._shards)
+                self._mapped[number] = Shard(file.read_buffer())
         return self._mapped[number]
 
 
-def _bucket_of(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
-    return ((((hashes >> 32) * shards & 0xFFFFFFFF) * buckets) >> 32).view(np.int64)
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
 def _arrays(content: pa.Buffer | bytes) -> Iterator[np.ndarray]:

@@ -18,16 +18,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.arrays import bounds_of, narrowed, ranges, segment_sums
+from lakeward.llm.arrays import bounds_of, ranges, segment_sums
 from lakeward.llm.files import mounted_path, read_bytes, write_bytes
 from lakeward.llm.hash_arrays import MappedTable, Shard
 from lakeward.llm.ngram_counts import LOWER_ORDER_COLUMNS, count_ngrams, count_words, table_folder
 from lakeward.llm.tasks import Columns, from_texts, map_batches, per_document, text_slices
-from lakeward.llm.words import SEED, ngram_hashes, split_words
+from lakeward.llm.words import SEED, split_words
 from lakeward.session import absolute_path, path_exists, shuffle_partitions
 
 ORDER = 3
@@ -83,12 +84,9 @@ def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER) -> NgramMo
     vocabulary = _share_table(spark, folder, 0, shards, 2)
 
     def ngrams(some: pa.Array) -> list[np.ndarray]:
-        columns = []
-        for rows in text_slices(some, _SCORED_SLICE_BYTES):
-            hashes, bounds = _token_hashes(some[rows])
-            padded, places = _after_start_marks(narrowed(_mapped(*vocabulary).lookup(hashes)[1]), bounds, order)
-            columns.append([padded[places - back] for back in reversed(range(order))])
-        return [np.concatenate(parts) for parts in zip(*columns)]
+        hashes, bounds = _token_hashes(some)
+        padded, places = _after_start_marks(_mapped(*vocabulary).lookup_frequent(hashes)[1], bounds, order)
+        return [padded[places - back] for back in reversed(range(order))]
 
     count_ngrams(texts, ngrams, folder, shards, order).write.format("noop").mode("append").save()
     tallies = _counts_of_counts(spark, folder, shards, order)
@@ -114,11 +112,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Columns:
         hashes, bounds = _token_hashes(texts)
-        counts, ids = _mapped(*tables[0]).lookup(hashes)
+        counts, ids = _mapped(*tables[0]).lookup_frequent(hashes)
         padded, places = _after_start_marks(ids, bounds, order)
         probability, context = 1 / (model.n_words + 1), np.array(model.root)[:, None]
         for n, discounts in enumerate(model.discounts, 1):
-            found = _mapped(*tables[n]).lookup(ngram_hashes(padded, n))
+            table = _mapped(*tables[n])
+            found = table.lookup(sliding_window_view(padded, n).T) if n > 1 else table.lookup_frequent(padded)
             probability = _interpolate(found[0, places - n + 1], context, discounts, probability)
             context = found[1:].take(places - n, axis=1)
 
@@ -176,8 +175,8 @@ def _counts_of_counts(spark: SparkSession, folder: str, shards: int, order: int)
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for n in range(1, order + 1):
-                shard = Shard(read_bytes(f"{table_folder(folder, n)}/{number}"), shards)
-                counts, keys = shard.values[0], shard.frequencies()
+                shard = Shard(read_bytes(f"{table_folder(folder, n)}/{number}"))
+                counts, keys = shard.values[0].astype(np.int64), shard.frequencies()
                 rare = {f"n{count}": [keys[counts == count].sum()] for count in range(1, 5)}
                 yield {"order": [n], "seen": [keys[counts > 0].sum()], "total": [keys @ counts], **rare}
 

@@ -1,6 +1,6 @@
 """Count n-grams in Spark, down through all orders, into the tables of ``hash_arrays``.
 
-Every shuffle goes by the hash of a whole n-gram, after each task has summed what it saw. So a word or a phrase that
+Every shuffle goes by all words of an n-gram, after each task has summed what it saw. So a word or a phrase that
 makes up a third of the corpus is one entry per slice of text, like any other. Entries travel as compressed blocks
 of columns, at about four bytes each, where a Spark row would take ten times that.
 
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from lakeward.llm.arrays import narrowed, run_bounds
-from lakeward.llm.hash_arrays import by_shard, write_shard
+from lakeward.llm.hash_arrays import by_shard, shard_of, write_shard
 from lakeward.llm.tasks import Columns, map_batches, map_shards, text_slices
 from lakeward.llm.words import row_hashes
 
@@ -46,14 +46,13 @@ def count_words(texts: DataFrame, tokens: Tokens, folder: str, shards: int, firs
     """
 
     def write(shard: int, blocks: pa.Table) -> Columns:
-        _, (hashes,), (counts,) = _sum_equal(*_unpack(blocks, 1, 1))
+        hashes, _, (counts,) = _sum_equal(*_unpack(blocks, shard, shards, 1, 1))
         ids = np.empty(len(counts), np.int64)
         ids[np.argsort(counts, kind="stable")[::-1]] = first_id + shard + shards * np.arange(len(counts))
-        write_shard(f"{table_folder(folder, 0)}/{shard}", shards, hashes.astype(np.uint64), [counts, ids], np.uint64)
+        write_shard(f"{table_folder(folder, 0)}/{shard}", hashes, [counts, ids], np.uint64)
         return {"words": [len(counts)], "tokens": [int(counts.sum())]}
 
-    blocks = _count_slices(texts, tokens, shards, route=lambda keys: keys[0])
-    return map_shards(blocks, shards, write, "words long, tokens long")
+    return map_shards(_count_slices(texts, tokens, shards), shards, write, "words long, tokens long")
 
 
 def count_ngrams(texts: DataFrame, ngrams: Tokens, folder: str, shards: int, order: int) -> DataFrame:
@@ -61,28 +60,28 @@ def count_ngrams(texts: DataFrame, ngrams: Tokens, folder: str, shards: int, ord
 
     Returns an empty table whose evaluation does the work. A repeated task writes the same shard again.
     """
-    blocks = _count_slices(texts, ngrams, shards, row_hashes)
+    blocks = _count_slices(texts, ngrams, shards)
     for n in range(order, 0, -1):
         columns = 1 if n == order else LOWER_ORDER_COLUMNS
         blocks = map_shards(blocks, shards, _order_writer(folder, shards, n, columns), _BLOCKS)
     return blocks
 
 
-def _count_slices(texts: DataFrame, keys_of: Tokens, shards: int, route: Callable) -> DataFrame:
+def _count_slices(texts: DataFrame, keys_of: Tokens, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows in text_slices(batch["text"], COUNTED_SLICE_BYTES):
                 keys = keys_of(batch["text"][rows])
                 _, keys, counts = _sum_equal(keys, [np.ones(len(keys[0]), np.uint8)])
-                yield _pack(keys, counts, route, shards)
+                yield _pack(keys, counts, shards)
 
     return map_batches(texts, count, _BLOCKS)
 
 
 def _order_writer(folder: str, shards: int, order: int, columns: int) -> Callable[[int, pa.Table], Columns]:
     def write(shard: int, blocks: pa.Table) -> Columns:
-        hashes, words, values = _sum_equal(*_unpack(blocks, order, columns))
-        write_shard(f"{table_folder(folder, order)}/{shard}", shards, hashes, values, np.uint32)
+        hashes, words, values = _sum_equal(*_unpack(blocks, shard, shards, order, columns))
+        write_shard(f"{table_folder(folder, order)}/{shard}", hashes, values, np.uint32)
         if order == 1:
             return {"shard": [], "block": []}
 
@@ -92,7 +91,7 @@ def _order_writer(folder: str, shards: int, order: int, columns: int) -> Callabl
         shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
         followers = [np.concatenate([nothing, tally]) for tally in (counts, counts == 1, counts == 2, counts > 2)]
         _, shorter, sums = _sum_equal(shorter, [np.concatenate([nothing + 1, nothing]), *followers])
-        return _pack(shorter, sums, row_hashes, shards)
+        return _pack(shorter, sums, shards)
 
     return write
 
@@ -107,12 +106,16 @@ def _sum_equal(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tupl
     return hashes[firsts], [column[firsts] for column in keys], sums
 
 
-def _pack(keys: list[np.ndarray], values: list[np.ndarray], route: Callable, shards: int) -> Columns:
-    """A block for each shard. The first column is sorted and stored as differences, and all are split into bytes."""
-    order = np.argsort(keys[0])
-    columns = [narrowed(column)[order] for column in (*keys, *values)]
+def _pack(keys: list[np.ndarray], values: list[np.ndarray], shards: int) -> Columns:
+    """A block for each shard, with its columns split into bytes, which are compressed apart.
+
+    The last key leaves out the remainder that the shard implies. The first is sorted and stored as differences.
+    """
+    columns = [narrowed(column) for column in (*keys[:-1], keys[-1] // np.uint64(shards), *values)]
+    order = np.argsort(columns[0])
+    columns = [column[order] for column in columns]
     compressor, packed = zstandard.ZstdCompressor(level=1), {"shard": [], "block": []}
-    for shard, rows in by_shard(route(keys)[order], shards):
+    for shard, rows in by_shard(shard_of(keys, shards)[order]):
         parts = [column[rows] for column in columns]
         parts[0][1:] -= parts[0][:-1].copy()
         stream = compressor.compressobj(sum(part.nbytes for part in parts))
@@ -125,7 +128,7 @@ def _pack(keys: list[np.ndarray], values: list[np.ndarray], route: Callable, sha
     return packed
 
 
-def _unpack(blocks: pa.Table, n_keys: int, n_values: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _unpack(blocks: pa.Table, shard: int, shards: int, n_keys: int, n_values: int) -> tuple[list, list]:
     decompressor = zstandard.ZstdDecompressor()
     columns = [[np.empty(0, np.uint8)] for _ in range(n_keys + n_values)]
     for block in blocks["block"].to_pylist():
@@ -136,4 +139,7 @@ def _unpack(blocks: pa.Table, n_keys: int, n_values: int) -> tuple[list[np.ndarr
             planes = planes[size:]
         columns[0][-1] = np.cumsum(columns[0][-1], dtype=columns[0][-1].dtype)
     columns = [np.concatenate(parts) for parts in columns]
-    return columns[:n_keys], columns[n_keys:]
+    *others, quotients = columns[:n_keys]
+    shifts = shard_of([*others, np.zeros_like(quotients)], shards)
+    remainders = ((shard - np.arange(shards)) % shards).astype(np.uint64)[shifts]
+    return [*others, narrowed(quotients * np.uint64(shards) + remainders)], columns[n_keys:]

@@ -13,6 +13,7 @@ import xxhash
 from lakeward.llm.arrays import bounds_of, ranges
 
 SEED = 42
+_ROWS_IN_CACHE = 1 << 13
 
 # The five primes of the XXH64 specification.
 PRIME_1, PRIME_2, PRIME_3, PRIME_4, PRIME_5 = np.array(
@@ -96,8 +97,10 @@ def ngram_hashes(values: np.ndarray, n: int) -> np.ndarray:
 def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns. It doesn't depend on the columns' types."""
     hashes = np.full(len(columns[0]), PRIME_5)
-    for column in columns:
-        hashes = _avalanche(hashes + column.astype(np.uint64, copy=False))
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        for column in columns:
+            hashes[rows] = _avalanche(hashes[rows] + column[rows].astype(np.uint64, copy=False))
     return hashes
 
 

@@ -14,6 +14,7 @@ from lakeward.llm import kneser_ney
 from lakeward.llm.hash_arrays import MappedTable, shard_of, write_shard
 from lakeward.llm.kneser_ney import FALLBACK_DISCOUNTS, NgramModel, estimate_discounts, fit_ngram_model, score_texts
 from lakeward.llm.queries import ngram_scores
+from lakeward.llm.words import row_hashes
 from tests.helpers import plan_of
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose, words
 
@@ -109,6 +110,6 @@ def test_a_mapped_table_finds_its_hashes_and_no_others(tmp_path, key_type):
     hashes = np.append(np.random.default_rng(0).integers(0, 2**64, 9998, np.uint64), np.uint64([0, 2**64 - 1]))
     counts = np.where(np.arange(10_000) % 3 > 0, np.arange(10_000) ** 3, 0)
     for shard in range(5):
-        held = (shard_of(hashes, 5) == shard) & (counts > 0)
-        write_shard(f"{tmp_path}/{shard}", 5, hashes[held], [counts[held]], key_type)
-    assert MappedTable(str(tmp_path), 5, 1).lookup(hashes).tolist() == [counts.tolist()]
+        held = (shard_of([hashes], 5) == shard) & (counts > 0)
+        write_shard(f"{tmp_path}/{shard}", row_hashes([hashes[held]]), [counts[held]], key_type)
+    assert MappedTable(str(tmp_path), 5, 1).lookup([hashes]).tolist() == [counts.tolist()]
