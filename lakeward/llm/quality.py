@@ -31,6 +31,7 @@ from lakeward.operators.joins import keep_keys
 BUCKETS = 1 << 17
 NGRAM_ORDERS = (1, 2)
 PSEUDO_COUNT = 5.0
+MAX_BROADCAST_IDS = 2_000_000
 # In nats per n-gram: a document goes if its n-grams are on average a fifth rarer in trusted text than in the corpus.
 THRESHOLD = float(np.log(0.8))
 
@@ -45,9 +46,14 @@ _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some row of ``labels`` gives ``quality`` 1 and ``toxic`` 0. A null label earns no trust."""
-    trusted = labels.where("quality = 1 AND toxic = 0").select("doc_id")
-    return keep_keys(docs.select("doc_id", "text"), "doc_id", trusted)
+    """The documents that some row of ``labels`` gives ``quality`` 1 and ``toxic`` 0. A null label earns no trust.
+
+    Up to ``MAX_BROADCAST_IDS`` counted ids are sent to the texts; beyond that, the texts are shuffled to the ids.
+    """
+    texts, trusted = docs.select("doc_id", "text"), labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    if trusted.count() <= MAX_BROADCAST_IDS:
+        return texts.join(F.broadcast(trusted), "doc_id", "left_semi")
+    return keep_keys(texts, "doc_id", trusted)
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:

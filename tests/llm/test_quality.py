@@ -69,10 +69,13 @@ def test_verdicts_agree_with_labels_that_were_not_learnt_from(spark, corpus, cor
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
-def test_only_good_and_harmless_labels_earn_trust(spark, no_broadcast):
+@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin LeftSemi"), (2, "SortMergeJoin LeftSemi")])
+def test_only_good_and_harmless_labels_earn_trust(spark, no_broadcast, monkeypatch, limit, join):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", limit)
     rows = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, None, 0), (4, 1, None), (None, 1, 0)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
-    assert values(trusted_documents(documents(spark, CLEAN[:6]), labels), "doc_id") == [0]
+    trusted = trusted_documents(documents(spark, CLEAN[:6]), labels)
+    assert values(trusted, "doc_id") == [0] and join in plan_of(trusted)
 
 
 def test_empty_tables_leave_only_the_plain_limits(spark):
