@@ -4,6 +4,10 @@ The join walks down pairs of trie nodes together, adds up the bits in which thei
 as soon as that exceeds the budget. Spark walks the top of the trie: a fingerprint travels with the bits in which
 the partner node differs from its own, and a pair of nodes that holds too many fingerprints is split further.
 Once a pair is small, a task walks the rest of it.
+
+Near the root all nodes exist, so spending the budget there would copy each fingerprint into hundreds of pairs. The
+budget is therefore zero in the trie's first ``64 // (distance + 1)`` levels, and there is one trie for each rotation
+by that many bits. No link is lost: the errors can't fall into all of those leading segments.
 """
 
 from __future__ import annotations
@@ -35,10 +39,11 @@ def link_fingerprints(prints: DataFrame, max_distance: int, capacity: int = PAIR
     """
     if capacity < 2:
         raise ValueError("a pair of nodes must be able to hold two fingerprints")
-    pairs = prints.select("fingerprint", F.lit(0).cast("long").alias("differing"))
+    segment = BITS // (max_distance + 1)
+    pairs = _in_each_trie(prints, sorted({number * segment for number in range(max_distance + 1)}))
     depth, levels, small = 0, max((4 * prints.count() // capacity).bit_length(), 1), []
     while True:
-        pairs = _descend(pairs, depth, levels, max_distance)
+        pairs = _descend(pairs, depth, levels, max_distance, segment)
         crowded = materialize(_crowded(pairs, capacity))
         if crowded.isEmpty():
             break
@@ -54,27 +59,39 @@ def link_fingerprints(prints: DataFrame, max_distance: int, capacity: int = PAIR
         roots = (0, split, split, len(values)) if sides.any() else (0, len(values), 0, len(values))
         leaders = _leaders(len(values), _close_leaves(values, roots, max_distance))
         linked = leaders != np.arange(len(values))
-        return {"a": values[linked].view(np.int64), "b": values[leaders[linked]].view(np.int64)}
+        rotation = members["rotation"][0].as_py()
+        originals = (values >> rotation | values << -rotation % BITS).view(np.int64)
+        return {"a": originals[linked], "b": originals[leaders[linked]]}
 
-    members = union_all([*small, pairs]).select("pair", "side", "fingerprint")
+    members = union_all([*small, pairs]).select("pair", "side", "rotation", "fingerprint")
     return map_groups(members, "pair", finish, "a long, b long")
 
 
-def _descend(pairs: DataFrame, depth: int, levels: int, budget: int) -> DataFrame:
+def _in_each_trie(prints: DataFrame, rotations: list[int]) -> DataFrame:
+    """Each fingerprint at the root of each trie, rotated left by the trie's ``rotation``."""
+    rotation = F.col("rotation")
+    left = F.call_function("shiftleft", F.col("fingerprint"), rotation)
+    right = F.call_function("shiftrightunsigned", F.col("fingerprint"), (BITS - rotation) % BITS)
+    copies = prints.select("fingerprint", F.explode(F.lit(rotations)).alias("rotation"))
+    return copies.withColumns({"fingerprint": left.bitwiseOR(right), "differing": F.lit(0).cast("long")})
+
+
+def _descend(pairs: DataFrame, depth: int, levels: int, budget: int, exact_levels: int) -> DataFrame:
     """Move each fingerprint ``levels`` down, into every pair of nodes that is still within the budget.
 
     ``pair`` names the two nodes. ``side`` is -1 or 1 for the one that holds the fingerprint, or 0 if they are one.
     """
     below = BITS - depth - levels
-    turns = F.explode(F.lit(np.array(bit_masks(levels, budget), np.int64)))
-    turned = pairs.select("fingerprint", "differing", turns.alias("turn"))
+    may_differ = min(max(depth + levels - exact_levels, 0), levels)
+    turns = F.explode(F.lit(np.array(bit_masks(may_differ, budget), np.int64)))
+    turned = pairs.select("fingerprint", "rotation", "differing", turns.alias("turn"))
     turned = turned.withColumn("differing", F.col("differing").bitwiseOR(F.shiftleft("turn", below)))
     own = F.shiftright("fingerprint", below)
     partner = own.bitwiseXOR(F.shiftright("differing", below))
-    pair = F.concat_ws(":", F.lit(below), F.least(own, partner), F.greatest(own, partner))
+    pair = F.concat_ws(":", "rotation", F.lit(below), F.least(own, partner), F.greatest(own, partner))
     side = F.when(own < partner, -1).when(own > partner, 1).otherwise(0)
     within = turned.where(F.bit_count("differing") <= budget)
-    return within.select("fingerprint", "differing", pair.alias("pair"), side.alias("side"))
+    return within.select("fingerprint", "rotation", "differing", pair.alias("pair"), side.alias("side"))
 
 
 def _crowded(pairs: DataFrame, capacity: int) -> DataFrame:

@@ -52,7 +52,7 @@ def test_a_chain_of_edits_is_one_group_though_its_ends_are_far_apart(spark):
 def test_the_trie_join_connects_what_all_pairs_do(spark, distance, capacity):
     rng = np.random.default_rng(distance)
     prints = {0, 1, 2**63, 2**64 - 1, *rng.integers(0, 2**64, 50, np.uint64).tolist()}
-    prints |= {0xABC << 52 | low for low in rng.integers(0, 2**52, 500).tolist()}
+    prints |= {0xABCDEF1 << 36 | low for low in rng.integers(0, 2**36, 500).tolist()}
     while len(prints) < 1500:
         near = rng.choice(np.array(sorted(prints), np.uint64), 100).tolist()
         prints |= {bits ^ sum(1 << int(bit) for bit in rng.choice(64, rng.integers(1, 5), False)) for bits in near}
@@ -62,9 +62,9 @@ def test_the_trie_join_connects_what_all_pairs_do(spark, distance, capacity):
     assert found == all_pairs(sorted(prints), distance)
 
 
-def test_a_dense_cluster_gives_few_links(spark):
+def test_a_dense_cluster_gives_one_spanning_tree_per_trie(spark):
     links = link_fingerprints(spark.range(4096).toDF("fingerprint"), 2).collect()
-    assert len(links) == 4095 and set(components(4096, links)) == {0}
+    assert len(links) == 3 * 4095 and set(components(4096, links)) == {0}
 
 
 def test_odd_texts_and_a_large_group_of_copies(spark, no_broadcast):
