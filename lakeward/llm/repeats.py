@@ -20,10 +20,11 @@ from lakeward.llm.suffix_index import MATCH_BYTES, PLACE, Batch, SuffixIndex, re
 from lakeward.llm.tasks import Columns, map_groups, numbers
 from lakeward.llm.words import binary_array, concatenated
 from lakeward.operators.joins import skew_join, union_all
-from lakeward.session import materialize, scratch_path
+from lakeward.session import materialize, scratch_path, shuffle_partitions
 
 BATCHES = 4
 MAX_GROUP = 8192
+BUCKETS_PER_TASK = 4
 
 # Windows ``first`` up to ``end`` of a chunk repeat (vote 1), except those that a vote of -1 takes back.
 _VOTES = "chunk long, first int, end int, vote int"
@@ -81,7 +82,8 @@ def _votes(index: SuffixIndex, matches: DataFrame, max_group: int) -> DataFrame:
     sizes = matches.groupBy("group").agg(F.count("*").alias("size"))
     crowded = materialize(sizes.where(F.col("size") > max_group).select("group"))
     ordinary = skew_join(matches, crowded, "group", "left_anti", spread="start")
-    votes = [_compare_groups(_stretches(index, ordinary), index.match_bytes, matches.count() // max_group + 1)]
+    buckets = max(matches.count() // max_group, BUCKETS_PER_TASK * shuffle_partitions(matches.sparkSession))
+    votes = [_compare_groups(_stretches(index, ordinary), index.match_bytes, buckets)]
     if not crowded.isEmpty():
         common = skew_join(matches, crowded, "group", "left_semi", spread="start")
         votes.append(_count_windows(common, _stretches(index, common), index.match_bytes))
