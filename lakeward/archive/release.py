@@ -26,7 +26,7 @@ def release_logged(quarantine_log: Table, source: Tables, lake: Tables, zone: st
     logged = materialize(quarantine_log.read().groupBy("entity", "row_key").agg(F.count("*").alias("entries")))
     keys = {entity: logged.where(F.col("entity") == entity.name).select("row_key") for entity in CHILDREN_FIRST}
     found = union_all(_release(entity, keys[entity], source, lake, zone) for entity in CHILDREN_FIRST)
-    quarantine_log.delete(found.where(_SETTLED).select("entity", "row_key"))
+    quarantine_log.delete(found.where(_SETTLED).select("row_key", "entity"))
     return logged.join(found, ["entity", "row_key"], "left").fillna("gone", ["action"])
 
 

@@ -42,5 +42,5 @@ def sweep_late_children(source: Tables, lake: Tables, quarantine: Tables, zone:
     The parent needn't be in the source any more: its day is taken from the lake.
     """
     with_archived_parent = children_of(source.children.read(), archive_days(lake.parents.read(), zone), "archive_day")
-    late = decide(CHILD, with_archived_parent, lake.children).where(F.col("action") != PRESENT)
+    late = decide(CHILD, source.read_once(with_archived_parent), lake.children).where(F.col("action") != PRESENT)
     return load_with_ledgers({CHILD: late}, lake, quarantine, zone)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from lakeward.session import file_system
@@ -17,6 +20,16 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
+    def age(self, name: str) -> float | None:
+        """Seconds since an entry was last changed, or None if there is no such entry."""
+        try:
+            status = self._system.getFileStatus(self._at(name)) if self.exists(name) else None
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+        return status and time.time() - status.getModificationTime() / 1000
+
     def entries(self, name: str = ".") -> list[str]:
         """What a folder holds, apart from the names that readers of Parquet skip."""
         listed = self._system.listStatus(self._at(name)) if self.exists(name) else []

@@ -1,7 +1,7 @@
 """A table kept as a plain Parquet folder, which any engine can read, for sites without a catalog that has ``MERGE``.
 
 Overwriting Parquet in place loses rows if the job stops halfway. So a write is first staged beside the data, and
-then switched in by renaming. Whoever finds a switch unfinished completes it. Replaced partitions are kept under
+then switched in by renaming. Whoever finds a switch abandoned completes it. Replaced partitions are kept under
 ``_retired``; nothing is ever removed.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +23,8 @@ from lakeward.sources.folders import Folder
 from lakeward.sources.table import Table, count_while
 
 ROWS_PER_FILE = 2_000_000
+# A switch is a few renames. One that is still pending after so long belongs to a job that was killed.
+SWITCH_SECONDS = 300
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "*"
@@ -108,24 +111,34 @@ class ParquetTable(Table):
         """The rename to ``_pending`` decides: before it the write hasn't happened, and after it it has."""
         if self._folder.read("_last_write") != self._last_write or self._folder.exists("_pending"):
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was changed")
-        if replaced:
-            self._folder.write(f"{stage}/to_retire", json.dumps(replaced))
+        self._folder.write(f"{stage}/to_retire", json.dumps(replaced))
         self._folder.move(stage, "_pending")
-        self._refresh()
+        self._switch()
 
-    def _refresh(self) -> None:
-        """Finish a pending switch. Each step can be repeated, wherever an earlier attempt stopped."""
+    def _switch(self) -> None:
+        """Retire the replaced data and move the pending data in. Each step can be repeated after a stop."""
         folder = self._folder
-        if folder.exists("_pending"):
-            if listed := folder.read("_pending/to_retire"):
-                for name in json.loads(listed) if self.partition_by else folder.files():
-                    if folder.exists(name):
-                        folder.move(name, f"_pending/old/{name}")
+        try:
+            if replaced := json.loads(folder.read("_pending/to_retire") or "[]"):
+                for name in filter(folder.exists, replaced) if self.partition_by else folder.files():
+                    folder.move(name, f"_pending/old/{name}")
                 folder.write("_rewritten", "")
                 folder.move("_pending/to_retire", "_pending/retired")
             folder.merge("_pending/rows", ".")
             folder.write("_last_write", write_id := uuid.uuid4().hex)
             folder.move("_pending", f"_retired/{write_id}")
+        except BaseException:
+            folder.write("_pending/abandoned", "")
+            raise
+
+    def _refresh(self) -> None:
+        """Wait for another job's switch to end, or complete an abandoned one, and forget an outdated listing."""
+        folder = self._folder
+        while (age := folder.age("_pending")) is not None:
+            if age > SWITCH_SECONDS or folder.exists("_pending/abandoned"):
+                self._switch()
+            else:
+                time.sleep(0.1)
         if (last_write := folder.read("_last_write")) != self._last_write:
             self._last_write, self._rows = last_write, None
 

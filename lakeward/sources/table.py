@@ -111,7 +111,11 @@ class Tables:
 
     def extract(self, entity: Entity, window: TimeRange, columns: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`rows_in`, for a job that uses the rows several times: a database is still read only once."""
-        return self.rows_in(entity, window, columns)
+        return self.read_once(self.rows_in(entity, window, columns))
+
+    def read_once(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this source, fit to be used several times. Those of files already are."""
+        return rows
 
     def hourly_counts(self, entity: Entity, window: TimeRange) -> DataFrame:
         """``hour`` and ``count`` of the rows of :meth:`rows_in`, for each clock hour that has any."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lakeward.entities import DATE, INT, TEXT
 from lakeward.session import CHECKPOINT_SETTING, materialize, scratch_path
+from lakeward.sources import parquet
 from lakeward.sources.catalog import CatalogTable, create_database, run_sql
 from lakeward.sources.folders import Folder
 from lakeward.sources.parquet import ParquetTable, escape_glob
@@ -122,6 +123,20 @@ def test_a_write_stopped_at_any_rename_is_whole_or_absent(spark, table, rows):
     assert allowed > 6
 
 
+def test_a_reader_waits_for_a_live_switch_and_completes_a_dead_one(spark, table, rows, monkeypatch):
+    reader = ParquetTable(spark, table.path, SCHEMA, table.partition_by)
+    with stopped_at(table, "_switch"):
+        table.append(rows(("slow", 1, MONDAY)))
+    with mock.patch.object(parquet, "time") as clock, mock.patch.object(reader, "_switch", side_effect=AssertionError):
+        clock.sleep.side_effect = lambda _: table._switch()
+        assert values(reader, "id") == ["slow"]
+
+    with stopped_at(table, "_switch"):
+        table.append(rows(("killed", 1, MONDAY)))
+    monkeypatch.setattr(parquet, "SWITCH_SECONDS", 0)
+    assert values(reader, "id") == ["killed", "slow"]
+
+
 def test_frequent_upserts_leave_no_more_files_than_one(table, rows):
     sizes = []
     for number in range(4):
