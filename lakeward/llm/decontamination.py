@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.arrays import bit_masks, bounds_of, equal_pairs, list_array, merge_spans, owners, ranges
 from lakeward.llm.tasks import Columns, from_texts, map_batches, text_slices
 from lakeward.llm.words import ALPHANUMERIC, Words, as_strings, ngram_hashes, ngram_starts, split_words
-from lakeward.operators.joins import skew_join, union_all
+from lakeward.operators.joins import drop_keys, skew_join, union_all
 from lakeward.operators.ordering import scan_in_order
 from lakeward.session import materialize
 
@@ -85,7 +85,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, under whose ``doc_id`` ``find_leaks`` finds nothing."""
     leaked = materialize(find_leaks(docs, benchmark, **options).select("doc_id").distinct())
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    if not leaked.where("doc_id IS NULL").isEmpty():
+        docs = docs.where("doc_id IS NOT NULL")
+    return drop_keys(docs.select("doc_id", F.struct("*").alias("document")), leaked).select("document.*")
 
 
 def weighted_simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds_of, ranges, segment_sums
@@ -16,7 +16,7 @@ from lakeward.llm.tasks import Columns, from_texts, per_document
 from lakeward.llm.trie_join import link_fingerprints
 from lakeward.llm.words import split_words, xxh64
 from lakeward.operators.components import connected_components
-from lakeward.operators.joins import skew_join
+from lakeward.operators.joins import drop_keys, keep_keys, skew_join
 from lakeward.session import materialize
 
 SHINGLE_WORDS = 3
@@ -67,13 +67,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows without an id go.
+    Of rows that share that id, the one whose text sorts first stays. Rows without an id go. The ids to drop are
+    few, so most documents pass a Bloom filter of them and aren't shuffled.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = materialize(groups.where("doc_id = component_id").select("doc_id"))
-    kept = docs.select("doc_id", F.struct("*").alias("document")).join(firsts, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("document.*")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
+    ids = groups.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first"), F.count("*").alias("rows"))
+    surplus = materialize(ids.where("NOT is_first OR rows > 1"))
+    rows = docs.select("doc_id", F.struct("*").alias("document")).where("doc_id IS NOT NULL")
+    kept, repeated = drop_keys(rows, surplus.select("doc_id")), surplus.where("is_first").select("doc_id")
+    if not repeated.isEmpty():
+        first_row = F.min_by("document", F.struct("document.text"))
+        kept = kept.union(keep_keys(rows, "doc_id", repeated).groupBy("doc_id").agg(first_row))
+    return kept.select("document.*")
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
