@@ -26,21 +26,20 @@ from pyspark.sql import functions as F
 from lakeward.llm.arrays import bounds_of, ranges, segment_sums
 from lakeward.llm.files import mounted_path, read_bytes, write_bytes
 from lakeward.llm.hash_arrays import MappedTable, Shard
-from lakeward.llm.ngram_counts import LOWER_ORDER_COLUMNS, count_ngrams, count_words, table_folder
+from lakeward.llm.ngram_counts import LOWER_ORDER_COLUMNS, count_slices, table_folder, write_ngrams, write_words
 from lakeward.llm.tasks import Columns, from_texts, map_batches, per_document, text_slices
 from lakeward.llm.words import SEED, split_words
 from lakeward.session import absolute_path, path_exists, shuffle_partitions
 
 ORDER = 3
-# A task holds one shard at a time: about as many n-grams as so much text has words.
-TEXT_BYTES_PER_SHARD = 6 << 20
+SHARD_BYTES = 6 << 20
 UNIGRAM_PSEUDO_COUNT = 0.1
 # For counts of one, two, and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
-_UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
+# A look-up gives an unknown word the id 0.
+_START_ID, _FIRST_WORD_ID = 1, 2
 _END_HASH = xxhash.xxh64_intdigest(b" ", SEED)
-_SCORED_SLICE_BYTES = 2 << 20
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -55,6 +54,7 @@ class NgramModel:
     folder: str
     order: int
     shards: int
+    shard_bytes: int
     n_tokens: int
     n_words: int
     discounts: list[list[float]]
@@ -66,10 +66,14 @@ class NgramModel:
         return cls(**json.loads(read_bytes(f"{folder}/model.json")) | {"folder": folder})
 
 
-def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> NgramModel:
     """Count the whole ``text`` of every row into the new ``folder``; raises ``FileExistsError`` if it exists.
 
     A null text is empty and has just the end token. A repeated row counts again, and other columns are ignored.
+
+    ``shard_bytes`` is the amount of text whose n-grams a task holds at a time, in about 40 times as much memory.
+    Every such slice is dealt over all shards, so on a large corpus raise it until there are only a few thousand.
+    No score depends on it.
     """
     spark = docs.sparkSession
     folder = absolute_path(spark, folder)
@@ -77,9 +81,10 @@ def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER) -> NgramMo
         raise FileExistsError(f"{folder} exists")
     texts = docs.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + order)).first()[0] or 0
-    shards = max(size // TEXT_BYTES_PER_SHARD + 1, shuffle_partitions(spark))
+    shards = max(size // shard_bytes + 1, shuffle_partitions(spark))
 
-    counted = count_words(texts, lambda some: [_token_hashes(some)[0]], folder, shards, _FIRST_WORD_ID)
+    words = count_slices(texts, lambda some: [_token_hashes(some)[0]], shards, shard_bytes)
+    counted = write_words(words, folder, shards, _FIRST_WORD_ID)
     n_words, n_tokens = counted.agg(F.sum("words"), F.sum("tokens")).first()
     vocabulary = _share_table(spark, folder, 0, shards, 2)
 
@@ -88,12 +93,12 @@ def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER) -> NgramMo
         padded, places = _after_start_marks(_mapped(*vocabulary).lookup_frequent(hashes)[1], bounds, order)
         return [padded[places - back] for back in reversed(range(order))]
 
-    count_ngrams(texts, ngrams, folder, shards, order).write.format("noop").mode("append").save()
+    write_ngrams(count_slices(texts, ngrams, shards, shard_bytes), folder, shards, order)
     tallies = _counts_of_counts(spark, folder, shards, order)
     unigrams = tallies[0]
     root = [unigrams["total"], unigrams["n1"], unigrams["n2"], unigrams["seen"] - unigrams["n1"] - unigrams["n2"]]
     discounts = [estimate_discounts(*(tally[f"n{count}"] for count in range(1, 5))) for tally in tallies]
-    model = NgramModel(folder, order, shards, n_tokens, n_words, discounts, root)
+    model = NgramModel(folder, order, shards, shard_bytes, n_tokens, n_words, discounts, root)
     write_bytes(f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model
 
@@ -131,7 +136,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
             "perplexity": 10 ** (-scores / np.diff(bounds)),
         }
 
-    return per_document(docs, from_texts("text", score, _SCORES, _SCORED_SLICE_BYTES))
+    # Scoring holds about three times as much for each token as counting does.
+    return per_document(docs, from_texts("text", score, _SCORES, model.shard_bytes // 3))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:

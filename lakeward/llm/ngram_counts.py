@@ -25,20 +25,32 @@ from lakeward.llm.hash_arrays import by_shard, shard_of, write_shard
 from lakeward.llm.tasks import Columns, map_batches, map_shards, text_slices
 from lakeward.llm.words import row_hashes
 
-COUNTED_SLICE_BYTES = 8 << 20
 LOWER_ORDER_COLUMNS = 5
 
 _BLOCKS = "shard int, block binary"
 
-Tokens = Callable[[pa.Array], Sequence[np.ndarray]]
-
 
 def table_folder(folder: str, order: int) -> str:
     """Order 0 is the vocabulary. The name repeats that of ``folder``, since Spark hands out files by name alone."""
     return f"{folder}/{posixpath.basename(folder)}-{f'{order}-grams' if order else 'words'}"
 
 
-def count_words(texts: DataFrame, tokens: Tokens, folder: str, shards: int, first_id: int) -> DataFrame:
+def count_slices(
+    texts: DataFrame, keys_of: Callable[[pa.Array], Sequence[np.ndarray]], shards: int, slice_bytes: int
+) -> DataFrame:
+    """Count the rows that ``keys_of`` finds in each slice of ``text``, as a block for each slice and shard."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], slice_bytes):
+                keys = keys_of(batch["text"][rows])
+                _, keys, counts = _sum_equal(keys, [np.ones(len(keys[0]), np.uint8)])
+                yield _pack(keys, counts, shards)
+
+    return map_batches(texts, count, _BLOCKS)
+
+
+def write_words(counted: DataFrame, folder: str, shards: int, first_id: int) -> DataFrame:
     """Write the vocabulary, from a word's hash to its count and id. Returns ``words`` and ``tokens`` per shard.
 
     Ids are dealt by frequency within each shard. Frequent words thus get small ids without a global sort, and
@@ -52,30 +64,15 @@ def count_words(texts: DataFrame, tokens: Tokens, folder: str, shards: int, firs
         write_shard(f"{table_folder(folder, 0)}/{shard}", hashes, [counts, ids], np.uint64)
         return {"words": [len(counts)], "tokens": [int(counts.sum())]}
 
-    return map_shards(_count_slices(texts, tokens, shards), shards, write, "words long, tokens long")
+    return map_shards(counted, shards, write, "words long, tokens long")
 
 
-def count_ngrams(texts: DataFrame, ngrams: Tokens, folder: str, shards: int, order: int) -> DataFrame:
-    """Write the tables of all orders. ``ngrams`` gives a slice's n-grams of the highest order, as columns of ids.
-
-    Returns an empty table whose evaluation does the work. A repeated task writes the same shard again.
-    """
-    blocks = _count_slices(texts, ngrams, shards)
+def write_ngrams(counted: DataFrame, folder: str, shards: int, order: int) -> None:
+    """Write the tables of all orders from the counts of the highest. A repeated task writes the same shard again."""
     for n in range(order, 0, -1):
         columns = 1 if n == order else LOWER_ORDER_COLUMNS
-        blocks = map_shards(blocks, shards, _order_writer(folder, shards, n, columns), _BLOCKS)
-    return blocks
-
-
-def _count_slices(texts: DataFrame, keys_of: Tokens, shards: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], COUNTED_SLICE_BYTES):
-                keys = keys_of(batch["text"][rows])
-                _, keys, counts = _sum_equal(keys, [np.ones(len(keys[0]), np.uint8)])
-                yield _pack(keys, counts, shards)
-
-    return map_batches(texts, count, _BLOCKS)
+        counted = map_shards(counted, shards, _order_writer(folder, shards, n, columns), _BLOCKS)
+    counted.write.format("noop").mode("append").save()
 
 
 def _order_writer(folder: str, shards: int, order: int, columns: int) -> Callable[[int, pa.Table], Columns]:

@@ -69,11 +69,12 @@ def test_the_corpus_is_scored_by_a_model_of_nine_tenths_of_it(spark, corpus, cor
     plain.assert_scored(list(corpus_texts.values()), rows)
 
 
-@pytest.mark.parametrize("order", [1, 2, 5])
-def test_odd_texts_at_other_orders(spark, tmp_path, order):
+@pytest.mark.parametrize("order, shard_bytes", [(1, 10**7), (2, 20_000), (5, 10**7)])
+def test_odd_texts_at_other_orders(spark, tmp_path, order, shard_bytes):
     training = [*ODD_TEXTS[:8], *[prose(0, 300)] * 2, prose(1, 3000), "hot " * 150_000]
     asked = [*ODD_TEXTS, prose(0, 300), prose(2, 300), "hot " * 150_000]
-    model = fit_ngram_model(documents(spark, training, [None] * len(training)), str(tmp_path / "model"), order)
+    docs = documents(spark, training, [None] * len(training))
+    model = fit_ngram_model(docs, str(tmp_path / "model"), order, shard_bytes)
     assert NgramModel.load(spark, str(tmp_path / "model")) == model
     PlainModel(training, order).assert_scored(asked, in_order(score_texts(documents(spark, asked), model)))
 
