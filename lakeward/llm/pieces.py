@@ -14,9 +14,11 @@ normalizes text.
 from __future__ import annotations
 
 import math
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,13 +29,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lakeward.llm.arrays import bounds_of, list_array, slices_by_size
-from lakeward.llm.tasks import SLICE_BYTES, Columns, from_texts, map_batches, per_document
-from lakeward.llm.word_cache import CACHED_SLICE_BYTES, WordCache
+from lakeward.llm.tasks import SLICE_BYTES, Columns, map_batches, text_slices
+from lakeward.llm.word_cache import WordCache
 from lakeward.llm.words import as_strings, binary_array, concatenated
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_REMEMBERED_PAIRS = 1 << 18
+_SLICE_BYTES = 3 << 20
+_REMEMBERED_PAIRS = 1 << 19
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -46,14 +49,15 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = _share_model(docs, model_path)
 
-    def encode(texts: pa.Array) -> Columns:
-        codec, strings = _codec(model.value), as_strings(texts)
-        ids = codec.encode(strings)
-        same = [before == after for before, after in zip(strings, codec.decode(ids))]
-        return {"n_pieces": ids.value_lengths(), "piece_ids": ids, "round_trip": same}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
+            codec, texts = _codec(model.value), as_strings(some["text"])
+            ids = codec.encode(texts)
+            same = [before == after for before, after in zip(texts, codec.decode(ids))]
+            yield {"doc_id": some["doc_id"], "n_pieces": ids.value_lengths(), "piece_ids": ids, "round_trip": same}
 
-    schema = "n_pieces long, piece_ids array<int>, round_trip boolean"
-    return per_document(docs, from_texts("text", encode, schema, CACHED_SLICE_BYTES))
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    return map_batches(rows, encode, "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -91,7 +95,8 @@ class PieceCodec:
 
         prefixes = {piece[:length] for piece in self._ids for length in range(len(piece) + 1)}
         self._endings = {prefix: self._pieces_ending(prefix) for prefix in prefixes}
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_into) if self._is_bpe() else None
+        self._merges = self._is_bpe()
+        self._may_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
@@ -113,8 +118,11 @@ class PieceCodec:
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Walk the trie of the words. ``path[n]`` is the node of the current word's first ``n`` characters."""
-        path, previous, encoded = [(0.0, "", "")], "", [None] * len(words)
-        for position in sorted(range(len(words)), key=words.__getitem__):
+        if sum(map(len, self._may_follow.values())) > _REMEMBERED_PAIRS:
+            self._may_follow.clear()
+        order = sorted(range(len(words)), key=words.__getitem__)
+        path, previous, ids, ends = [(0.0, "", "")], "", array("i"), array("i", [0])
+        for position in order:
             word, shared = words[position], 0
             for ours, theirs in zip(word, previous):
                 if ours != theirs:
@@ -123,19 +131,24 @@ class PieceCodec:
             del path[shared + 1 :]
             for character in word[shared:]:
                 path.append(self._child(path, character))
-            encoded[position], previous = self._backtrack(path), word
-        return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of(list(map(len, encoded))))
+            ids.extend(self._backtrack(path))
+            ends.append(len(ids))
+            previous = word
+        return list_array(np.asarray(ids), np.asarray(ends)).take(np.argsort(order))
 
     def _child(self, path: list[tuple], character: str) -> tuple[float, str, str]:
         """The next node: its forward score, its best path's last piece, and its longest end that begins a piece."""
         open_end = path[-1][2] + character
         while open_end not in self._endings:
             open_end = open_end[1:]
-        best, last, may_follow = -math.inf, "", self._may_follow
+        best, last = -math.inf, ""
         for piece, length, score in self._endings[open_end]:
             forward, before, _ = path[-length]
-            if may_follow:
-                if may_follow(before, piece):
+            if self._merges:
+                known = self._may_follow[piece]
+                if before not in known:
+                    known[before] = self._merges_into(before, piece)
+                if known[before]:
                     return forward + score, piece, open_end
             elif forward + score > best:
                 best, last = forward + score, piece

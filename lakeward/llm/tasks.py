@@ -88,6 +88,8 @@ def numbers(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
+    # Arrow would keep what it freed for itself, where neither NumPy nor the executor's other workers can use it.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays([_array(columns[field.name], field.type) for field in layout], schema=layout)
 
 

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from lakeward.llm.arrays import bounds_of, list_array, slices_by_size
 from lakeward.llm.files import new_file, open_file
 from lakeward.llm.tasks import Columns, map_batches, text_slices
-from lakeward.llm.word_cache import CACHED_SLICE_BYTES, WordCache
+from lakeward.llm.word_cache import WordCache
 from lakeward.llm.words import as_strings, binary_array, split_words
 from lakeward.operators.ordering import scan_in_order
 from lakeward.session import absolute_path, materialize, path_exists, shuffle_partitions
@@ -48,7 +48,7 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?")])
 _MANIFEST = "file_no long, name string, n_docs long, n_tokens long, first_id long, last_id long"
 _DOCUMENTS_PER_FILE = 1 << 18
 _WORDS_PER_CALL = 1000
-_READ_BYTES = 4 << 20
+_SLICE_BYTES, _READ_BYTES = 6 << 20, 4 << 20
 
 
 def write_token_files(
@@ -184,7 +184,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes, end_id: int,
     for batch in batches:
         encoder = _encoder(vocabulary)
         id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
-        for rows in text_slices(batch["text"], CACHED_SLICE_BYTES):
+        for rows in text_slices(batch["text"], _SLICE_BYTES):
             encoded = (encoder.by_word if by_word else encoder.whole)(batch["text"][rows])
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().astype(id_type), bounds[1:], end_id)

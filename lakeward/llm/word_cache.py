@@ -12,14 +12,13 @@ from lakeward.llm.arrays import list_array
 from lakeward.llm.words import as_strings
 
 CACHE_BYTES = 48 << 20
-# A look-up walks the whole cache, so it pays to bring many words at a time.
-CACHED_SLICE_BYTES = 6 << 20
 
 
 class WordCache:
     """Remembers the ids of words, in Arrow arrays of about ``limit`` bytes at most.
 
     When it is full, the younger half is forgotten: frequent words are met early. No result depends on what it holds.
+    A look-up walks the whole cache, so it pays to bring some megabytes of words at a time.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], limit: int = CACHE_BYTES):
