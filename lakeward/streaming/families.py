@@ -110,8 +110,8 @@ class LiveBackfill:
             self.handover.append(self.handover.spark.range(0, 1, 1, 1).select(*ends))
         parent_seq, child_seq = self._positions()
         # Parents are read first, so the later read of the children has all that these parents had.
-        parents = materialize(_as_read(source.parents.read(), parent_seq))
-        children = materialize(_as_read(source.children.read(), child_seq))
+        parents = source.read_once(_as_read(source.parents.read(), parent_seq))
+        children = source.read_once(_as_read(source.children.read(), child_seq))
         self._publish(self._admit(PARENT, parents, self.lake.parents), self._admit(CHILD, children, self.waiting))
 
     def follow(self, changes: DataFrame, messages: DataFrame) -> StreamJob:

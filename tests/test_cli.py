@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,9 +12,10 @@ import pytest
 from lakeward.cli import FOUND_PROBLEMS, main
 from lakeward.config import Site, read_settings
 from lakeward.entities import CHILD, PARENT
+from lakeward.functions.times import micros
 from lakeward.sources.catalog import CatalogTable, create_database
 from lakeward.sources.embedded import embedded_database, load_table
-from tests.helpers import change, child, keys, parent, values
+from tests.helpers import DAY_OF_AGE, at, change, child, keys, parent, values
 
 AUTUMN = "--start 2023-09-01 --end 2023-12-01"
 
@@ -111,6 +114,17 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert values(site.spark.read.parquet(f"{tmp_path}/answer"), "id") == ["a1", "e1"]
 
 
+@pytest.mark.parametrize("entity", [PARENT, CHILD], ids=["parents", "children"])
+def test_a_raw_message_changes_a_row_but_not_its_day(run, site, make_dataset, tmp_path, entity):
+    # The message is made up for the test. Its image suits both tables, since unknown fields are ignored.
+    image = {"workflow_id": "aged", "id": "a1", "workflow_id_id": "aged", "create_time": micros(at(DAY_OF_AGE))}
+    message = {"message_id": 1, "payload": json.dumps({"seq": 7, "op": "u", "after": image})}
+    make_dataset(result_messages=[message]).read("result_messages").write.parquet(f"{tmp_path}/inbox")
+    run(f"backfill {AUTUMN}")
+    run(f"capture --entity {entity.name} --inbox {tmp_path}/inbox --raw --once")
+    assert values(site.lake[entity], "seq", "archive_day") == [(None, date(2023, 9, 10)), (7, date(2023, 11, 9))]
+
+
 @pytest.mark.parametrize("command", ["backfill", "backfill-resume"])
 def test_a_backfill_closes_the_gaps(run, command):
     gaps = f"backfill-gaps {AUTUMN}"

@@ -9,6 +9,7 @@ from lakeward.archive.backfill import REPORT_SCHEMA, backfill_strictly
 from lakeward.entities import CHILD
 from lakeward.maintenance.mending import repair
 from lakeward.reconcile.counts import daily_counts, incomplete_families
+from lakeward.retention import queries as retention
 from lakeward.retention.guarded import archive_and_purge, preview_purge
 from lakeward.sources.dataset import Dataset
 from lakeward.sources.queries import lake_sql_scan
@@ -19,6 +20,7 @@ HISTORY_ROWS = 20_000
 DAY = between("2023-11-09", "2023-11-10")
 JOBS = {
     "archive": lambda data: archive.rolling_archive(data.spark, data.folder),
+    "scheduled purge": lambda data: retention.retention_purge(data.spark, data.folder),
     "verified purge": lambda data: archive_and_purge(data.source, data.lake, data.quarantine, DAY),
     "repair": lambda data: repair(CHILD, data.source, data.lake.children, DAY),
     "dry run": lambda data: preview_purge(data.source, data.lake, DAY),
@@ -32,8 +34,8 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def long_history(tmp_path_factory):
-    """Twenty families on the day, half of them archived, and very many earlier ones on both sides."""
-    days = ["2023-11-09 10:00"] * 20 + ["2023-10-01 10:00"] * HISTORY_ROWS
+    """Twenty families on the day, half of them archived, twenty expired ones, and very many others."""
+    days = ["2023-11-09 10:00"] * 20 + ["2023-09-10 10:00"] * 20 + ["2023-10-01 10:00"] * HISTORY_ROWS
     parents = [parent(f"p{number}", day) for number, day in enumerate(days)]
     children = [child(f"c{number}", f"p{number}", day) for number, day in enumerate(days)]
     lake = {"lake_workflows": list(map(archived, parents[10:])), "lake_results": list(map(archived, children[10:]))}
