@@ -94,6 +94,15 @@ def test_the_multi_index_misses_no_fingerprint_within_the_radius(radius):
     assert sorted(map(list, HammingIndex(prints).within(queries, radius))) == expected
 
 
+def test_nine_in_ten_leaks_are_found_even_just_above_the_threshold(spark):
+    """One edit spoils 5 of an item's 46 shingles, which leaves a similarity of 41 / 51."""
+    items = [prose(seed, 50).split() for seed in range(300)]
+    docs = documents(spark, [" ".join([*item[:20], "edited", *item[21:]]) for item in items])
+    found = values(find_leaks(docs, benchmark(spark, map(" ".join, items))), "doc_id", "item_id", "similarity")
+    assert all((doc_id, similarity) == (item_id, 41 / 51) for doc_id, item_id, similarity in found)
+    assert len(found) >= 0.9 * len(items)
+
+
 def test_exactly_the_documents_with_an_item_are_flagged(spark, corpus, corpus_texts):
     items = [" ".join(folded_words(text)) for text in values(read_table(spark, corpus, "benchmark"), "text")]
     holds = [any(item in " ".join(folded_words(text)) for item in items) for text in corpus_texts.values()]
