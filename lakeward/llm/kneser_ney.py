@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
@@ -47,11 +48,13 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double, perplex
 class NgramModel:
     """Where a model's tables are, and the few numbers that go with them.
 
+    The tables' names begin with the random ``name``, so that no worker takes them for another model's.
     ``discounts[n - 1]`` are those of order ``n``. ``root`` describes what follows the empty context: the sum of
     the counts of order 1, and how many of them are one, two, and more.
     """
 
     folder: str
+    name: str
     order: int
     shards: int
     shard_bytes: int
@@ -79,26 +82,27 @@ def fit_ngram_model(docs: DataFrame, folder: str, order: int = ORDER, shard_byte
     folder = absolute_path(spark, folder)
     if path_exists(spark, folder):
         raise FileExistsError(f"{folder} exists")
-    texts = docs.select(F.col("text").cast("string"))
+    name = uuid.uuid4().hex
+    prefix, texts = f"{folder}/{name}", docs.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + order)).first()[0] or 0
     shards = max(size // shard_bytes + 1, shuffle_partitions(spark))
 
     words = count_slices(texts, lambda some: [_token_hashes(some)[0]], shards, shard_bytes)
-    counted = write_words(words, folder, shards, _FIRST_WORD_ID)
+    counted = write_words(words, prefix, shards, _FIRST_WORD_ID)
     n_words, n_tokens = counted.agg(F.sum("words"), F.sum("tokens")).first()
-    vocabulary = _share_table(spark, folder, 0, shards, 2)
+    vocabulary = _share_table(spark, prefix, 0, shards, 2)
 
     def ngrams(some: pa.Array) -> list[np.ndarray]:
         hashes, bounds = _token_hashes(some)
         padded, places = _after_start_marks(_mapped(*vocabulary).lookup_frequent(hashes)[1], bounds, order)
         return [padded[places - back] for back in reversed(range(order))]
 
-    write_ngrams(count_slices(texts, ngrams, shards, shard_bytes), folder, shards, order)
-    tallies = _counts_of_counts(spark, folder, shards, order)
+    write_ngrams(count_slices(texts, ngrams, shards, shard_bytes), prefix, shards, order)
+    tallies = _counts_of_counts(spark, prefix, shards, order)
     unigrams = tallies[0]
     root = [unigrams["total"], unigrams["n1"], unigrams["n2"], unigrams["seen"] - unigrams["n1"] - unigrams["n2"]]
     discounts = [estimate_discounts(*(tally[f"n{count}"] for count in range(1, 5))) for tally in tallies]
-    model = NgramModel(folder, order, shards, shard_bytes, n_tokens, n_words, discounts, root)
+    model = NgramModel(folder, name, order, shards, shard_bytes, n_tokens, n_words, discounts, root)
     write_bytes(f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model
 
@@ -111,9 +115,9 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     probability under a unigram model that adds 0.1 to each count. All unknown words share one place in the
     vocabulary, so a model of an empty table gives every token the probability 1.
     """
-    spark, order = docs.sparkSession, model.order
+    spark, order, prefix = docs.sparkSession, model.order, f"{model.folder}/{model.name}"
     widths = [2, *[LOWER_ORDER_COLUMNS] * (order - 1), 1]
-    tables = [_share_table(spark, model.folder, n, model.shards, width) for n, width in enumerate(widths)]
+    tables = [_share_table(spark, prefix, n, model.shards, width) for n, width in enumerate(widths)]
 
     def score(texts: pa.Array) -> Columns:
         hashes, bounds = _token_hashes(texts)
@@ -175,13 +179,13 @@ def _after_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple
     return padded, places
 
 
-def _counts_of_counts(spark: SparkSession, folder: str, shards: int, order: int) -> list:
+def _counts_of_counts(spark: SparkSession, prefix: str, shards: int, order: int) -> list:
     """For each order: its n-grams with a count (``seen``), the sum of those, and how many are 1 to 4."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for n in range(1, order + 1):
-                shard = Shard(read_bytes(f"{table_folder(folder, n)}/{number}"))
+                shard = Shard(read_bytes(f"{table_folder(prefix, n)}/{number}"))
                 counts, keys = shard.values[0].astype(np.int64), shard.frequencies()
                 rare = {f"n{count}": [keys[counts == count].sum()] for count in range(1, 5)}
                 yield {"order": [n], "seen": [keys[counts > 0].sum()], "total": [keys @ counts], **rare}
@@ -192,9 +196,9 @@ def _counts_of_counts(spark: SparkSession, folder: str, shards: int, order: int)
     return sorted(sums.collect())
 
 
-def _share_table(spark: SparkSession, folder: str, order: int, shards: int, columns: int) -> tuple:
+def _share_table(spark: SparkSession, prefix: str, order: int, shards: int, columns: int) -> tuple:
     """What ``_mapped`` needs. A table that isn't on a mounted file system is copied to each executor by Spark."""
-    table = table_folder(folder, order)
+    table = table_folder(prefix, order)
     if not mounted_path(table):
         spark.sparkContext.addFile(table, recursive=True)
     return mounted_path(table), posixpath.basename(table), shards, columns

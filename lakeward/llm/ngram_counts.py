@@ -12,7 +12,6 @@ what follows it, and how many followers have a count of one, two, and more.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -30,9 +29,9 @@ LOWER_ORDER_COLUMNS = 5
 _BLOCKS = "shard int, block binary"
 
 
-def table_folder(folder: str, order: int) -> str:
-    """Order 0 is the vocabulary. The name repeats that of ``folder``, since Spark hands out files by name alone."""
-    return f"{folder}/{posixpath.basename(folder)}-{f'{order}-grams' if order else 'words'}"
+def table_folder(prefix: str, order: int) -> str:
+    """Order 0 is the vocabulary."""
+    return f"{prefix}-{order}-grams" if order else f"{prefix}-words"
 
 
 def count_slices(
@@ -50,7 +49,7 @@ def count_slices(
     return map_batches(texts, count, _BLOCKS)
 
 
-def write_words(counted: DataFrame, folder: str, shards: int, first_id: int) -> DataFrame:
+def write_words(counted: DataFrame, prefix: str, shards: int, first_id: int) -> DataFrame:
     """Write the vocabulary, from a word's hash to its count and id. Returns ``words`` and ``tokens`` per shard.
 
     Ids are dealt by frequency within each shard. Frequent words thus get small ids without a global sort, and
@@ -61,24 +60,24 @@ def write_words(counted: DataFrame, folder: str, shards: int, first_id: int) ->
         hashes, _, (counts,) = _sum_equal(*_unpack(blocks, shard, shards, 1, 1))
         ids = np.empty(len(counts), np.int64)
         ids[np.argsort(counts, kind="stable")[::-1]] = first_id + shard + shards * np.arange(len(counts))
-        write_shard(f"{table_folder(folder, 0)}/{shard}", hashes, [counts, ids], np.uint64)
+        write_shard(f"{table_folder(prefix, 0)}/{shard}", hashes, [counts, ids], np.uint64)
         return {"words": [len(counts)], "tokens": [int(counts.sum())]}
 
     return map_shards(counted, shards, write, "words long, tokens long")
 
 
-def write_ngrams(counted: DataFrame, folder: str, shards: int, order: int) -> None:
+def write_ngrams(counted: DataFrame, prefix: str, shards: int, order: int) -> None:
     """Write the tables of all orders from the counts of the highest. A repeated task writes the same shard again."""
     for n in range(order, 0, -1):
         columns = 1 if n == order else LOWER_ORDER_COLUMNS
-        counted = map_shards(counted, shards, _order_writer(folder, shards, n, columns), _BLOCKS)
+        counted = map_shards(counted, shards, _order_writer(prefix, shards, n, columns), _BLOCKS)
     counted.write.format("noop").mode("append").save()
 
 
-def _order_writer(folder: str, shards: int, order: int, columns: int) -> Callable[[int, pa.Table], Columns]:
+def _order_writer(prefix: str, shards: int, order: int, columns: int) -> Callable[[int, pa.Table], Columns]:
     def write(shard: int, blocks: pa.Table) -> Columns:
         hashes, words, values = _sum_equal(*_unpack(blocks, shard, shards, order, columns))
-        write_shard(f"{table_folder(folder, order)}/{shard}", hashes, values, np.uint32)
+        write_shard(f"{table_folder(prefix, order)}/{shard}", hashes, values, np.uint32)
         if order == 1:
             return {"shard": [], "block": []}
 

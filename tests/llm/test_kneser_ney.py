@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from unittest import mock
@@ -97,6 +98,13 @@ def test_tables_that_are_not_mounted_are_copied_to_the_executors(spark, tmp_path
         PlainModel(texts[:1], 2).assert_scored(texts, in_order(score_texts(documents(spark, texts), model)))
 
 
+def test_a_model_can_be_copied_to_another_folder(spark, tmp_path):
+    docs = documents(spark, [prose(0, 200)])
+    model = fit_ngram_model(docs, str(tmp_path / "model"), 1)
+    copied = NgramModel.load(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "copy")))
+    assert in_order(score_texts(docs, copied)) == in_order(score_texts(docs, model))
+
+
 def test_empty_tables_and_a_folder_in_use(spark, tmp_path):
     model = fit_ngram_model(documents(spark, []), str(tmp_path / "model"))
     rows = in_order(score_texts(documents(spark, ["a b", "a b"], [None, None]), model))
