@@ -67,19 +67,19 @@ class PagedBackfill:
         The run ends before the first page for which ``stop_at`` holds. That condition may use ``page_offset``,
         ``slice_start`` and ``page_no``, which counts this run's pages from 0.
         """
-        rows, pages = self._plan()
+        rows = self.source.extract(self.entity, self.window)
+        keys, pages = self._plan(rows)
         stop = F.min(F.when(F.lit(False) if stop_at is None else stop_at, F.col("page_no")))
         unfinished, due = pages.agg(F.count("*"), F.coalesce(stop, F.count("*"))).first()
         pages = pages.where(F.col("page_no") < due).withColumn("write_no", divide(F.col("page_no"), pages_per_write))
-        rows = materialize(rows.join(pages.select(*_PAGE, "write_no"), _PAGE), "write_no")
+        rows = materialize(rows.join(keys.join(pages.select(*_PAGE, "write_no"), _PAGE), self.entity.key), "write_no")
         for write_no in range(-(-due // pages_per_write)):
             self._copy(*(each.where(F.col("write_no") == write_no) for each in (rows, pages)))
         return unfinished - due
 
-    def _plan(self) -> tuple[DataFrame, DataFrame]:
-        """The source rows with their page, and the unfinished pages, numbered."""
+    def _plan(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of the source rows with their page, and the unfinished pages, numbered."""
         entity, grid = self.entity, Grid(self.window)
-        rows = self.source.extract(entity, self.window)
         points = rows.select(F.col("parent_time").alias("time"), F.lit(1).alias("n"))
         seconds = materialize(windows_by_second(points, grid, [], ["n"], F.col("n") <= self.page_size))
 
@@ -95,7 +95,7 @@ class PagedBackfill:
         unfinished = materialize(pages.join(self.page_log.read(), _LOGGED_PAGE, "left_anti"))
         counted = scan_in_order(unfinished, [], _PAGE, sums={"page_no": "one"})
         pages = materialize(counted.withColumn("page_no", F.col("page_no") - 1))
-        return rows.join(keys.select(entity.key, *_PAGE), entity.key), pages
+        return keys.select(entity.key, *_PAGE), pages
 
     def _copy(self, rows: DataFrame, pages: DataFrame) -> None:
         """The page log comes last, so a stop anywhere before it repeats these pages, which doubles nothing."""
