@@ -7,6 +7,8 @@ are too many for that, their windows are counted one by one instead, which sprea
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,51 +20,88 @@ from lakeward.llm.arrays import bounds_of, list_array, merge_spans, segment_sums
 from lakeward.llm.suffix_arrays import repeated_windows
 from lakeward.llm.suffix_index import MATCH_BYTES, PLACE, Batch, SuffixIndex, read_chunk
 from lakeward.llm.tasks import Columns, map_groups, numbers
-from lakeward.llm.words import binary_array, concatenated
+from lakeward.llm.words import as_bytes, binary_array, concatenated
 from lakeward.operators.joins import skew_join, union_all
 from lakeward.session import materialize, scratch_path, shuffle_partitions
 
 BATCHES = 4
 MAX_GROUP = 8192
 BUCKETS_PER_TASK = 4
+PASSAGE_WORDS = 51
+# So many words are shorter than this only if they average under three bytes, as in a table of digits.
+PASSAGE_MATCH_BYTES = 200
 
 # Windows ``first`` up to ``end`` of a chunk repeat (vote 1), except those that a vote of -1 takes back.
 _VOTES = "chunk long, first int, end int, vote int"
 _CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
+@dataclass(frozen=True)
+class MinLength:
+    """A run of repeated bytes is long enough to cut if it has ``n_bytes`` bytes or ``n_words`` whole words."""
+
+    n_bytes: int
+    n_words: int
+
+    def reached_by(self, text: bytes, start: int, end: int) -> bool:
+        if end - start >= self.n_bytes:
+            return True
+        broken_words = sum(at > 0 and len(text[at - 1 : at + 1].strip()) == 2 for at in (start, end))
+        return len(text[start:end].split()) - broken_words >= self.n_words
+
+
 def remove_repeats(
-    docs: DataFrame, match_bytes: int = MATCH_BYTES, *, batches: int = BATCHES, whole_characters: bool = False
+    docs: DataFrame,
+    match_bytes: int = MATCH_BYTES,
+    *,
+    batches: int = BATCHES,
+    whole_characters: bool = False,
+    min_length: MinLength | None = None,
 ) -> DataFrame:
     """Index ``docs`` in so many batches, and cut out of each text every string that also starts anywhere else.
 
     Strings are ``match_bytes`` bytes of UTF-8 and lie inside one text. They are judged on the input. All their
     occurrences go, the first too, also within one text and where they overlap; so repeated rows empty each other.
-    A null text has no bytes, and an empty table gives an empty result. For the columns, see ``cut_repeats``.
+    A null text has no bytes, and an empty table gives an empty result. For the rest, see ``cut_repeats``.
     """
     index = SuffixIndex(docs.sparkSession, scratch_path(docs.sparkSession), match_bytes)
-    return cut_repeats(index, index.add(docs, batches), whole_characters=whole_characters)
+    return cut_repeats(index, index.add(docs, batches), whole_characters=whole_characters, min_length=min_length)
 
 
-def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES, min_length: MinLength | None = None) -> DataFrame:
     """``docs`` with all their columns and what ``remove_repeats`` leaves of ``text``, in whole characters.
 
     A row that lost something and has only white space left goes. Rows that lost nothing stay as they are.
     """
-    cut = remove_repeats(docs, match_bytes, whole_characters=True)
+    cut = remove_repeats(docs, match_bytes, whole_characters=True, min_length=min_length)
     text = F.col("kept").cast("string")
     left = cut.where((F.size("spans") == 0) | text.rlike(r"\S"))
     return left.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
+def without_long_passages(docs: DataFrame) -> DataFrame:
+    """``without_repeats`` for passages of over 50 words or of at least 400 bytes, whichever they reach first.
+
+    Fifty words of prose take only some 300 bytes. So strings of 200 bytes are matched, and each run that they
+    cover is then measured. Shorter runs, such as a license line or a quotation, stay.
+    """
+    return without_repeats(docs, PASSAGE_MATCH_BYTES, MinLength(MATCH_BYTES, PASSAGE_WORDS))
+
+
 def cut_repeats(
-    index: SuffixIndex, batch: Batch, *, whole_characters: bool = False, max_group: int = MAX_GROUP
+    index: SuffixIndex,
+    batch: Batch,
+    *,
+    whole_characters: bool = False,
+    min_length: MinLength | None = None,
+    max_group: int = MAX_GROUP,
 ) -> DataFrame:
     """Cut out of a batch's texts what repeats in the batch or in anything that the index held before it.
 
     For each row: ``document`` (a struct of all its columns, so none can clash, with ``text`` set to null),
     ``n_bytes``, the maximal removed ``spans`` (``start`` and ``end`` in bytes) and the ``kept`` bytes, which are
-    null if the text was. ``whole_characters`` widens a span that would split a character.
+    null if the text was. ``whole_characters`` widens a span that would split a character. With ``min_length``,
+    a maximal span that falls short of it is neither cut nor listed.
     """
     folder, width = index.folder, index.match_bytes
 
@@ -70,7 +109,7 @@ def cut_repeats(
         documents = read_chunk(folder, chunk)
         texts = documents["text"].combine_chunks()
         spans = _removed_spans(votes, width)
-        return {"document": documents["document"], **_cut_texts(texts, *spans, whole_characters)}
+        return {"document": documents["document"], **_cut_texts(texts, *spans, whole_characters, min_length)}
 
     no_vote = batch.chunks.withColumns({name: F.lit(0) for name in ("first", "end", "vote")})
     votes = _votes(index, batch.matches, max_group).join(batch.chunks, "chunk", "left_semi").unionByName(no_vote)
@@ -142,7 +181,9 @@ def _removed_spans(votes: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]
     return starts.astype(np.int64), ends.astype(np.int64) + width - 1
 
 
-def _cut_texts(texts: pa.Array, starts: np.ndarray, ends: np.ndarray, whole_characters: bool) -> Columns:
+def _cut_texts(
+    texts: pa.Array, starts: np.ndarray, ends: np.ndarray, whole_characters: bool, min_length: MinLength | None
+) -> Columns:
     data, bounds = concatenated(texts)
     rows = np.searchsorted(bounds, starts, "right") - 1
     if whole_characters:
@@ -155,6 +196,11 @@ def _cut_texts(texts: pa.Array, starts: np.ndarray, ends: np.ndarray, whole_char
     span_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
     rows = np.repeat(np.arange(len(texts)), np.diff(span_bounds))
     starts, ends = starts - rows, ends - rows
+    if min_length:
+        contents, places = as_bytes(texts), zip(rows, starts - bounds[rows], ends - bounds[rows])
+        is_long = np.array([min_length.reached_by(contents[row], start, end) for row, start, end in places], bool)
+        starts, ends, rows = starts[is_long], ends[is_long], rows[is_long]
+        span_bounds = bounds_of(is_long)[span_bounds]
 
     kept = b"".join(data[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
     kept_bounds = bounds - bounds_of(segment_sums(ends - starts, span_bounds))

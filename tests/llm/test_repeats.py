@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from lakeward.llm.queries import repeated_passages
-from lakeward.llm.repeats import cut_repeats, remove_repeats, without_repeats
+from lakeward.llm.repeats import MinLength, cut_repeats, remove_repeats, without_long_passages, without_repeats
 from lakeward.llm.suffix_arrays import choose_anchors
 from lakeward.llm.suffix_index import SuffixIndex
 from tests.helpers import stopped_at, values
@@ -122,6 +122,30 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     ]
 
 
+def test_passages_go_from_51_words_or_400_bytes_on(spark):
+    def short_words(letter: str, count: int) -> str:
+        return " ".join(f"{letter}{number:03}" for number in range(count))
+
+    passages = [short_words("a", 51), "".join(short_words("b", 100).split()), short_words("c", 50), "d" * 399]
+    texts = [*(text for passage in passages for text in (passage, f"own {passage} words")), *ODD_TEXTS[:-2]]
+    left = values(without_long_passages(documents(spark, texts)), "doc_id", "text")
+    assert left == [(1, "own  words"), (3, "own  words"), *list(enumerate(texts))[4:]]
+
+
+def test_a_minimum_length_spares_exactly_the_runs_below_it(spark):
+    rng, source = random.Random(0), prose(0, 900).encode()
+    pieces = [source[start : start + rng.randrange(30, 90)] for start in rng.choices(range(len(source)), k=120)]
+    texts, expected = [b"|".join(pieces[first : first + 3]) for first in range(0, 120, 3)], []
+    for text, (spans, _) in zip(texts, every_window(texts, 30)):
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        held = [sum(start <= first and last <= end for first, last in words) for start, end in spans]
+        long = [(start, end) for (start, end), count in zip(spans, held) if end - start >= 60 or count >= 8]
+        kept = bytes(byte for at, byte in enumerate(text) if not any(start <= at < end for start, end in long))
+        expected.append((long, kept))
+    assert expected != every_window(texts, 30) and any(spans for spans, _ in expected)
+    assert outcome(remove_repeats(documents(spark, texts), 30, batches=1, min_length=MinLength(60, 8))) == expected
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).collect() == []
 
