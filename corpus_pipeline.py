@@ -14,7 +14,7 @@ from lakeward.llm.corpus import PIECE_MODEL, read_table, tokenizer_path
 from lakeward.llm.decontamination import drop_contaminated
 from lakeward.llm.pieces import encode_pieces
 from lakeward.llm.quality import fit_log_ratios, keep_quality, trusted_documents
-from lakeward.llm.repeats import without_repeats
+from lakeward.llm.repeats import without_long_passages
 from lakeward.llm.simhash import drop_near_duplicates
 from lakeward.session import materialize
 
@@ -31,8 +31,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated string of 400 bytes, drop documents that have nothing else, and renew ``n_chars``."""
-    shortened = without_repeats(docs)
+    """Cut out repeated passages of over 50 words or 400 bytes, drop emptied documents, and renew ``n_chars``."""
+    shortened = without_long_passages(docs)
     if "n_chars" not in docs.columns:
         return shortened
     n_chars = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars"))
