@@ -52,6 +52,13 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spa
     assert [row["piece_ids"] for row in encoded] == SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).encode(texts)
 
 
+def test_a_shared_passage_of_sixty_words_goes_though_it_is_under_400_bytes(spark):
+    passage = prose(102, 60)
+    docs = documents(spark, [f"( {passage} )", f"[ {passage} ]"])
+    assert len(passage.encode()) < 400
+    assert values(corpus_pipeline.remove_repeated_passages(spark, docs, ""), "text") == ["()", "[]"]
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_a_whole_run(spark, tmp_path, count):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, CLEAN[:count] * 2, range(2 * count)))
