@@ -153,6 +153,9 @@ CHILD = Entity(
 # Archiving and purging handle the parent last, so a parent that is done marks a family that is done.
 CHILDREN_FIRST = (CHILD, PARENT)
 
+# The source renews this column of either entity with every edit.
+EDIT_TIME = "update_time"
+
 # Columns that a lake table may have beside an entity's own: the parent's day, and the change that wrote the row.
 BOOKKEEPING = {"seq": BIGINT, "message_id": BIGINT, "archive_day": DATE}
 MESSAGE_ORDER = ("seq", "message_id")

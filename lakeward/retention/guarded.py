@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.archive.loading import APPENDED, append_in_lake_form
 from lakeward.archive.rolling import archive
-from lakeward.entities import CHILD, CHILDREN_FIRST, PARENT
+from lakeward.entities import CHILD, CHILDREN_FIRST, EDIT_TIME, PARENT, Entity
 from lakeward.functions.times import DEFAULT_ZONE
 from lakeward.operators.copies import with_lake_copies
 from lakeward.operators.families import dangling_keys, family_key, orphans_among, with_child_counts
@@ -46,18 +46,18 @@ def catch_up(
     """Purge every overdue family whose keys are all in the lake; returns per day what was purged and spared.
 
     The other overdue parents stay, with all their children, and are added to ``spared``. A parent whose
-    children an interrupted purge already took is considered by itself, which finishes that purge. A child that
-    arrives after the check is spared, and so is its parent.
+    children an interrupted purge already took is considered by itself, which finishes that purge. A row that
+    arrives or is edited after the check is spared, and so is its parent.
     """
     window = TimeRange.older_than(as_of, retention_days)
-    children = materialize(_child_keys(source, window))
-    families = materialize(_coverage(source, lake, window, children))
+    children = materialize(_child_keys(source, window, EDIT_TIME))
+    families = materialize(_coverage(source, lake, window, children, EDIT_TIME))
     spared.append_new(families.where("NOT is_safe"), spared.columns)
     families = _delete_checked(source, families, children, F.col("is_safe"))
-    spared.append_new(families.where("late_children > 0"), spared.columns)
+    spared.append_new(families.where("changed_rows > 0"), spared.columns)
 
-    is_purged = F.col("is_safe") & (F.col("late_children") == 0)
-    purged_children = F.when(F.col("is_safe"), F.col("children")).otherwise(0)
+    is_purged = F.col("is_safe") & (F.col("changed_rows") == 0)
+    purged_children = F.when(F.col("is_safe"), F.col("children") - F.col("edited_children")).otherwise(0)
     return families.groupBy(F.col("create_time").cast("date").alias("day")).agg(
         F.count_if(is_purged).alias("purged_parents"),
         F.sum(purged_children).alias("purged_children"),
@@ -72,15 +72,16 @@ def archive_and_purge(
     """Archive a range, verify it against the lake as written, and delete only the families that pass.
 
     A row passes if the lake holds it and every copy equals it in all columns; one row that doesn't keeps
-    its whole family in the source. Only rows that passed are ever deleted: a child that arrives after the check
-    counts as unverified, and stays with its parent for the next run. Returns one row per parent.
+    its whole family in the source. Only rows that passed are ever deleted: a row that arrives or is edited after
+    the check counts as unverified, and stays with its parent for the next run. Returns one row per parent.
     """
     run = archive(source, lake, quarantine, window.start, window.end, zone=zone)
     checked, tallies = {}, []
     for entity in CHILDREN_FIRST:
-        rows = source.extract(entity, window)
+        rows = source.extract(entity, window).withColumn("_as_read", F.col(EDIT_TIME))
         copies = narrow_to(lake[entity].read(), rows, entity.key)
-        checked[entity] = materialize(compare_keys(entity, rows, copies, zone, carry=[entity.family_key]))
+        compared = compare_keys(entity, rows, copies, zone, carry=[entity.family_key, "_as_read"])
+        checked[entity] = materialize(compared.withColumnRenamed("_as_read", EDIT_TIME))
         fails = (F.col("lake_copies") == 0) | F.col("differs")
         appended = run.ledgers[entity].where(F.col("action") == APPENDED)
         tallies += [
@@ -92,12 +93,16 @@ def archive_and_purge(
         union_all(tally.toDF(PARENT.key, *counts) for tally in tallies)
         .groupBy(PARENT.key)
         .agg(*(F.count_if(name).alias(name) for name in counts))
-        .join(checked[PARENT], PARENT.key, "left_semi")
+        .join(checked[PARENT].select(PARENT.key, EDIT_TIME), PARENT.key)
     )
     passes = F.col("unverified_rows") == 0
     families = _delete_checked(source, families, checked[CHILD], passes)
-    with_late = {name: F.col(name) + F.col("late_children") for name in ("children", "unverified_rows")}
-    return families.withColumns(with_late).drop("late_children").withColumn("purged", passes)
+    return families.select(
+        PARENT.key,
+        (F.col("children") + F.col("late_children")).alias("children"),
+        "appended_rows",
+        (F.col("unverified_rows") + F.col("changed_rows")).alias("unverified_rows"),
+    ).withColumn("purged", passes)
 
 
 def sweep_orphans(
@@ -128,13 +133,13 @@ def sweep_orphans(
     return report
 
 
-def _child_keys(source: Tables, window: TimeRange) -> DataFrame:
-    columns = [CHILD.key, CHILD.family_key]
+def _child_keys(source: Tables, window: TimeRange, *carried: str) -> DataFrame:
+    columns = [CHILD.key, CHILD.family_key, *carried]
     return source.rows_in(CHILD, window, columns).select(columns)
 
 
-def _coverage(source: Tables, lake: Tables, window: TimeRange, children: DataFrame) -> DataFrame:
-    columns = [PARENT.key, "create_time"]
+def _coverage(source: Tables, lake: Tables, window: TimeRange, children: DataFrame, *carried: str) -> DataFrame:
+    columns = [PARENT.key, "create_time", *carried]
     parents = source.extract(PARENT, window, columns).select(columns)
     families = with_child_counts(
         flag_keys(parents, lake.parents.read(), PARENT.key, "is_archived"),
@@ -147,10 +152,28 @@ def _coverage(source: Tables, lake: Tables, window: TimeRange, children: DataFra
 def _delete_checked(source: Tables, families: DataFrame, children: DataFrame, passes: Column) -> DataFrame:
     """Delete the checked ``children`` of the families that pass, by their own keys, and then the childless parents.
 
-    Returns ``families`` with ``late_children``: those that came after the check, and kept their parent alive.
+    Returns ``families`` with what changed after the check and so stayed: new ``late_children``, ``edited_children``,
+    and ``changed_rows``, which counts both and an edited parent.
     """
-    passed = families.where(passes).select(PARENT.key)
-    source.children.delete(keep_keys(children, CHILD.family_key, passed, CHILD.key).select(CHILD.key))
-    late = materialize(source.children.count_by(CHILD.family_key, passed).toDF(PARENT.key, "late_children"))
-    source.parents.delete(passed.join(late, PARENT.key, "left_anti"))
-    return families.join(late, PARENT.key, "left").fillna(0, ["late_children"])
+    passed = families.where(passes).select(PARENT.key, EDIT_TIME)
+    keys = passed.select(PARENT.key)
+    edited_children = _delete_unedited(source, CHILD, keep_keys(children, CHILD.family_key, keys, CHILD.key))
+    left_children = materialize(source.children.count_by(CHILD.family_key, keys).toDF(PARENT.key, "count"))
+    edited_parents = _delete_unedited(source, PARENT, passed.join(left_children, PARENT.key, "left_anti"))
+
+    counts = {"edited_children": edited_children, "left_children": left_children, "edited_parents": edited_parents}
+    for name, counted in counts.items():
+        families = families.join(counted.toDF(PARENT.key, name), PARENT.key, "left").fillna(0, [name])
+    late, changed = F.col("left_children") - F.col("edited_children"), F.col("left_children") + F.col("edited_parents")
+    return families.withColumns({"late_children": late, "changed_rows": changed})
+
+
+def _delete_unedited(source: Tables, entity: Entity, checked: DataFrame) -> DataFrame:
+    """Delete the rows that still have the ``update_time`` they were checked with; counts the others per family."""
+    table, columns = source[entity], list(dict.fromkeys([entity.key, entity.family_key]))
+    checked = materialize(checked.select(*columns, EDIT_TIME))
+    edited = checked.limit(0)
+    if table.delete(checked.select(entity.key, EDIT_TIME)) < checked.count():
+        left = table.lookup(entity.key, checked.select(entity.key), columns)
+        edited = materialize(left.join(checked, columns, "left_semi"))
+    return edited.groupBy(family_key(entity)).count()

@@ -39,7 +39,7 @@ class CatalogTable(Table):
         return count_while(self.conform(rows), lambda observed: observed.write.insertInto(self.name))
 
     def delete(self, keys: DataFrame) -> int:
-        keys = materialize(keys.distinct())
+        keys = materialize(self._unedited(keys).distinct())
         count = skew_join(self.read().select(keys.columns), keys, keys.columns, "left_semi").count()
         keys.alias("change").mergeInto(self.name, self._matches(keys.columns)).whenMatched().delete().merge()
         return count

@@ -70,7 +70,7 @@ class ParquetTable(Table):
 
     def delete(self, keys: DataFrame) -> int:
         stage = self._new_stage()
-        if matches := self._stage_without(measured(keys), stage):
+        if matches := self._stage_without(measured(self._unedited(keys)), stage):
             self._publish(stage, replaced=list(matches))
         return sum(matches.values())
 

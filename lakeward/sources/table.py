@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.entities import PARENT, Entity
+from lakeward.entities import EDIT_TIME, PARENT, Entity
 from lakeward.functions.times import HOUR, floor_micros, from_wall_micros, wall_micros
 from lakeward.functions.values import all_of
 from lakeward.operators.families import children_of
@@ -39,7 +39,11 @@ class Table(ABC):
 
     @abstractmethod
     def delete(self, keys: DataFrame) -> int:
-        """Delete the rows that equal a row of ``keys`` in its columns, and return their number."""
+        """Delete the rows that equal a row of ``keys`` in its columns, and return their number.
+
+        ``keys`` may end with the ``update_time`` that each row had when it was read, null if it had none. A row
+        that has been edited since then stays.
+        """
 
     def replace(self, rows: DataFrame, on: Sequence[str]) -> None:
         """In one atomic step, put ``rows`` in place of all stored rows that share their ``on`` values."""
@@ -79,6 +83,14 @@ class Table(ABC):
         required = [column.name for column in self.schema if not column.nullable]
         return require_not_null(rows.select(self.columns), required)
 
+    def _unedited(self, keys: DataFrame) -> DataFrame:
+        """The plain keys of a :meth:`delete`, less those that are stored with another ``update_time``."""
+        if EDIT_TIME not in keys.columns:
+            return keys
+        plain = keys.drop(EDIT_TIME)
+        edited = narrow_to(self.read().select(keys.columns), keys, plain.columns[0]).subtract(keys)
+        return plain.join(edited, plain.columns, "left_anti")
+
 
 def count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on the rows and return how many it wrote, without a second pass."""

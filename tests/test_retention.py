@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.archive.backfill import backfill
-from lakeward.entities import CHILD, JOURNAL_SCHEMA, PARENT
+from lakeward.entities import CHILD, EDIT_TIME, JOURNAL_SCHEMA, PARENT, WALL_TIME
 from lakeward.functions.times import DAY
 from lakeward.operators.joins import union_all
 from lakeward.retention.guarded import archive_and_purge, catch_up, sweep_orphans
@@ -17,7 +17,7 @@ from lakeward.retention.purge import Deleted, purge, purge_expired_day
 from lakeward.retention.restore import restore
 from lakeward.sources.dataset import AS_OF
 from lakeward.sources.embedded import embedded_database, load_table
-from lakeward.sources.jdbc import DatabaseTables
+from lakeward.sources.jdbc import DatabaseTables, JdbcTable
 from tests.comparison import bag
 from tests.helpers import archived, at, between, child, keys, parent, stopped_at, values
 
@@ -87,21 +87,66 @@ def test_verified_purge_survives_a_stop_at_every_stage(data):
 
 
 @pytest.fixture(params=["files", "database"])
-def busy_source(request, spark, data, monkeypatch):
-    """A source in which the parent "a" gains a child after the check, just before the first delete."""
+def live_source(request, spark, data):
     with embedded_database(spark) as database:
         source = data.source
         if request.param == "database":
             tables = (load_table(database, each.name, each, source[each].read()) for each in (PARENT, CHILD))
             source = DatabaseTables(*tables)
-        delete = source.children.delete
+        yield source
 
-        def delete_after_an_insert(doomed):
-            source.children.append(data.read("src_result").where("id = 'a1'").withColumn("id", F.lit("late")))
-            return delete(doomed)
 
-        monkeypatch.setattr(source.children, "delete", delete_after_an_insert)
-        yield source
+@pytest.fixture
+def busy_source(live_source, data, monkeypatch):
+    """A source in which the parent "a" gains a child after the check, just before the first delete."""
+    delete = live_source.children.delete
+
+    def delete_after_an_insert(doomed):
+        live_source.children.append(data.read("src_result").where("id = 'a1'").withColumn("id", F.lit("late")))
+        return delete(doomed)
+
+    monkeypatch.setattr(live_source.children, "delete", delete_after_an_insert)
+    return live_source
+
+
+def edit(table, entity, key, time):
+    if isinstance(table, JdbcTable):
+        quote = table.database.quote
+        table.database.execute(
+            f"UPDATE {quote(table.name)} SET {quote(EDIT_TIME)} = '{time}' WHERE {quote(entity.key)} = '{key}'"
+        )
+    else:
+        row = table.read().where(F.col(entity.key) == key)
+        table.replace(row.withColumn(EDIT_TIME, F.lit(time).cast(WALL_TIME)), [entity.key])
+
+
+@pytest.fixture
+def edited_source(live_source, monkeypatch):
+    """A source in which "a2" is edited before the check, and "a1" and "b" after it, just before the first delete."""
+    edit(live_source.children, CHILD, "a2", "2023-12-01 08:00:00.000001")
+    delete = live_source.children.delete
+
+    def delete_after_edits(doomed):
+        edit(live_source.children, CHILD, "a1", "2023-12-09 08:00:00")
+        edit(live_source.parents, PARENT, "b", "2023-12-09 08:00:00")
+        return delete(doomed)
+
+    monkeypatch.setattr(live_source.children, "delete", delete_after_edits)
+    return live_source
+
+
+def test_verified_purge_spares_rows_edited_after_their_check(data, edited_source):
+    families = archive_and_purge(edited_source, data.lake, data.quarantine, EXPIRED_DAY)
+    assert keys(edited_source) == (EVERYONE[0], ["a1", *SURVIVORS[1]])
+    assert values(families, *families.columns) == [("a", 2, 3, 1, False), ("b", 1, 2, 1, False)]
+
+
+def test_catch_up_spares_rows_edited_after_their_check(data, edited_source):
+    backfill(data.source, data.lake, data.quarantine, EXPIRED_DAY)
+    report = catch_up(edited_source, data.lake, AS_OF, journal_of(data))
+    assert keys(edited_source) == (EVERYONE[0], ["a1", *SURVIVORS[1]])
+    assert values(report, *report.columns) == [(date(2023, 9, 10), 0, 2, 2, 1)]
+    assert values(journal_of(data), "workflow_id") == ["a", "b"]
 
 
 def test_verified_purge_spares_a_child_that_it_never_checked(data, busy_source):
