@@ -85,7 +85,8 @@ class SuffixIndex:
             raise ValueError("matches must be from 8 to 4096 bytes long")
         self._spark, self._expected_bytes = spark, expected_bytes
         self.folder, self.match_bytes = absolute_path(spark, folder), match_bytes
-        self._depth = min(MAX_DEPTH, max(match_bytes // 2, 8))
+        # Longer heads would make the arrays both denser and wider. No result depends on their length.
+        self._depth = min(MAX_DEPTH, max(match_bytes // 4, 8))
         stored = next(n for n in count(1) if not path_exists(spark, self._state_path(n))) - 1
         self._state = _State(**json.loads(read_bytes(self._state_path(stored)))) if stored else _State(match_bytes)
         if self._state.match_bytes != match_bytes:
