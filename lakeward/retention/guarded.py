@@ -116,6 +116,7 @@ def sweep_orphans(
     """Archive and delete the orphans that expired by their own time; returns every orphan with its ``action``.
 
     An orphan is deleted only once it has been found in ``lake``, the children's table, after the append.
+    One that is edited meanwhile, perhaps to give it a parent, stays and is reported as 'spared'.
     A dry run only chooses the actions.
     """
     children = source.children.read()
@@ -128,9 +129,13 @@ def sweep_orphans(
         return with_lake_copies(actions, lake.read(), CHILD.key)
 
     append_in_lake_form(CHILD, orphans.where("action = 'archived_and_purged'"), lake, zone)
-    report = materialize(with_lake_copies(actions, lake.read(), CHILD.key))
-    source.children.delete(report.where("action <> 'kept' AND lake_copies > 0").select(CHILD.key))
-    return report
+    report = materialize(with_lake_copies(orphans.select(*actions.columns, EDIT_TIME), lake.read(), CHILD.key))
+    doomed = report.where("action <> 'kept' AND lake_copies > 0").select(CHILD.key, EDIT_TIME)
+    if source.children.delete(doomed) < doomed.count():
+        left = materialize(source.children.lookup(CHILD.key, doomed.select(CHILD.key), [CHILD.key]))
+        outcome = F.when(F.col("_left"), "spared").otherwise(F.col("action"))
+        report = flag_keys(report, left, CHILD.key, "_left").withColumn("action", outcome)
+    return report.select(*actions.columns, "lake_copies")
 
 
 def _child_keys(source: Tables, window: TimeRange, *carried: str) -> DataFrame:

@@ -189,6 +189,21 @@ def test_orphan_is_archived_once_before_it_is_deleted(data):
     assert values(data.source.children, "id") == ["a1", "a2", "b1", "y1"]
 
 
+def test_orphan_sweep_spares_an_orphan_edited_after_it_was_archived(data, live_source, monkeypatch):
+    quiet = data.read("src_result").where("id = 'orphan'").withColumn("id", F.lit("quiet"))
+    live_source.children.append(quiet)
+    delete = live_source.children.delete
+
+    def delete_after_an_edit(doomed):
+        edit(live_source.children, CHILD, "orphan", "2023-12-09 08:00:00")
+        return delete(doomed)
+
+    monkeypatch.setattr(live_source.children, "delete", delete_after_an_edit)
+    report = sweep_orphans(live_source, data.lake.children, AS_OF)
+    assert keys(live_source) == EVERYONE
+    assert values(report, "id", "action") == [("orphan", "spared"), ("quiet", "archived_and_purged")]
+
+
 def test_several_daily_runs_together_equal_the_runs_in_turn(make_dataset):
     """The retention is so short that later runs purge what earlier ones archived."""
     days = {f"d{age}": str(AS_OF - age * DAY) for age in range(7)}
