@@ -24,7 +24,7 @@ from lakeward.changelog.messages import REFUSED_MESSAGE_SCHEMA
 from lakeward.config import Site, read_settings
 from lakeward.entities import CHILDREN_FIRST, COPY_LOG_SCHEMA, JOURNAL_SCHEMA, MESSAGE_SCHEMA, PARENT, Entity
 from lakeward.functions.times import DAY, now
-from lakeward.maintenance.layout import refresh_parent_days
+from lakeward.maintenance.layout import refile_children, refresh_parent_days
 from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
 from lakeward.plans.gaps import gap_report
 from lakeward.plans.grids import Grid
@@ -248,6 +248,11 @@ def run_refresh(site: Site, args: Arguments) -> None:
     _report(refresh_parent_days(site.source.parents, site.lake.parents, site.zone), args)
 
 
+def run_refile(site: Site, args: Arguments) -> None:
+    """Move archived children that are filed under another day than their parent's."""
+    _report(refile_children(site.lake, site.zone), args)
+
+
 def run_deduplicate(site: Site, args: Arguments) -> None:
     """Keep one copy of each key in a lake table."""
     _report(deduplicate(args.entity, site.lake[args.entity]), args)
@@ -283,6 +288,7 @@ COMMANDS: dict[str, tuple[Callable[[Site, Arguments], bool | None], str]] = {
     "repair": (run_repair, "--entity --start --end [--output]"),
     "merge-edits": (run_merge, "[--since] [--output]"),
     "refresh-days": (run_refresh, "[--output]"),
+    "refile-children": (run_refile, "[--output]"),
     "deduplicate": (run_deduplicate, "--entity [--output]"),
     "sql": (run_statement, "statement [--output]"),
 }

@@ -1,4 +1,4 @@
-"""File the lake by the parent's day, and overwrite whole days."""
+"""File the lake by the parent's day, keep it so, and overwrite whole days."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeward.archive.loading import for_table, with_bookkeeping, with_stored_versions
 from lakeward.entities import CHILD, PARENT, Entity
 from lakeward.functions.times import DEFAULT_ZONE, local_day
-from lakeward.operators.families import archive_days, as_foreign_key
+from lakeward.operators.families import archive_days, as_foreign_key, children_of, family_key
 from lakeward.operators.joins import skew_join
 from lakeward.operators.mapping import is_unfit
 from lakeward.session import materialize
@@ -31,6 +31,26 @@ def file_by_day(entity: Entity, lake: Tables, target: Table, zone: str = DEFAULT
     return target.append(with_bookkeeping(rows, target.columns))
 
 
+def refile_children(lake: Tables, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Move archived children to their parent's day, where an edit changed that day or the parent came after them.
+
+    Only ``archive_day`` changes, in one atomic step, and only the days that hold such a family are rewritten.
+    A child whose parent isn't archived stays where it is. Returns the ``families`` and ``children`` that went
+    from each ``old_day`` to each ``archive_day``.
+    """
+    if "archive_day" not in lake.children.columns:
+        raise ValueError("the lake's children aren't filed by day")
+    children = lake.children.read()
+    filed = children.groupBy(family_key(CHILD), F.col("archive_day").alias("old_day")).count()
+    dated = filed.join(archive_days(lake.parents.read(), zone), PARENT.key)
+    moves = materialize(dated.where(~F.col("old_day").eqNullSafe(F.col("archive_day"))))
+
+    if not moves.isEmpty():
+        families = moves.select(PARENT.key, "archive_day").distinct()
+        lake.children.replace(children_of(children.drop("archive_day"), families, "archive_day"), [CHILD.family_key])
+    return moves.groupBy("old_day", "archive_day").agg(F.count("*").alias("families"), F.sum("count").alias("children"))
+
+
 def day_sizes(entity: Entity, rows: DataFrame) -> DataFrame:
     """Per ``archive_day``: its rows, its families and the UTF-8 bytes of all its text."""
     text_bytes = sum(F.ifnull(F.octet_length(name).cast("bigint"), F.lit(0)) for name in entity.text_columns)

@@ -105,6 +105,7 @@ def test_capture_and_maintenance_share_one_lake(run, site, data, tmp_path):
     assert run("check-fields --entity parent") == FOUND_PROBLEMS
 
     assert run("merge-edits --since 2023-01-01") == run("refresh-days") == run("check-fields --entity parent") == 0
+    assert run("refile-children") == 0
     site.lake.parents.delete(data.read("src_workflow").where("workflow_id = 'aged'").select("workflow_id"))
     commands = (f"repair {AUTUMN}", "deduplicate", f"snapshot --target {tmp_path}/copy", "check-fields")
     for command in commands:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeward.archive.loading import for_table
 from lakeward.entities import CHILD, PARENT
 from lakeward.functions.times import DEFAULT_ZONE, HOUR, now
-from lakeward.maintenance.layout import file_by_day, refresh_parent_days
+from lakeward.maintenance.layout import file_by_day, refile_children, refresh_parent_days
 from lakeward.maintenance.mending import MARK_SCHEMA, deduplicate, merge_edited_parents, repair
 from lakeward.sources import parquet
 from lakeward.sources.dataset import HISTORY, Dataset
 from lakeward.streaming.capture import message_archive_schema
 from lakeward.streaming.job import upsert
 from tests.comparison import bag
-from tests.helpers import archived, at, child, files_of, parent, stopped_at, values
+from tests.helpers import NO_BROADCAST, archived, at, child, files_of, parent, settings, stopped_at, values
 
 MARK = at("2023-11-10")
 
@@ -137,3 +139,39 @@ def test_filing_keeps_every_row_in_few_files_of_bounded_size(spark, awkward_fold
     assert len(files_of(filed)) == sum(-(-rows // 1000) for rows in day_sizes)
     with pytest.raises(ValueError, match="already"):
         file_by_day(CHILD, data.lake, filed)
+
+
+@pytest.mark.parametrize("changed", [{}, NO_BROADCAST], ids=["small", "large"])
+def test_children_follow_their_parent_to_its_new_day(spark, make_dataset, changed):
+    owners = [("m1", "moved"), ("m1", "moved"), ("l1", "late"), ("s1", "still"), ("o1", "gone"), ("o2", None)]
+    data = make_dataset(
+        src_workflow=[parent("moved", "2023-11-10 00:30"), parent("late", "2023-11-10 23:30")],
+        lake_workflows=[archived(parent("moved", "2023-11-09")), archived(parent("still", "2023-11-01"))],
+        lake_results=[archived(child(key, owner, log=key)) for key, owner in owners],
+    )
+    lake, old_day, new_day = data.empty_lake, date(2023, 11, 9), date(2023, 11, 10)
+    for entity in (PARENT, CHILD):
+        file_by_day(entity, data.lake, lake[entity])
+    edits = data.source.rows_in(PARENT, HISTORY)
+    lake.parents.replace(for_table(PARENT, edits, lake.parents, DEFAULT_ZONE), [PARENT.key])
+    rows, payloads = bag(lake.children.read()), bag(lake.children.read().drop("archive_day"))
+    (other_days_file,) = (name for name in files_of(lake.children) if "2023-11-01" in name)
+
+    with settings(spark, changed):
+        with stopped_at(lake.children, "_publish"):
+            refile_children(lake)
+        assert bag(lake.children.read()) == rows
+        report = refile_children(lake)
+
+    assert values(report, *report.columns) == [(None, new_day, 1, 1), (old_day, new_day, 1, 2)]
+    moved, stayed = ["l1", "m1", "m1"], [("o1", None), ("o2", None), ("s1", date(2023, 11, 1))]
+    assert values(lake.children, "id", "archive_day") == [(key, new_day) for key in moved] + stayed
+    assert bag(lake.children.read().drop("archive_day")) == payloads
+    files = files_of(lake.children)
+    assert other_days_file in files
+    assert refile_children(lake).isEmpty() and files_of(lake.children) == files
+
+
+def test_a_lake_without_days_is_not_refiled(make_dataset):
+    with pytest.raises(ValueError, match="filed by day"):
+        refile_children(make_dataset().lake)
