@@ -29,16 +29,17 @@ def scan_in_order(
     sums: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Walk each group in ``order`` and add columns; every mapping goes from new name to existing column.
 
     ``sums`` run up to and including the row. ``previous`` and ``following`` take a value from the
     adjacent row, and are null at the group's ends. ``order`` must be unique within a group; its first
     column must be text or an integer, and never null. ``rows`` is read several times, so materialize it
-    if it is costly.
+    if it is costly. A known ``row_count`` saves one of those reads; it only sets the size of the blocks.
     """
     sums, previous, following = sums or {}, previous or {}, following or {}
-    blocks = _cut_into_blocks(rows, group, order[0])
+    blocks = _cut_into_blocks(rows, group, order[0], rows.count() if row_count is None else row_count)
     block = [*group, "_block"]
 
     position = F.struct(*order)
@@ -72,13 +73,14 @@ def scan_in_order(
     return joined.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], key: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], key: str, row_count: int | None = None) -> DataFrame:
     """Add ``row_no``, which counts each group's rows from 0 in the order of the unique ``key``."""
-    counted = scan_in_order(rows.withColumn("_one", F.lit(1)), group, [key], sums={"row_no": "_one"})
+    ones = rows.withColumn("_one", F.lit(1))
+    counted = scan_in_order(ones, group, [key], sums={"row_no": "_one"}, row_count=row_count)
     return counted.withColumn("row_no", F.col("row_no") - 1).drop("_one")
 
 
-def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: str, row_count: int) -> DataFrame:
     """Add ``_block``, which rises with ``order``, and ``_cut_group``, a number if the group has several blocks.
 
     The cut points come from a sample of bounded size and enter the plan as constants, so a rerun
@@ -86,7 +88,7 @@ def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: str) -> DataF
     """
     group_hash = F.xxhash64(F.lit(0), *group)
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
+    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(row_count, 1))
     samples = defaultdict(list)
     for hashed, value in sorted(rows.select(group_hash, order).sample(fraction, seed=0).collect()):
         samples[hashed].append(value)

@@ -117,3 +117,9 @@ def test_components_equal_brute_force(spark):
     found = connected_components(spark.createDataFrame(links, "a string, b string"))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups))
+
+
+@pytest.mark.parametrize("row_count", [0, 2000, 10**9])
+def test_row_numbers_do_not_depend_on_the_stated_row_count(spark, row_count):
+    numbered = number_rows(spark.range(2000), [], "id", row_count)
+    assert values(numbered, "id", "row_no") == [(number, number) for number in range(2000)]
