@@ -122,7 +122,7 @@ def _hot_key_fanouts(facts: DataFrame, keys: list[str]) -> dict[int, int]:
 
     A key beyond the ``MAX_HOT_KEYS`` heaviest has under 0.2% of the rows and is left to adaptive execution.
     """
-    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     counts = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     heaviest = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
     total = heaviest.pop(None, 0)

@@ -90,7 +90,7 @@ def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: str, row_coun
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(row_count, 1))
     samples = defaultdict(list)
-    for hashed, value in sorted(rows.select(group_hash, order).sample(fraction, seed=0).collect()):
+    for hashed, value in sorted(rows.select(group_hash, order).sample(fraction=fraction, seed=0).collect()):
         samples[hashed].append(value)
     cuts = {
         hashed: values[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]

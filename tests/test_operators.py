@@ -123,3 +123,11 @@ def test_components_equal_brute_force(spark):
 def test_row_numbers_do_not_depend_on_the_stated_row_count(spark, row_count):
     numbered = number_rows(spark.range(2000), [], "id", row_count)
     assert values(numbered, "id", "row_no") == [(number, number) for number in range(2000)]
+
+
+def test_every_run_deals_rows_to_the_same_tasks(spark, no_broadcast, skewed):
+    lookup = spark.createDataFrame([("hot", 1)], "key string, n int")
+    for job in (lambda: number_rows(skewed, ["key"], "id"), lambda: skew_join(skewed, lookup, "key", "left", "id")):
+        with settings(spark, UNMERGED_PARTITIONS):
+            deals = {frozenset(job().withColumn("task", F.spark_partition_id()).collect()) for _ in range(3)}
+        assert len(deals) == 1
