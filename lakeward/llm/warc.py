@@ -141,7 +141,7 @@ def _train_dictionary(rows: DataFrame, date: str) -> bytes:
     """Learn from the records of a sample of pages. The dictionary changes how small files are, not what they hold."""
     share = min(1.0, SAMPLE_RECORDS / max(rows.count(), 1))
     heads = [F.substring(name, 1, SAMPLE_PAYLOAD_BYTES).alias(name) for name in ("url", "payload")]
-    sample = rows.sample(share, seed=0).select("page_id", *heads).limit(SAMPLE_RECORDS).toArrow()
+    sample = rows.sample(fraction=share, seed=0).select("page_id", *heads).limit(SAMPLE_RECORDS).toArrow()
     records = [_page_record(page, date) for page in sample.to_pylist()]
     if not records:
         return b""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.corpus import read_table
 from lakeward.llm.expected import PAGE_REVISITS
 from lakeward.llm.queries import warc_round_trip
-from lakeward.llm.warc import read_archives, read_record, write_archives
+from lakeward.llm.warc import SAMPLE_RECORDS, _train_dictionary, read_archives, read_record, write_archives
 from tests.helpers import values
 from tests.llm.samples import ODD_TEXTS, assert_agrees_with_sql, in_order, prose
 
@@ -93,3 +93,10 @@ def test_a_file_that_was_cut_short_fails_and_a_stray_one_is_ignored(spark, tmp_p
 def test_no_pages_give_no_files(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).collect() == []
     assert read_archives(spark, str(tmp_path)).collect() == []
+
+
+def test_the_same_pages_give_the_same_dictionary(spark):
+    given = spark.range(3 * SAMPLE_RECORDS).selectExpr(
+        "id AS page_id", "'http://example.org/' || id AS url", "binary(md5(string(id))) AS payload"
+    )
+    assert len({_train_dictionary(given, "2024-01-01T00:00:00Z") for _ in range(2)}) == 1
