@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.entities import BOOKKEEPING, MESSAGE_ORDER, PARENT, Entity
-from lakeward.operators.joins import flag_keys, narrow_to, union_all
+from lakeward.operators.joins import flag_keys, narrow_to, shuffled, union_all
 from lakeward.operators.mapping import is_unfit, refused, require_not_null, to_lake
 from lakeward.session import gathered, materialize, together
 from lakeward.sources.table import Table, Tables
@@ -58,23 +58,27 @@ def validate(entity: Entity, rows: DataFrame, quarantine: Table, strict: bool =
     return require_not_null(rows.where(~is_unfit(entity)), entity.required)
 
 
-def set_aside(entity: Entity, rows: DataFrame, quarantine: Table) -> None:
+def set_aside(entity: Entity, rows: DataFrame, quarantine: Table, broadcast: bool = True) -> None:
     """Store the unfit rows whole, once for each reason, however often they are offered."""
-    count = quarantine.append_new(gathered(refused(entity, rows)), [entity.key, "reason"])
+    unfit = gathered(refused(entity, rows))
+    count = quarantine.append_new(unfit if broadcast else shuffled(unfit), [entity.key, "reason"])
     if count:
         log.warning("quarantined %d %s rows", count, entity.name)
 
 
-def decide(entity: Entity, rows: DataFrame, lake: Table) -> DataFrame:
+def decide(entity: Entity, rows: DataFrame, lake: Table, broadcast: bool = True) -> DataFrame:
     """Add ``action``: present if the lake holds the key, else rejected if unfit, else appended.
 
     The key column of all days is searched, since a copy with a shifted or edited time lies under another day.
+    A job of many batches turns ``broadcast`` off, here and in :func:`load`, to keep its keys away from the driver.
     """
     action = F.when(F.col("_held"), PRESENT).when(is_unfit(entity), REJECTED).otherwise(APPENDED)
-    return flag_keys(rows, lake.read(), entity.key, "_held").withColumn("action", action).drop("_held")
+    return flag_keys(rows, lake.read(), entity.key, "_held", broadcast).withColumn("action", action).drop("_held")
 
 
-def load(decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str) -> dict[str, int]:
+def load(
+    decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables, zone: str, broadcast: bool = True
+) -> dict[str, int]:
     """Carry out the actions that :func:`decide` chose, and return the rows appended per entity.
 
     The lake tables are written one after the other, in the order given; the quarantine is written meanwhile.
@@ -88,7 +92,7 @@ def load(decided: Mapping[Entity, DataFrame], lake: Tables, quarantine: Tables,
 
     def set_rejected_aside() -> None:
         for entity, rows in decided.items():
-            set_aside(entity, rows.where(F.col("action") == REJECTED), quarantine[entity])
+            set_aside(entity, rows.where(F.col("action") == REJECTED), quarantine[entity], broadcast)
 
     return together(lake.spark, append_in_order, set_rejected_aside)[0]
 

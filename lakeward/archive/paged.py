@@ -13,7 +13,7 @@ from lakeward.entities import BIGINT, INT, TEXT, WALL_TIME, Entity, schema_of
 from lakeward.functions.times import DEFAULT_ZONE, seconds_between, wall_time
 from lakeward.functions.values import divide
 from lakeward.operators.copies import with_lake_copies
-from lakeward.operators.joins import skew_join
+from lakeward.operators.joins import shuffled, sift, skew_join
 from lakeward.operators.mapping import is_unfit
 from lakeward.operators.ordering import number_rows, scan_in_order
 from lakeward.plans.gaps import DONE
@@ -49,6 +49,9 @@ class PagedBackfill:
     slice has one empty page. ``page_log`` gets a row per page once its rows are stored, with a digest of its keys:
     if the source has changed so that a page holds other keys, it no longer counts as finished. ``copy_log`` gets
     each slice whose pages are all finished.
+
+    Rows, keys and pages meet in shuffles. Each write's share of them may look small enough to broadcast, but the
+    shares add up to the whole table.
     """
 
     entity: Entity
@@ -67,45 +70,52 @@ class PagedBackfill:
         The run ends before the first page for which ``stop_at`` holds. That condition may use ``page_offset``,
         ``slice_start`` and ``page_no``, which counts this run's pages from 0.
         """
-        rows = self.source.extract(self.entity, self.window)
-        keys, pages = self._plan(rows)
+        times, rows = self.source.extract_apart(self.entity, self.window)
+        keys, pages = self._plan(times)
         stop = F.min(F.when(F.lit(False) if stop_at is None else stop_at, F.col("page_no")))
         unfinished, due = pages.agg(F.count("*"), F.coalesce(stop, F.count("*"))).first()
         pages = pages.where(F.col("page_no") < due).withColumn("write_no", divide(F.col("page_no"), pages_per_write))
-        rows = materialize(rows.join(keys.join(pages.select(*_PAGE, "write_no"), _PAGE), self.entity.key), "write_no")
+        keys = materialize(keys.join(shuffled(pages.select(*_PAGE, "write_no")), _PAGE))
+        rows = materialize(sift(rows, keys, self.entity.key).join(shuffled(keys), self.entity.key), "write_no")
         for write_no in range(-(-due // pages_per_write)):
             self._copy(*(each.where(F.col("write_no") == write_no) for each in (rows, pages)))
         return unfinished - due
 
-    def _plan(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The keys of the source rows with their page, and the unfinished pages, numbered."""
+    def _plan(self, times: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of the source rows with their day and page, and the unfinished pages, numbered."""
         entity, grid = self.entity, Grid(self.window)
-        points = rows.select(F.col("parent_time").alias("time"), F.lit(1).alias("n"))
+        points = times.select(F.col("parent_time").alias("time"), F.lit(1).alias("n"))
         seconds = materialize(windows_by_second(points, grid, [], ["n"], F.col("n") <= self.page_size))
 
         second = seconds_between(wall_time(self.window.start), F.col("parent_time")).alias("second")
-        keys = skew_join(rows.select(entity.key, second), seconds, "second", spread=entity.key)
-        offset = F.col("row_no") - F.col("row_no") % self.page_size
-        numbered = number_rows(materialize(keys.select(entity.key, "low", "n")), ["low"], entity.key)
-        keys = materialize(numbered.withColumn("page_offset", offset))
+        dated = times.select(entity.key, second, F.col("parent_time").cast("date").alias("archive_day"))
+        keys = skew_join(dated, seconds, "second", spread=entity.key, broadcast=False)
+        keys = materialize(keys.select(entity.key, "archive_day", "low", "n"))
+        in_burst, offset = F.col("n") > self.page_size, F.col("row_no") - F.col("row_no") % self.page_size
+        numbered = number_rows(keys.where(in_burst), ["low"], entity.key)
+        bursts = materialize(numbered.withColumn("page_offset", offset).drop("row_no"))
+        keys = bursts.unionByName(keys.where(~in_burst).withColumn("page_offset", F.lit(0)))
 
         filled = keys.groupBy(*_PAGE, "n").agg(F.bit_xor(F.xxhash64(entity.key)).alias("keys_digest"))
         job = (F.lit(entity.name).alias("entity"), F.lit(self.page_size).alias("page_size"), F.lit(1).alias("one"))
-        pages = all_windows(seconds, grid).join(filled, "low", "left").fillna(0).select("*", *slice_bounds(grid), *job)
-        unfinished = materialize(pages.join(self.page_log.read(), _LOGGED_PAGE, "left_anti"))
+        pages = all_windows(seconds, grid).join(shuffled(filled), "low", "left")
+        pages = pages.fillna(0).select("*", *slice_bounds(grid), *job)
+        unfinished = materialize(pages.join(shuffled(self.page_log.read()), _LOGGED_PAGE, "left_anti"))
         counted = scan_in_order(unfinished, [], _PAGE, sums={"page_no": "one"})
         pages = materialize(counted.withColumn("page_no", F.col("page_no") - 1))
-        return keys.select(entity.key, *_PAGE), pages
+        return keys.select(entity.key, "archive_day", *_PAGE), pages
 
     def _copy(self, rows: DataFrame, pages: DataFrame) -> None:
         """The page log comes last, so a stop anywhere before it repeats these pages, which doubles nothing."""
         entity, lake = self.entity, self.lake[self.entity]
-        load({entity: decide(entity, rows, lake)}, self.lake, self.quarantine, self.zone)
+        decided = decide(entity, rows, lake, broadcast=False)
+        load({entity: decided}, self.lake, self.quarantine, self.zone, broadcast=False)
 
         completed = pages.where(F.col("page_offset") + self.page_size >= F.col("n")).withColumn("outcome", F.lit(DONE))
-        log_slices(self.copy_log, completed.join(self.copy_log.read(), [*_SLICE, "outcome"], "left_anti"), self.zone)
+        logged = shuffled(sift(self.copy_log.read(), completed, "slice_start"))
+        log_slices(self.copy_log, completed.join(logged, [*_SLICE, "outcome"], "left_anti"), self.zone)
 
-        stored = with_lake_copies(rows, lake.read(), entity.key).groupBy(*_PAGE)
+        stored = with_lake_copies(rows, lake.read(), entity.key, broadcast=False).groupBy(*_PAGE)
         rejected = F.count_if(is_unfit(entity)).alias("rejected_rows")
         counts = stored.agg(rejected, F.sum("lake_copies").alias("lake_rows"))
-        self.page_log.append(pages.join(counts, _PAGE, "left").fillna(0).select(self.page_log.columns))
+        self.page_log.append(pages.join(shuffled(counts), _PAGE, "left").fillna(0).select(self.page_log.columns))

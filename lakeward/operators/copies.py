@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.joins import narrow_to
+from lakeward.operators.joins import narrow_to, shuffled, sift
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,8 +26,13 @@ def best_copy(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*ranking)).alias("_row")).select(key, "_row.*").select(rows.columns)
 
 
-def with_lake_copies(rows: DataFrame, lake: DataFrame, key: str, **summaries: Column) -> DataFrame:
-    """Add ``lake_copies``, the number of lake rows with the row's unique key, and named aggregates of them."""
-    copies = narrow_to(lake, rows, key).groupBy(key)
+def with_lake_copies(
+    rows: DataFrame, lake: DataFrame, key: str, broadcast: bool = True, **summaries: Column
+) -> DataFrame:
+    """Add ``lake_copies``, the number of lake rows with the row's unique key, and named aggregates of them.
+
+    Without ``broadcast``, no key reaches the driver.
+    """
+    copies = (narrow_to if broadcast else sift)(lake, rows, key).groupBy(key)
     stored = copies.agg(F.count("*").alias("lake_copies"), *(value.alias(name) for name, value in summaries.items()))
-    return rows.join(stored, key, "left").fillna(0, ["lake_copies"])
+    return rows.join(stored if broadcast else shuffled(stored), key, "left").fillna(0, ["lake_copies"])

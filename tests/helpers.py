@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -76,6 +77,23 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
     """How many rows the tasks of a job write to shuffles, from an event log that is kept in the empty ``folder``."""
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', _events_of(spark, job, folder))))
+
+
+def rows_broadcast(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """How many rows the driver collects for a job's broadcast joins; ``folder`` is as for :func:`rows_shuffled`."""
+    events = [json.loads(line) for line in _events_of(spark, job, folder).splitlines()]
+    counts = dict(update for event in events for update in event.get("accumUpdates", []))
+    nodes, counters = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {each["accumulatorId"] for each in node["metrics"] if each["name"] == "number of output rows"}
+    return sum(counts.get(counter, 0) for counter in counters)
+
+
+def _events_of(spark: SparkSession, job: Callable[[], object], folder: Path) -> str:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     location = jvm.java.net.URI(folder.as_uri())
@@ -88,7 +106,7 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object], folder: Path)
     finally:
         context.removeSparkListener(log)
         log.stop()
-    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "job").read_text())))
+    return (folder / "job").read_text()
 
 
 @contextmanager

@@ -20,7 +20,19 @@ from lakeward.operators.mapping import to_lake
 from lakeward.plans.gaps import uncovered
 from lakeward.sources.dataset import AS_OF, Dataset
 from tests.comparison import bag
-from tests.helpers import archived, at, between, child, files_of, keys, parent, stopped_at, values
+from tests.helpers import (
+    archived,
+    at,
+    between,
+    child,
+    files_of,
+    keys,
+    parent,
+    rows_broadcast,
+    settings,
+    stopped_at,
+    values,
+)
 
 NOVEMBER = between("2023-11-01", "2023-12-01")
 PARENTS = [
@@ -155,6 +167,24 @@ def test_a_stopped_burst_resumes_at_its_page(make_dataset):
     assert "c2b" in values(lake.children, "id")
 
 
+@pytest.mark.parametrize("threshold", ["10m", "40k"])
+def test_a_paged_backfill_keeps_its_keys_away_from_the_driver(spark, make_dataset, tmp_path, threshold):
+    burst = [child(f"c{number:04}", "morning") for number in range(4000)]
+    undated = [child(f"b{number}", "morning", None) for number in range(1000)]
+    history = [child(f"old{number}", "gone") for number in range(20_000)]
+    held = list(map(archived, [*history, *burst[-1000:], burst[-1]]))
+    data = make_dataset(src_workflow=PARENTS, src_result=burst + undated, lake_results=held)
+    logs = data.new_table("pages", PAGE_LOG_SCHEMA), data.clone("copy_log")
+    moment = between("2023-11-09 08:00:00", "2023-11-09 08:00:02")
+    job = PagedBackfill(CHILD, data.source, data.lake, data.quarantine, *logs, moment, page_size=2500)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        broadcast = rows_broadcast(spark, lambda: job.run(pages_per_write=1), tmp_path)
+    assert values(job.page_log, "page_offset", "rejected_rows", "lake_rows") == [(0, 1000, 1500), (2500, 0, 2501)]
+    assert data.lake.children.read().count() == 24_001 and data.quarantine.children.read().count() == 1000
+    assert 0 < broadcast < len(burst) / 10
+
+
 def test_mended_rows_leave_the_quarantine_for_the_lake(data):
     lake = data.empty_lake
     backfill(data.source, lake, data.quarantine, NOVEMBER)
