@@ -12,11 +12,11 @@ from lakeward.llm.language import fit_languages, identify_languages
 from lakeward.llm.licenses import scan_licenses
 from lakeward.llm.pieces import encode_pieces
 from lakeward.llm.quality import fit_log_ratios, judge_quality, trusted_documents
-from lakeward.llm.repeats import remove_repeats
+from lakeward.llm.repeats import LONG_PASSAGE, PASSAGE_MATCH_BYTES, remove_repeats
 from lakeward.llm.simhash import near_duplicate_groups
 from lakeward.llm.token_files import read_token_files, write_token_files
 from lakeward.llm.warc import read_archives, write_archives
-from lakeward.session import scratch_path
+from lakeward.session import scratch_path, short_lived_shuffles
 
 END_ID = 1
 
@@ -59,15 +59,24 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes are cut out, and a digest of the rest."""
+    """What every document loses when all repeated strings of 400 bytes are cut out, and a digest of the rest.
+
+    A passage of over 50 words can be shorter than that. ``n_removed_with_passages`` is the loss in bytes when those
+    that still repeat in the rest are cut out as well.
+    """
     kept = F.coalesce("kept", F.lit(b""))
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
-        "document.doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length(kept)).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"),
-    )
+    with short_lived_shuffles(spark):
+        rest = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+            "document.doc_id",
+            "n_bytes",
+            (F.col("n_bytes") - F.octet_length(kept)).alias("n_removed"),
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2(kept, 256).alias("kept_sha256"),
+            kept.cast("string").alias("text"),
+        )
+        cut = remove_repeats(rest, PASSAGE_MATCH_BYTES, batches=1, min_length=LONG_PASSAGE)
+    whole_loss = F.col("document.n_bytes") - F.octet_length(kept)
+    return cut.select("document.*", whole_loss.alias("n_removed_with_passages")).drop("text")
 
 
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:

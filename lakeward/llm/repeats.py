@@ -50,6 +50,9 @@ class MinLength:
         return len(text[start:end].split()) - broken_words >= self.n_words
 
 
+LONG_PASSAGE = MinLength(MATCH_BYTES, PASSAGE_WORDS)
+
+
 def remove_repeats(
     docs: DataFrame,
     match_bytes: int = MATCH_BYTES,
@@ -85,7 +88,7 @@ def without_long_passages(docs: DataFrame) -> DataFrame:
     Fifty words of prose take only some 300 bytes. So strings of 200 bytes are matched, and each run that they
     cover is then measured. Shorter runs, such as a license line or a quotation, stay.
     """
-    return without_repeats(docs, PASSAGE_MATCH_BYTES, MinLength(MATCH_BYTES, PASSAGE_WORDS))
+    return without_repeats(docs, PASSAGE_MATCH_BYTES, LONG_PASSAGE)
 
 
 def cut_repeats(

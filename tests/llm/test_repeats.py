@@ -33,6 +33,19 @@ def every_window(texts: list, width: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def passage_bytes(texts: list[bytes]) -> list[int]:
+    """The bytes of each text in repeated runs of over 50 whole words or at least 400 bytes."""
+
+    def is_long(text: bytes, start: int, end: int) -> bool:
+        whole_words = sum(start <= word.start() and word.end() <= end for word in re.finditer(rb"\S+", text))
+        return end - start >= 400 or whole_words > 50
+
+    return [
+        sum(end - start for start, end in spans if is_long(text, start, end))
+        for text, (spans, _) in zip(texts, every_window(texts, 200))
+    ]
+
+
 def outcome(cut) -> list[tuple[list, bytes]]:
     rows = in_order(cut.select("document.doc_id", "spans", "kept"))
     return [([tuple(span.values()) for span in row["spans"]], row["kept"] or b"") for row in rows]
@@ -53,13 +66,22 @@ def tangled_texts(seed: int, width: int) -> list[bytes]:
 
 def test_the_corpus_loses_exactly_its_repeats(spark, corpus, corpus_texts):
     texts = list(corpus_texts.values())
+    sizes, cuts = [len(text.encode()) for text in texts], every_window(texts, 400)
     expected = [
-        (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for text, (spans, kept) in zip(texts, every_window(texts, 400))
+        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), size - len(kept) + more)
+        for size, (spans, kept), more in zip(sizes, cuts, passage_bytes([kept for _, kept in cuts]))
     ]
     assert [tuple(row.values())[1:] for row in in_order(repeated_passages(spark, corpus))] == expected
 
 
+def test_a_shared_passage_of_over_50_words_is_reported_even_under_400_bytes(spark, tmp_path):
+    over, under, long = (" ".join(f"{count}w{number:02}" for number in range(count)) for count in (51, 50, 90))
+    texts = [f"{left} {passage} {right}" for passage in (over, under, long) for left, right in ("()", "[]")]
+    documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    losses = values(repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_removed_with_passages")
+    assert [row[1:] for row in losses] == [(0, 307)] * 2 + [(0, 0)] * 2 + [(541, 541)] * 2 + [(0, 0)]
+
+
 @pytest.mark.parametrize("width, batches, max_group", [(8, 1, 8192), (30, 3, 3), (400, 2, 8192), (400, 4, 2)])
 def test_tangled_texts_lose_exactly_their_repeats(spark, tmp_path, width, batches, max_group):
     texts, index = tangled_texts(batches, width), SuffixIndex(spark, str(tmp_path), width)
